@@ -26,7 +26,10 @@ def normalize_nulls(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 def cast_field(field: Field, text: Column) -> Column:
     """Convert text whose syntax has been checked already."""
     if field.time_format:
-        return F.try_to_timestamp(text, F.lit(field.time_format)).cast(field.spark_type)
+        # Only the zoned parser has a lenient form, and it would move times that daylight saving skips.
+        pattern = F.lit(field.time_format)
+        parses = F.try_to_timestamp(text, pattern).isNotNull()
+        return F.when(parses, F.to_timestamp_ntz(text, pattern)).cast(field.spark_type)
     return text.try_cast(field.spark_type)
 
 

@@ -69,9 +69,12 @@ class Lookup:
 
 def _salted_join(large: DataFrame, small: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     """Deal each hot key's rows out to many tasks, and send the key's partner rows to all of them."""
-    splits = min(int(large.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SPLITS)
+    # With no more salts than tasks, some tasks would get several and others none.
+    splits = min(4 * int(large.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SPLITS)
     key_hash = F.xxhash64(*map(column, on))
-    hot_hashes = _hot_hashes(large, key_hash, at_most=2 * splits)
+    hot_hashes = _hot_hashes(large, key_hash, at_most=splits)
+    # Spark's own estimate counts any text as 20 bytes, and could broadcast what was measured as too large.
+    small = small.hint("merge")
     if not hot_hashes:
         return join_on(large, small, on, how, null_safe)
     # Equal keys hash alike only if they have the same type on both sides.

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import CharType, StringType, StructField, StructType, VarcharType
 
 from feedwright.definitions.datasets import key_columns, require_load_mode
 from feedwright.functions.columns import column
@@ -40,7 +40,7 @@ def create_from_template(
     # Parquet has no identity columns, so the declaration is kept as the column's comment.
     declared = StructType.fromDDL(_IDENTITY_CLAUSE.sub(f"COMMENT '{_IDENTITY}'", statement[2]))
     fixed = StructType.fromDDL(required) if required else StructType()
-    own = [field for field in declared if field.name.lower() not in fixed.names]
+    own = [_as_stored(field) for field in declared if field.name.lower() not in fixed.names]
     return lake.table(*statement[1].split(".")).create(StructType([*own, *fixed]))
 
 
@@ -48,7 +48,7 @@ def create_like(table: Table, fields: Sequence[StructField]) -> Table:
     """Create the table with the given columns and the audit columns, unless it exists."""
     if table.exists:
         return table
-    own = [field for field in fields if field.name not in AUDIT_COLUMNS]
+    own = [field for field in fields if field.name.lower() not in AUDIT_COLUMNS]
     return table.create(StructType([*own, *StructType.fromDDL(AUDIT_SCHEMA)]))
 
 
@@ -123,6 +123,13 @@ def update_where(table: Table, condition: Column, assignments: Mapping[str, Colu
     return matches
 
 
+def _as_stored(field: StructField) -> StructField:
+    """Text has no length limit in Parquet, and the audit columns always have their usual spelling."""
+    name = field.name.lower() if field.name.lower() in AUDIT_COLUMNS else field.name
+    data_type = StringType() if isinstance(field.dataType, (CharType, VarcharType)) else field.dataType
+    return StructField(name, data_type, metadata=field.metadata)
+
+
 def _is_identity(field: StructField) -> bool:
     return field.metadata.get("comment") == _IDENTITY
 

@@ -1,11 +1,13 @@
 """Running a stream so that each batch reaches each table exactly once, across stops and replays."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedwright.storage.files import open_source
 from feedwright.storage.tables import Table
 
 
@@ -28,10 +30,15 @@ class Progress:
         self, stream: DataFrame, handle: Callable[[DataFrame, "Batch"], None], output_mode: str = "append"
     ) -> StreamingQuery:
         def handle_numbered(rows: DataFrame, number: int) -> None:
-            handle(rows, Batch(f"stream:{self.folder}", number))
+            handle(rows, Batch(f"stream:{self._query_id()}", number))
 
         return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_numbered))
 
+    def _query_id(self) -> str:
+        """Batch numbers belong to this ID. It outlasts a move of the folder, and is new if a job starts over."""
+        with open_source(f"{self.folder}/metadata") as metadata:
+            return json.load(metadata)["id"]
+
 
 @dataclass(frozen=True)
 class Batch:
