@@ -83,7 +83,8 @@ sizes AS (SELECT report_run_id, count(*) AS n, sum(total_sales) AS total FROM co
 published AS (
     SELECT report_run_id, report_id,
            regexp_replace(front, '_V[0-9]+$', '') || '_V'
-           || (coalesce(TRY_CAST(regexp_extract(front, '_V([0-9]+)$', 1) AS HUGEINT), 0) + 1) || ending AS fix_file_name,
+           || (coalesce(TRY_CAST(regexp_extract(front, '_V([0-9]+)$', 1) AS HUGEINT), 0) + 1)
+           || ending AS fix_file_name,
            lower(destination.archive_path) || fix_file_name AS file_key, destination.file_format AS file_format,
            coalesce(n, 0) AS row_count, coalesce(total, 0)::DECIMAL(38, 2) AS total_sales,
            if(restatement, NULL, {CLOCK}) AS completed_on

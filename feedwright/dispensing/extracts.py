@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwright.definitions.datasets import Field, FileFormat
 from feedwright.dispensing.identifiers import PATIENT, lines_by_manufacturer
-from feedwright.dispensing.sales import order_time
+from feedwright.dispensing.sales import order_time, timed_lines
 from feedwright.dispensing.tables import CLOCK, read_table
 from feedwright.operators.crosswalk import with_obfuscated_id
 from feedwright.operators.ordering import with_position
@@ -16,6 +16,7 @@ from feedwright.sinks.exports import write_file, write_files
 from feedwright.sinks.layouts import CRLF, control_layout, csv_layout, workbook_layout
 from feedwright.sources.readers import read_files
 from feedwright.storage.lake import Lake
+from feedwright.storage.scratch import checkpoint
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_counted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one pipe-delimited file for each month, beginning with its record count, and describe each."""
     columns = ["line_id", "region", "sales_amount", "note"]
-    lines = read_table(spark, data_dir, "order_lines").withColumn("file_key", _dated_name("lines_", "yyyyMM", ".csv"))
+    lines = _by_month(read_table(spark, data_dir, "order_lines"), "lines_", ".csv")
     layout = csv_layout(lines.select(columns).schema, sep="|", counted=True)
     written = write_files(lines, Lake.in_scratch(spark).exports, layout)
     return written.select(F.col("file_key").alias("file_name"), _first_line("head").alias("first_line"), "size_bytes")
@@ -48,7 +49,7 @@ def export_counted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_control_files(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Write one file of amounts for each month, framed by a header and a control trailer, and describe each."""
     columns = ["line_id", "product_code", "sales_amount"]
-    lines = read_table(spark, data_dir, "order_lines").withColumn("file_key", _dated_name("paid_", "yyyyMM", ".txt"))
+    lines = _by_month(read_table(spark, data_dir, "order_lines"), "paid_", ".txt")
     layout = control_layout(lines.select(columns).schema, clock.date())
     return write_files(lines, Lake.in_scratch(spark).exports, layout, amount="sales_amount").select(
         F.col("file_key").alias("file_name"),
@@ -61,21 +62,23 @@ def export_control_files(spark: SparkSession, data_dir: str, clock: datetime = C
 def export_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one workbook for each day of orders, and return the rows as read back from the workbooks."""
     columns = ["line_id", "product_code", "sales_amount", "note"]
-    lines = read_table(spark, data_dir, "order_lines").where(order_time().isNotNull())
+    lines = timed_lines(read_table(spark, data_dir, "order_lines"))
     schema, folder = lines.select(columns).schema, Lake.in_scratch(spark).exports
-    named = lines.withColumn("file_key", _dated_name("lines_", "yyyyMMdd", ".xlsx"))
+    day = F.date_format(F.col("order_time").cast("date"), "yyyyMMdd")
+    named = lines.withColumn("file_key", F.concat(F.lit("lines_"), day, F.lit(".xlsx")))
     written = write_files(named, folder, workbook_layout(schema))
     located = written.withColumn("source", F.concat_ws("/", F.lit(folder), "file_key"))
     cells = read_files(located, FileFormat("xlsx"), [Field(name) for name in columns], "file_key")
-    return cells.select(F.col("file_key").alias("file_name"), *(F.col(each.name).cast(each.dataType) for each in schema))
+    typed = (F.col(field.name).cast(field.dataType) for field in schema)
+    return cells.select(F.col("file_key").alias("file_name"), *typed)
 
 
 def manufacturer_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each manufacturer a CSV file of its products' lines, with patients only by obfuscated ID."""
-    shown = with_obfuscated_id(lines_by_manufacturer(spark, data_dir), read_table(spark, data_dir, "id_crosswalk"), PATIENT)
-    lines = shown.select(
-        "manufacturer", F.col("obfuscated_id").alias("patient_ref"), "product_code", "order_date", "quantity", "sales_amount"
-    )
+    columns = ["manufacturer", "obfuscated_id", "product_code", "order_date", "quantity", "sales_amount"]
+    crosswalk = read_table(spark, data_dir, "id_crosswalk")
+    shown = with_obfuscated_id(lines_by_manufacturer(spark, data_dir), crosswalk, PATIENT)
+    lines = checkpoint(shown.select(columns).withColumnRenamed("obfuscated_id", "patient_ref"))
     named = lines.withColumn("file_key", F.concat(F.url_encode("manufacturer"), F.lit("_order_lines.csv")))
     write_files(named, Lake.in_scratch(spark).exports, csv_layout(lines.schema))
     return lines
@@ -98,9 +101,9 @@ def export_contact_lists(spark: SparkSession, data_dir: str, clock: datetime = C
     return lookups.export_contact_lists(lists, lake.exports, lake.table("support", "contact_history"), clock)
 
 
-def _dated_name(prefix: str, pattern: str, ending: str) -> Column:
-    day = F.coalesce(F.date_format(order_time().cast("date"), pattern), F.lit("undated"))
-    return F.concat(F.lit(prefix), day, F.lit(ending))
+def _by_month(lines: DataFrame, prefix: str, ending: str) -> DataFrame:
+    month = F.coalesce(F.date_format(order_time().cast("date"), "yyyyMM"), F.lit("undated"))
+    return lines.withColumn("file_key", F.concat(F.lit(prefix), month, F.lit(ending)))
 
 
 def _first_line(name: str) -> Column:

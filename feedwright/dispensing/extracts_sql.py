@@ -39,7 +39,8 @@ WITH months AS (
     FROM order_lines GROUP BY label
 )
 SELECT 'paid_' || label || '.txt' AS file_name, 'H2024070122' AS header_line,
-       printf('F%09d%s%011d.%02d', records, if(cents < 0, '-', '+'), abs(cents) // 100, abs(cents) % 100) AS trailer_line,
+       printf('F%09d%s%011d.%02d', records, if(cents < 0, '-', '+'), abs(cents) // 100, abs(cents) % 100)
+           AS trailer_line,
        (strlen(header_line) + 2 + body_bytes + strlen(trailer_line) + 1)::BIGINT AS size_bytes
 FROM months
 """

@@ -85,7 +85,6 @@ def learn_expected_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
         quality_clean_rows(spark, data_dir),
         read_table(spark, data_dir, "order_lines"),
         product="product_code",
-        category="product_category",
         quantity="quantity",
         amount="sales_amount",
     )

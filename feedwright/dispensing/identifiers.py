@@ -62,7 +62,8 @@ def edit_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line once for every manufacturer of its product, with the crosswalk key of its patient."""
     makers = Lookup(_product_codes(spark, data_dir, "stored").dropna().distinct())
-    lines = makers.attach(read_table(spark, data_dir, "order_lines"), ["product_code"], "inner")
+    columns = [PATIENT, "product_code", "order_date", "quantity", "sales_amount"]
+    lines = makers.attach(read_table(spark, data_dir, "order_lines").select(columns), ["product_code"], "inner")
     return lines.withColumns({"recipient_id": F.upper("manufacturer"), "original_id": F.col(PATIENT).cast("string")})
 
 

@@ -4,20 +4,14 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedwright.definitions.datasets import Dataset, Field, FileFormat
-from feedwright.dispensing.tables import CLOCK, branch_feed, ingest_lake, read_dataset, read_datasets, read_table
-from feedwright.operators import pairing
+from feedwright.definitions.datasets import Dataset
+from feedwright.dispensing.tables import CLOCK, branch_feed, ingest_lake, providers_drop, read_dataset, read_datasets
 from feedwright.operators.cleaning import stack_labelled
 from feedwright.plans.ingest import Ingest, ingest_datasets
-from feedwright.sources.drops import TableDrop
 from feedwright.sources.raw import RawRows
-from feedwright.sources.readers import read_files
 from feedwright.storage.tasks import run_together
 
-PRICE_LIST_COLUMNS = ("product_code", "pack_size", "unit_price", "on_contract", "remark")
-
 
 def ingest_all_datasets(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Ingest every enabled dataset from its definition, and report what each run took and loaded."""
@@ -92,11 +86,7 @@ def ingest_catch_up(spark: SparkSession, data_dir: str, clock: datetime = CLOCK)
 
 def stage_pending_files(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Number, check and stage the branches' unstaged files, one folder for each, and report on each file."""
-    return (
-        _branch_ingest(spark, data_dir, clock, folder_per_file=True)
-        .stage()
-        .select("record_id", "file_name", "sequence_number", "stage_key", "staged_at", "loaded", "rows_staged", "rows_quarantined")
-    )
+    return _branch_ingest(spark, data_dir, clock, folder_per_file=True).stage().drop("file_no", "rows_read")
 
 
 def load_staged_files(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
@@ -114,24 +104,6 @@ def resume_stopped_ingest(spark: SparkSession, data_dir: str, clock: datetime =
     return ingest.loaded_rows()
 
 
-def classify_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the name of every dropped file apart, and tell data files from triggers."""
-    return pairing.classify_files(read_table(spark, data_dir, "drop_files"))
-
-
-def read_workbooks(spark: SparkSession, data_dir: str, folder: str = "buying/prices/") -> DataFrame:
-    """The cells of all price-list workbooks as they are stored, without any check, below their two title rows."""
-    path = F.col("file_path")
-    workbooks = read_table(spark, data_dir, "drop_files").where(path.startswith(folder) & path.endswith(".xlsx"))
-    fields = [Field(name) for name in PRICE_LIST_COLUMNS]
-    rows = read_files(workbooks.withColumnRenamed("file_bytes", "source"), FileFormat("xlsx", skip_rows=2), fields, "file_path")
-    return rows.withColumnRenamed("row_no", "sheet_row")
-
-
-def providers_drop(spark: SparkSession, data_dir: str) -> TableDrop:
-    return TableDrop(read_table(spark, data_dir, "drop_files"))
-
-
 def run_dataset(spark: SparkSession, data_dir: str, name: str, clock: datetime) -> Ingest:
     """Ingest one dataset into a new lake."""
     dataset = read_dataset(spark, data_dir, name)

@@ -5,16 +5,23 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.dispensing.ingestion import providers_drop
 from feedwright.dispensing.order_loads import FEED_ORDER
-from feedwright.dispensing.sales import order_time
-from feedwright.dispensing.tables import CLOCK, ORDER_COLUMNS, clean_branch_rows, read_datasets, read_table
+from feedwright.dispensing.sales import order_time, timed_lines
+from feedwright.dispensing.tables import (
+    CLOCK,
+    ORDER_COLUMNS,
+    clean_branch_rows,
+    providers_drop,
+    read_datasets,
+    read_table,
+)
 from feedwright.operators import audits, ledger, pairing
 from feedwright.operators.cleaning import stack_labelled
 from feedwright.operators.expectations import forecast_daily_counts
-from feedwright.operators.loads import upsert
+from feedwright.operators.loads import Upsert
 from feedwright.operators.ordering import latest
 from feedwright.operators.profiling import distinct_by_calendar
+from feedwright.storage.scratch import checkpoint
 
 
 def ledger_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +29,11 @@ def ledger_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.backlog(read_table(spark, data_dir, "file_ledger"), read_datasets(spark, data_dir))
 
 
+def resolve_load_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dataset's unloaded files in load order, with their load modes, to show a coming full refresh in time."""
+    return ledger.load_queue(read_table(spark, data_dir, "file_ledger"), read_datasets(spark, data_dir))
+
+
 def feed_run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract runs that never reached the ledger, found from gaps in the triggers' run numbers."""
     return ledger.run_gaps(read_table(spark, data_dir, "file_ledger"))
@@ -31,7 +43,8 @@ def unpaired_feed_files(spark: SparkSession, data_dir: str, clock: datetime = CL
     """The files of paired feeds that ingestion passes over, and how long they have waited."""
     drop = providers_drop(spark, data_dir)
     paired = (dataset for dataset in read_datasets(spark, data_dir) if dataset.enabled and dataset.paired)
-    return stack_labelled({each.dataset: pairing.unpaired_files(drop.listing(each), clock) for each in paired}, "dataset")
+    problems = {dataset.dataset: pairing.unpaired_files(drop.listing(dataset), clock) for dataset in paired}
+    return stack_labelled(problems, "dataset")
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,26 +77,29 @@ def reconcile_feed_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_data_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly regional totals that loading the branches' files would change, and so may need restating."""
     columns = ["line_id", "region", "order_date", "sales_amount"]
-    before = read_table(spark, data_dir, "order_lines").select(columns)
-    batch = clean_branch_rows(spark, data_dir).select(*columns, *FEED_ORDER)
-    sides = {"before": before, "after": upsert(before, batch, ["line_id"], order_by=FEED_ORDER)}
-    lines = (F.count_if(F.col("side") == side).alias(f"lines_{side}") for side in sides)
-    sales = (
-        F.coalesce(F.sum(F.when(F.col("side") == side, F.col("sales_amount"))), F.lit(0)).alias(f"sales_{side}")
-        for side in sides
-    )
+    stored = read_table(spark, data_dir, "order_lines").select(columns)
+    upsert = Upsert.of_batch(clean_branch_rows(spark, data_dir).select(*columns, *FEED_ORDER), ["line_id"], FEED_ORDER)
+    overwritten = checkpoint(upsert.matched(stored))
+    parts = stack_labelled({"stored": stored, "gone": overwritten, "new": upsert.merged(overwritten)}, "part")
+
+    part, amount = F.col("part"), F.coalesce("sales_amount", F.lit(0))
     return (
-        stack_labelled(sides, "side")
-        .groupBy(F.trunc(order_time().cast("date"), "month").alias("order_month"), "region")
-        .agg(*lines, *sales)
-        .where("order_month IS NOT NULL AND (lines_before <> lines_after OR sales_before <> sales_after)")
+        timed_lines(parts)
+        .groupBy(F.trunc(F.col("order_time").cast("date"), "month").alias("order_month"), "region")
+        .agg(
+            F.count_if(part == "stored").alias("lines_before"),
+            F.sum(F.when(part == "gone", -1).otherwise(1)).alias("lines_after"),
+            F.sum(F.when(part == "stored", amount).otherwise(0)).alias("sales_before"),
+            F.sum(F.when(part == "gone", -amount).otherwise(amount)).alias("sales_after"),
+        )
+        .where("lines_before <> lines_after OR sales_before <> sales_after")
     )
 
 
 def approx_patient_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct patients of each region in each month, quarter and year."""
-    lines = read_table(spark, data_dir, "order_lines")
-    return distinct_by_calendar(lines, ["region"], order_time(), "patient_id", "patient_estimate")
+    lines = timed_lines(read_table(spark, data_dir, "order_lines"))
+    return distinct_by_calendar(lines, ["region"], "order_time", "patient_id", "patient_estimate")
 
 
 def forecast_daily_volume(

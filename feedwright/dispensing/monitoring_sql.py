@@ -14,6 +14,21 @@ SELECT dataset, count(record_id) AS registered_files,
 FROM dataset_defs LEFT JOIN entries USING (dataset) GROUP BY dataset
 """
 
+LOAD_QUEUE = f"""
+WITH {DATASET_LEDGERS},
+pending AS (SELECT *, stage_key IS NOT NULL AS staged FROM entries WHERE loaded IS NOT TRUE)
+SELECT dataset,
+       row_number() OVER (
+           PARTITION BY dataset
+           ORDER BY staged DESC, if(staged, sequence_number, NULL), if(staged, NULL, file_modified_at),
+                    if(staged, NULL, run_number), if(staged, NULL, file_name), record_id
+       ) AS queue_no,
+       record_id, file_name, staged,
+       if(paired AND lower(string_split(split_part(file_name, '.', 1), '_')[-2]) = 'adhoc', 'replace', load_mode)
+           AS load_mode
+FROM pending JOIN dataset_defs USING (dataset)
+"""
+
 RUN_GAPS = """
 WITH runs AS (
     SELECT array_to_string(pieces[:-3], '_') AS feed_name, run_number,
@@ -35,7 +50,8 @@ SELECT dataset, file_name,
 FROM files own
 WHERE paired AND (file_role = 'other' OR NOT EXISTS (
     SELECT 1 FROM files partner
-    WHERE partner.dataset = own.dataset AND partner.stem = own.stem AND partner.file_role NOT IN ('other', own.file_role)
+    WHERE partner.dataset = own.dataset AND partner.stem = own.stem
+    AND partner.file_role NOT IN ('other', own.file_role)
 ))
 """
 
@@ -53,7 +69,9 @@ SELECT line_id, count(*) AS row_count, count(DISTINCT row({FIELDS})) AS version_
 FROM order_lines WHERE line_id IS NOT NULL GROUP BY line_id HAVING count(*) > 1
 """
 
-_DIFFERENCES = each_field("if(bool_or(old.{name} IS DISTINCT FROM new.{name}) AND count(old.line_id) > 0, '{name}', NULL)")
+_DIFFERENCES = each_field(
+    "if(bool_or(old.{name} IS DISTINCT FROM new.{name}) AND count(old.line_id) > 0, '{name}', NULL)"
+)
 FEED_AGAINST_TARGET = f"""
 WITH {MERGED_BY_LINE},
 compared AS (
@@ -63,7 +81,8 @@ compared AS (
     WHERE new.line_id IS NOT NULL GROUP BY new.line_id, file_name
 )
 SELECT line_id, file_name, target_rows,
-       CASE WHEN target_rows = 0 THEN 'missing' WHEN len(changed_columns) = 0 THEN 'same' ELSE 'different' END AS outcome,
+       CASE WHEN target_rows = 0 THEN 'missing' WHEN len(changed_columns) = 0 THEN 'same' ELSE 'different' END
+           AS outcome,
        changed_columns
 FROM compared
 """

@@ -2,12 +2,16 @@
 
 from feedwright.dispensing.tables_sql import CHECKED_FEED, CLOCK, FIELDS, each_field, real_time
 
-INSERTED = f"{CLOCK} AS inserted_on, file_name AS source_data, NULL::TIMESTAMP AS updated_on, NULL::VARCHAR AS updated_by"
+INSERTED = f"""
+{CLOCK} AS inserted_on, file_name AS source_data, NULL::TIMESTAMP AS updated_on, NULL::VARCHAR AS updated_by
+"""
 _NEWEST_FIRST = "ORDER BY modified_at DESC, file_name DESC, row_no DESC"
 
 MERGED_BY_LINE = f"""
 {CHECKED_FEED},
-last_rows AS (SELECT * FROM clean QUALIFY line_id IS NULL OR row_number() OVER (PARTITION BY line_id {_NEWEST_FIRST}) = 1),
+last_rows AS (
+    SELECT * FROM clean QUALIFY line_id IS NULL OR row_number() OVER (PARTITION BY line_id {_NEWEST_FIRST}) = 1
+),
 merged AS (
     SELECT *, false AS from_feed FROM order_lines ANTI JOIN last_rows USING (line_id)
     UNION ALL

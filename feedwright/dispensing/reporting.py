@@ -17,7 +17,7 @@ from feedwright.functions.periods import BOUNDS, END, FREQUENCIES, START, period
 from feedwright.functions.times import hour_start, moment
 from feedwright.operators import export_log
 from feedwright.operators.ordering import walk_groups
-from feedwright.operators.snapshots import REPORT_PERIOD
+from feedwright.operators.snapshots import REPORT_PERIOD, stored_periods
 from feedwright.plans import reports
 from feedwright.plans.reports import ReportQuery, Run
 from feedwright.sources.readers import read_records
@@ -119,6 +119,17 @@ def export_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_log.export_history(log, definitions)
 
 
+def latest_export_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each report and file name, the newest export and its run, which is what the recipient now holds."""
+    log, definitions = (read_table(spark, data_dir, name) for name in ("export_log", "report_defs"))
+    return export_log.file_runs(log, definitions)
+
+
+def period_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods that each report has stored and so will not extract again, with their rows and first run."""
+    return stored_periods(read_table(spark, data_dir, "report_rows").where(~F.col("is_correction")))
+
+
 def backfill_hourly_report(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Snapshot the best regions of every business hour and every night that has orders."""
     return _backfill(spark, data_dir, ["hour"], clock).select(*BOUNDS, *REPORT_VALUES)

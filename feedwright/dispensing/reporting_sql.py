@@ -136,9 +136,12 @@ SELECT report_id, destination_no, extracted, restatement_name AS file_name, row_
 
 ROWS_OF_STORED_PERIODS = f"""
 WITH {_CURRENT_ROWS},
-targets AS (SELECT report_id, generate_subscripts(destinations, 1)::INTEGER AS destination_no FROM report_defs WHERE enabled)
+targets AS (
+    SELECT report_id, generate_subscripts(destinations, 1)::INTEGER AS destination_no FROM report_defs WHERE enabled
+)
 SELECT report_id, {BOUNDS}, destination_no,
-       row_number() OVER (PARTITION BY report_id, {BOUNDS}, destination_no ORDER BY report_record_id) AS row_no, {VALUES}
+       row_number() OVER (PARTITION BY report_id, {BOUNDS}, destination_no ORDER BY report_record_id) AS row_no,
+       {VALUES}
 FROM current_rows JOIN targets USING (report_id)
 """
 
@@ -175,6 +178,17 @@ WITH numbered AS (
 SELECT *, history_no = min(history_no) OVER (PARTITION BY recipient, report_table, file_name) AS is_latest FROM numbered
 """
 
+NEWEST_EXPORTS = f"""
+SELECT report_id, file_name, exported_at, report_run_id FROM export_log l JOIN report_defs d ON {SAME_REPORT}
+QUALIFY row_number() OVER (PARTITION BY report_id, file_name ORDER BY exported_at DESC, report_run_id DESC) = 1
+"""
+
+STORED_PERIODS = f"""
+SELECT report_id, {BOUNDS}, count(*) AS stored_rows,
+       first(report_run_id ORDER BY updated_on NULLS FIRST, report_run_id) AS report_run_id
+FROM report_rows WHERE NOT is_correction GROUP BY ALL
+"""
+
 _LINES_BY_HOUR = """
 SELECT *, CASE WHEN hour(order_time) < 7 THEN order_time::DATE - INTERVAL 5 HOUR
                WHEN hour(order_time) < 19 THEN date_trunc('hour', order_time)
@@ -193,7 +207,10 @@ _CALENDARS = {
     "week": ("date_trunc('week', order_time)", "INTERVAL 7 DAY"),
     "month": ("date_trunc('month', order_time)", "INTERVAL 1 MONTH"),
     "quarter": ("date_trunc('quarter', order_time)", "INTERVAL 3 MONTH"),
-    "half_year": ("date_trunc('quarter', order_time) - to_months(quarter(order_time)::INTEGER % 2 * 3)", "INTERVAL 6 MONTH"),
+    "half_year": (
+        "date_trunc('quarter', order_time) - to_months(quarter(order_time)::INTEGER % 2 * 3)",
+        "INTERVAL 6 MONTH",
+    ),
     "year": ("date_trunc('year', order_time)", "INTERVAL 1 YEAR"),
 }
 _LINES_BY_CALENDAR = " UNION ALL ".join(
@@ -209,7 +226,8 @@ SELECT frequency, {BOUNDS}, {VALUES} FROM ranked
 PERIODS_BY_RUN_TIME = f"""
 WITH {TIMED_LINES},
 runs AS (
-    SELECT as_of, unnest((SELECT list(DISTINCT struct_pack(frequency, start_of_week)) FROM report_defs), recursive := true)
+    SELECT as_of,
+           unnest((SELECT list(DISTINCT struct_pack(frequency, start_of_week)) FROM report_defs), recursive := true)
     FROM (SELECT DISTINCT date_trunc('hour', order_time) AS as_of FROM timed)
 ), {_DUE}
 SELECT as_of, frequency, start_of_week,

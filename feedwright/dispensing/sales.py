@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.periods import BOUNDS, Period, period_holding, periods_holding
 from feedwright.functions.times import compact_text_between, compact_time, hour_start
+from feedwright.operators.cleaning import with_costly_column
 from feedwright.operators.ranking import top_groups
 
 TOP_REGIONS = 5
@@ -18,6 +19,11 @@ def order_time() -> Column:
     return compact_time(F.col("order_date"))
 
 
+def timed_lines(order_lines: DataFrame) -> DataFrame:
+    """The lines that have an ``order_time``, with it."""
+    return with_costly_column(order_lines, "order_time", order_time()).where(F.col("order_time").isNotNull())
+
+
 def top_regions(order_lines: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """Sales by category in each period's best regions, best first. One scan serves all the periods."""
     first, last = min(period.start for period in periods), max(period.end for period in periods)
@@ -46,16 +52,18 @@ def top_regions_by_calendar(order_lines: DataFrame, frequencies: Sequence[str])
         hourly_sales(order_lines)
         .select("*", F.inline(F.array(*periods)))
         .groupBy("frequency", *BOUNDS, *GROUP)
-        .agg(F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"), F.sum("total_orders").alias("total_orders"))
+        .agg(
+            F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"),
+            F.sum("total_orders").alias("total_orders"),
+        )
     )
     return _best_regions(sales, ["frequency", *BOUNDS])
 
 
 def hourly_sales(order_lines: DataFrame) -> DataFrame:
     """Sales by hour, region and category, of a table or of a stream."""
-    hour = F.explode(F.when(F.col("order_time").isNotNull(), F.array(hour_start(F.col("order_time")))))
-    timed = order_lines.withColumn("order_time", order_time()).withColumn("hour_start", hour)
-    return timed.groupBy("hour_start", *GROUP).agg(*_measures())
+    hour = hour_start(F.col("order_time")).alias("hour_start")
+    return timed_lines(order_lines).groupBy(hour, *GROUP).agg(*_measures())
 
 
 def _measures() -> list[Column]:

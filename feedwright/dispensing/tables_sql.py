@@ -103,7 +103,7 @@ clean AS (
 )"""
 
 TIMED_LINES = f"""
-timed AS (SELECT * FROM (SELECT *, {real_time("order_date")} AS order_time FROM order_lines) WHERE order_time IS NOT NULL)
+timed AS (SELECT *, {real_time("order_date")} AS order_time FROM order_lines WHERE order_time IS NOT NULL)
 """
 
 DATASET_LEDGERS = """

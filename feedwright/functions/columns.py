@@ -21,6 +21,16 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def compiled_apart(expression: Column) -> Column:
+    """The same value, computed outside whole-stage code generation. For expressions over many columns.
+
+    A whole stage becomes one Java method, and the JVM never compiles a method of over 8,000 bytes, which makes
+    it several times slower. Spark does not fuse an operator that holds a higher-order function, and generates
+    many small methods for it instead. The one added here gives null, which ``greatest`` ignores.
+    """
+    return F.greatest(expression, F.expr("get(array_compact(array()), 0)"))
+
+
 def choose(selector: Column, cases: dict[str, Column], what: str) -> Column:
     """The case that ``selector`` names. Any other value fails the job as an unknown ``what``."""
     (first_name, first_value), *others = cases.items()

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedwright.functions.columns import choose
+from feedwright.functions.columns import choose, compiled_apart
 from feedwright.functions.times import hour_start, interval, midnight, moment
 
 FREQUENCIES = ("hour", "day", "week", "month", "quarter", "half_year", "year")
@@ -87,7 +87,7 @@ def period_due(frequency: Column | str, as_of: Column, start_of_week: Column | s
     """
     if isinstance(frequency, Column):
         cases = {name: period_due(name, as_of, start_of_week) for name in FREQUENCIES}
-        return choose(frequency, cases, "frequency")
+        return compiled_apart(choose(frequency, cases, "frequency"))
     today = as_of.cast("date")
     if frequency == "hour":
         earlier = as_of - interval("2 hours")

@@ -46,6 +46,11 @@ def time_text(time: Column) -> Column:
     return F.substring_index(time.cast("string"), ".", 1)
 
 
+def time_label(time: Column) -> Column:
+    """The time as text that is safe in names and IDs, such as 20240229T235959."""
+    return F.translate(time.cast("string"), " :-", "T")
+
+
 def whole_seconds(time: Column) -> Column:
     return time_text(time).cast("timestamp_ntz")
 

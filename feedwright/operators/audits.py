@@ -1,4 +1,4 @@
-"""Checks on a loaded table: repeated keys, and differences from the feed that should have filled it."""
+"""Audits of what was delivered and loaded: repeated files, repeated keys, and differences from the feed."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 from feedwright.functions.columns import column
 from feedwright.operators.cleaning import labels_where
 from feedwright.operators.joins import Lookup
+from feedwright.storage.scratch import checkpoint
+
+
+def repeated_files(files: DataFrame) -> DataFrame:
+    """The non-empty files whose ``source`` bytes an earlier file of their ``dataset`` had, with that one's name.
+
+    Only names and checksums are shuffled.
+    """
+    checksum = F.sha2("source", 256).alias("sha256")
+    sums = checkpoint(files.where(F.col("size_bytes") > 0).select("dataset", "file_name", "modified_at", checksum))
+    content = ["dataset", "sha256"]
+    first = F.min(F.struct("modified_at", "file_name"))["file_name"].alias("first_file_name")
+    originals = Lookup(sums.groupBy(content).agg(first, F.count("*").alias("copies")).where("copies > 1"))
+    copies = originals.attach(sums, content, "inner", columns=["first_file_name"])
+    return copies.where(F.col("file_name") != F.col("first_file_name"))
 
 
 def duplicate_keys(target: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
@@ -38,7 +53,8 @@ def reconcile(expected: DataFrame, target: DataFrame, key: str, compared: Sequen
     compared = [name for name in compared if name != key]
     labels = [name for name in expected.columns if name not in (key, *compared)]
     wanted = Lookup(expected)
-    paired = wanted.attach(target, [key], "inner", columns=[F.struct(*map(column, compared)).alias("_wanted")])
+    candidates, _ = wanted.sift(target, [key])
+    paired = wanted.attach(candidates, [key], "inner", columns=[F.struct(*map(column, compared)).alias("_wanted")])
     differs = ((F.bool_or(~column(name).eqNullSafe(F.col("_wanted")[name])), name) for name in compared)
     found = paired.groupBy(key).agg(F.count("*").alias("target_rows"), labels_where(differs).alias("changed"))
     outcome = F.when(F.col("changed").isNull(), "missing").when(F.size("changed") == 0, "same").otherwise("different")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from feedwright.definitions.datasets import Field
-from feedwright.functions.columns import column
+from feedwright.functions.columns import column, compiled_apart
 from feedwright.functions.times import compact_or_spaced_time, time_text
 from feedwright.functions.values import SYNTAX, blank_as_null, tokens_as_null
 
@@ -42,8 +42,8 @@ def parse_field(field: Field, text: Column) -> Column:
 
 def labels_where(conditions: Iterable[tuple[Column, str]]) -> Column:
     """The array of those labels whose condition is true, in the given order."""
-    labels = (F.when(condition, label).otherwise("") for condition, label in conditions)
-    return F.array_remove(F.array(F.lit(""), *labels), "")
+    labels = F.array(*(F.when(condition, label) for condition, label in conditions))
+    return F.array_compact(labels.cast("array<string>"))
 
 
 def cast_leniently(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -63,12 +63,20 @@ def cast_leniently(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     lost = labels_where((F.col("_given")[name] & column(name).isNull(), name) for name in parsed)
     return (
         normalize_nulls(rows, [field.col_name for field in fields])
-        .withColumns({"_given": was_given, **parsed})
+        .withColumns({"_given": compiled_apart(was_given), **parsed})
         .withColumn("bad_columns", lost)
         .drop("_given")
     )
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a value that should be computed only once although a filter on it follows.
+
+    The optimizer would push the filter down together with a copy of the expression. It cannot pass a generator.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def rename_columns(rows: DataFrame, rename: Callable[[str], str]) -> DataFrame:
     """Rename every column, for example with ``str.upper``. Names that would then collide are refused."""
     names = [rename(name) for name in rows.columns]

@@ -9,16 +9,18 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from feedwright.functions import names
 from feedwright.functions.columns import column
-from feedwright.functions.values import as_text, tokens_as_null
+from feedwright.functions.periods import BOUNDS
+from feedwright.functions.values import as_text
+from feedwright.operators.cleaning import normalize_nulls
 from feedwright.operators.export_log import REPORT_NAME, destinations, with_report
 from feedwright.operators.joins import Lookup
-from feedwright.operators.loads import set_where
+from feedwright.operators.loads import AUDIT_COLUMNS, set_where
 from feedwright.operators.ordering import latest, walk_groups, with_position
 from feedwright.operators.snapshots import REPORT_RUN, value_columns
+from feedwright.storage.scratch import checkpoint
 
 REQUESTS_SCHEMA = """
     report_run_id string, report_database string, report_schema string, report_table string,
@@ -49,8 +51,8 @@ def rows_behind_files(
 ) -> DataFrame:
     """The rows of every exported file as text, numbered, with the report's identifying value and a link."""
     values = value_columns(snapshots)
-    texts = {name: tokens_as_null(as_text(column(name), snapshots.schema[name].dataType), StringType()) for name in values}
-    rows = snapshots.select(*REPORT_RUN, "report_record_id", *(text.alias(name) for name, text in texts.items()))
+    texts = {name: as_text(column(name), snapshots.schema[name].dataType) for name in values}
+    rows = normalize_nulls(snapshots.drop(*BOUNDS, *AUDIT_COLUMNS).withColumns(texts), values)
     numbered = walk_groups(rows, REPORT_RUN, ["report_record_id"], number="row_no")
 
     setting = F.col("reference_column")
@@ -104,10 +106,11 @@ def take_submissions(
         "updated_on": F.col("acted_at"),
         "updated_by": F.col("submitted_by"),
     }
-    rows = named.unionByName(unedited).withColumns(stamp).select(*map(column, snapshots.columns), "action_id")
+    taken = checkpoint(named.unionByName(unedited))
+    rows = taken.withColumns(stamp).select(*map(column, snapshots.columns), "action_id")
 
-    runs_with_rows = restated.select(REPORT_RUN).distinct()
-    took_records = named.select(header).unionByName(restatements.join(runs_with_rows, REPORT_RUN)).distinct()
+    runs_with_rows = taken.select(REPORT_RUN).distinct()
+    took_records = taken.select(header).unionByName(restatements.join(runs_with_rows, REPORT_RUN)).distinct()
     requests = took_records.join(definitions.select("report_id", *REPORT_NAME), "report_id").select(
         F.col("new_run_id").alias("report_run_id"),
         *REPORT_NAME,
@@ -145,7 +148,8 @@ def first_decisions(requests: DataFrame, actions: DataFrame) -> DataFrame:
 def stamp_decisions(requests: DataFrame, decisions: DataFrame) -> DataFrame:
     """The requests, with approver and time on the approved ones and the rejected ones marked deleted."""
     decided = requests.join(decisions.drop("restatement"), "report_run_id", "left")
-    decided = set_where(decided, F.col("approves"), {"approved_by": F.col("decided_by"), "approved_on": F.col("acted_at")})
+    approval = {"approved_by": F.col("decided_by"), "approved_on": F.col("acted_at")}
+    decided = set_where(decided, F.col("approves"), approval)
     return set_where(decided, ~F.col("approves"), {"deleted": F.lit(True)}).select(requests.columns)
 
 

@@ -57,27 +57,17 @@ def forecast_daily_counts(
     )
 
 
-def with_expected_amount(
-    rows: DataFrame, history: DataFrame, *, product: str, category: str, quantity: str, amount: str
-) -> DataFrame:
+def with_expected_amount(rows: DataFrame, history: DataFrame, *, product: str, quantity: str, amount: str) -> DataFrame:
     """Add ``expected_amount``: the row's quantity at the median unit price of its product in ``history``.
 
-    An unseen product takes its category's median, and an unseen category the overall one. Medians keep the
-    errors already in the history out of the model.
+    An unseen product takes the median price of all products. Medians keep old errors out of the model.
     """
     unit_price = F.try_divide(F.col(amount).cast("double"), F.col(quantity))
     usable = history.where((F.col(amount) > 0) & (unit_price > 0) & (unit_price < float("inf")))
-    price = F.percentile_approx(unit_price, 0.5, 1000).alias("price")
-    levels = usable.groupingSets([[product], [category], []], product, category)
-    prices = checkpoint(levels.agg(price, F.grouping_id().alias("level")))
-
-    overall = prices.where(F.col("level") == 0b11).first()
-    for name in (product, category):
-        known = prices.where(F.col(name).isNotNull()).select(name, F.col("price").alias(f"_{name}_price"))
-        rows = Lookup(known).attach(rows, [name])
-    own_prices = f"_{product}_price", f"_{category}_price"
-    best_price = F.coalesce(*own_prices, F.lit(overall.price if overall else 1.0))
-    return rows.withColumn("expected_amount", best_price * F.col(quantity)).drop(*own_prices)
+    prices = Lookup(usable.groupBy(product).agg(F.percentile_approx(unit_price, 0.5, 1000).alias("_price")))
+    usual_price = prices.rows.agg(F.percentile_approx("_price", 0.5)).first()[0] or 1.0
+    expected = F.coalesce("_price", F.lit(usual_price)) * F.col(quantity)
+    return prices.attach(rows, [product]).withColumn("expected_amount", expected).drop("_price")
 
 
 def _trend_by_weekday(totals: np.ndarray, length: int) -> np.ndarray:

@@ -57,6 +57,29 @@ class Lookup:
             return join_on(large, F.broadcast(small), on, how, null_safe)
         return _salted_join(large, small, on, how, null_safe)
 
+    def sift(self, large: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Split ``large`` into the rows that may have a partner here and those that surely have none.
+
+        When these rows are too large to broadcast, a Bloom filter of their keys often is not, at two to four
+        bytes a key. Only the first part then has to be shuffled for a join. Where that cannot help, it is all
+        of ``large``.
+        """
+        words = min(self.count // 4 + 1, _broadcast_limit(large.sparkSession) // 16)
+        if self.fits_in_memory or self.count > 8 * words:
+            return large, large.limit(0)
+        key_hash = F.xxhash64(*(column(name).cast(large.schema[name].dataType) for name in on))
+        # Each key sets three bits of one 64-bit word. A shift uses only the lowest six bits of its distance.
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {skip})))" for skip in (46, 52, 58)))
+
+        def probes(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("_hash", key_hash).withColumn("_word", F.pmod("_hash", F.lit(words)))
+
+        bloom = probes(self.rows).groupBy("_word").agg(F.bit_or(bits).alias("_set"))
+        probed = probes(large).join(F.broadcast(bloom), "_word", "left")
+        may_match = F.col("_set").bitwiseAND(bits).eqNullSafe(bits)
+        own_columns = [column(name) for name in large.columns]
+        return probed.where(may_match).select(own_columns), probed.where(~may_match).select(own_columns)
+
     def missing_from(self, large: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:
         """Those of these rows whose key ``large`` does not hold. Only its key columns are read."""
         held = large.select(*map(column, on))

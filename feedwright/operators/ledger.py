@@ -112,13 +112,12 @@ def number_for_staging(entries: DataFrame, dataset: Dataset, highest: int) -> Da
     number and key, or comes first if it has no number. ``file_no`` identifies an entry within the batch.
     """
     keeps_number = is_staged() & F.col("sequence_number").isNotNull()
-    arrival = (F.when(~is_staged(), F.col(name)) for name in ("file_modified_at", "run_number", "file_name"))
-    order = [keeps_number, ~is_staged(), *(piece.asc_nulls_last() for piece in arrival), "record_id"]
     number = F.when(keeps_number, F.col("sequence_number")).otherwise(F.col("file_no") + highest)
     day = F.coalesce("extract_end", "file_modified_at").cast("date")
     file_name = F.concat(F.lit(f"{dataset.target_table}_"), number.cast("string"), F.lit(".parquet"))
-    key = F.coalesce(F.nullif("stage_key", F.lit(EMPTY_SOURCE)), names.dated_key(dataset.storage_prefix, day, file_name))
-    numbered = with_position(entries, "file_no", order)
+    earlier_key = F.nullif("stage_key", F.lit(EMPTY_SOURCE))
+    key = F.coalesce(earlier_key, names.dated_key(dataset.storage_prefix, day, file_name))
+    numbered = with_position(entries, "file_no", [keeps_number, ~is_staged(), *_arrival_order()])
     return numbered.withColumns({"sequence_number": number, "stage_date": day, "stage_key": key})
 
 
@@ -129,6 +128,19 @@ def replaces_target(dataset: Dataset) -> Column:
     return F.lit(dataset.paired) & names.is_full_refresh(F.col("file_name"))
 
 
+def load_queue(ledger: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Each dataset's unloaded entries with ``queue_no``, their turn, and the ``load_mode`` that they will get."""
+
+    def plan(dataset: Dataset) -> Column:
+        mode = F.when(replaces_target(dataset), "replace").otherwise(dataset.load_mode)
+        return F.when(belongs_to(dataset), F.struct(F.lit(dataset.dataset).alias("dataset"), mode.alias("load_mode")))
+
+    pending = ledger.where(~is_loaded()).select("*", F.inline(F.array_compact(F.array(*map(plan, datasets)))))
+    order = [~is_staged(), F.when(is_staged(), F.col("sequence_number")).asc_nulls_last(), *_arrival_order()]
+    queue = walk_groups(pending, ["dataset"], order, number="queue_no")
+    return queue.select("dataset", "queue_no", "record_id", "file_name", is_staged().alias("staged"), "load_mode")
+
+
 def backlog(ledger: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """For each dataset, its numbers of registered, pending and empty files and its highest sequence number."""
     unloaded = is_staged() & ~is_loaded()
@@ -176,3 +188,9 @@ def run_gaps(ledger: DataFrame) -> DataFrame:
             F.col("extract_begin").alias("resumed_from"),
         )
     )
+
+
+def _arrival_order() -> list[Column]:
+    """The order of unstaged entries. Among staged ones, it only breaks ties by record ID."""
+    arrival = (F.when(~is_staged(), F.col(name)) for name in ("file_modified_at", "run_number", "file_name"))
+    return [*(piece.asc_nulls_last() for piece in arrival), F.col("record_id")]

@@ -53,7 +53,10 @@ def _with_parents(requests: DataFrame, log: DataFrame) -> DataFrame:
         *REPORT_NAME, "file_name", F.col("exported_at").alias("time"), F.col("report_run_id").alias("exported_run")
     )
     submissions = requests.select(
-        *REPORT_NAME, F.col("original_file_name").alias("file_name"), F.col("submitted_on").alias("time"), "report_run_id"
+        *REPORT_NAME,
+        F.col("original_file_name").alias("file_name"),
+        F.col("submitted_on").alias("time"),
+        "report_run_id",
     )
     is_request = F.col("report_run_id").isNotNull()
     time_line = walk_groups(

@@ -1,6 +1,7 @@
 """What a load does to a table's rows: binding, audit columns, upserts, and many files at once."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from feedwright.definitions.datasets import require_load_mode
-from feedwright.functions.columns import column
+from feedwright.functions.columns import column, quoted
 from feedwright.functions.times import moment
+from feedwright.operators.cleaning import stack
 from feedwright.operators.joins import Lookup
 from feedwright.operators.ordering import latest
+from feedwright.storage.scratch import checkpoint
 
 AUDIT_SCHEMA = "inserted_on timestamp_ntz, source_data string, updated_on timestamp_ntz, updated_by string"
 AUDIT_COLUMNS = ("inserted_on", "source_data", "updated_on", "updated_by")
@@ -41,12 +44,12 @@ def bind_by_position(batch: DataFrame, fields: Sequence[StructField], keep: Sequ
     """Give the batch's columns, apart from ``keep``, the names and types of ``fields``, in order."""
     names = [name for name in batch.columns if name not in keep]
     if len(names) != len(fields):
-        ours, theirs = {name.lower() for name in names}, {field.name.lower() for field in fields}
+        ours, theirs = {name.lower() for name in names}, {each.name.lower() for each in fields}
         raise ValueError(
             f"The batch has {len(names)} columns and the table {len(fields)}. "
             f"Missing in the batch: {sorted(theirs - ours)}. Missing in the table: {sorted(ours - theirs)}."
         )
-    bound = (column(name).cast(field.dataType).alias(field.name) for name, field in zip(names, fields))
+    bound = (column(name).cast(each.dataType).alias(each.name) for name, each in zip(names, fields))
     return batch.select(*bound, *keep)
 
 
@@ -69,7 +72,7 @@ def widen(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows with exactly the schema's columns, those that they lack being null."""
     held = set(rows.columns)
     return rows.select(
-        *(column(f.name) if f.name in held else F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
+        *(quoted(f.name) if f.name in held else F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
     )
 
 
@@ -80,78 +83,76 @@ def set_where(rows: DataFrame, condition: Column, assignments: Mapping[str, Colu
     )
 
 
-def upsert(
-    target: DataFrame,
-    batch: DataFrame,
-    key: Sequence[str],
-    *,
-    order_by: Sequence[str] = (),
-    stamp: Mapping[str, Column] | None = None,
-    insert_only: Sequence[str] = (),
-    only_if: Callable[[Column], Column] | None = None,
-) -> DataFrame:
-    """The target after merging a batch, whose columns are a subset of its own, by ``key``.
+@dataclass(frozen=True)
+class Upsert:
+    """Rows that are ready to be merged by ``key`` into a table that has at least their columns.
 
-    Of a key's batch rows the last by ``order_by`` counts; without one, the greatest. It overwrites every
-    matching row, even with nulls, and ``stamp`` is set there too. ``insert_only`` columns are not overwritten.
-    ``only_if`` gets the new values as a struct and can veto an overwrite. A key without a match is inserted.
+    A change overwrites every matching row, even with nulls, except in the ``insert_only`` columns, and ``stamp`` is
+    set there too. ``only_if`` gets the new values as a struct and can veto an overwrite. A change without a match
+    is inserted. A null single key never matches, so all ``keyless`` rows are inserted. In a composite key, null
+    matches null.
 
-    A null single key never matches, so all such rows are inserted. In a composite key, null matches null.
+    A full outer join could neither broadcast the changes nor split a hot key. A left join and an anti-join can do
+    both, and target rows that no change touches stream through without a shuffle.
     """
-    keyed, keyless = _split_off_keyless(batch, key)
-    last = latest(keyed, key, order_by or batch.columns)
-    changes = last.drop(*(name for name in order_by if name not in target.columns))
-    return _merge(target, changes, keyless, key, stamp or {}, insert_only, only_if)
 
-
-def upsert_files(
-    target: DataFrame, rows: DataFrame, key: Sequence[str], clock: datetime, *, file_order: str, row_order: str
-) -> DataFrame:
-    """The target after upserting many files one after another, computed in a single pass.
-
-    ``rows`` carry the audit columns of an insert. A key takes its values from its last row in its last file.
-    If it is new, it keeps its first file as source, and counts as updated if a later file holds it too.
-    """
-    keyed, keyless = _split_off_keyless(rows, key)
-    values = [name for name in rows.columns if name not in (*key, file_order, row_order, "source_data")]
-    history = keyed.groupBy(*map(column, key)).agg(
-        F.max_by(F.struct(*map(column, values)), F.struct(file_order, row_order)).alias("_last"),
-        F.min_by("source_data", file_order).alias("source_data"),
-        (F.min(file_order) != F.max(file_order)).alias("_resent"),
-    )
-    changes = history.select(*map(column, key), "_last.*", "source_data", "_resent")
-    changes = set_where(changes, F.col("_resent"), update_stamp(clock)).drop("_resent")
-    return _merge(target, changes, keyless, key, update_stamp(clock), AUDIT_COLUMNS)
+    changes: Lookup
+    keyless: DataFrame
+    key: Sequence[str]
+    stamp: Mapping[str, Column] = field(default_factory=dict)
+    insert_only: Sequence[str] = ()
+    only_if: Callable[[Column], Column] | None = None
+
+    @classmethod
+    def of_batch(cls, batch: DataFrame, key: Sequence[str], order_by: Sequence[str] = (), **options) -> "Upsert":
+        """Of each key's rows, take the last by ``order_by``, or without one the greatest."""
+        # With a single key the batch is read twice, and its source may be costly or give other rows each time.
+        keyed, keyless = _split_off_keyless(checkpoint(batch) if len(key) == 1 else batch, key)
+        return cls(Lookup(latest(keyed, key, order_by or batch.columns)), keyless, key, **options)
+
+    @classmethod
+    def of_files(
+        cls, rows: DataFrame, key: Sequence[str], clock: datetime, *, file_order: str, row_order: str
+    ) -> "Upsert":
+        """The single upsert that equals upserting many files one after another.
+
+        ``rows`` carry the audit columns of an insert. A key takes its values from its last row in its last file.
+        If it is new, it keeps its first file as source, and counts as updated if a later file holds it too.
+        """
+        keyed, keyless = _split_off_keyless(rows, key)
+        values = [name for name in rows.columns if name not in (*key, file_order, row_order, "source_data")]
+        history = keyed.groupBy(*map(column, key)).agg(
+            F.max_by(F.struct(*map(column, values)), F.struct(file_order, row_order)).alias("_last"),
+            F.min_by("source_data", file_order).alias("source_data"),
+            (F.min(file_order) != F.max(file_order)).alias("_resent"),
+        )
+        changes = history.select(*map(column, key), "_last.*", "source_data", "_resent")
+        changes = set_where(changes, F.col("_resent"), update_stamp(clock)).drop("_resent")
+        return cls(Lookup(changes), keyless, key, update_stamp(clock), AUDIT_COLUMNS)
+
+    def matched(self, target: DataFrame) -> DataFrame:
+        """The target's rows that have the key of a change."""
+        candidates, _ = self.changes.sift(target, self.key)
+        return self.changes.attach(candidates, self.key, "left_semi", columns=(), null_safe=len(self.key) > 1)
+
+    def merged(self, target: DataFrame) -> DataFrame:
+        """The target afterwards. Columns that only served to order the batch are left out."""
+        key, null_safe, new = self.key, len(self.key) > 1, F.col(_NEW)
+        given = set(self.changes.rows.columns) - {*key, *self.insert_only}
+        overwritten = [name for name in target.columns if name in given]
+        assignments = {name: new[name] for name in overwritten}
+        assignments |= {name: value for name, value in self.stamp.items() if name in target.columns}
+
+        candidates, untouched = self.changes.sift(target, key)
+        new_values = F.struct(F.lit(True).alias("_matched"), *map(column, overwritten)).alias(_NEW)
+        joined = self.changes.attach(candidates, key, columns=[new_values], null_safe=null_safe)
+        overwrites = new.isNotNull() & self.only_if(new) if self.only_if else new.isNotNull()
+        kept = set_where(joined, overwrites, assignments).drop(_NEW)
+        inserted = widen(self.changes.missing_from(candidates, key, null_safe), target.schema)
+        return stack([untouched, kept, inserted, widen(self.keyless, target.schema)])
 
 
 def _split_off_keyless(batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     require_load_mode("upsert", key)
     keyless = column(key[0]).isNull() if len(key) == 1 else F.lit(False)
     return batch.where(~keyless), batch.where(keyless)
-
-
-def _merge(
-    target: DataFrame,
-    changes: DataFrame,
-    keyless: DataFrame,
-    key: Sequence[str],
-    stamp: Mapping[str, Column],
-    insert_only: Sequence[str],
-    only_if: Callable[[Column], Column] | None = None,
-) -> DataFrame:
-    """Merge changes that have one row for each key.
-
-    A full outer join could neither broadcast the changes nor split a hot key. A left join and an anti-join
-    can do both, and with a small batch the target streams through without any shuffle.
-    """
-    null_safe = len(key) > 1
-    lookup = Lookup(changes)
-    overwritten = [name for name in changes.columns if name not in (*key, *insert_only)]
-    new_values = F.struct(F.lit(True).alias("_matched"), *map(column, overwritten)).alias(_NEW)
-    joined = lookup.attach(target, key, columns=[new_values], null_safe=null_safe)
-
-    new = F.col(_NEW)
-    matched = new.isNotNull() & only_if(new) if only_if else new.isNotNull()
-    kept = set_where(joined, matched, {**{name: new[name] for name in overwritten}, **stamp}).drop(_NEW)
-    inserted = lookup.missing_from(target, key, null_safe).unionByName(keyless.select(*map(column, changes.columns)))
-    return kept.unionByName(widen(inserted, target.schema))

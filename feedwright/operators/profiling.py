@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.columns import column
@@ -40,20 +40,18 @@ def quantiles(rows: DataFrame, by: Sequence[str], value: str, wanted: Mapping[st
     )
 
 
-def distinct_by_calendar(rows: DataFrame, by: Sequence[str], time: Column, value: str, estimate: str) -> DataFrame:
+def distinct_by_calendar(rows: DataFrame, by: Sequence[str], time: str, value: str, estimate: str) -> DataFrame:
     """``line_count`` and estimated distinct values for each group and calendar month, quarter and year.
 
     Distinct counts cannot be added up, but sketches can, so the rows are only read for the months.
     """
-    month = F.explode(F.array_compact(F.array(F.trunc(time.cast("date"), "month")))).alias("month")
     periods = (
         F.struct(F.lit(unit).alias("frequency"), F.trunc("month", unit).alias("period_start"))
         for unit in ("month", "quarter", "year")
     )
     return (
         rows.where(column(value).isNotNull())
-        .select(month, *by, value)
-        .groupBy("month", *by)
+        .groupBy(F.trunc(column(time).cast("date"), "month").alias("month"), *by)
         .agg(F.count("*").alias("lines"), F.hll_sketch_agg(value, _SKETCH_BITS).alias("sketch"))
         .select("*", F.inline(F.array(*periods)))
         .groupBy("frequency", "period_start", *by)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from feedwright.definitions.datasets import RESERVED_NAMES, Check, Dataset, Field
-from feedwright.functions.columns import all_of, column
+from feedwright.functions.columns import all_of, column, compiled_apart
 from feedwright.functions.values import is_null_token, number
 from feedwright.operators.cleaning import (
     blanks_to_null,
@@ -20,6 +20,7 @@ from feedwright.operators.cleaning import (
     normalize_nulls,
     parse_field,
     stack,
+    with_costly_column,
 )
 from feedwright.operators.hooks import FileRows
 
@@ -99,7 +100,7 @@ def clean_rows(judged: DataFrame, dataset: Dataset, file_column: str = "file_nam
 
 def quarantined_rows(judged: DataFrame) -> DataFrame:
     """The rows that failed, as delivered, with ``failed_checks``."""
-    return judged.where(~F.col("passed")).drop("copies", "passed")
+    return judged.where(F.col("failed_checks").isNotNull()).drop("copies", "passed")
 
 
 def verdict_counts(judged: DataFrame, file_column: str = "file_name") -> DataFrame:
@@ -165,11 +166,12 @@ def _reasons(demands: list[Demand]) -> Column:
 
 
 def _with_verdict(rows: DataFrame, dataset: Dataset, meets_rules: Column, broken_rules: Column) -> DataFrame:
-    """Types are only blamed when no rule is. Reasons are only worked out for rows that fail."""
-    type_demands = list(_type_demands(rows, dataset))
-    reasons = F.when(meets_rules, _reasons(type_demands)).otherwise(broken_rules)
-    judged = rows.withColumn("passed", meets_rules & all_of(demand.passes for demand in type_demands))
-    return judged.withColumn("failed_checks", F.when(~F.col("passed"), reasons))
+    """Types are only blamed when no rule is, and reasons are only worked out for rows that fail."""
+    types = list(_type_demands(rows, dataset))
+    takes_types = all_of(demand.passes for demand in types)
+    reasons = F.when(~meets_rules, broken_rules).when(~takes_types, _reasons(types))
+    checked = rows.withColumn("failed_checks", compiled_apart(reasons))
+    return with_costly_column(checked, "passed", F.col("failed_checks").isNull())
 
 
 def _apply_quality_hook(rows: DataFrame, dataset: Dataset, file_column: str) -> DataFrame:

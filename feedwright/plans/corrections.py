@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from feedwright.functions.times import moment
 from feedwright.operators import corrections
 from feedwright.operators.export_log import file_runs
-from feedwright.operators.loads import set_where, upsert, widen
+from feedwright.operators.loads import Upsert, set_where, widen
 from feedwright.operators.snapshots import RECORD
+from feedwright.plans.loading import merge
 from feedwright.plans.report_store import ReportStore
 
 
@@ -38,8 +39,8 @@ def submit(store: ReportStore, definitions: DataFrame, actions: DataFrame) -> No
     new_actions = actions.join(requests, "report_run_id", "left_anti")
     runs = file_runs(store.read_export_log(), definitions)
     taken = corrections.take_submissions(new_actions, runs, definitions, snapshots)
-    table = store.corrections.create(store.snapshots.schema)
-    table.replace(upsert(table.read(), taken.rows, RECORD, order_by=["updated_on", "action_id"]))
+    latest_by_record = Upsert.of_batch(taken.rows, RECORD, order_by=["updated_on", "action_id"])
+    merge(store.corrections.create(store.snapshots.schema), latest_by_record)
     store.requests.append(widen(taken.requests, requests.schema))
 
 
@@ -50,7 +51,7 @@ def decide(store: ReportStore, actions: DataFrame) -> DataFrame | None:
     corrections at all.
     """
     _finish_deciding(store)
-    decisions = store.decisions.replace(corrections.first_decisions(store.read_requests(), actions))
+    decisions = store.decisions.replace(corrections.first_decisions(store.read_requests(), actions)).read()
     appended = None
     if store.corrections.exists:
         approved = corrections.approved_rows(store.corrections.read(), decisions, actions)

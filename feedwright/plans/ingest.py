@@ -5,6 +5,7 @@ anywhere and the next one goes on from stored state. The order of the files is d
 that of loading them one at a time.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import datetime
@@ -21,7 +22,7 @@ from feedwright.operators import ledger, loads, quality
 from feedwright.operators.cleaning import stack
 from feedwright.operators.joins import Lookup
 from feedwright.operators.ledger import EMPTY_SOURCE, LEDGER_SCHEMA, is_loaded, is_staged
-from feedwright.plans.loading import create_like, positional_fields, with_identities
+from feedwright.plans.loading import create_like, merge, positional_fields, with_identities
 from feedwright.sinks.landing import copy_to_raw
 from feedwright.sinks.staging import StagedBatch
 from feedwright.sources.drops import Drop, list_files
@@ -29,9 +30,11 @@ from feedwright.sources.raw import RawFiles, RawLayer
 from feedwright.sources.triggers import trigger_fields
 from feedwright.storage.lake import Lake
 from feedwright.storage.scratch import checkpoint
-from feedwright.storage.tables import Table, no_rows
+from feedwright.storage.tables import Table, as_schema, no_rows
 from feedwright.storage.tasks import run_together
 
+log = logging.getLogger(__name__)
+
 STAGED_FILES_SCHEMA = """
     record_id string, file_name string, file_no bigint, sequence_number bigint, stage_key string,
     staged_at timestamp_ntz, loaded boolean, rows_read bigint, rows_staged bigint, rows_quarantined bigint
@@ -156,26 +159,17 @@ class Ingest:
         if not batches:
             return
         rows, starts_over = self._rows_to_load(batches)
-        names = quality.data_columns(rows.drop(_FILE_ORDER))
-        schema = create_like(self.target, [rows.schema[name] for name in names]).schema
-        labels = ["file_name", "row_no", _FILE_ORDER]
-        rows = rows.select(*map(column, names), *labels)
-        if self.dataset.load_mode == "upsert":
-            rows = loads.bind_by_name(rows, schema, keep=labels)
-        else:
-            rows = loads.bind_by_position(rows, positional_fields(schema), keep=labels)
-        rows = loads.as_inserted(rows, self.clock, F.col("file_name")).drop("file_name")
-
-        if self.dataset.load_mode == "upsert":
-            base = self.target.read()
-            if starts_over is not None:
-                base, rows = loads.widen(rows.where(starts_over), schema), rows.where(~starts_over)
-            key = loads.spelled_as_in(rows.schema, self.dataset.key)
-            rows = loads.upsert_files(base, rows, key, self.clock, file_order=_FILE_ORDER, row_order="row_no")
-        appends = self.dataset.load_mode == "append" and starts_over is None
-        write = self.target.append if appends else self.target.replace
+        rows, schema = self._bound_to_target(rows), self.target.schema
         applied = {self._applied_mark: [batch.batch_id for batch in batches]}
-        write(with_identities(self.target, loads.widen(rows, schema)), applied)
+        if self.dataset.load_mode != "upsert":
+            write = self.target.append if starts_over is None else self.target.replace
+            write(with_identities(self.target, loads.widen(rows, schema)), applied)
+        elif starts_over is None:
+            merge(self.target, self._as_upsert(rows), applied)
+        else:
+            refreshed = self._as_upsert(rows.where(~starts_over)).merged(loads.widen(rows.where(starts_over), schema))
+            self.target.replace(with_identities(self.target, refreshed), applied)
+        log.info("Loaded %d staged batches of %s", len(batches), self.dataset.dataset)
 
     def acknowledge(self) -> None:
         """The second half of ``load``: flag the files of the batches that the target holds.
@@ -234,14 +228,30 @@ class Ingest:
             "loaded": is_empty,
         }
         counted = files.rows.join(quality.verdict_counts(judged, "file_no"), "file_no", "left")
-        staged = batch.files.replace(counted.withColumns(outcome).fillna(0, _ROW_COUNTS))
+        staged = batch.files.replace(counted.withColumns(outcome).fillna(0, _ROW_COUNTS)).read()
         marks = {
             _OPEN_BATCHES: [*self.ledger.mark(_OPEN_BATCHES, []), batch.batch_id],
             _LAST_SEQUENCE: max(highest, staged.agg(F.max("sequence_number")).first()[0]),
         }
         others = self.entries().join(staged, "record_id", "left_anti")
         self.ledger.replace(others.unionByName(staged.select(*others.columns)), marks)
-        return staged.to(no_rows(self.lake.spark, STAGED_FILES_SCHEMA).schema)
+        log.info("Staged %d files of %s as batch %s", files.count, self.dataset.dataset, batch.batch_id)
+        return staged.select(as_schema(STAGED_FILES_SCHEMA).names)
+
+    def _bound_to_target(self, rows: DataFrame) -> DataFrame:
+        """Staged rows as the target's new rows, still in load order. The first load creates the target."""
+        names, labels = quality.data_columns(rows.drop(_FILE_ORDER)), ["file_name", "row_no", _FILE_ORDER]
+        schema = create_like(self.target, [rows.schema[name] for name in names]).schema
+        rows = rows.select(*map(quoted, names), *labels)
+        if self.dataset.load_mode == "upsert":
+            rows = loads.bind_by_name(rows, schema, keep=labels)
+        else:
+            rows = loads.bind_by_position(rows, positional_fields(schema), keep=labels)
+        return loads.as_inserted(rows, self.clock, F.col("file_name")).drop("file_name")
+
+    def _as_upsert(self, rows: DataFrame) -> loads.Upsert:
+        key = loads.spelled_as_in(rows.schema, self.dataset.key)
+        return loads.Upsert.of_files(rows, key, self.clock, file_order=_FILE_ORDER, row_order="row_no")
 
     def _rows_to_load(self, batches: Sequence[StagedBatch]) -> tuple[DataFrame, Column | None]:
         """The staged rows that matter, and a test for those of the last file that replaces the target.

@@ -1,5 +1,6 @@
 """Creating, loading and updating stored tables."""
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -11,9 +12,11 @@ from pyspark.sql.types import CharType, StringType, StructField, StructType, Var
 from feedwright.definitions.datasets import key_columns, require_load_mode
 from feedwright.functions.columns import column
 from feedwright.operators import loads
-from feedwright.operators.loads import AUDIT_COLUMNS, AUDIT_SCHEMA
+from feedwright.operators.loads import AUDIT_COLUMNS, AUDIT_SCHEMA, Upsert
 from feedwright.storage.lake import Lake
-from feedwright.storage.tables import Table
+from feedwright.storage.tables import Marks, Table
+
+log = logging.getLogger(__name__)
 
 # The tokens that a table template may use for the parts of the table's name.
 NAME_TOKENS = ("%TARGET_DATABASE%", "%TARGET_SCHEMA%", "%TARGET_TABLE%")
@@ -91,9 +94,15 @@ def load(
         if strict:
             _refuse_repeated_keys(rows, key)
         audit = {"stamp": loads.update_stamp(clock), "insert_only": AUDIT_COLUMNS} if clock else {}
-        rows = loads.upsert(table.read(), rows, key, order_by=list(order), **audit)
-    write = table.append if mode == "append" else table.replace
-    write(with_identities(table, loads.widen(rows, schema)))
+        merge(table, Upsert.of_batch(rows, key, list(order), **audit))
+    else:
+        write = table.append if mode == "append" else table.replace
+        write(with_identities(table, loads.widen(rows, schema)))
+
+
+def merge(table: Table, upsert: Upsert, marks: Marks = None) -> None:
+    """Apply an upsert to a stored table, rewriting only the files that hold one of its keys."""
+    table.rewrite(upsert.matched, lambda rows: with_identities(table, upsert.merged(rows)), marks)
 
 
 def positional_fields(schema: StructType, given: Sequence[str] = ()) -> list[StructField]:
@@ -116,10 +125,10 @@ def with_identities(table: Table, rows: DataFrame) -> DataFrame:
 
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> int:
     """Set columns on the rows that match, and return how many did. Without a match nothing is written."""
-    rows = table.read()
-    matches = rows.where(condition).count()
+    matches = table.read().where(condition).count()
     if matches:
-        table.replace(loads.set_where(rows, condition, assignments))
+        table.rewrite(lambda rows: rows.where(condition), lambda rows: loads.set_where(rows, condition, assignments))
+    log.info("Updated %d rows of %s", matches, table.path)
     return matches
 
 

@@ -34,7 +34,7 @@ def edit_map(table: Table, additions: DataFrame, removals: DataFrame) -> DataFra
     """
     schema = table.schema
     kept = join_on(table.read(), bind_by_name(removals, schema).distinct(), schema.names, "left_anti", null_safe=True)
-    return table.replace(kept.unionByName(bind_by_name(additions, schema)))
+    return table.replace(kept.unionByName(bind_by_name(additions, schema))).read()
 
 
 def obfuscate(table: Table, needed: DataFrame, secret: str | None = None) -> DataFrame:

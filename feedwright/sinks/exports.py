@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwright.functions.columns import column
+from feedwright.functions.columns import column, compiled_apart
 from feedwright.operators.ordering import sort_evenly
 from feedwright.sinks.layouts import Layout
 from feedwright.sinks.workbooks import MAX_SHEET_ROWS, write_workbook
@@ -60,7 +60,8 @@ def write_files(
     ``files`` has one row for each file, with the ``on`` columns, ``file_key`` and whatever the layout's options
     refer to. A file without rows is still written, and one whose key is null is only counted. Without ``files``,
     the rows carry the ``file_key`` themselves. Rows go by ``order_by``, or stay as they are if already
-    ``in_order``; otherwise their order is open. ``amount`` names the column that ``total`` sums.
+    ``in_order``. Otherwise their order is open and they are not shuffled at all, which suits large files; very
+    many small ones are better given an order. ``amount`` names the column that ``total`` sums.
 
     Returns the files with ``row_count``, ``total``, ``head``, ``tail`` and their stored ``size_bytes``.
     """
@@ -70,11 +71,11 @@ def write_files(
     if order_by:
         rows = sort_evenly(rows, [_FILE, *order_by])
     elif not in_order:
-        rows = rows.hint("rebalance", _FILE).sortWithinPartitions(_FILE)
-    records = rows.select(_FILE, layout.record.cast("binary").alias("record"), summed.alias("amount"))
+        rows = rows.sortWithinPartitions(_FILE)
+    records = rows.select(_FILE, compiled_apart(layout.record).cast("binary").alias("record"), summed.alias("amount"))
 
     with passing_folder(rows.sparkSession, "spool") as spool_folder:
-        contents = _contents(records.mapInArrow(partial(_spool, spool_folder), _SEGMENT_DDL))
+        contents = _contents(checkpoint(records.mapInArrow(partial(_spool, spool_folder), _SEGMENT_DDL)))
         if files is None:
             contents = contents.withColumn("file_key", F.col(_FILE))
         else:

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from feedwright.definitions.datasets import Dataset
+from feedwright.operators.ordering import sort_evenly
 from feedwright.storage.files import under
 from feedwright.storage.lake import Lake
 from feedwright.storage.tables import Table
@@ -44,8 +45,8 @@ class StagedBatch:
         return Table(self.lake.spark, under(root, f"{self.dataset.storage_prefix}/{self.batch_id}/{name}"))
 
 
-def store_rows(table: Table, rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
-    """Write one side of a batch. Rebalancing gives a small folder one file and a large one many tasks."""
+def store_rows(table: Table, rows: DataFrame, folders: Sequence[str] = ()) -> None:
+    """Write one side of a batch. Sorting gives a small folder one file and a large one many tasks."""
     if folders:
-        rows = rows.hint("rebalance", *folders)
-    return table.replace(rows, partitionBy=list(folders) or None, compression="gzip")
+        rows = sort_evenly(rows, folders)
+    table.replace(rows, partitionBy=list(folders) or None, compression="gzip")

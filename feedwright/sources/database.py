@@ -1,12 +1,14 @@
 """An external SQL database, reached through JDBC."""
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.storage.files import locate
+from feedwright.storage.scratch import new_folder
+
 
 @dataclass(frozen=True)
 class Database:
@@ -20,7 +22,9 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new, empty database inside the session's own process, for trying jobs out on a single machine."""
-        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        _, folder = locate(new_folder(spark, "database"))
+        # More writers only wait for each other in this database.
+        return cls(spark, f"jdbc:derby:{folder};create=true", connections=4)
 
     def append(self, rows: DataFrame, table: str, batch_rows: int = 1000, slice_column: str | None = None) -> None:
         """Append rows in batches over parallel connections, creating the table if it is missing.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from feedwright.definitions.datasets import Dataset
 from feedwright.functions.columns import all_of
+from feedwright.functions.names import is_data_file
 from feedwright.functions.times import moment
 from feedwright.operators.cleaning import stack_labelled
 from feedwright.operators.joins import Lookup
@@ -78,6 +79,11 @@ class TableDrop:
         """The listing, with each file's content as ``source``."""
         return self._own_files(dataset).select(*_ENTRY.names, F.col("file_bytes").alias("source"))
 
+    def data_files(self, dataset: Dataset) -> DataFrame:
+        """``contents`` without the triggers and stray files of a paired feed."""
+        files = self.contents(dataset)
+        return files.where(is_data_file(F.col("file_name"))) if dataset.paired else files
+
     def listing(self, dataset: Dataset) -> DataFrame:
         return self._own_files(dataset).select(_ENTRY.names)
 

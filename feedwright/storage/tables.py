@@ -2,15 +2,26 @@
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from feedwright.storage import files
 
+Marks = Mapping[str, Any] | None
+Step = Callable[[DataFrame], DataFrame]
+
+# When a table would have more superseded files than this, it is rewritten whole instead.
+MAX_SUPERSEDED_FILES = 5_000
+
+_FILE = "_stored_in"
+_NO_TABLE = {"version": 0, "origin": None, "folders": [], "superseded": [], "marks": {}}
+
 
 def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -25,10 +36,10 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 class Table:
     """A set of Parquet folders, named by one small pointer file.
 
-    Spark cannot overwrite a path that it is reading, and a failed overwrite loses the old rows.
-    So every write goes to a new folder, and the pointer moves only after the write has succeeded.
-    ``marks`` are notes that move with the pointer: a job records there what the write contained,
-    and so knows after a stop whether it took place. A table has one writer at a time.
+    Spark cannot overwrite a path that it is reading, and a failed overwrite loses the old rows. So every write goes
+    to a new folder, and the pointer moves only after the write has succeeded. ``marks`` are notes that move with the
+    pointer: a job records there what the write contained, and so knows after a stop whether it took place.
+    A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -36,19 +47,25 @@ class Table:
 
     @property
     def exists(self) -> bool:
-        return files.size_of(self._pointer) is not None
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self._state()["schema"])
+        return self.version > 0
 
     @property
     def version(self) -> int:
         """How many times the table has been written."""
-        return self._state()["version"] if self.exists else 0
+        return self._state()["version"]
+
+    @property
+    def schema(self) -> StructType:
+        if (stored := self._state().get("schema")) is None:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        return StructType.fromJson(stored)
 
     def mark(self, name: str, default: Any = None) -> Any:
-        return self._state()["marks"].get(name, default) if self.exists else default
+        return self._state()["marks"].get(name, default)
+
+    def read(self) -> DataFrame:
+        """The rows as of now. Later writes do not change the returned frame."""
+        return self._rows_and_files().drop(_FILE)
 
     def create(self, schema: StructType | str) -> "Table":
         """Create the table, empty, unless it exists."""
@@ -65,8 +82,7 @@ class Table:
             raise FileExistsError(f"There is a table at {self.path} already")
         stored, having = as_schema(schema), dict(having or {})
         kept = StructType([field for field in stored if field.name not in having])
-        origin = {"folder": folder, "schema": stored.jsonValue(), "having": having}
-        self._switch(schema=kept.jsonValue(), origin=origin)
+        self._switch(schema=kept.jsonValue(), origin={"folder": folder, "schema": stored.jsonValue(), "having": having})
         return self
 
     def add_column(self, field: StructField) -> None:
@@ -74,52 +90,70 @@ class Table:
         if field.name not in self.schema.names:
             self._switch(schema=self.schema.add(field).toNullable().jsonValue())
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned frame."""
-        state = self._state()
-        rows = self._scan(state["folders"], StructType.fromJson(state["schema"]))
-        if origin := state["origin"]:
-            adopted = self.spark.read.schema(StructType.fromJson(origin["schema"])).parquet(origin["folder"])
-            for name, value in origin["having"].items():
-                adopted = adopted.where(adopted[name] == value).drop(name)
-            return adopted.unionByName(rows, allowMissingColumns=True)
-        return rows
-
-    def append(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, marks: Marks = None) -> DataFrame:
         """Add rows, bound by name, and return them as stored."""
         folder, schema = self._write(rows)
-        earlier = self._state()["folders"] if self.exists else []
-        self._switch(marks, schema=schema.jsonValue(), folders=[*earlier, folder])
-        return self._scan([folder], schema)
+        self._switch(marks, schema=schema.jsonValue(), folders=[*self._state()["folders"], folder])
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+
+    def replace(self, rows: DataFrame, marks: Marks = None, **options: Any) -> "Table":
+        """Make ``rows``, bound by name, the table's whole content. ``options`` go to the Parquet writer."""
+        folder, schema = self._write(rows, **options)
+        self._switch(marks, schema=schema.jsonValue(), folders=[folder], origin=None, superseded=[])
+        return self
 
-    def replace(self, rows: DataFrame, marks: Mapping[str, Any] | None = None, **options: Any) -> DataFrame:
-        """Make ``rows``, bound by name, the table's whole content, and return them as stored.
+    def rewrite(self, affected: Step, change: Step, marks: Marks = None) -> None:
+        """Pass the rows of only those files through ``change`` in which ``affected`` finds a row.
 
-        ``options``, such as ``partitionBy`` and ``compression``, go to the Parquet writer.
+        A night's changes mostly hit recent files, so this spares nearly all of a large table. ``affected`` must keep
+        all columns, and ``change`` must leave alone the rows that ``affected`` would not find.
         """
-        folder, schema = self._write(rows, **options)
-        self._switch(marks, schema=schema.jsonValue(), folders=[folder], origin=None)
-        return self._scan([folder], schema)
+        rows, state = self._rows_and_files(), self._state()
+        room = MAX_SUPERSEDED_FILES - len(state["superseded"])
+        hit = [name for (name,) in affected(rows).select(_FILE).distinct().limit(room + 1).collect()]
+        if len(hit) > room:
+            self.replace(change(rows.drop(_FILE)), marks)
+        else:
+            folder, _ = self._write(change(rows.where(F.col(_FILE).isin(hit)).drop(_FILE)))
+            self._switch(marks, folders=[*state["folders"], folder], superseded=[*state["superseded"], *hit])
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and failed writes. Nothing here deletes them: readers may be at work."""
+        system, path = files.locate(self.path)
+        present = {entry.base_name for entry in system.get_file_info(fs.FileSelector(path)) if not entry.is_file}
+        return [f"{self.path}/{folder}" for folder in sorted(present - set(self._state()["folders"]))]
 
     @property
     def _pointer(self) -> str:
         return f"{self.path}/_table.json"
 
     def _state(self) -> dict[str, Any]:
+        if files.size_of(self._pointer) is None:
+            return dict(_NO_TABLE)
         with files.open_source(self._pointer) as stream:
             return json.load(stream)
 
-    def _switch(self, marks: Mapping[str, Any] | None = None, **changes: Any) -> None:
-        state = self._state() if self.exists else {"version": 0, "origin": None, "folders": [], "marks": {}}
+    def _switch(self, marks: Marks = None, **changes: Any) -> None:
+        state = self._state()
         state.update(changes, version=state["version"] + 1, marks={**state["marks"], **(marks or {})})
         with files.create(self._pointer) as stream:
             stream.write(json.dumps(state).encode())
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows if rows.columns == schema.names else rows.to(schema)
+    def _rows_and_files(self) -> DataFrame:
+        schema, state = self.schema, self._state()
+
+        def scan(stored: StructType, *folders: str) -> DataFrame:
+            return self.spark.read.schema(stored).parquet(*folders).withColumn(_FILE, F.col("_metadata.file_name"))
+
+        rows = no_rows(self.spark, StructType(list(schema)).add(_FILE, "string"))
+        if state["folders"]:
+            rows = rows.unionByName(scan(schema, *(f"{self.path}/{folder}" for folder in state["folders"])))
+        if origin := state["origin"]:
+            adopted = scan(StructType.fromJson(origin["schema"]), origin["folder"])
+            for name, value in origin["having"].items():
+                adopted = adopted.where(adopted[name] == value).drop(name)
+            rows = rows.unionByName(adopted, allowMissingColumns=True)
+        return rows.where(~F.col(_FILE).isin(state["superseded"])) if state["superseded"] else rows
 
     def _write(self, rows: DataFrame, **options: Any) -> tuple[str, StructType]:
         schema = self.schema if self.exists else rows.schema.toNullable()

@@ -1,19 +1,21 @@
 """Staging, pairing and loading files as they arrive."""
 
-from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.definitions.datasets import Dataset
 from feedwright.functions import names
 from feedwright.functions.columns import column
-from feedwright.functions.times import seconds_between
+from feedwright.functions.times import moment, seconds_between
 from feedwright.operators import loads, quality
+from feedwright.plans.loading import merge
 from feedwright.sinks.staging import StagedBatch
 from feedwright.sources.drops import TableDrop
 from feedwright.sources.readers import read_files
+from feedwright.storage.files import locate
 from feedwright.storage.scratch import checkpoint
 from feedwright.storage.tables import Table
 from feedwright.streaming.progress import Batch, Progress
@@ -23,15 +25,36 @@ FEED_POSITION = "feed_position"
 PAIRS_SCHEMA = "data_name string, trigger_name string, ready_at timestamp_ntz, wait_seconds bigint"
 
 
+def watch_folder(spark: SparkSession, root: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
+    """The files that appear below ``root``, as a stream for ``stage_arriving_files`` or ``pair_arriving_files``.
+
+    A file counts however old its modification time is. Spark's file source passes over empty files, names that
+    start with an underscore or a dot, and rewritten files; scheduled ingestion takes all of those.
+    """
+    stream = spark.readStream.load(
+        root,
+        "binaryFile",
+        "path string, modificationTime timestamp, length bigint, content binary",
+        recursiveFileLookup=True,
+        maxFileAge="36500d",
+        maxBytesPerTrigger=bytes_per_batch,
+    )
+    folder = locate(root)[1].rstrip("/") + "/"
+    since_epoch = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), moment(datetime(1970, 1, 1)))
+    return stream.select(
+        F.substr("path", F.instr("path", folder) + len(folder)).alias("file_path"),
+        since_epoch.alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+        F.col("content").alias("file_bytes"),
+    )
+
+
 def stage_arriving_files(files: DataFrame, staged: StagedBatch, progress: Progress) -> StreamingQuery:
     """Check each arriving data file once, and append its rows to staging and quarantine.
 
     ``files`` is a stream of ``file_path``, ``modified_at``, ``size_bytes`` and ``file_bytes``.
     """
     dataset = staged.dataset
-    own_files = TableDrop(files).contents(dataset)
-    if dataset.paired:
-        own_files = own_files.where(names.is_data_file(F.col("file_name")))
 
     def stage(arrived: DataFrame, batch: Batch) -> None:
         judged = checkpoint(quality.judge(read_files(arrived, dataset.file_format, dataset.column_defs), dataset))
@@ -40,7 +63,7 @@ def stage_arriving_files(files: DataFrame, staged: StagedBatch, progress: Progre
         if not batch.is_in(staged.clean):
             staged.clean.append(quality.clean_rows(judged, dataset), batch.mark)
 
-    return progress.for_each_batch(own_files, stage)
+    return progress.for_each_batch(TableDrop(files).data_files(dataset), stage)
 
 
 def pair_arriving_files(files: DataFrame, dataset: Dataset, folder: str, progress: Progress) -> StreamingQuery:
@@ -66,7 +89,7 @@ def pair_arriving_files(files: DataFrame, dataset: Dataset, folder: str, progres
             seconds_between(F.col("data_at"), F.col("trigger_at")).cast("bigint").alias("wait_seconds"),
         )
     )
-    return progress.start(pairs.writeStream.format("parquet").option("path", folder))
+    return progress.start(files.sparkSession, pairs.writeStream.format("parquet").option("path", folder))
 
 
 def load_arriving_rows(rows: DataFrame, dataset: Dataset, target: Table, progress: Progress) -> StreamingQuery:
@@ -85,7 +108,8 @@ def load_arriving_rows(rows: DataFrame, dataset: Dataset, target: Table, progres
         if dataset.load_mode == "append":
             target.append(loads.widen(clean, target.schema), batch.mark)
         elif dataset.load_mode == "upsert":
-            target.replace(_upsert_newer(target.read(), clean, dataset.key), batch.mark)
+            key = loads.spelled_as_in(clean.schema, dataset.key)
+            merge(target, loads.Upsert.of_batch(clean, key, [FEED_POSITION], only_if=_is_newer), batch.mark)
         else:
             _replace_with_newest_file(target, arrived, clean, batch)
 
@@ -101,12 +125,8 @@ def _clean_with_position(arrived: DataFrame, dataset: Dataset) -> DataFrame:
     return clean.select(*values, F.struct("file_name.*", row_no).alias(FEED_POSITION))
 
 
-def _upsert_newer(stored: DataFrame, clean: DataFrame, key: Sequence[str]) -> DataFrame:
-    def is_newer(new: Column) -> Column:
-        return F.col(FEED_POSITION).isNull() | (new[FEED_POSITION] > F.col(FEED_POSITION))
-
-    key = loads.spelled_as_in(stored.schema, key)
-    return loads.upsert(stored, clean, key, order_by=[FEED_POSITION], only_if=is_newer)
+def _is_newer(new: Column) -> Column:
+    return F.col(FEED_POSITION).isNull() | (new[FEED_POSITION] > F.col(FEED_POSITION))
 
 
 def _replace_with_newest_file(target: Table, arrived: DataFrame, clean: DataFrame, batch: Batch) -> None:

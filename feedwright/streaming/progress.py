@@ -4,27 +4,36 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedwright.storage.files import open_source
 from feedwright.storage.tables import Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Progress:
     """Where a streaming job saves its progress, and how it is triggered.
 
     By default a job works off whatever has arrived and stops. With ``every``, such as ``"1 minute"``, it keeps
-    running.
+    running. Its state is split into ``partitions`` for good at the first start, by default one for each core.
     """
 
     folder: str
     every: str | None = None
+    partitions: int | None = None
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self.folder).trigger(**trigger).start()
+        # A stream takes a copy of the session's settings when it starts, and has no option for this one.
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, self.partitions or spark.sparkContext.defaultParallelism)
+        try:
+            return writer.option("checkpointLocation", self.folder).trigger(**trigger).start()
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, "Batch"], None], output_mode: str = "append"
@@ -32,7 +41,7 @@ class Progress:
         def handle_numbered(rows: DataFrame, number: int) -> None:
             handle(rows, Batch(f"stream:{self._query_id()}", number))
 
-        return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_numbered))
+        return self.start(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(handle_numbered))
 
     def _query_id(self) -> str:
         """Batch numbers belong to this ID. It outlasts a move of the folder, and is new if a job starts over."""

@@ -6,6 +6,7 @@ import io
 import re
 import tarfile
 import zipfile
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from typing import NamedTuple
 from xml.dom import minidom
@@ -54,7 +55,10 @@ def trigger_of(name, files):
 
 
 def trigger_values(content):
-    return next(csv.DictReader(io.StringIO(content.decode("utf-8-sig")), delimiter="|"), {})
+    values = next(csv.DictReader(io.StringIO(content.decode("utf-8-sig")), delimiter="|"), {})
+    texts = (values.get(f"Extract_{edge}_DateTime") or "" for edge in ("Begin", "End"))
+    extract = (datetime.strptime(text, "%Y%m%d%H%M%S") if text.isdigit() else None for text in texts)
+    return integer(values.get("Run_Number") or ""), *extract
 
 
 def ledger_entries(data_dir, definition):
@@ -75,7 +79,7 @@ def ingest(data_dir, definition, target):
         if definition["paired"]:
             if role(name) != "data" or not (trigger := trigger_of(name, files)):
                 continue
-            run_number = integer(trigger_values(files[trigger]["file_bytes"]).get("Run_Number") or "")
+            run_number = trigger_values(files[trigger]["file_bytes"])[0]
         queue.append((second, run_number is None, run_number or 0, name))
 
     outcomes = []

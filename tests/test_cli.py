@@ -37,7 +37,8 @@ def test_from_drop_folder_to_fix_file(spark, lake, tmp_path, capsys):
 
     main(["report", REPORT, *common, "--hold"])
     header = b"region,total_sales,categories,place\r\n"
-    assert (archive / "top_regions_202402.csv").read_bytes() == header + b'"South, Far",99.00,1,1\r\nNorth,10.50,1,2\r\n'
+    records = b'"South, Far",99.00,1,1\r\nNorth,10.50,1,2\r\n'
+    assert (archive / "top_regions_202402.csv").read_bytes() == header + records
     assert brute_force.sheet((archive / "top_regions_202402.xlsx").read_bytes())[3][:4] == ["North", "10.50", "1", "2"]
     outbox = lake.table("reporting", "outbox")
     assert outbox.read().isEmpty()

@@ -23,7 +23,7 @@ MARCH_FIRST = date(2024, 3, 1)
 @pytest.fixture
 def render(tmp_path):
     def write(rows, layout, **options):
-        (written,) = write_file(rows, str(tmp_path), "out/a file", layout, order_by=rows.columns[:1], **options).collect()
+        written = write_file(rows, str(tmp_path), "out/a file", layout, order_by=rows.columns[:1], **options).first()
         content = (tmp_path / "out/a file").read_bytes()
         assert written.size_bytes == len(content)
         assert [path.name for path in (tmp_path / "out").iterdir()] == ["a file"]
@@ -50,7 +50,8 @@ def test_control_file(spark, render):
     rows = frame(spark, "record string, paid string", [("r1", "1000.25"), ("r,2", "234.25"), ("r3", None)])
     shown = rows.select("record").schema
     trailer = b"F000000003+00000001234.50\n"
-    assert render(rows, control_layout(shown, MARCH_FIRST), amount="paid") == b"H2024030122\r\nr,2\r\nr1\r\nr3\r\n" + trailer
+    line_by_line = control_layout(shown, MARCH_FIRST)
+    assert render(rows, line_by_line, amount="paid") == b"H2024030122\r\nr,2\r\nr1\r\nr3\r\n" + trailer
     in_one_row = control_layout(shown, MARCH_FIRST, single_row=True)
     assert render(rows, in_one_row, amount="paid") == b'H2024030122"r,2",r1,r3\r\n' + trailer
 

@@ -108,7 +108,9 @@ def test_version_and_restatement_names(spark):
 def test_name_templates_agree_with_strftime(spark):
     time, template = at("2024-03-10 02:05:09"), "%Y%y%m%d_%j_%b_%B_%a_%A_%H%M%S_100%%_%%Y"
     filled = evaluate(
-        spark, lambda text: names.filled_name(text, times.moment(time), times.moment(at("2023-10-01"))), [template, "Q%QUARTERNUM%d"]
+        spark,
+        lambda text: names.filled_name(text, times.moment(time), times.moment(at("2023-10-01"))),
+        [template, "Q%QUARTERNUM%d"],
     )
     assert filled == {template: time.strftime(template), "Q%QUARTERNUM%d": "Q4d"}
 
@@ -127,7 +129,7 @@ def test_floats_are_shown_without_needless_exponents(spark):
 def test_trigger_values_are_found_by_header_name(spark):
     # The garbled triggers are made up for this test.
     expected = {
-        "\ufeffExtract_End_DateTime|Run_Number\r\n20240229235959|42\r\n20240301000000|43": (42, None, at("2024-02-29 23:59:59")),
+        "﻿Extract_End_DateTime|Run_Number\r\n20240229000000|42\r\n0|43": (42, None, at("2024-02-29")),
         "Run_Number|Extract_Begin_DateTime\n\nn/a|20240229000000\n": (None, at("2024-02-29"), None),
         "Run_Number|Extract_Begin_DateTime\n7": (7, None, None),
         "Run_Number\n": (None, None, None),

@@ -128,6 +128,14 @@ def test_a_file_is_appended_once_wherever_a_run_stops(spark, lake, provider, tmp
     assert bag(restarted.entries(), "loaded") == bag([(True,)] * 2)
 
 
+def test_a_file_without_rows_replaces_nothing(lake, provider):
+    ingest = Ingest(lake, dataset(load_mode="replace"), NOW)
+    for name, lines in (("a.csv", ["1,a"]), ("b.csv", [])):
+        provider.deliver(name, *lines)
+        ingest.run(provider.drop)
+    assert values(ingest) == [(1, "a")]
+
+
 def test_a_full_refresh_needs_rows_but_not_clean_ones(lake, provider):
     ingest = Ingest(lake, dataset(paired=True), NOW)
     provider.deliver_pair("A_DATA_1", "1,a")
@@ -190,6 +198,7 @@ def test_an_unreadable_file_fails_only_its_dataset_and_stays_pending(lake, provi
 def test_awkward_column_names(lake, provider):
     provider.deliver("a.csv", "1;x", "1;y")
     fields = Field("Event ID", "int", (Check("not_null"),)), Field("Rx #. `no`")
-    ingest = Ingest(lake, dataset(*fields, file_format=FileFormat(field_sep=";"), load_mode="upsert", primary_key="event id"), NOW)
+    definition = dataset(*fields, file_format=FileFormat(field_sep=";"), load_mode="upsert", primary_key="event id")
+    ingest = Ingest(lake, definition, NOW)
     ingest.run(provider.drop)
     assert ingest.target.read().first().asDict().items() >= {"Event ID": 1, "Rx #. `no`": "y"}.items()

@@ -1,13 +1,12 @@
 """The ready-made jobs that SQL cannot state: checked by brute force, or by what they promise."""
 
 from collections import defaultdict
-from datetime import datetime
 
 import pyarrow as pa
 import pytest
 from pyarrow import parquet
 
-from feedwright.dispensing import feed_quality, identifiers, ingestion, monitoring, order_loads, reporting
+from feedwright.dispensing import deliveries, feed_quality, identifiers, ingestion, monitoring, order_loads, reporting
 from feedwright.dispensing.identifiers_sql import PATIENTS_WITHOUT_OBFUSCATED_ID
 from feedwright.dispensing.order_loads_sql import REPLACED_ORDERS
 from feedwright.dispensing.reporting_sql import NEW_SNAPSHOT_VALUES
@@ -24,6 +23,13 @@ DATASET_JOBS = {
     "price_lists": ingestion.ingest_workbooks,
     "copay_claims": ingestion.ingest_parquet_objects,
 }
+SCANS = {
+    "hub_orders": deliveries.scan_pipe_feed,
+    "service_events": deliveries.scan_csv_gzip,
+    "shipments": deliveries.scan_tar_member,
+    "stock_counts": deliveries.scan_csv,
+    "copay_claims": deliveries.scan_parquet,
+}
 
 
 def stored_orders(data_dir):
@@ -64,19 +70,36 @@ def test_paired_files_are_landed_with_their_triggers(spark, data_dir):
     expected = []
     for name in files.keys() - known:
         if brute_force.role(name) == "data" and (trigger := brute_force.trigger_of(name, files)):
-            values = brute_force.trigger_values(files[trigger]["file_bytes"])
-            texts = (values.get(f"Extract_{edge}_DateTime") or "" for edge in ("Begin", "End"))
-            extract = [datetime.strptime(text, "%Y%m%d%H%M%S") if text.isdigit() else None for text in texts]
+            extract = brute_force.trigger_values(files[trigger]["file_bytes"])
             kind = next(kind for kind in ("DATA", "ADHOC", "RECON") if f"_{kind}" in name.upper())
-            run_number = brute_force.integer(values.get("Run_Number") or "")
             keys = raw_key(name), raw_key(trigger)
-            expected.append((name, kind, second(name), trigger, second(trigger), run_number, *extract, *keys, CLOCK))
+            expected.append((name, kind, second(name), trigger, second(trigger), *extract, *keys, CLOCK))
 
     landed = ingestion.land_paired_files(spark, data_dir)
     assert_same_rows(landed.drop("record_id"), expected)
     assert landed.select("record_id").distinct().count() == len(expected)
 
 
+@pytest.mark.parametrize("name", SCANS)
+def test_scans_give_every_delivered_row_in_its_place(spark, data_dir, name):
+    definition = brute_force.definitions(data_dir)[name]
+    expected = [
+        (file_name, number, *row)
+        for file_name, file in brute_force.dataset_files(data_dir, definition).items()
+        if brute_force.role(file_name) == "data" or not definition["paired"]
+        for number, row in enumerate(brute_force.parse(file["file_bytes"], definition), 1)
+    ]
+    rows = SCANS[name](spark, data_dir).collect()
+    assert_same_rows([[None if value != value else value for value in row] for row in rows], expected)
+
+
+def test_every_trigger_is_read(spark, data_dir):
+    files = brute_force.dataset_files(data_dir, brute_force.definitions(data_dir)["hub_orders"])
+    triggers = (name for name in files if brute_force.role(name) == "trigger")
+    expected = [(name, *brute_force.trigger_values(files[name]["file_bytes"])) for name in triggers]
+    assert_same_rows(deliveries.scan_trigger_files(spark, data_dir), expected)
+
+
 def test_workbooks_are_read_cell_for_cell(spark, data_dir):
     expected = [
         (file["file_path"], number, *cells[:5])
@@ -85,7 +108,7 @@ def test_workbooks_are_read_cell_for_cell(spark, data_dir):
         for number, cells in brute_force.sheet(file["file_bytes"]).items()
         if number > 2
     ]
-    assert_same_rows(ingestion.read_workbooks(spark, data_dir), expected)
+    assert_same_rows(deliveries.read_workbooks(spark, data_dir), expected)
 
 
 def test_reports_see_the_nights_load(spark, data_dir, tmp_path):
@@ -132,7 +155,8 @@ def test_new_patients_get_ids_that_reveal_nothing(spark, data_dir):
 
 
 def test_feed_profile_is_close(spark, data_dir):
-    rows, profile = brute_force.table(data_dir, "feed_rows"), feed_quality.approx_feed_profile(spark, data_dir).collect()
+    rows = brute_force.table(data_dir, "feed_rows")
+    profile = feed_quality.approx_feed_profile(spark, data_dir).collect()
     assert [column.col_name for column in profile] == ORDER_COLUMNS
     for name, row_count, null_count, max_length, estimate in profile:
         values = [row[name] for row in rows if row[name] is not None and row[name] not in brute_force.TOKENS]

@@ -57,7 +57,11 @@ def test_audit_columns(spark, lake):
     load(table, frame(spark, ITEMS, [(2, "b"), (3, "c")]), "upsert", key="id", clock=NOW, source="second")
     assert_same_rows(
         table.read(),
-        [(1, "a", EARLIER, "first", None, None), (2, "b", EARLIER, "first", NOW, "SYSTEM"), (3, "c", NOW, "second", None, None)],
+        [
+            (1, "a", EARLIER, "first", None, None),
+            (2, "b", EARLIER, "first", NOW, "SYSTEM"),
+            (3, "c", NOW, "second", None, None),
+        ],
     )
 
 
@@ -116,6 +120,20 @@ def test_adopted_data_is_never_changed(spark, lake, tmp_path):
     assert spark.read.parquet(original).count() == 2
 
 
+@pytest.mark.parametrize(("limit", "files_read"), [(10, 3), (1, 1)], ids=["some files", "whole table"])
+def test_an_upsert_spares_the_files_without_its_keys(spark, lake, monkeypatch, limit, files_read):
+    monkeypatch.setattr("feedwright.storage.tables.MAX_SUPERSEDED_FILES", limit)
+    table = lake.table("items")
+    for number in range(3):
+        table.append(frame(spark, ITEMS, [(number, "old"), (number + 10, "old")]).coalesce(1))
+    for changed in (1, 2):
+        load(table, frame(spark, ITEMS, [(changed, "new")]), "upsert", key="id")
+    assert_same_rows(table.read(), [(0, "old"), (1, "new"), (2, "new"), (10, "old"), (11, "old"), (12, "old")])
+    folders = table.read().select(F.regexp_extract(F.input_file_name(), r"/(v\d+)-", 1)).distinct().collect()
+    assert len(folders) == files_read and (("v000001",) in folders) == (files_read > 1)
+    assert len(table.unused_folders()) == (0 if files_read > 1 else 4)
+
+
 def test_an_update_without_matches_writes_nothing(lake):
     table = stored(lake, ITEMS, [(1, None)])
     assert update_where(table, F.col("value") != "a", {"value": F.lit("z")}) == 0

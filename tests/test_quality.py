@@ -40,7 +40,8 @@ def test_every_failed_rule_is_named_in_order(spark):
         ("9223372036854775808", "1", "AB"),
     )
     judged = quality.judge(rows, CHECKED)
-    assert bag(quality.clean_rows(judged, CHECKED)) == bag([("a", 3, 1, 1.0, "AB"), ("a", 2, 2, 10.0, "xABx"), ("a", 4, None, 2.0, "AB")])
+    clean = [("a", 3, 1, 1.0, "AB"), ("a", 2, 2, 10.0, "xABx"), ("a", 4, None, 2.0, "AB")]
+    assert bag(quality.clean_rows(judged, CHECKED)) == bag(clean)
 
     not_numeric, out_of_range = "qty has non-numeric values", "qty has values outside the range [1, 10]"
     no_match = "code has values that do not match regex: [A-Z]{2}"
@@ -61,7 +62,9 @@ def test_repeats_stay_without_checks_and_across_files(spark):
     assert bag(quality.verdict_counts(quality.judge(rows, CHECKED))) == bag([("a", 2, 1, 0), ("b", 1, 1, 0)])
 
 
-CELLS = st.sampled_from(["", " ", "None", "NULL", "nan", "0", "1", " 7 ", "+5", "-1", "10", "2.5", "1e1", "inf", "y", "NO"])
+CELLS = st.sampled_from(
+    ["", " ", "None", "NULL", "nan", "0", "1", " 7 ", "+5", "-1", "10", "2.5", "1e1", "inf", "y", "NO"]
+)
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -108,7 +111,8 @@ def test_a_quality_hook_replaces_the_rules_but_not_the_types(spark):
 
 
 def test_transform_hooks_see_one_files_clean_rows(spark):
-    rows = frame(spark, TEXT_ROWS, [("a", 1, "1", "1", "AB"), ("a", 2, "2", "3", "AB"), ("a", 3, "3", "99", "AB"), ("b", 1, "1", "5", "AB")])
+    first_file = [("a", 1, "1", "1", "AB"), ("a", 2, "2", "3", "AB"), ("a", 3, "3", "99", "AB")]
+    rows = frame(spark, TEXT_ROWS, [*first_file, ("b", 1, "1", "5", "AB")])
 
     def shares(file):
         return file.with_totals(total=F.sum("qty")).select("id", (F.col("qty") / F.col("total")).alias("share"))

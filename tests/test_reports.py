@@ -61,7 +61,8 @@ def test_every_logged_file_holds_what_its_report_holds(spark, lake, data_dir):
             assert content.startswith(b"Records|%d\n" % file.row_count) == file.include_count
 
     logged = store.export_log.read().exceptAll(read_table(spark, data_dir, "export_log"))
-    assert bag(logged, "report_run_id", "file_name", "submitted_at") == bag(files, "report_run_id", "file_name", "submitted_at")
+    compared = "report_run_id", "file_name", "submitted_at"
+    assert bag(logged, *compared) == bag(files, *compared)
     assert files.where("row_count > 0").join(store.snapshots.read(), ["report_id", "report_run_id"], "anti").isEmpty()
 
     snapshots, again = bag(store.snapshots.read()), reports.run_reports(store, definitions, query, Run(CLOCK))
@@ -112,7 +113,8 @@ def test_held_files_go_out_once_and_only_when_allowed(spark, lake, switch):
 
 
 def test_a_backfill_adds_only_the_missing_periods(spark, lake):
-    lines = frame(spark, SALES, [("North", "Tea", Decimal(1), 1, date) for date in ("20240115120000", "20240215120000")])
+    dates = "20240115120000", "20240215120000"
+    lines = frame(spark, SALES, [("North", "Tea", Decimal(1), 1, date) for date in dates])
     table = lake.table("history")
     for known, added in ((lines.limit(1), 2), (lines, 1), (lines, 0)):
         results = top_regions_by_calendar(known, ["month", "year"])
@@ -129,7 +131,8 @@ def test_tokens_are_sql_and_built_in_ones_are_values(spark):
 
 def test_a_batch_stops_at_the_first_failure(spark):
     with views(numbers=spark.range(3)), pytest.raises(Exception, match="in statement 2"):
-        run_statements(spark, ["SELECT 1", "SELECT raise_error('no') FROM numbers", "CREATE TEMP VIEW later AS SELECT 1"])
+        failing = "SELECT raise_error('no') FROM numbers"
+        run_statements(spark, ["SELECT 1", failing, "CREATE TEMP VIEW later AS SELECT 1"])
     assert not spark.catalog.tableExists("later") and not spark.catalog.tableExists("numbers")
 
 
@@ -150,7 +153,7 @@ def test_a_repeated_cycle_adds_nothing_twice(spark, lake, data_dir):
 def test_a_cycle_that_stops_after_any_write_is_finished_by_the_next(
     spark, tmp_path, small_data_dir, monkeypatch, writes_before_stop
 ):
-    inputs = read_table(spark, small_data_dir, "report_defs"), read_table(spark, small_data_dir, "review_actions"), CLOCK
+    inputs = *(read_table(spark, small_data_dir, name) for name in ("report_defs", "review_actions")), CLOCK
     smooth, stopped = (full_store(Lake(spark, str(tmp_path / name)), small_data_dir) for name in ("smooth", "stopped"))
     corrections.run_cycle(smooth, *inputs)
 

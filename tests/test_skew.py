@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedwright.operators.joins import Lookup, join_on
+from feedwright.operators.loads import Upsert
 from feedwright.operators.ordering import sort_evenly, walk_groups, with_position
 from feedwright.operators.ranking import top_groups
 from tests.support import assert_same_rows, frame
@@ -32,7 +33,8 @@ def plan_of(rows, capsys):
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how, null_safe):
-    labels = frame(spark, "key bigint, label string", [(None, "none"), (7, "again"), *((n, str(n)) for n in range(500))])
+    numbered = [(number, str(number)) for number in range(500)]
+    labels = frame(spark, "key bigint, label string", [(None, "none"), (7, "again"), *numbered])
     joined = Lookup(labels).attach(skewed, ["key"], how, null_safe=null_safe)
     assert_same_rows(joined, join_on(skewed, labels, ["key"], how, null_safe))
 
@@ -53,6 +55,16 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, skewed, configur
     assert not lookup(5000).fits_in_memory and "Broadcast" not in plan_of(lookup(5000).attach(skewed, ["key"]), capsys)
 
 
+def test_a_batch_too_large_to_broadcast_shuffles_little_of_the_target(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    target = spark.range(ROWS).select("id", F.lit("old").alias("value"))
+    batch = spark.range(ROWS - 1000, ROWS + 1000).select("id", F.lit("new").alias("value"))
+    upsert = Upsert.of_batch(batch, ["id"])
+    candidates, untouched = upsert.changes.sift(target, ["id"])
+    assert 1000 <= candidates.count() < 0.05 * ROWS and candidates.count() + untouched.count() == ROWS
+    assert_same_rows(upsert.merged(target), target.where(F.col("id") < ROWS - 1000).union(batch))
+
+
 def test_positions_equal_a_global_row_number(skewed, as_if_large):
     order = [F.desc_nulls_first("key"), F.col("time"), F.col("id")]
     expected = skewed.withColumn("position", F.row_number().over(Window.orderBy(*order)))
@@ -79,7 +91,9 @@ def test_walking_groups_equals_window_functions(skewed, as_if_large):
 
 def test_top_groups_keep_ties_and_let_the_null_group_take_a_rank(spark, as_if_large):
     details = [("a", 5), ("a", 5), (None, 9), ("b", 8), ("c", 9), ("c", -1), ("d", 7), ("e", None)]
-    rows = frame(spark, "period int, region string, sales int", [(1, *row) for row in details] + [(2, "e", None), (2, "f", -3)])
+    second_period = [(2, "e", None), (2, "f", -3)]
+    rows = frame(spark, "period int, region string, sales int", [(1, *row) for row in details] + second_period)
     ranked = top_groups(rows, within=["period"], group="region", measure="sales", keep=3, rank="rank")
-    expected = [(1, "a", 5, 1), (1, "a", 5, 1), (1, "b", 8, 3), (1, "c", 9, 3), (1, "c", -1, 3), (2, "f", -3, 1), (2, "e", None, 2)]
+    expected = [(1, "a", 5, 1), (1, "a", 5, 1), (1, "b", 8, 3), (1, "c", 9, 3), (1, "c", -1, 3)]
+    expected += [(2, "f", -3, 1), (2, "e", None, 2)]
     assert_same_rows(ranked, expected)

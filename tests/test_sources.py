@@ -25,7 +25,8 @@ FIELDS = [Field("a"), Field("b c.d")]
 def read(spark, file_format, *contents, **options):
     rows = [(f"file{number:03d}", content, len(content)) for number, content in enumerate(contents)]
     files = frame(spark, "file_name string, source binary, size_bytes bigint", rows)
-    return [row[2:] for row in read_files(files, file_format, FIELDS, **options).orderBy("file_name", "row_no").collect()]
+    found = read_files(files, file_format, FIELDS, **options)
+    return [row[2:] for row in found.orderBy("file_name", "row_no").collect()]
 
 
 def archive(members, mode="w"):
@@ -74,7 +75,8 @@ def test_a_large_single_line_file_is_shared_among_tasks(spark, piece_bytes):
 
 
 def test_every_matching_archive_member_is_read(spark):
-    members = {"rows_1.csv": b"h\n1,a", "deep/rows_2.csv": b"h\n2,b", "rows_3/x.csv": b"h\n3", "rows_4.csv.bak": b"h\n4"}
+    members = {"rows_1.csv": b"h\n1,a", "deep/rows_2.csv": b"h\n2,b"}
+    members |= {"rows_3/x.csv": b"h\n3", "rows_4.csv.bak": b"h\n4"}
     found = read(spark, FileFormat("tar", member_prefix="rows_"), archive(members), archive(members, "w:gz"))
     assert found == [("1", "a"), ("2", "b")] * 2
 

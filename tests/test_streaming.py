@@ -1,5 +1,6 @@
 """Streaming jobs across late data, restarts and replayed batches."""
 
+import os
 import shutil
 from datetime import datetime
 from itertools import count
@@ -23,8 +24,8 @@ OLD, NEW = datetime(2020, 1, 1, 5, 30), datetime(2024, 1, 1, 5, 30)
 class Inbox:
     """Delivers rows to a job that is started anew for every delivery."""
 
-    def __init__(self, spark, root, schema, start_job):
-        self.spark, self.root, self.schema, self.start_job = spark, Path(root), schema, start_job
+    def __init__(self, spark, root, schema, job, *arguments):
+        self.spark, self.root, self.schema, self.job, self.arguments = spark, Path(root), schema, job, arguments
         self.names = (str(self.root / f"progress{number}") for number in count())
         self.progress = next(self.names)
 
@@ -34,13 +35,14 @@ class Inbox:
 
     def run(self):
         stream = self.spark.readStream.schema(self.schema).parquet(str(self.root / "inbox"))
-        self.start_job(stream, Progress(self.progress)).awaitTermination()
+        self.job(stream, *self.arguments, Progress(self.progress)).awaitTermination()
 
     def replay_last_batch(self):
         """Restart from a copy of the progress that was saved just before the last batch was committed."""
         last = max(Path(self.progress, "commits").glob("[0-9]*"))
         uncommitted = {str(last.parent): [last.name, f".{last.name}.crc"]}
-        self.progress = shutil.copytree(self.progress, next(self.names), ignore=lambda folder, _: uncommitted.get(folder, []))
+        copy = next(self.names)
+        self.progress = shutil.copytree(self.progress, copy, ignore=lambda folder, _: uncommitted.get(folder, []))
         self.run()
 
 
@@ -50,7 +52,7 @@ def file(name, time, content=b""):
 
 def test_each_file_is_staged_once(spark, lake):
     staged = StagedBatch(lake, dataset(*CHECKED))
-    inbox = Inbox(spark, lake.root, FILES, lambda files, progress: ingest.stage_arriving_files(files, staged, progress))
+    inbox = Inbox(spark, lake.root, FILES, ingest.stage_arriving_files, staged)
     inbox.deliver(file("a.csv", NEW, b"h\n1,a\n1,a\n2,"), file("sub/b.csv", NEW, b"h\n9,z"))
     inbox.deliver(file("c.csv", OLD, b"h\n3,c"), file("empty.csv", OLD))
     versions = staged.clean.version, staged.quarantined.version
@@ -61,6 +63,17 @@ def test_each_file_is_staged_once(spark, lake):
     assert bag(staged.quarantined.read(), "id", "failed_checks") == bag([("2", ["value is NULL"])])
 
 
+def test_a_watched_folder_takes_even_very_old_files(spark, lake, tmp_path):
+    staged, folder = StagedBatch(lake, dataset(*CHECKED)), tmp_path / "the drop/in"
+    folder.mkdir(parents=True)
+    for name, time in (("new 1+1%.csv", NEW), ("old.csv", OLD)):
+        (folder / name).write_text("h\n1,a")
+        os.utime(folder / name, (0, time.timestamp()))
+        files = ingest.watch_folder(spark, str(folder.parent))
+        ingest.stage_arriving_files(files, staged, Progress(f"{lake.root}/progress")).awaitTermination()
+    assert bag(staged.clean.read(), "file_name") == bag([("new 1+1%.csv",), ("old.csv",)])
+
+
 @pytest.mark.parametrize(
     ("mode", "expected"),
     [
@@ -72,7 +85,7 @@ def test_each_file_is_staged_once(spark, lake):
 def test_a_late_file_never_overwrites_a_newer_one(spark, lake, mode, expected):
     definition, target = dataset(*CHECKED, load_mode=mode, primary_key="id"), lake.table("items")
     target.append(frame(spark, "id bigint, value string", [(0, "stored"), (1, "stored")]))
-    inbox = Inbox(spark, lake.root, FEED, lambda rows, progress: ingest.load_arriving_rows(rows, definition, target, progress))
+    inbox = Inbox(spark, lake.root, FEED, ingest.load_arriving_rows, definition, target)
     inbox.deliver(("a", NEW, 1, "1", "new"), ("a", NEW, 2, None, "new"))
     inbox.deliver(("b", OLD, 1, "1", "old"), ("b", OLD, 2, "2", "old"), ("b", OLD, 3, "", "old"))
     inbox.replay_last_batch()
@@ -81,11 +94,12 @@ def test_a_late_file_never_overwrites_a_newer_one(spark, lake, mode, expected):
 
 def test_a_waiting_file_survives_a_restart(spark, lake):
     pairs, paired = f"{lake.root}/pairs", dataset(paired=True)
-    inbox = Inbox(spark, lake.root, FILES, lambda files, progress: ingest.pair_arriving_files(files, paired, pairs, progress))
+    inbox = Inbox(spark, lake.root, FILES, ingest.pair_arriving_files, paired, pairs)
     inbox.deliver(file("A_DATA_1.dat", NEW), file("a_DATA_1.trg", NEW))
     inbox.deliver(file("A_DATA_1.trg", OLD))
     inbox.replay_last_batch()
-    assert_same_rows(spark.read.parquet(pairs), [("A_DATA_1.dat", "A_DATA_1.trg", NEW, int((OLD - NEW).total_seconds()))])
+    wait_seconds = int((OLD - NEW).total_seconds())
+    assert_same_rows(spark.read.parquet(pairs), [("A_DATA_1.dat", "A_DATA_1.trg", NEW, wait_seconds)])
 
 
 def test_totals_follow_the_stream(spark, lake):
@@ -104,7 +118,7 @@ def test_totals_follow_the_stream(spark, lake):
 
 def test_repeats_are_recognised_across_batches(spark, lake):
     counts, seen, definition = lake.table("counts"), lake.table("seen"), dataset(*CHECKED)
-    inbox = Inbox(spark, lake.root, FEED, lambda rows, progress: totals.monitor_quality(rows, definition, counts, seen, progress))
+    inbox = Inbox(spark, lake.root, FEED, totals.monitor_quality, definition, counts, seen)
     inbox.deliver(("a", NEW, 1, "1", "x"), ("a", NEW, 2, "1", "x"), ("a", NEW, 3, "1", ""))
     inbox.deliver(("a", NEW, 4, "1", None), ("a", NEW, 5, None, "1"), ("b", NEW, 1, "1", "x"), ("c", OLD, 1, "x", "x"))
     inbox.replay_last_batch()
