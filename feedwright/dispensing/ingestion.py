@@ -86,7 +86,8 @@ def ingest_catch_up(spark: SparkSession, data_dir: str, clock: datetime = CLOCK)
 
 def stage_pending_files(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Number, check and stage the branches' unstaged files, one folder for each, and report on each file."""
-    return _branch_ingest(spark, data_dir, clock, folder_per_file=True).stage().drop("file_no", "rows_read")
+    ingest = _branch_ingest(spark, data_dir, clock, folder_per_file=True)
+    return ingest.stage(even_loaded=True).drop("file_no", "rows_read")
 
 
 def load_staged_files(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:

@@ -16,6 +16,7 @@ from feedwright.functions.names import restatement_name
 from feedwright.functions.periods import BOUNDS, END, FREQUENCIES, START, period_due, target_date
 from feedwright.functions.times import hour_start, moment
 from feedwright.operators import export_log
+from feedwright.operators.joins import Lookup
 from feedwright.operators.ordering import walk_groups
 from feedwright.operators.snapshots import REPORT_PERIOD, stored_periods
 from feedwright.plans import reports
@@ -94,7 +95,7 @@ def export_stored_snapshots(spark: SparkSession, data_dir: str, clock: datetime
     rows, files = reports.export_stored(store, read_table(spark, data_dir, "report_defs"), clock)
     rows = rows.select(*REPORT_PERIOD, "report_record_id", *REPORT_VALUES)
     numbered = walk_groups(rows, REPORT_PERIOD, ["report_record_id"], number="row_no")
-    in_files = numbered.join(files.select(*REPORT_PERIOD, "destination_no"), REPORT_PERIOD)
+    in_files = Lookup(files.select(*REPORT_PERIOD, "destination_no")).attach(numbered, REPORT_PERIOD, "inner")
     return in_files.select(*REPORT_PERIOD, "destination_no", "row_no", *REPORT_VALUES)
 
 

@@ -1,7 +1,7 @@
 """What a load does to a table's rows: binding, audit columns, upserts, and many files at once."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -85,12 +85,12 @@ def set_where(rows: DataFrame, condition: Column, assignments: Mapping[str, Colu
 
 @dataclass(frozen=True)
 class Upsert:
-    """Rows that are ready to be merged by ``key`` into a table that has at least their columns.
+    """Rows that are ready to be merged into a table by ``key``.
 
-    A change overwrites every matching row, even with nulls, except in the ``insert_only`` columns, and ``stamp`` is
-    set there too. ``only_if`` gets the new values as a struct and can veto an overwrite. A change without a match
-    is inserted. A null single key never matches, so all ``keyless`` rows are inserted. In a composite key, null
-    matches null.
+    A change overwrites its columns in every matching row, even with nulls, or is inserted if there is none. With a
+    ``clock``, an overwritten row keeps the audit columns of its insert and is stamped as updated. ``only_if`` gets
+    the new values as a struct and can veto an overwrite. A null single key never matches, so all ``keyless`` rows
+    are inserted. In a composite key, null matches null.
 
     A full outer join could neither broadcast the changes nor split a hot key. A left join and an anti-join can do
     both, and target rows that no change touches stream through without a shuffle.
@@ -99,8 +99,7 @@ class Upsert:
     changes: Lookup
     keyless: DataFrame
     key: Sequence[str]
-    stamp: Mapping[str, Column] = field(default_factory=dict)
-    insert_only: Sequence[str] = ()
+    clock: datetime | None = None
     only_if: Callable[[Column], Column] | None = None
 
     @classmethod
@@ -128,7 +127,7 @@ class Upsert:
         )
         changes = history.select(*map(column, key), "_last.*", "source_data", "_resent")
         changes = set_where(changes, F.col("_resent"), update_stamp(clock)).drop("_resent")
-        return cls(Lookup(changes), keyless, key, update_stamp(clock), AUDIT_COLUMNS)
+        return cls(Lookup(changes), keyless, key, clock)
 
     def matched(self, target: DataFrame) -> DataFrame:
         """The target's rows that have the key of a change."""
@@ -138,10 +137,11 @@ class Upsert:
     def merged(self, target: DataFrame) -> DataFrame:
         """The target afterwards. Columns that only served to order the batch are left out."""
         key, null_safe, new = self.key, len(self.key) > 1, F.col(_NEW)
-        given = set(self.changes.rows.columns) - {*key, *self.insert_only}
+        protected, stamp = (AUDIT_COLUMNS, update_stamp(self.clock)) if self.clock else ((), {})
+        given = set(self.changes.rows.columns) - {*key, *protected}
         overwritten = [name for name in target.columns if name in given]
         assignments = {name: new[name] for name in overwritten}
-        assignments |= {name: value for name, value in self.stamp.items() if name in target.columns}
+        assignments |= {name: value for name, value in stamp.items() if name in target.columns}
 
         candidates, untouched = self.changes.sift(target, key)
         new_values = F.struct(F.lit(True).alias("_matched"), *map(column, overwritten)).alias(_NEW)

@@ -14,6 +14,9 @@ from feedwright.operators.snapshots import RECORD
 from feedwright.plans.loading import merge
 from feedwright.plans.report_store import ReportStore
 
+# The mark that tells which version of the store's decisions a table reflects.
+_DECISIONS = "decisions"
+
 
 class Cycle(NamedTuple):
     """The rows that a cycle appended to the snapshots, and the fix files that it published."""
@@ -55,7 +58,7 @@ def decide(store: ReportStore, actions: DataFrame) -> DataFrame | None:
     appended = None
     if store.corrections.exists:
         approved = corrections.approved_rows(store.corrections.read(), decisions, actions)
-        appended = store.snapshots.append(approved, _decided(store))
+        appended = store.snapshots.append(approved, {_DECISIONS: store.decisions.version})
     _stamp_requests(store)
     return appended
 
@@ -77,18 +80,12 @@ def publish(store: ReportStore, definitions: DataFrame, clock: datetime) -> Data
     return set_where(written, ~F.col("restatement"), {"completed_on": moment(clock)})
 
 
-def _decided(store: ReportStore) -> dict[str, int]:
-    """The mark that a table gets once it reflects the store's latest decisions."""
-    return {f"decisions:{'.'.join(store.name).lower()}": store.decisions.version}
-
-
 def _stamp_requests(store: ReportStore) -> None:
     stamped = corrections.stamp_decisions(store.read_requests(), store.decisions.read())
-    store.requests.replace(stamped, _decided(store))
+    store.requests.replace(stamped, {_DECISIONS: store.decisions.version})
 
 
 def _finish_deciding(store: ReportStore) -> None:
     """If a run stopped after appending approved rows, close their requests so they are not appended again."""
-    ((mark, version),) = _decided(store).items()
-    if store.snapshots.mark(mark) == version != store.requests.mark(mark):
+    if store.snapshots.mark(_DECISIONS, 0) > store.requests.mark(_DECISIONS, 0):
         _stamp_requests(store)

@@ -42,6 +42,8 @@ STAGED_FILES_SCHEMA = """
 _ROW_COUNTS = ("rows_read", "rows_staged", "rows_quarantined")
 _FILE_LABELS = ("file_name", "stage_date", "sequence_number")
 _FILE_ORDER = "_file_order"
+# A file that is landed anew keeps its record ID, so only the two together identify what was staged.
+_STAGED_FILE = ["record_id", "sequence_number"]
 
 # Marks on the ledger: the staged batches that wait to be loaded, and the last sequence number given out.
 _OPEN_BATCHES = "open_batches"
@@ -57,7 +59,7 @@ class Landed(NamedTuple):
 
 def ledger_table(lake: Lake, dataset: Dataset) -> Table:
     """Every dataset has a ledger of its own, so datasets can run at the same time."""
-    return lake.table("ledgers", dataset.provider, dataset.target_schema, dataset.target_table)
+    return lake.table("ledgers", dataset.provider, *dataset.target_name)
 
 
 class Ingest:
@@ -110,10 +112,11 @@ class Ingest:
 
         The ledger decides what is new, so the time window is optional. Each landed file also shows the
         ``window`` of the scheduled run that would have taken it, which tells how late it is.
+        With ``retry``, registered files that never got as far as staging are copied anew, in case they were repaired.
         """
         self.acknowledge()
         listing = list_files(drop, self.dataset, start, end).where(F.lit(self.dataset.enabled))
-        taken = ledger.files_to_land(listing, self.entries(), self.dataset, retry)
+        taken = ledger.files_to_land(listing, self._entries_as_if_loaded(), self.dataset, retry)
         taken = taken.withColumn("window", ledger.first_window(self.dataset)).drop("size_bytes")
         landed = copy_to_raw(ledger.new_entries(taken, self.dataset, self.clock), drop, self.dataset, self.lake.raw)
         if self.dataset.paired:
@@ -126,16 +129,19 @@ class Ingest:
         taken = ledger.files_to_land(listing, self.entries(), self.dataset)
         return self._register(checkpoint(ledger.new_entries(taken, self.dataset, self.clock)))
 
-    def stage(self) -> DataFrame:
-        """Number and check the unstaged files, write staging and quarantine, and return the files."""
-        return self._stage(self.entries().where(~is_staged()))
+    def stage(self, *, even_loaded: bool = False) -> DataFrame:
+        """Number and check the unstaged files, write staging and quarantine, and return the files.
+
+        ``even_loaded`` distrusts the loaded flag of an entry without a stage key, so that its file is loaded again.
+        """
+        return self._stage(self.entries().where(~is_staged() & (~is_loaded() | even_loaded)))
 
     def restage(self) -> DataFrame:
         """Stage again, under their numbers, the unloaded files whose staged rows this lake does not hold.
 
         That is the case when a ledger has been taken over from elsewhere.
         """
-        return self._stage(self._unloaded_without_batch().where(is_staged()))
+        return self._stage(self._entries_as_if_loaded().where(is_staged() & ~is_loaded()))
 
     def resume(self) -> DataFrame:
         """Stage whatever is neither loaded nor staged here, load everything, and return the files staged.
@@ -143,7 +149,7 @@ class Ingest:
         An entry whose raw copy is missing stays pending.
         """
         self.acknowledge()
-        staged = self._stage(self._unloaded_without_batch())
+        staged = self._stage(self._entries_as_if_loaded().where(~is_loaded()))
         self.load()
         return staged
 
@@ -178,11 +184,8 @@ class Ingest:
         """
         applied, waiting = self.target.mark(self._applied_mark, []), self._open_batches()
         if done := [batch for batch in waiting if batch.batch_id in applied]:
-            identity = ["record_id", "sequence_number"]
-            files = stack(batch.files.read() for batch in done).select(*identity, F.lit(True).alias("applied"))
-            flagged = self.entries().join(files, identity, "left")
-            flagged = flagged.withColumn("loaded", F.coalesce("applied", "loaded")).drop("applied")
-            self.ledger.replace(flagged, {_OPEN_BATCHES: [batch.batch_id for batch in waiting if batch not in done]})
+            still_open = [batch.batch_id for batch in waiting if batch not in done]
+            self.ledger.replace(self._entries_as_if_loaded(done), {_OPEN_BATCHES: still_open})
 
     def _register(self, entries: DataFrame) -> Landed:
         """Put entries into the ledger by record ID. They also supersede unloaded entries of the same name."""
@@ -198,11 +201,14 @@ class Ingest:
     def _open_batches(self) -> list[StagedBatch]:
         return [StagedBatch(self.lake, self.dataset, name) for name in self.ledger.mark(_OPEN_BATCHES, [])]
 
-    def _unloaded_without_batch(self) -> DataFrame:
-        unloaded = self.entries().where(~is_loaded())
-        for batch in self._open_batches():
-            unloaded = unloaded.join(batch.files.read(), ["record_id", "sequence_number"], "left_anti")
-        return unloaded
+    def _entries_as_if_loaded(self, batches: Sequence[StagedBatch] | None = None) -> DataFrame:
+        """The entries, with the files of the given batches, by default all open ones, flagged as loaded."""
+        batches = self._open_batches() if batches is None else batches
+        if not batches:
+            return self.entries()
+        files = stack(batch.files.read() for batch in batches).select(*_STAGED_FILE, F.lit(True).alias("in_batch"))
+        flagged = self.entries().join(files, _STAGED_FILE, "left")
+        return flagged.withColumn("loaded", F.coalesce("in_batch", "loaded")).drop("in_batch")
 
     def _stage(self, pending: DataFrame) -> DataFrame:
         # A changed file gives up its number, so the ledger alone could let one be used twice.
@@ -259,9 +265,9 @@ class Ingest:
         Files before that one do not matter, nor do those that were landed anew since they were staged.
         """
         order = F.struct("sequence_number", "file_no")
-        identity = ["record_id", "sequence_number"]
-        waiting = self.entries().where(is_staged() & ~is_loaded()).select(*identity, F.lit(True).alias("waits"))
-        files = stack(batch.files.read() for batch in batches).where("rows_read > 0").join(waiting, identity, "left")
+        waiting = self.entries().where(is_staged() & ~is_loaded()).select(*_STAGED_FILE, F.lit(True).alias("waits"))
+        with_rows = stack(batch.files.read() for batch in batches).where("rows_read > 0")
+        files = with_rows.join(waiting, _STAGED_FILE, "left")
         last_replace, withdrawn = files.agg(
             F.max(F.when(F.col("waits") & ledger.replaces_target(self.dataset), order)),
             F.count_if(F.col("waits").isNull()),

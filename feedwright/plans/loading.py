@@ -93,8 +93,7 @@ def load(
         key = loads.spelled_as_in(rows.schema, key)
         if strict:
             _refuse_repeated_keys(rows, key)
-        audit = {"stamp": loads.update_stamp(clock), "insert_only": AUDIT_COLUMNS} if clock else {}
-        merge(table, Upsert.of_batch(rows, key, list(order), **audit))
+        merge(table, Upsert.of_batch(rows, key, list(order), clock=clock))
     else:
         write = table.append if mode == "append" else table.replace
         write(with_identities(table, loads.widen(rows, schema)))

@@ -1,5 +1,6 @@
 """Staging, pairing and loading files as they arrive."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from feedwright.functions import names
 from feedwright.functions.columns import column
 from feedwright.functions.times import moment, seconds_between
 from feedwright.operators import loads, quality
-from feedwright.plans.loading import merge
+from feedwright.plans.loading import create_like, merge
 from feedwright.sinks.staging import StagedBatch
 from feedwright.sources.drops import TableDrop
 from feedwright.sources.readers import read_files
@@ -92,7 +93,9 @@ def pair_arriving_files(files: DataFrame, dataset: Dataset, folder: str, progres
     return progress.start(files.sparkSession, pairs.writeStream.format("parquet").option("path", folder))
 
 
-def load_arriving_rows(rows: DataFrame, dataset: Dataset, target: Table, progress: Progress) -> StreamingQuery:
+def load_arriving_rows(
+    rows: DataFrame, dataset: Dataset, target: Table, progress: Progress, now: Callable[[], datetime] = datetime.now
+) -> StreamingQuery:
     """Check a stream of whole files, split into fields, and load their clean rows by the dataset's load mode.
 
     Files may arrive in any order. The target notes each row's place in the feed, so an older file that comes
@@ -102,14 +105,15 @@ def load_arriving_rows(rows: DataFrame, dataset: Dataset, target: Table, progres
     def load(arrived: DataFrame, batch: Batch) -> None:
         if batch.is_in(target):
             return
-        clean = _clean_with_position(arrived, dataset)
-        target.create(clean.schema).add_column(clean.schema[FEED_POSITION])
-        clean = loads.bind_by_name(clean, target.schema)
+        clean, clock = _clean_with_position(arrived, dataset), now()
+        create_like(target, clean.schema.fields).add_column(clean.schema[FEED_POSITION])
+        clean = loads.as_inserted(loads.bind_by_name(clean, target.schema), clock, F.col(FEED_POSITION)["file_name"])
         if dataset.load_mode == "append":
             target.append(loads.widen(clean, target.schema), batch.mark)
         elif dataset.load_mode == "upsert":
             key = loads.spelled_as_in(clean.schema, dataset.key)
-            merge(target, loads.Upsert.of_batch(clean, key, [FEED_POSITION], only_if=_is_newer), batch.mark)
+            upsert = loads.Upsert.of_batch(clean, key, [FEED_POSITION], clock=clock, only_if=_is_newer)
+            merge(target, upsert, batch.mark)
         else:
             _replace_with_newest_file(target, arrived, clean, batch)
 

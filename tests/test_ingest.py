@@ -128,6 +128,17 @@ def test_a_file_is_appended_once_wherever_a_run_stops(spark, lake, provider, tmp
     assert bag(restarted.entries(), "loaded") == bag([(True,)] * 2)
 
 
+def test_an_object_rewritten_after_staging_is_loaded_only_in_its_new_form(lake, provider):
+    ingest = Ingest(lake, dataset(source_kind="S3"), NOW)
+    provider.deliver("a.csv", "1,kept")
+    provider.deliver("b.csv", "2,withdrawn")
+    ingest.land(provider.drop)
+    ingest.stage()
+    provider.deliver("b.csv", "2,new")
+    assert bag(ingest.run(provider.drop), "file_name", "sequence_number") == bag([("b.csv", 3)])
+    assert values(ingest) == [(1, "kept"), (2, "new")]
+
+
 def test_a_file_without_rows_replaces_nothing(lake, provider):
     ingest = Ingest(lake, dataset(load_mode="replace"), NOW)
     for name, lines in (("a.csv", ["1,a"]), ("b.csv", [])):

@@ -164,3 +164,10 @@ def drop(request, spark, tmp_path):
 def test_listing(drop, settings, expected):
     listed = list_files(drop, dataset(**settings), TEN, TWELVE)
     assert bag(listed) == bag([(name, DROPPED[f"in/{name}"], 0) for name in expected])
+
+
+def test_file_times_are_given_in_the_drops_time_zone(spark, tmp_path):
+    (tmp_path / "a.csv").touch()
+    os.utime(tmp_path / "a.csv", (0, TEN.replace(tzinfo=UTC).timestamp()))
+    listed = FolderDrop(spark, str(tmp_path), "Europe/Paris").listing(dataset(source_path=""))
+    assert bag(listed) == bag([("a.csv", ELEVEN, 0)])
