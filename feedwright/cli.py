@@ -13,11 +13,13 @@ from feedwright.operators.cleaning import stack
 from feedwright.operators.ledger import backlog
 from feedwright.plans import reports
 from feedwright.plans.corrections import run_cycle
-from feedwright.plans.ingest import Ingest, ingest_datasets
+from feedwright.plans.dataset_ledger import DatasetLedger
+from feedwright.plans.ingest import ingest_datasets
 from feedwright.plans.report_store import ReportStore
 from feedwright.session import build_session
 from feedwright.sources.drops import FolderDrop
 from feedwright.storage.lake import Lake
+from feedwright.storage.tables import no_rows
 
 _FILE_SUMMARY = ["report_table", "file_key", "row_count", "size_bytes"]
 _ROWS_SHOWN = 100
@@ -43,7 +45,14 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _backlog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show the datasets' pending work."""
     lake, datasets = Lake(spark, options.lake), [load_dataset(location) for location in options.definitions]
-    return backlog(stack(Ingest(lake, dataset, options.clock).entries() for dataset in datasets), datasets)
+    return backlog(stack(DatasetLedger(lake, dataset).entries() for dataset in datasets), datasets)
+
+
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the rows that the datasets' last runs quarantined, with their reasons."""
+    ledgers = (DatasetLedger(Lake(spark, options.lake), load_dataset(location)) for location in options.definitions)
+    batches = [batch.quarantined.read() for ledger in ledgers for batch in ledger.batches()[-options.runs :]]
+    return stack([no_rows(spark, "file_name string, row_no bigint, failed_checks array<string>"), *batches])
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -100,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--start", **time, help="take only files modified since then")
     ingest.add_argument("--end", **time, help="take only files modified until then")
     add_command(_backlog)
+    add_command(_quarantine).add_argument("--runs", type=int, default=1, help="how many runs to look back")
 
     report = add_command(_report)
     report.add_argument("--start", **time, help="the first moment of a period to use instead of the calendar's")

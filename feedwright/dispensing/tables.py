@@ -13,7 +13,7 @@ from feedwright.operators.crosswalk import CROSSWALK_SCHEMA
 from feedwright.operators.export_log import EXPORT_LOG_SCHEMA
 from feedwright.operators.ledger import LEDGER_SCHEMA
 from feedwright.operators.loads import AUDIT_SCHEMA
-from feedwright.plans.ingest import ledger_table
+from feedwright.plans.dataset_ledger import DatasetLedger
 from feedwright.plans.report_store import ReportStore
 from feedwright.sources.drops import TableDrop
 from feedwright.storage.lake import Lake
@@ -135,7 +135,7 @@ def ingest_lake(spark: SparkSession, data_dir: str, datasets: list[Dataset]) ->
     """A new lake in which the datasets have their ledgers so far, and the order table its rows."""
     lake = Lake.in_scratch(spark)
     order_table(lake, data_dir)
-    for ledger in {ledger_table(lake, dataset) for dataset in datasets}:
+    for ledger in {DatasetLedger(lake, dataset).table for dataset in datasets}:
         start_from(ledger, data_dir, "file_ledger")
     return lake
 

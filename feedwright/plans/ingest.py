@@ -21,7 +21,8 @@ from feedwright.functions.times import moment
 from feedwright.operators import ledger, loads, quality
 from feedwright.operators.cleaning import stack
 from feedwright.operators.joins import Lookup
-from feedwright.operators.ledger import EMPTY_SOURCE, LEDGER_SCHEMA, is_loaded, is_staged
+from feedwright.operators.ledger import EMPTY_SOURCE, is_loaded, is_staged
+from feedwright.plans.dataset_ledger import DatasetLedger
 from feedwright.plans.loading import create_like, merge, positional_fields, with_identities
 from feedwright.sinks.landing import copy_to_raw
 from feedwright.sinks.staging import StagedBatch
@@ -30,7 +31,7 @@ from feedwright.sources.raw import RawFiles, RawLayer
 from feedwright.sources.triggers import trigger_fields
 from feedwright.storage.lake import Lake
 from feedwright.storage.scratch import checkpoint
-from feedwright.storage.tables import Table, as_schema, no_rows
+from feedwright.storage.tables import as_schema, no_rows
 from feedwright.storage.tasks import run_together
 
 log = logging.getLogger(__name__)
@@ -42,12 +43,6 @@ STAGED_FILES_SCHEMA = """
 _ROW_COUNTS = ("rows_read", "rows_staged", "rows_quarantined")
 _FILE_LABELS = ("file_name", "stage_date", "sequence_number")
 _FILE_ORDER = "_file_order"
-# A file that is landed anew keeps its record ID, so only the two together identify what was staged.
-_STAGED_FILE = ["record_id", "sequence_number"]
-
-# Marks on the ledger: the staged batches that wait to be loaded, and the last sequence number given out.
-_OPEN_BATCHES = "open_batches"
-_LAST_SEQUENCE = "last_sequence"
 
 
 class Landed(NamedTuple):
@@ -57,11 +52,6 @@ class Landed(NamedTuple):
     anything_new: bool
 
 
-def ledger_table(lake: Lake, dataset: Dataset) -> Table:
-    """Every dataset has a ledger of its own, so datasets can run at the same time."""
-    return lake.table("ledgers", dataset.provider, *dataset.target_name)
-
-
 class Ingest:
     """The ingestion of one dataset into a lake, at the time ``clock``.
 
@@ -81,7 +71,7 @@ class Ingest:
         self.lake, self.dataset, self.clock = lake, dataset, clock
         self.raw = raw or RawFiles(lake.raw)
         self.folder_per_file = folder_per_file
-        self.ledger = ledger_table(lake, dataset).create(LEDGER_SCHEMA)
+        self.ledger = DatasetLedger(lake, dataset)
         self.target = lake.table(*dataset.target_name)
         self._applied_mark = f"applied:{dataset.storage_prefix.lower()}"
 
@@ -95,9 +85,6 @@ class Ingest:
         self.land(drop, start, end, retry=True)
         return self.resume()
 
-    def entries(self) -> DataFrame:
-        return self.ledger.read().where(ledger.belongs_to(self.dataset))
-
     def loaded_rows(self) -> DataFrame:
         """The target's rows. Until a file has created it there are none, under the declared columns."""
         if self.target.exists:
@@ -116,7 +103,7 @@ class Ingest:
         """
         self.acknowledge()
         listing = list_files(drop, self.dataset, start, end).where(F.lit(self.dataset.enabled))
-        taken = ledger.files_to_land(listing, self._entries_as_if_loaded(), self.dataset, retry)
+        taken = ledger.files_to_land(listing, self._outlook(), self.dataset, retry)
         taken = taken.withColumn("window", ledger.first_window(self.dataset)).drop("size_bytes")
         landed = copy_to_raw(ledger.new_entries(taken, self.dataset, self.clock), drop, self.dataset, self.lake.raw)
         if self.dataset.paired:
@@ -126,7 +113,7 @@ class Ingest:
     def register_listed(self, listing: DataFrame) -> Landed:
         """Register the new files of a listing without copying them, for a raw layer that is filled upstream."""
         self.acknowledge()
-        taken = ledger.files_to_land(listing, self.entries(), self.dataset)
+        taken = ledger.files_to_land(listing, self.ledger.entries(), self.dataset)
         return self._register(checkpoint(ledger.new_entries(taken, self.dataset, self.clock)))
 
     def stage(self, *, even_loaded: bool = False) -> DataFrame:
@@ -134,14 +121,14 @@ class Ingest:
 
         ``even_loaded`` distrusts the loaded flag of an entry without a stage key, so that its file is loaded again.
         """
-        return self._stage(self.entries().where(~is_staged() & (~is_loaded() | even_loaded)))
+        return self._stage(self.ledger.entries().where(~is_staged() & (~is_loaded() | even_loaded)))
 
     def restage(self) -> DataFrame:
         """Stage again, under their numbers, the unloaded files whose staged rows this lake does not hold.
 
         That is the case when a ledger has been taken over from elsewhere.
         """
-        return self._stage(self._entries_as_if_loaded().where(is_staged() & ~is_loaded()))
+        return self._stage(self._outlook().where(is_staged() & ~is_loaded()))
 
     def resume(self) -> DataFrame:
         """Stage whatever is neither loaded nor staged here, load everything, and return the files staged.
@@ -149,7 +136,7 @@ class Ingest:
         An entry whose raw copy is missing stays pending.
         """
         self.acknowledge()
-        staged = self._stage(self._entries_as_if_loaded().where(~is_loaded()))
+        staged = self._stage(self._outlook().where(~is_loaded()))
         self.load()
         return staged
 
@@ -161,7 +148,7 @@ class Ingest:
     def apply(self) -> None:
         """The first half of ``load``: write the target, and note in it which batches it now holds."""
         self.acknowledge()
-        batches = self._open_batches()
+        batches = self.ledger.open_batches()
         if not batches:
             return
         rows, starts_over = self._rows_to_load(batches)
@@ -182,38 +169,21 @@ class Ingest:
 
         Every step begins with this, so a run that stopped between the two halves never loads a file twice.
         """
-        applied, waiting = self.target.mark(self._applied_mark, []), self._open_batches()
-        if done := [batch for batch in waiting if batch.batch_id in applied]:
-            still_open = [batch.batch_id for batch in waiting if batch not in done]
-            self.ledger.replace(self._entries_as_if_loaded(done), {_OPEN_BATCHES: still_open})
+        applied = self.target.mark(self._applied_mark, [])
+        if done := [batch for batch in self.ledger.open_batches() if batch.batch_id in applied]:
+            self.ledger.record_loaded(done)
 
     def _register(self, entries: DataFrame) -> Landed:
-        """Put entries into the ledger by record ID. They also supersede unloaded entries of the same name."""
-        if entries.isEmpty():
-            return Landed(entries, anything_new=False)
-        renewed = entries.select(F.col("file_name").alias("renewed_name"), F.col("record_id").alias("renewed_id"))
-        same_name = F.col("file_name") == F.col("renewed_name")
-        superseded = same_name & ((F.col("record_id") == F.col("renewed_id")) | ~is_loaded())
-        others = self.entries().join(renewed, superseded, "left_anti")
-        self.ledger.replace(others.unionByName(loads.widen(entries, self.ledger.schema)))
-        return Landed(entries, anything_new=True)
-
-    def _open_batches(self) -> list[StagedBatch]:
-        return [StagedBatch(self.lake, self.dataset, name) for name in self.ledger.mark(_OPEN_BATCHES, [])]
-
-    def _entries_as_if_loaded(self, batches: Sequence[StagedBatch] | None = None) -> DataFrame:
-        """The entries, with the files of the given batches, by default all open ones, flagged as loaded."""
-        batches = self._open_batches() if batches is None else batches
-        if not batches:
-            return self.entries()
-        files = stack(batch.files.read() for batch in batches).select(*_STAGED_FILE, F.lit(True).alias("in_batch"))
-        flagged = self.entries().join(files, _STAGED_FILE, "left")
-        return flagged.withColumn("loaded", F.coalesce("in_batch", "loaded")).drop("in_batch")
+        if anything_new := not entries.isEmpty():
+            self.ledger.record_landed(entries)
+        return Landed(entries, anything_new)
+
+    def _outlook(self) -> DataFrame:
+        """The entries as they will be once everything that is staged here has been loaded."""
+        return self.ledger.entries_after_loading(self.ledger.open_batches())
 
     def _stage(self, pending: DataFrame) -> DataFrame:
-        # A changed file gives up its number, so the ledger alone could let one be used twice.
-        highest = self.entries().agg(F.max("sequence_number")).first()[0] or 0
-        highest = max(highest, self.ledger.mark(_LAST_SEQUENCE, highest))
+        highest = self.ledger.last_sequence_number()
         files = Lookup(ledger.number_for_staging(self.raw.available(pending), self.dataset, highest))
         if not files.count:
             return no_rows(self.lake.spark, STAGED_FILES_SCHEMA)
@@ -234,15 +204,10 @@ class Ingest:
             "loaded": is_empty,
         }
         counted = files.rows.join(quality.verdict_counts(judged, "file_no"), "file_no", "left")
-        staged = batch.files.replace(counted.withColumns(outcome).fillna(0, _ROW_COUNTS)).read()
-        marks = {
-            _OPEN_BATCHES: [*self.ledger.mark(_OPEN_BATCHES, []), batch.batch_id],
-            _LAST_SEQUENCE: max(highest, staged.agg(F.max("sequence_number")).first()[0]),
-        }
-        others = self.entries().join(staged, "record_id", "left_anti")
-        self.ledger.replace(others.unionByName(staged.select(*others.columns)), marks)
+        batch.files.replace(counted.withColumns(outcome).fillna(0, _ROW_COUNTS))
+        self.ledger.record_staged(batch, highest)
         log.info("Staged %d files of %s as batch %s", files.count, self.dataset.dataset, batch.batch_id)
-        return staged.select(as_schema(STAGED_FILES_SCHEMA).names)
+        return batch.files.read().select(as_schema(STAGED_FILES_SCHEMA).names)
 
     def _bound_to_target(self, rows: DataFrame) -> DataFrame:
         """Staged rows as the target's new rows, still in load order. The first load creates the target."""
@@ -265,19 +230,16 @@ class Ingest:
         Files before that one do not matter, nor do those that were landed anew since they were staged.
         """
         order = F.struct("sequence_number", "file_no")
-        waiting = self.entries().where(is_staged() & ~is_loaded()).select(*_STAGED_FILE, F.lit(True).alias("waits"))
-        with_rows = stack(batch.files.read() for batch in batches).where("rows_read > 0")
-        files = with_rows.join(waiting, _STAGED_FILE, "left")
-        last_replace, withdrawn = files.agg(
-            F.max(F.when(F.col("waits") & ledger.replaces_target(self.dataset), order)),
-            F.count_if(F.col("waits").isNull()),
-        ).first()
+        replaces = ledger.replaces_target(self.dataset) & ~F.col("withdrawn")
+        files = self.ledger.open_files()
+        last_replace, any_withdrawn = files.agg(F.max(F.when(replaces, order)), F.bool_or("withdrawn")).first()
 
         rows = stack(batch.clean.read() for batch in batches)
         if "row_no" not in rows.columns:
             rows = rows.withColumn("row_no", F.xxhash64(*map(column, rows.columns)))
-        if withdrawn:
-            rows = Lookup(files.where("waits")).attach(rows, ["sequence_number", "file_no"], "left_semi", columns=())
+        if any_withdrawn:
+            position = ["sequence_number", "file_no"]
+            rows = Lookup(files.where("withdrawn").select(position)).attach(rows, position, "left_anti")
         rows = rows.withColumn(_FILE_ORDER, order)
         if last_replace is None:
             return rows, None

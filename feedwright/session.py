@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run is many short jobs that share generated code, which the default cache of 100 classes keeps evicting.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column makes wide rule expressions several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

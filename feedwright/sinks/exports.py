@@ -2,45 +2,23 @@
 
 Spark's writers make folders of parts, but a recipient expects one file with an exact name, a head and a tail.
 So the rows are rendered and spooled in evenly sized tasks, whatever file they belong to, and each file is then
-put together from byte ranges of the spools. On a mounted file system, many tasks share that last step for
-a large file. Elsewhere one task streams the finished bytes, because such files can only be appended to.
+put together from byte ranges of the spools.
 """
 
-import posixpath
-import uuid
-from collections.abc import Iterator, Sequence
-from decimal import Context, Decimal
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.columns import column, compiled_apart
 from feedwright.operators.ordering import sort_evenly
+from feedwright.sinks.assembly import assemble
 from feedwright.sinks.layouts import Layout
-from feedwright.sinks.workbooks import MAX_SHEET_ROWS, write_workbook
-from feedwright.storage.files import create, is_mounted, locate, read_range, size_of, under
+from feedwright.sinks.spools import AMOUNT_TYPE, FILE_ID, spool_records
 from feedwright.storage.scratch import checkpoint, passing_folder
-from feedwright.storage.tasks import BYTES_PER_TASK, fan_out, per_file
+from feedwright.storage.tasks import BYTES_PER_TASK
 
-_FILE = "_file"
-_AMOUNT_TYPE = "decimal(38,6)"
 _TOTAL_TYPE = "decimal(38,2)"
-_SEGMENT_DDL = f"{_FILE} string, spool string, offset bigint, length bigint, rows bigint, amount {_AMOUNT_TYPE}"
-_SEGMENT = pa.schema(
-    {
-        _FILE: pa.string(),
-        "spool": pa.string(),
-        "offset": pa.int64(),
-        "length": pa.int64(),
-        "rows": pa.int64(),
-        "amount": pa.decimal128(38, 6),
-    }
-)
 
 
 def write_files(
@@ -66,21 +44,21 @@ def write_files(
     Returns the files with ``row_count``, ``total``, ``head``, ``tail`` and their stored ``size_bytes``.
     """
     file_id = F.concat_ws("\0", *(column(name).cast("string") for name in on))
-    summed = (column(amount) if amount else F.lit(None)).cast(_AMOUNT_TYPE)
-    rows = rows.withColumn(_FILE, file_id)
+    summed = (column(amount) if amount else F.lit(None)).cast(AMOUNT_TYPE)
+    rows = rows.withColumn(FILE_ID, file_id)
     if order_by:
-        rows = sort_evenly(rows, [_FILE, *order_by])
+        rows = sort_evenly(rows, [FILE_ID, *order_by])
     elif not in_order:
-        rows = rows.sortWithinPartitions(_FILE)
-    records = rows.select(_FILE, compiled_apart(layout.record).cast("binary").alias("record"), summed.alias("amount"))
+        rows = rows.sortWithinPartitions(FILE_ID)
+    records = rows.select(FILE_ID, compiled_apart(layout.record).cast("binary").alias("record"), summed.alias("amount"))
 
     with passing_folder(rows.sparkSession, "spool") as spool_folder:
-        contents = _contents(checkpoint(records.mapInArrow(partial(_spool, spool_folder), _SEGMENT_DDL)))
+        contents = spool_records(records, spool_folder)
         if files is None:
-            contents = contents.withColumn("file_key", F.col(_FILE))
+            contents = contents.withColumn("file_key", F.col(FILE_ID))
         else:
-            contents = files.withColumn(_FILE, file_id).join(contents, _FILE, "left")
-        return _assemble(checkpoint(_framed(contents, layout)), root, piece_bytes)
+            contents = files.withColumn(FILE_ID, file_id).join(contents, FILE_ID, "left")
+        return assemble(checkpoint(_framed(contents, layout)), root, piece_bytes)
 
 
 def write_file(rows: DataFrame, root: str, file_key: str, layout: Layout, **options) -> DataFrame:
@@ -90,41 +68,6 @@ def write_file(rows: DataFrame, root: str, file_key: str, layout: Layout, **opti
     return write_files(rows.select("*", key), root, layout, files=only_file, **options)
 
 
-def _spool(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write a task's records back to back, and report which byte range belongs to which file.
-
-    Spool names sort in partition order. Each attempt has its own, so only a successful one is ever read.
-    """
-    location = f"{folder}/{TaskContext.get().partitionId():09d}-{uuid.uuid4().hex}"
-    segments: list[dict] = []
-    exact = Context(prec=38)
-    with create(location) as spool:
-        for batch in batches:
-            runs = pc.run_end_encode(batch[_FILE])
-            ends = runs.run_ends.to_numpy()
-            grouped = pa.ListArray.from_arrays(np.insert(ends, 0, 0), batch["record"])
-            texts = pc.binary_join(grouped, pa.scalar(b"", batch["record"].type))
-            for file, text, start, end in zip(runs.values.to_pylist(), texts, [0, *ends], ends):
-                if not segments or segments[-1][_FILE] != file:
-                    segment = {_FILE: file, "spool": location, "offset": spool.tell()}
-                    segments.append({**segment, "length": 0, "rows": 0, "amount": Decimal(0)})
-                segment = segments[-1]
-                segment["length"] += spool.write(text.as_buffer())
-                segment["rows"] += int(end - start)
-                segment["amount"] = exact.add(segment["amount"], pc.sum(batch["amount"][start:end]).as_py() or 0)
-    yield pa.RecordBatch.from_pylist(segments, _SEGMENT)
-
-
-def _contents(segments: DataFrame) -> DataFrame:
-    """One row for each file. It lists at most one segment for each task, however many rows the file has."""
-    return segments.groupBy(_FILE).agg(
-        F.sort_array(F.collect_list(F.struct("spool", "offset", "length"))).alias("_segments"),
-        F.sum("length").alias("_bytes"),
-        F.sum("rows").alias("row_count"),
-        F.sum("amount").alias("total"),
-    )
-
-
 def _framed(contents: DataFrame, layout: Layout) -> DataFrame:
     def without_lead(segment: Column, index: Column) -> Column:
         lead = F.when(index == 0, layout.lead_bytes).otherwise(0)
@@ -142,86 +85,3 @@ def _framed(contents: DataFrame, layout: Layout) -> DataFrame:
         "_segments": F.transform("_segments", without_lead),
     }
     return contents.withColumns(totals).withColumns(frame)
-
-
-def _assemble(planned: DataFrame, root: str, piece_bytes: int) -> DataFrame:
-    in_pieces = (F.col("_bytes") > piece_bytes) & ~F.col("_is_workbook") & F.col("file_key").isNotNull()
-    in_pieces &= F.lit(is_mounted(root))
-    count, size_bytes, large_files, longest_sheet = planned.agg(
-        F.count("*"),
-        F.coalesce(F.sum("_bytes"), F.lit(0)),
-        F.count_if(in_pieces),
-        F.max(F.when(F.col("_is_workbook"), F.struct((F.col("row_count") + 1).alias("rows"), "file_key"))),
-    ).first()
-    if longest_sheet and longest_sheet.rows > MAX_SHEET_ROWS:
-        raise ValueError(
-            f"{longest_sheet.file_key} would have {longest_sheet.rows:,} rows; a sheet holds {MAX_SHEET_ROWS:,}"
-        )
-
-    write_whole = per_file(partial(_write_whole, root), pa.int64())
-    written = fan_out(planned.where(~in_pieces), [_FILE], count, size_bytes).withColumn(
-        "size_bytes", write_whole("file_key", "head", "_segments", "tail", "_is_workbook")
-    )
-    if large_files:
-        written = written.unionByName(_assemble_in_pieces(planned.where(in_pieces), root, piece_bytes, size_bytes))
-    return checkpoint(written.drop(_FILE, "_segments", "_bytes", "_is_workbook"))
-
-
-def _assemble_in_pieces(planned: DataFrame, root: str, piece_bytes: int, size_bytes: int) -> DataFrame:
-    """Copy every segment to its place in a draft file in parallel, then give the draft its name."""
-    draft = f".{uuid.uuid4().hex}.draft"
-    earlier = Window.partitionBy(_FILE).orderBy("_index").rowsBetween(Window.unboundedPreceding, -1)
-    is_first, is_last = F.col("_index") == 0, F.col("_index") == F.col("_count") - 1
-    pieces = planned.select(
-        _FILE, "file_key", "head", "tail", F.size("_segments").alias("_count"),
-        F.posexplode("_segments").alias("_index", "_segment"),
-    ).select(
-        "file_key",
-        F.coalesce(F.octet_length("head") + F.sum("_segment.length").over(earlier), F.lit(0)).alias("position"),
-        F.when(is_first, F.col("head")).otherwise("").alias("head"),
-        F.array("_segment").alias("segments"),
-        F.when(is_last, F.col("tail")).otherwise("").alias("tail"),
-    )
-    write_piece = per_file(partial(_write_piece, root, draft), pa.int64())
-    spread = fan_out(pieces, ["file_key", "position"], size_bytes // piece_bytes, size_bytes)
-    checkpoint(spread.select(write_piece(*pieces.columns)))
-    return planned.withColumn("size_bytes", per_file(partial(_publish, root, draft), pa.int64())("file_key"))
-
-
-def _chunks(head: str, segments: list[dict] | None, tail: str) -> Iterator[bytes]:
-    yield head.encode()
-    for segment in segments or ():
-        yield from read_range(segment["spool"], segment["offset"], segment["length"])
-    yield tail.encode()
-
-
-def _write_whole(
-    root: str, file_key: str | None, head: str, segments: list[dict] | None, tail: str, is_workbook: bool
-) -> int | None:
-    if file_key is None:
-        return None
-    with create(under(root, file_key)) as stream:
-        if is_workbook:
-            write_workbook(stream, _chunks(head, segments, tail))
-        else:
-            stream.writelines(_chunks(head, segments, tail))
-        return stream.tell()
-
-
-def _write_piece(root: str, draft: str, file_key: str, position: int, *content) -> int:
-    system, path = locate(under(root, file_key) + draft)
-    system.create_dir(posixpath.dirname(path))
-    open(path, "ab").close()
-    with open(path, "r+b") as stream:
-        stream.seek(position)
-        stream.writelines(_chunks(*content))
-        return stream.tell()
-
-
-def _publish(root: str, draft: str, file_key: str) -> int:
-    location = under(root, file_key)
-    system, path = locate(location)
-    # The draft is gone if an earlier attempt of this task got this far.
-    if size_of(location + draft) is not None:
-        system.move(path + draft, path)
-    return size_of(location)

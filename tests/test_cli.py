@@ -34,6 +34,8 @@ def test_from_drop_folder_to_fix_file(spark, lake, tmp_path, capsys):
     assert bag(spark.read.parquet(str(tmp_path / "summary"))) == bag([("store_orders", 1, 0, 4, 3, 1, 3)])
     main(["backlog", DATASET, *common])
     assert "store_orders" in capsys.readouterr().out
+    main(["quarantine", DATASET, *common])
+    assert "sales_amount has values outside the range [0, 100000]" in capsys.readouterr().out
 
     main(["report", REPORT, *common, "--hold"])
     header = b"region,total_sales,categories,place\r\n"

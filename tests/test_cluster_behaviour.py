@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
@@ -18,11 +19,14 @@ from feedwright.dispensing import (
     reporting,
     reporting_sql,
 )
+from feedwright.operators.joins import Lookup
 from feedwright.operators.loads import Upsert
 from feedwright.sinks.exports import write_file
 from feedwright.sinks.layouts import csv_layout
+from feedwright.sources.drops import FolderDrop
+from feedwright.sources.readers import read_files
 from feedwright.storage import files, scratch
-from tests.support import assert_matches_sql, frame
+from tests.support import assert_matches_sql, dataset, frame
 
 
 @pytest.fixture
@@ -77,6 +81,19 @@ def test_a_task_that_dies_halfway_adds_nothing_to_a_file(spark, tmp_path):
     assert (tmp_path / "ids.csv").read_text().split() == [str(number) for number in range(100_000)]
 
 
+def test_files_can_be_written_listed_and_read_by_uri(spark, tmp_path, monkeypatch):
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setitem(files._remote_roots, "s3://bucket/", (store, "bucket"))
+    rows = spark.range(1000)
+    write_file(rows, "s3a://bucket/my drop", "in/a/1%.csv", csv_layout(rows.schema), order_by=["id"], piece_bytes=10)
+    assert (tmp_path / "bucket/my drop/in/a/1%.csv").read_text().split() == ["id", *map(str, range(1000))]
+
+    drop, items = FolderDrop(spark, "s3a://bucket/my drop"), dataset(source_kind="S3")
+    located = drop.with_source(items, Lookup(drop.listing(items)))
+    read = read_files(located, items.file_format, items.column_defs)
+    assert read.groupBy("file_name").count().collect() == [("a/1%.csv", 1000)]
+
+
 def test_a_failed_write_leaves_no_trace_of_a_file(tmp_path):
     with pytest.raises(RuntimeError), files.create(str(tmp_path / "a.csv")) as stream:
         stream.write(b"half")

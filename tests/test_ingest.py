@@ -66,7 +66,7 @@ def test_two_arrivals_and_an_idle_run(lake, provider, mode, expected):
     staged = ingest.run(provider.drop)
     assert values(ingest) == expected
     assert bag(staged, "file_name", "sequence_number") == bag([("y.csv", 2), ("x.csv", 3)])
-    assert bag(ingest.entries(), "loaded") == bag([(True,)] * 3)
+    assert bag(ingest.ledger.entries(), "loaded") == bag([(True,)] * 3)
 
     before = everything_in(lake)
     assert not ingest.land(provider.drop).anything_new and ingest.run(provider.drop).isEmpty()
@@ -87,7 +87,8 @@ def test_every_layer_holds_what_it_should(spark, lake, provider):
 
     ingest.stage()
     stage_key = "ACME/SFTP/STOCK/ITEMS/2024/2/29/ITEMS_1.parquet"
-    assert bag(ingest.entries(), "run_number", "stage_key", "staged_at", "loaded") == bag([(1, stage_key, NOW, False)])
+    state = bag(ingest.ledger.entries(), "run_number", "stage_key", "staged_at", "loaded")
+    assert state == bag([(1, stage_key, NOW, False)])
     for root, expected in ((lake.stage, (1, "a")), (lake.quarantine, ("0", "b"))):
         (part,) = Path(root).rglob("stage_date=2024-02-29/sequence_number=1/*.gz.parquet")
         assert bag(spark.read.parquet(str(part)), "id", "value") == bag([expected])
@@ -102,11 +103,11 @@ def test_only_rewritten_objects_are_taken_again(lake, provider, kind, expected):
     ingest = Ingest(lake, dataset(source_kind=kind, load_mode="upsert", primary_key="id"), NOW)
     provider.deliver("a.csv", "1,old")
     ingest.run(provider.drop)
-    record_ids = bag(ingest.entries(), "record_id")
+    record_ids = bag(ingest.ledger.entries(), "record_id")
     provider.time -= timedelta(hours=1)
     provider.deliver("a.csv", "1,new")
     ingest.run(provider.drop)
-    assert values(ingest) == expected and bag(ingest.entries(), "record_id") == record_ids
+    assert values(ingest) == expected and bag(ingest.ledger.entries(), "record_id") == record_ids
 
 
 @pytest.mark.parametrize("file_is_gone", [False, True])
@@ -125,7 +126,7 @@ def test_a_file_is_appended_once_wherever_a_run_stops(spark, lake, provider, tmp
     restarted = Ingest(lake, dataset(), NOW)
     restarted.run(provider.drop)
     assert values(restarted) == [(1, "a"), (2, "b")]
-    assert bag(restarted.entries(), "loaded") == bag([(True,)] * 2)
+    assert bag(restarted.ledger.entries(), "loaded") == bag([(True,)] * 2)
 
 
 def test_an_object_rewritten_after_staging_is_loaded_only_in_its_new_form(lake, provider):
@@ -199,7 +200,7 @@ def test_an_unreadable_file_fails_only_its_dataset_and_stays_pending(lake, provi
     with pytest.raises(ExceptionGroup) as raised:
         ingest_datasets(lake, [broken, sound, disabled], provider.drop, NOW)
     assert raised.group_contains(Exception, match="Cannot read .*a.csv")
-    assert bag(Ingest(lake, broken, NOW).entries(), "file_name", "stage_key") == bag([("a.csv", None)])
+    assert bag(Ingest(lake, broken, NOW).ledger.entries(), "file_name", "stage_key") == bag([("a.csv", None)])
 
     provider.deliver("a.csv", "1,repaired")
     summary = ingest_datasets(lake, [broken, sound, disabled], provider.drop, NOW)

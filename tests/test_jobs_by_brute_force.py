@@ -190,19 +190,27 @@ def test_patient_reach_is_close(spark, data_dir):
     assert all(is_close_count(estimates[group], expected[group]) for group in expected)
 
 
-def test_forecast_halves_the_error_of_the_mean_on_held_out_days(spark, large_data_dir):
+def test_forecast_beats_the_mean_on_held_out_days(spark, data_dir):
+    assert forecast_error_against_mean(spark, data_dir) < 1
+
+
+def test_forecast_halves_the_error_of_the_mean_given_enough_orders(spark, large_data_dir):
+    assert forecast_error_against_mean(spark, large_data_dir) <= 0.5
+
+
+def forecast_error_against_mean(spark, data_dir):
     daily = f"WITH {TIMED_LINES} SELECT region, order_time::DATE, count(*) FROM timed WHERE region NOTNULL GROUP BY ALL"
-    counts = {(region, day): count for region, day, count in duckdb_over(large_data_dir).sql(daily).fetchall()}
+    counts = {(region, day): count for region, day, count in duckdb_over(data_dir).sql(daily).fetchall()}
     means = defaultdict(float)
     for (region, day), count in counts.items():
         if "2023-04-01" <= str(day) <= "2024-05-31":
             means[region] += count / 427
 
-    forecast = monitoring.forecast_daily_volume(spark, large_data_dir).collect()
+    forecast = monitoring.forecast_daily_volume(spark, data_dir).collect()
     assert len({row[:2] for row in forecast}) == len(forecast) == 30 * len(means)
     assert all(row.actual_lines == counts.get(row[:2], 0) and row.expected_lines >= 0 for row in forecast)
     error = sum((row.actual_lines - row.expected_lines) ** 2 for row in forecast)
-    assert error <= 0.5 * sum((row.actual_lines - means[row.region]) ** 2 for row in forecast)
+    return error / sum((row.actual_lines - means[row.region]) ** 2 for row in forecast)
 
 
 def test_expected_amounts_fit_rows_that_were_not_trained_on(spark, data_dir):

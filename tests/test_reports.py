@@ -23,6 +23,7 @@ from feedwright.plans.report_store import ReportStore
 from feedwright.plans.reports import Run
 from feedwright.storage.lake import Lake
 from feedwright.storage.tables import Table
+from feedwright.storage.tasks import run_together
 from tests import brute_force
 from tests.support import NOW, assert_same_rows, bag, frame
 
@@ -149,21 +150,29 @@ def test_a_repeated_cycle_adds_nothing_twice(spark, lake, data_dir):
     assert all(Path(lake.exports, key).stat().st_size == file.size_bytes for key, file in last_by_key.items())
 
 
-@pytest.mark.parametrize("writes_before_stop", range(1, 9))
-def test_a_cycle_that_stops_after_any_write_is_finished_by_the_next(
-    spark, tmp_path, small_data_dir, monkeypatch, writes_before_stop
-):
+def test_a_cycle_that_stops_after_any_write_is_finished_by_the_next(spark, tmp_path, small_data_dir, monkeypatch):
     inputs = *(read_table(spark, small_data_dir, name) for name in ("report_defs", "review_actions")), CLOCK
-    smooth, stopped = (full_store(Lake(spark, str(tmp_path / name)), small_data_dir) for name in ("smooth", "stopped"))
-    corrections.run_cycle(smooth, *inputs)
-
-    switch, writes = Table._switch, iter(range(writes_before_stop))
-    with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(Table, "_switch", lambda *args, **changes: (next(writes), switch(*args, **changes)))
-        corrections.run_cycle(stopped, *inputs)
-    corrections.run_cycle(stopped, *inputs)
-    for table in ("snapshots", "corrections", "requests", "outbox"):
-        assert_same_rows(getattr(stopped, table).read(), getattr(smooth, table).read())
+    switch, writes_left = Table._switch, {}
+
+    def switch_until_stopped(table, *marks, **changes):
+        root = table.path.split("/tables/")[0]
+        writes_left[root] = writes_left.get(root, -1) - 1
+        if writes_left[root] == -1:
+            raise InterruptedError
+        switch(table, *marks, **changes)
+
+    def final_tables(stop_after):
+        store = full_store(Lake(spark, str(tmp_path / str(stop_after))), small_data_dir)
+        if stop_after:
+            writes_left[store.lake.root] = stop_after
+            with pytest.raises(InterruptedError):
+                corrections.run_cycle(store, *inputs)
+        corrections.run_cycle(store, *inputs)
+        return [bag(table.read()) for table in (store.snapshots, store.corrections, store.requests, store.outbox)]
+
+    monkeypatch.setattr(Table, "_switch", switch_until_stopped)
+    never_stopped, *stopped = run_together(spark, (partial(final_tables, writes) for writes in range(9)))
+    assert all(tables == never_stopped for tables in stopped)
 
 
 def test_lineage_follows_long_chains_but_not_circles(spark, as_if_large):
