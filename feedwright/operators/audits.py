@@ -33,7 +33,7 @@ def duplicate_keys(target: DataFrame, key: str, compared: Sequence[str]) -> Data
     repeated = target.where(column(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1).select(key)
     return (
         Lookup(repeated)
-        .attach(target, [key], "left_semi")
+        .matching(target, [key])
         .groupBy(key)
         .agg(
             F.count("*").alias("row_count"),

@@ -30,7 +30,7 @@ def search(
 def bulk_lookup(crosswalk: DataFrame, wanted: DataFrame, id_type: str) -> DataFrame:
     """The rows of one ID type whose original ID occurs in ``wanted.original_id``."""
     of_type = crosswalk.where(F.col("id_type") == id_type)
-    return Lookup(wanted.select("original_id").distinct()).attach(of_type, ["original_id"], "left_semi")
+    return Lookup(wanted.select("original_id").distinct()).matching(of_type, ["original_id"])
 
 
 def conflicts(crosswalk: DataFrame) -> DataFrame:

@@ -1,23 +1,26 @@
 """Joining large, skewed tables to smaller ones."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from feedwright.functions.columns import all_of, column, quoted
 from feedwright.storage.scratch import checkpoint
 
 _HOT_KEY_SAMPLE = 0.01
-_MAX_SPLITS = 1024
+_MAX_SALTS = 1024
 _SALT = "_salt"
 
+# A Bloom filter here is a table of 64-bit words, in one of which each key sets three bits. With the first number of
+# keys to a word it lets under one percent of other keys through, and with the second about four.
+_KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 4, 8
+_BYTES_PER_WORD = 16
 
-def join_on(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool = False
-) -> DataFrame:
+
+def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
     """An inner, left, semi or anti equi-join that keeps the left side's key columns and column order.
 
     With ``null_safe``, null matches null.
@@ -31,16 +34,23 @@ def join_on(
 class Lookup:
     """The smaller side of a join, computed once and measured.
 
-    It is broadcast if it is within the session's ``spark.sql.autoBroadcastJoinThreshold``, so the large
-    side is not shuffled at all. Beyond that it is joined by shuffle, with the large side's hot keys split
-    over many tasks. Each key should have few rows on this side.
+    It is broadcast if it is within the session's ``spark.sql.autoBroadcastJoinThreshold``, so the large side is not
+    shuffled at all. Beyond that it is joined by shuffle, with the large side's hot keys split over many tasks.
+    Each key should have few rows on this side.
     """
 
     def __init__(self, rows: DataFrame):
         self.rows = checkpoint(rows)
-        size = " + ".join(_size_sql(quoted(field.name), field.dataType) for field in rows.schema)
-        self.count, size_bytes = self.rows.selectExpr("count(*)", f"coalesce(sum({size}), 0)").first()
-        self.fits_in_memory = size_bytes <= _broadcast_limit(rows.sparkSession)
+        sums = (f"coalesce(sum({_size_sql(quoted(field.name), field.dataType)}), 0)" for field in rows.schema)
+        self.count, *sizes = self.rows.selectExpr("count(*)", *sums).first()
+        self._column_bytes = dict(zip(rows.columns, sizes))
+        self._limit = _broadcast_limit(rows.sparkSession)
+
+    def can_broadcast(self, columns: Iterable[str | Column] | None = None) -> bool:
+        """Whether the given columns, by default all, are small enough. An expression counts as all columns."""
+        columns = list(columns or ())
+        names = columns if columns and all(isinstance(name, str) for name in columns) else self._column_bytes
+        return sum(self._column_bytes[name] for name in names) <= self._limit
 
     def attach(
         self,
@@ -52,23 +62,37 @@ class Lookup:
         null_safe: bool = False,
     ) -> DataFrame:
         """Join ``large`` to these rows, or to just the given ``columns`` of them."""
-        small = self.rows if columns is None else self.rows.select(*map(column, [*on, *columns]))
-        if self.fits_in_memory:
+        needed = self.rows.columns if columns is None else [*on, *columns]
+        small = self.rows.select(*map(column, needed))
+        if self.can_broadcast(needed):
             return join_on(large, F.broadcast(small), on, how, null_safe)
         return _salted_join(large, small, on, how, null_safe)
 
+    def matching(self, large: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:
+        """The rows of ``large`` whose key occurs here."""
+        candidates = large if self.can_broadcast(on) else self.sift(large, on)[0]
+        return self.attach(candidates, on, "left_semi", columns=(), null_safe=null_safe)
+
+    def missing_from(self, large: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:
+        """Those of these rows whose key ``large`` does not hold. Only its key columns are read."""
+        held = large.select(*map(column, on))
+        if self.can_broadcast(on):
+            held = F.broadcast(self.matching(held, on, null_safe).distinct())
+        else:
+            held = self.sift(held, on)[0].distinct()
+        return join_on(self.rows, held, on, "left_anti", null_safe)
+
     def sift(self, large: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Split ``large`` into the rows that may have a partner here and those that surely have none.
 
-        When these rows are too large to broadcast, a Bloom filter of their keys often is not, at two to four
-        bytes a key. Only the first part then has to be shuffled for a join. Where that cannot help, it is all
-        of ``large``.
+        When these rows are too large to broadcast, a Bloom filter of their keys often is not. Only the first part
+        then has to be shuffled for a join. Where that cannot help, the first part is all of ``large``.
         """
-        words = min(self.count // 4 + 1, _broadcast_limit(large.sparkSession) // 16)
-        if self.fits_in_memory or self.count > 8 * words:
+        words = min(self.count // _KEYS_PER_WORD + 1, self._limit // _BYTES_PER_WORD)
+        if self.can_broadcast() or self.count > _MAX_KEYS_PER_WORD * words:
             return large, large.limit(0)
         key_hash = F.xxhash64(*(column(name).cast(large.schema[name].dataType) for name in on))
-        # Each key sets three bits of one 64-bit word. A shift uses only the lowest six bits of its distance.
+        # A shift uses only the lowest six bits of its distance.
         bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {skip})))" for skip in (46, 52, 58)))
 
         def probes(rows: DataFrame) -> DataFrame:
@@ -80,22 +104,13 @@ class Lookup:
         own_columns = [column(name) for name in large.columns]
         return probed.where(may_match).select(own_columns), probed.where(~may_match).select(own_columns)
 
-    def missing_from(self, large: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:
-        """Those of these rows whose key ``large`` does not hold. Only its key columns are read."""
-        held = large.select(*map(column, on))
-        if self.fits_in_memory:
-            held = F.broadcast(self.attach(held, on, "left_semi", columns=(), null_safe=null_safe).distinct())
-        else:
-            held = held.distinct()
-        return join_on(self.rows, held, on, "left_anti", null_safe)
-
 
 def _salted_join(large: DataFrame, small: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     """Deal each hot key's rows out to many tasks, and send the key's partner rows to all of them."""
     # With no more salts than tasks, some tasks would get several and others none.
-    splits = min(4 * int(large.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SPLITS)
+    salts = min(4 * int(large.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
     key_hash = F.xxhash64(*map(column, on))
-    hot_hashes = _hot_hashes(large, key_hash, at_most=splits)
+    hot_hashes = _hot_hashes(large, key_hash, at_most=salts)
     # Spark's own estimate counts any text as 20 bytes, and could broadcast what was measured as too large.
     small = small.hint("merge")
     if not hot_hashes:
@@ -103,10 +118,9 @@ def _salted_join(large: DataFrame, small: DataFrame, on: Sequence[str], how: str
     # Equal keys hash alike only if they have the same type on both sides.
     small = small.withColumns({name: column(name).cast(large.schema[name].dataType) for name in on})
     is_hot = key_hash.isin(hot_hashes)
-    # The salt is the same when a lost task is run again. The partition's number separates exact copies.
-    values = [column(field.name) for field in large.schema if isinstance(field.dataType, AtomicType)]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *values), F.lit(splits))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, splits - 1).otherwise(0)))
+    # Unlike a random salt, this one is the same when a lost task runs again. Unlike a hash, it splits exact copies.
+    salt = F.pmod(F.spark_partition_id(), F.lit(salts))
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = large.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     return join_on(salted, small.withColumn(_SALT, every_salt), [*on, _SALT], how, null_safe).drop(_SALT)
 

@@ -103,11 +103,18 @@ class Upsert:
     only_if: Callable[[Column], Column] | None = None
 
     @classmethod
-    def of_batch(cls, batch: DataFrame, key: Sequence[str], order_by: Sequence[str] = (), **options) -> "Upsert":
-        """Of each key's rows, take the last by ``order_by``, or without one the greatest."""
+    def of_batch(
+        cls, batch: DataFrame, key: Sequence[str], order_by: Sequence[str] = (), keep_order: bool = False, **options
+    ) -> "Upsert":
+        """Of each key's rows, take the last by ``order_by``, or without one the greatest.
+
+        The ``order_by`` columns are merged too only with ``keep_order``.
+        """
         # With a single key the batch is read twice, and its source may be costly or give other rows each time.
         keyed, keyless = _split_off_keyless(checkpoint(batch) if len(key) == 1 else batch, key)
-        return cls(Lookup(latest(keyed, key, order_by or batch.columns)), keyless, key, **options)
+        spent = () if keep_order else order_by
+        changes = latest(keyed, key, order_by or batch.columns)
+        return cls(Lookup(changes.drop(*spent)), keyless.drop(*spent), key, **options)
 
     @classmethod
     def of_files(
@@ -131,11 +138,10 @@ class Upsert:
 
     def matched(self, target: DataFrame) -> DataFrame:
         """The target's rows that have the key of a change."""
-        candidates, _ = self.changes.sift(target, self.key)
-        return self.changes.attach(candidates, self.key, "left_semi", columns=(), null_safe=len(self.key) > 1)
+        return self.changes.matching(target, self.key, null_safe=len(self.key) > 1)
 
     def merged(self, target: DataFrame) -> DataFrame:
-        """The target afterwards. Columns that only served to order the batch are left out."""
+        """The target's rows and columns afterwards."""
         key, null_safe, new = self.key, len(self.key) > 1, F.col(_NEW)
         protected, stamp = (AUDIT_COLUMNS, update_stamp(self.clock)) if self.clock else ((), {})
         given = set(self.changes.rows.columns) - {*key, *protected}
@@ -148,7 +154,7 @@ class Upsert:
         joined = self.changes.attach(candidates, key, columns=[new_values], null_safe=null_safe)
         overwrites = new.isNotNull() & self.only_if(new) if self.only_if else new.isNotNull()
         kept = set_where(joined, overwrites, assignments).drop(_NEW)
-        inserted = widen(self.changes.missing_from(candidates, key, null_safe), target.schema)
+        inserted = widen(self.changes.missing_from(target, key, null_safe), target.schema)
         return stack([untouched, kept, inserted, widen(self.keyless, target.schema)])
 
 

@@ -28,10 +28,12 @@ def latest(rows: DataFrame, key: Sequence[str], order_by: Sequence[str | Column]
     return reduced.select(*map(column, key), "_last.*").select(*map(column, rows.columns))
 
 
-def sort_evenly(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
-    """Sort so that even a long run of tied rows is cut into several partitions."""
-    spread = rows.withColumn(_SPREAD, F.spark_partition_id())
-    return spread.orderBy(*map(column, order_by), _SPREAD).drop(_SPREAD)
+def sort_evenly(rows: DataFrame, order_by: Sequence[str | Column], partitions: int | None = None) -> DataFrame:
+    """Sort so that even a long run of tied rows is cut into several partitions, by default as many as Spark likes."""
+    spread, order = rows.withColumn(_SPREAD, F.spark_partition_id()), [*map(column, order_by), _SPREAD]
+    if partitions:
+        return spread.repartitionByRange(partitions, *order).sortWithinPartitions(*order).drop(_SPREAD)
+    return spread.orderBy(*order).drop(_SPREAD)
 
 
 def with_position(rows: DataFrame, name: str, order_by: Sequence[str | Column] = ()) -> DataFrame:

@@ -55,7 +55,7 @@ def audit_trail(snapshots: DataFrame) -> DataFrame:
     values = value_columns(snapshots)
     corrected = Lookup(snapshots.groupBy(RECORD).count().where(F.col("count") > 1).select(RECORD))
     versions = walk_groups(
-        corrected.attach(snapshots, RECORD, "left_semi").select(*RECORD, *VERSION_ORDER, "updated_by", *values),
+        corrected.matching(snapshots, RECORD).select(*RECORD, *VERSION_ORDER, "updated_by", *values),
         RECORD,
         VERSION_ORDER,
         number="version_no",

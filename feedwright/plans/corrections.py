@@ -42,7 +42,7 @@ def submit(store: ReportStore, definitions: DataFrame, actions: DataFrame) -> No
     new_actions = actions.join(requests, "report_run_id", "left_anti")
     runs = file_runs(store.read_export_log(), definitions)
     taken = corrections.take_submissions(new_actions, runs, definitions, snapshots)
-    latest_by_record = Upsert.of_batch(taken.rows, RECORD, order_by=["updated_on", "action_id"])
+    latest_by_record = Upsert.of_batch(taken.rows, RECORD, order_by=["updated_on", "action_id"], keep_order=True)
     merge(store.corrections.create(store.snapshots.schema), latest_by_record)
     store.requests.append(widen(taken.requests, requests.schema))
 

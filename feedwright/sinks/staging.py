@@ -48,5 +48,6 @@ class StagedBatch:
 def store_rows(table: Table, rows: DataFrame, folders: Sequence[str] = ()) -> None:
     """Write one side of a batch. Sorting gives a small folder one file and a large one many tasks."""
     if folders:
-        rows = sort_evenly(rows, folders)
+        # Every folder takes time to make, so even few rows are worth many tasks.
+        rows = sort_evenly(rows, folders, int(table.spark.conf.get("spark.sql.shuffle.partitions")))
     table.replace(rows, partitionBy=list(folders) or None, compression="gzip")

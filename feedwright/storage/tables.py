@@ -65,7 +65,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame."""
-        return self._rows_and_files().drop(_FILE)
+        return self._scan(name_files=False).drop(_FILE)
 
     def create(self, schema: StructType | str) -> "Table":
         """Create the table, empty, unless it exists."""
@@ -108,7 +108,7 @@ class Table:
         A night's changes mostly hit recent files, so this spares nearly all of a large table. ``affected`` must keep
         all columns, and ``change`` must leave alone the rows that ``affected`` would not find.
         """
-        rows, state = self._rows_and_files(), self._state()
+        rows, state = self._scan(name_files=True), self._state()
         room = MAX_SUPERSEDED_FILES - len(state["superseded"])
         hit = [name for (name,) in affected(rows).select(_FILE).distinct().limit(room + 1).collect()]
         if len(hit) > room:
@@ -139,15 +139,17 @@ class Table:
         with files.create(self._pointer) as stream:
             stream.write(json.dumps(state).encode())
 
-    def _rows_and_files(self) -> DataFrame:
+    def _scan(self, name_files: bool) -> DataFrame:
         schema, state = self.schema, self._state()
+        name_files = name_files or bool(state["superseded"])
 
         def scan(stored: StructType, *folders: str) -> DataFrame:
-            return self.spark.read.schema(stored).parquet(*folders).withColumn(_FILE, F.col("_metadata.file_name"))
+            rows = self.spark.read.schema(stored).parquet(*folders) if folders else no_rows(self.spark, stored)
+            if name_files:
+                rows = rows.withColumn(_FILE, F.col("_metadata.file_name") if folders else F.lit(""))
+            return rows
 
-        rows = no_rows(self.spark, StructType(list(schema)).add(_FILE, "string"))
-        if state["folders"]:
-            rows = rows.unionByName(scan(schema, *(f"{self.path}/{folder}" for folder in state["folders"])))
+        rows = scan(schema, *(f"{self.path}/{folder}" for folder in state["folders"]))
         if origin := state["origin"]:
             adopted = scan(StructType.fromJson(origin["schema"]), origin["folder"])
             for name, value in origin["having"].items():

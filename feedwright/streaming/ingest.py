@@ -112,7 +112,7 @@ def load_arriving_rows(
             target.append(loads.widen(clean, target.schema), batch.mark)
         elif dataset.load_mode == "upsert":
             key = loads.spelled_as_in(clean.schema, dataset.key)
-            upsert = loads.Upsert.of_batch(clean, key, [FEED_POSITION], clock=clock, only_if=_is_newer)
+            upsert = loads.Upsert.of_batch(clean, key, [FEED_POSITION], keep_order=True, clock=clock, only_if=_is_newer)
             merge(target, upsert, batch.mark)
         else:
             _replace_with_newest_file(target, arrived, clean, batch)

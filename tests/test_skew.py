@@ -51,8 +51,8 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, skewed, configur
     def lookup(width):
         return Lookup(spark.range(100).select(F.col("id").alias("key"), F.repeat(F.lit("x"), width).alias("label")))
 
-    assert lookup(100).fits_in_memory and "BroadcastHashJoin" in plan_of(lookup(100).attach(skewed, ["key"]), capsys)
-    assert not lookup(5000).fits_in_memory and "Broadcast" not in plan_of(lookup(5000).attach(skewed, ["key"]), capsys)
+    assert lookup(100).can_broadcast() and "BroadcastHashJoin" in plan_of(lookup(100).attach(skewed, ["key"]), capsys)
+    assert not lookup(5000).can_broadcast() and "Broadcast" not in plan_of(lookup(5000).attach(skewed, ["key"]), capsys)
 
 
 def test_a_batch_too_large_to_broadcast_shuffles_little_of_the_target(spark, configure):
