@@ -1,24 +1,20 @@
 """Joining large, skewed tables to smaller ones."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from feedwright.functions.columns import all_of, column, quoted
+from feedwright.operators.cleaning import stack
 from feedwright.storage.scratch import checkpoint
 
 _HOT_KEY_SAMPLE = 0.01
 _MAX_SALTS = 1024
 _SALT = "_salt"
 
-# A Bloom filter here is a table of 64-bit words, in one of which each key sets three bits. With the first number of
-# keys to a word it lets under one percent of other keys through, and with the second about four.
-_KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 4, 8
-_BYTES_PER_WORD = 16
-
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
     """An inner, left, semi or anti equi-join that keeps the left side's key columns and column order.
@@ -32,11 +28,10 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null
 
 
 class Lookup:
-    """The smaller side of a join, computed once and measured.
+    """The smaller side of a join, computed once and measured against ``spark.sql.autoBroadcastJoinThreshold``.
 
-    It is broadcast if it is within the session's ``spark.sql.autoBroadcastJoinThreshold``, so the large side is not
-    shuffled at all. Beyond that it is joined by shuffle, with the large side's hot keys split over many tasks.
-    Each key should have few rows on this side.
+    If it is small enough, it is broadcast, and the large side is not shuffled at all. If only its keys are, they pick
+    the few rows of the large side that have to be shuffled. In a shuffle, hot keys are split over many tasks.
     """
 
     def __init__(self, rows: DataFrame):
@@ -44,13 +39,11 @@ class Lookup:
         sums = (f"coalesce(sum({_size_sql(quoted(field.name), field.dataType)}), 0)" for field in rows.schema)
         self.count, *sizes = self.rows.selectExpr("count(*)", *sums).first()
         self._column_bytes = dict(zip(rows.columns, sizes))
-        self._limit = _broadcast_limit(rows.sparkSession)
 
-    def can_broadcast(self, columns: Iterable[str | Column] | None = None) -> bool:
-        """Whether the given columns, by default all, are small enough. An expression counts as all columns."""
-        columns = list(columns or ())
-        names = columns if columns and all(isinstance(name, str) for name in columns) else self._column_bytes
-        return sum(self._column_bytes[name] for name in names) <= self._limit
+    def can_broadcast(self, columns: Sequence[str | Column]) -> bool:
+        """Whether these columns are small enough. An expression is taken to use all of them."""
+        names = columns if all(isinstance(name, str) for name in columns) else self.rows.columns
+        return sum(self._column_bytes[name] for name in names) <= _broadcast_limit(self.rows.sparkSession)
 
     def attach(
         self,
@@ -61,48 +54,33 @@ class Lookup:
         columns: Sequence[str | Column] | None = None,
         null_safe: bool = False,
     ) -> DataFrame:
-        """Join ``large`` to these rows, or to just the given ``columns`` of them."""
+        """Join ``large`` to these rows, or to just the given ``columns`` of them, by a left or an inner join."""
         needed = self.rows.columns if columns is None else [*on, *columns]
-        small = self.rows.select(*map(column, needed))
-        if self.can_broadcast(needed):
-            return join_on(large, F.broadcast(small), on, how, null_safe)
-        return _salted_join(large, small, on, how, null_safe)
+        if self.can_broadcast(needed) or not self.can_broadcast(on):
+            return self._join(large, needed, on, how, null_safe)
+        matched = self._join(self.matching(large, on, null_safe), needed, on, "inner", null_safe)
+        return matched if how == "inner" else stack([matched, self.not_matching(large, on, null_safe)])
 
     def matching(self, large: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:
         """The rows of ``large`` whose key occurs here."""
-        candidates = large if self.can_broadcast(on) else self.sift(large, on)[0]
-        return self.attach(candidates, on, "left_semi", columns=(), null_safe=null_safe)
+        return self._join(large, on, on, "left_semi", null_safe)
+
+    def not_matching(self, large: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:
+        return self._join(large, on, on, "left_anti", null_safe)
 
     def missing_from(self, large: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:
         """Those of these rows whose key ``large`` does not hold. Only its key columns are read."""
-        held = large.select(*map(column, on))
-        if self.can_broadcast(on):
-            held = F.broadcast(self.matching(held, on, null_safe).distinct())
-        else:
-            held = self.sift(held, on)[0].distinct()
+        keys = large.select(*map(column, on))
+        held = F.broadcast(self.matching(keys, on, null_safe).distinct()) if self.can_broadcast(on) else keys.distinct()
         return join_on(self.rows, held, on, "left_anti", null_safe)
 
-    def sift(self, large: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Split ``large`` into the rows that may have a partner here and those that surely have none.
-
-        When these rows are too large to broadcast, a Bloom filter of their keys often is not. Only the first part
-        then has to be shuffled for a join. Where that cannot help, the first part is all of ``large``.
-        """
-        words = min(self.count // _KEYS_PER_WORD + 1, self._limit // _BYTES_PER_WORD)
-        if self.can_broadcast() or self.count > _MAX_KEYS_PER_WORD * words:
-            return large, large.limit(0)
-        key_hash = F.xxhash64(*(column(name).cast(large.schema[name].dataType) for name in on))
-        # A shift uses only the lowest six bits of its distance.
-        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {skip})))" for skip in (46, 52, 58)))
-
-        def probes(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("_hash", key_hash).withColumn("_word", F.pmod("_hash", F.lit(words)))
-
-        bloom = probes(self.rows).groupBy("_word").agg(F.bit_or(bits).alias("_set"))
-        probed = probes(large).join(F.broadcast(bloom), "_word", "left")
-        may_match = F.col("_set").bitwiseAND(bits).eqNullSafe(bits)
-        own_columns = [column(name) for name in large.columns]
-        return probed.where(may_match).select(own_columns), probed.where(~may_match).select(own_columns)
+    def _join(
+        self, large: DataFrame, columns: Sequence[str | Column], on: Sequence[str], how: str, null_safe: bool
+    ) -> DataFrame:
+        small = self.rows.select(*map(column, columns))
+        if self.can_broadcast(columns):
+            return join_on(large, F.broadcast(small), on, how, null_safe)
+        return _salted_join(large, small, on, how, null_safe)
 
 
 def _salted_join(large: DataFrame, small: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:

@@ -149,13 +149,12 @@ class Upsert:
         assignments = {name: new[name] for name in overwritten}
         assignments |= {name: value for name, value in stamp.items() if name in target.columns}
 
-        candidates, untouched = self.changes.sift(target, key)
         new_values = F.struct(F.lit(True).alias("_matched"), *map(column, overwritten)).alias(_NEW)
-        joined = self.changes.attach(candidates, key, columns=[new_values], null_safe=null_safe)
+        joined = self.changes.attach(target, key, columns=[new_values], null_safe=null_safe)
         overwrites = new.isNotNull() & self.only_if(new) if self.only_if else new.isNotNull()
         kept = set_where(joined, overwrites, assignments).drop(_NEW)
         inserted = widen(self.changes.missing_from(target, key, null_safe), target.schema)
-        return stack([untouched, kept, inserted, widen(self.keyless, target.schema)])
+        return stack([kept, inserted, widen(self.keyless, target.schema)])
 
 
 def _split_off_keyless(batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -72,7 +72,9 @@ def publish(store: ReportStore, definitions: DataFrame, clock: datetime) -> Data
     _finish_deciding(store)
     requests = store.read_requests()
     files = corrections.fix_files(requests, definitions)
-    written = store.render(store.corrections.read(), files, ["report_run_id"], clock, precedence=["submitted_on"])
+    sent = store.read_outbox().join(requests.select("report_run_id", "submitted_on"), "report_run_id")
+    rows = store.corrections.read()
+    written = store.render(rows, files, ["report_run_id"], clock, precedence=["submitted_on"], stored=sent)
     completed = written.where(~F.col("restatement"))
     store.log_exports(completed, clock, submitted=F.lit(True))
     flagged = requests.join(completed.select("report_run_id", F.lit(True).alias("done")), "report_run_id", "left")

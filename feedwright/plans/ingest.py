@@ -239,7 +239,7 @@ class Ingest:
             rows = rows.withColumn("row_no", F.xxhash64(*map(column, rows.columns)))
         if any_withdrawn:
             position = ["sequence_number", "file_no"]
-            rows = Lookup(files.where("withdrawn").select(position)).attach(rows, position, "left_anti")
+            rows = Lookup(files.where("withdrawn").select(position)).not_matching(rows, position)
         rows = rows.withColumn(_FILE_ORDER, order)
         if last_replace is None:
             return rows, None

@@ -12,6 +12,7 @@ from feedwright.functions.columns import column
 from feedwright.operators.joins import Lookup
 from feedwright.sources.readers import read_files
 from feedwright.storage.files import size_of, under
+from feedwright.storage.scratch import checkpoint
 from feedwright.storage.tasks import per_file
 
 
@@ -32,7 +33,8 @@ class RawFiles:
     def available(self, entries: DataFrame) -> DataFrame:
         root = self.root
         size = per_file(lambda key: size_of(under(root, key)), pa.int64())("raw_key")
-        return entries.withColumn("size_bytes", size).where(F.col("size_bytes").isNotNull())
+        spread = entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "record_id")
+        return checkpoint(spread.withColumn("size_bytes", size).where(F.col("size_bytes").isNotNull()))
 
     def rows(self, dataset: Dataset, files: Lookup) -> DataFrame:
         located = files.rows.withColumn("source", F.concat(F.lit(under(self.root, "")), "raw_key"))

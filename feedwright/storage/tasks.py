@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 BYTES_PER_TASK = 128 << 20
-FILES_PER_TASK = 16
+MIN_FILES_PER_TASK, MAX_FILES_PER_TASK = 16, 5_000
 CONCURRENT_JOBS = 8
 
 Result = TypeVar("Result")
@@ -35,9 +35,9 @@ def fan_out(files: DataFrame, by: Iterable[str], count: int, size_bytes: int = 0
 
     Left alone, Spark would size the tasks by the table itself, which is tiny beside its files.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(count / FILES_PER_TASK)), math.ceil(size_bytes / BYTES_PER_TASK), 1)
-    return files.repartition(tasks, *by)
+    to_fill_cores = min(files.sparkSession.sparkContext.defaultParallelism, count / MIN_FILES_PER_TASK)
+    tasks = max(to_fill_cores, count / MAX_FILES_PER_TASK, size_bytes / BYTES_PER_TASK, 1)
+    return files.repartition(math.ceil(tasks), *by)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -18,7 +18,7 @@ class Progress:
     """Where a streaming job saves its progress, and how it is triggered.
 
     By default a job works off whatever has arrived and stops. With ``every``, such as ``"1 minute"``, it keeps
-    running. Its state is split into ``partitions`` for good at the first start, by default one for each core.
+    running. Its state is split into ``partitions`` for good at the first start, by default the session's number.
     """
 
     folder: str
@@ -29,7 +29,7 @@ class Progress:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         # A stream takes a copy of the session's settings when it starts, and has no option for this one.
         usual = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, self.partitions or spark.sparkContext.defaultParallelism)
+        spark.conf.set(_PARTITIONS, self.partitions or usual)
         try:
             return writer.option("checkpointLocation", self.folder).trigger(**trigger).start()
         finally:

@@ -175,6 +175,25 @@ def test_a_cycle_that_stops_after_any_write_is_finished_by_the_next(spark, tmp_p
     assert all(tables == never_stopped for tables in stopped)
 
 
+def test_a_restatement_never_overwrites_a_later_corrections_file(spark, lake):
+    report = monthly("SELECT 'extracted' AS note")
+    store, definitions = ReportStore.of(lake, report), report.as_frame(spark)
+    reports.run_report(lake, report, Run(NOW))
+    schema = """
+        action_id bigint, action_kind string, report_run_id string, note string, user_name string,
+        acted_at timestamp_ntz, submitted_on timestamp_ntz, report_id bigint, file_name string, report_record_id bigint
+    """
+    steps = [("restate", "a", "restated"), ("correct", "b", "corrected"), ("approve", "a", ""), ("approve", "b", "")]
+    actions = [
+        (number, *step, "Ana", *[NOW.replace(hour=10 + number)] * 2, report.report_id, "counts.csv", 1)
+        for number, step in enumerate(steps)
+    ]
+    for published in (2, 1):
+        cycle = corrections.run_cycle(store, definitions, frame(spark, schema, actions), NOW)
+        assert cycle.fix_files.count() == published
+        assert Path(lake.exports, "counts/counts_V1.csv").read_bytes() == b"note\r\ncorrected\r\n"
+
+
 def test_lineage_follows_long_chains_but_not_circles(spark, as_if_large):
     report = {"report_database": "DB", "report_schema": "S", "report_table": "T"}
     day = [datetime(2024, 1, 1 + number // 24, number % 24) for number in range(41)]

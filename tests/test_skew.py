@@ -1,5 +1,7 @@
 """Joins and ordered operations must give plain Spark's results while spreading a hot key over many tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -31,12 +33,21 @@ def plan_of(rows, capsys):
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how, null_safe):
-    numbered = [(number, str(number)) for number in range(500)]
-    labels = frame(spark, "key bigint, label string", [(None, "none"), (7, "again"), *numbered])
-    joined = Lookup(labels).attach(skewed, ["key"], how, null_safe=null_safe)
-    assert_same_rows(joined, join_on(skewed, labels, ["key"], how, null_safe))
+@pytest.mark.parametrize("threshold", ["-1", "5k", "1m"], ids=["nothing fits", "keys fit", "all fits"])
+def test_a_lookup_equals_a_plain_join(spark, skewed, configure, threshold, null_safe):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    numbered = [(number, str(number)) for number in range(0, 1500, 3)]
+    labels = frame(spark, "key bigint, label string", [(None, "none"), (7, "hot"), (7, "again"), *numbered])
+    lookup, on = Lookup(labels), ["key"]
+    results = {
+        "left": lookup.attach(skewed, on, null_safe=null_safe),
+        "inner": lookup.attach(skewed, on, "inner", null_safe=null_safe),
+        "left_semi": lookup.matching(skewed, on, null_safe),
+        "left_anti": lookup.not_matching(skewed, on, null_safe),
+    }
+    for how, joined in results.items():
+        assert_same_rows(joined, join_on(skewed, labels, on, how, null_safe))
+    assert_same_rows(lookup.missing_from(skewed, on, null_safe), join_on(labels, skewed, on, "left_anti", null_safe))
 
 
 def test_salting_spreads_even_exact_copies(spark, skewed, as_if_large):
@@ -49,20 +60,20 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, skewed, configur
     configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
 
     def lookup(width):
-        return Lookup(spark.range(100).select(F.col("id").alias("key"), F.repeat(F.lit("x"), width).alias("label")))
+        return Lookup(spark.range(100).select(F.lpad(F.col("id").cast("string"), width, "0").alias("key")))
 
-    assert lookup(100).can_broadcast() and "BroadcastHashJoin" in plan_of(lookup(100).attach(skewed, ["key"]), capsys)
-    assert not lookup(5000).can_broadcast() and "Broadcast" not in plan_of(lookup(5000).attach(skewed, ["key"]), capsys)
+    keys = skewed.select(F.col("key").cast("string"))
+    assert "BroadcastHashJoin" in plan_of(lookup(100).matching(keys, ["key"]), capsys)
+    assert "Broadcast" not in plan_of(lookup(5000).matching(keys, ["key"]), capsys)
 
 
-def test_a_batch_too_large_to_broadcast_shuffles_little_of_the_target(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+def test_a_batch_too_large_to_broadcast_shuffles_only_the_rows_it_matches(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     target = spark.range(ROWS).select("id", F.lit("old").alias("value"))
     batch = spark.range(ROWS - 1000, ROWS + 1000).select("id", F.lit("new").alias("value"))
-    upsert = Upsert.of_batch(batch, ["id"])
-    candidates, untouched = upsert.changes.sift(target, ["id"])
-    assert 1000 <= candidates.count() < 0.05 * ROWS and candidates.count() + untouched.count() == ROWS
-    assert_same_rows(upsert.merged(target), target.where(F.col("id") < ROWS - 1000).union(batch))
+    merged = Upsert.of_batch(batch, ["id"]).merged(target)
+    assert re.search(r"SortMergeJoin.*\n.*Sort.*\n.*Exchange.*\n(.*Project.*\n)*.*LeftSemi", plan_of(merged, capsys))
+    assert_same_rows(merged, target.where(F.col("id") < ROWS - 1000).union(batch))
 
 
 def test_positions_equal_a_global_row_number(skewed, as_if_large):
