@@ -9,7 +9,7 @@ from feedwright.dispensing.tables import ORDER_COLUMNS
 from feedwright.operators.cleaning import stack_labelled
 from feedwright.sinks.staging import StagedBatch
 from feedwright.storage.tables import Table
-from feedwright.streaming.ingest import FEED_POSITION
+from feedwright.streaming.loading import FEED_POSITION
 from feedwright.streaming.progress import Progress
 from feedwright.streaming.totals import keep_totals
 

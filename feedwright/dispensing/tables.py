@@ -4,7 +4,6 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedwright.definitions.datasets import Dataset
 from feedwright.operators import quality
@@ -121,9 +120,8 @@ def branch_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dataset]
 def clean_branch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches' clean rows, with ``file_name``, ``modified_at`` and ``row_no``."""
     rows, dataset = branch_feed(spark, data_dir)
-    timed = rows.withColumn("file_name", F.struct("file_name", "modified_at"))
-    clean = quality.clean_rows(quality.judge(timed, dataset), dataset)
-    return clean.select("file_name.*", "row_no", *ORDER_COLUMNS)
+    file_columns = ["file_name", "modified_at"]
+    return quality.clean_rows(quality.judge(rows, dataset, file_columns), dataset, file_columns)
 
 
 def order_table(lake: Lake, data_dir: str) -> Table:

@@ -29,6 +29,8 @@ REQUESTS_SCHEMA = """
 """
 ACTION_ORDER = ("acted_at", "action_id")
 
+_SUBMISSION = [*ACTION_ORDER, *REPORT_RUN, "new_run_id", "file_name", "submitted_by", "submitted_on", "restatement"]
+
 
 class Submissions(NamedTuple):
     """Corrected rows, each with its ``action_id``, and a pending request for each submission that took any."""
@@ -79,39 +81,20 @@ def take_submissions(
     A correction takes the records that it names, and a restatement all of them. A named record gets the
     action's values. Unknown files and records are ignored.
     """
-    values = value_columns(snapshots)
-    renamed = actions.where(F.col("action_kind").isin("correct", "restate")).select(
-        *ACTION_ORDER,
-        "report_id",
-        "file_name",
-        "submitted_on",
-        "report_record_id",
-        F.col("report_run_id").alias("new_run_id"),
-        F.lower("user_name").alias("submitted_by"),
-        (F.col("action_kind") == "restate").alias("restatement"),
-        F.struct(*map(column, values)).alias("edited"),
-    )
-    edits = Lookup(renamed.join(file_runs.select(*REPORT_RUN, "file_name"), ["report_id", "file_name"]))
-    header = [name for name in edits.rows.columns if name not in ("report_record_id", "edited")]
-    restatements = edits.rows.where("restatement").select(header).distinct()
-
-    named = edits.attach(snapshots, [*REPORT_RUN, "report_record_id"], "inner")
-    named = named.withColumns({name: F.col("edited")[name] for name in values}).drop("edited")
-    # Only a run's last restatement can keep any record, so the others need not be paired with its rows.
-    restated = Lookup(latest(restatements, REPORT_RUN, ACTION_ORDER)).attach(snapshots, REPORT_RUN, "inner")
-    unedited = restated.join(edits.rows, ["action_id", "report_record_id"], "left_anti")
+    edits = Lookup(_edits(actions, file_runs, value_columns(snapshots)))
+    restatements = edits.rows.where("restatement").select(_SUBMISSION).distinct()
+    taken = checkpoint(_taken_rows(snapshots, edits, restatements))
     stamp = {
         "report_run_id": F.col("new_run_id"),
         "source_data": F.col("file_name"),
         "updated_on": F.col("acted_at"),
         "updated_by": F.col("submitted_by"),
     }
-    taken = checkpoint(named.unionByName(unedited))
     rows = taken.withColumns(stamp).select(*map(column, snapshots.columns), "action_id")
 
-    runs_with_rows = taken.select(REPORT_RUN).distinct()
-    took_records = taken.select(header).unionByName(restatements.join(runs_with_rows, REPORT_RUN)).distinct()
-    requests = took_records.join(definitions.select("report_id", *REPORT_NAME), "report_id").select(
+    restated_something = restatements.join(taken.select(REPORT_RUN).distinct(), REPORT_RUN)
+    submissions = taken.select(_SUBMISSION).unionByName(restated_something).distinct()
+    requests = submissions.join(definitions.select("report_id", *REPORT_NAME), "report_id").select(
         F.col("new_run_id").alias("report_run_id"),
         *REPORT_NAME,
         F.col("file_name").alias("original_file_name"),
@@ -198,3 +181,28 @@ def approval_queue(
     )
     queue = with_position(listed, "queue_no", [F.desc("submitted_on"), "report_run_id"])
     return queue.select("report_run_id", "queue_no", *listed.columns[1:])
+
+
+def _edits(actions: DataFrame, file_runs: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The rows of the submissions, with the run that they work on and their ``edited`` values."""
+    submitted = actions.where(F.col("action_kind").isin("correct", "restate")).select(
+        *ACTION_ORDER,
+        "report_id",
+        "file_name",
+        "submitted_on",
+        "report_record_id",
+        F.col("report_run_id").alias("new_run_id"),
+        F.lower("user_name").alias("submitted_by"),
+        (F.col("action_kind") == "restate").alias("restatement"),
+        F.struct(*map(column, values)).alias("edited"),
+    )
+    return Lookup(file_runs).attach(submitted, ["report_id", "file_name"], "inner", columns=["report_run_id"])
+
+
+def _taken_rows(snapshots: DataFrame, edits: Lookup, restatements: DataFrame) -> DataFrame:
+    """The snapshot rows that submissions take, with their new values and the columns of their submission."""
+    named = edits.attach(snapshots, [*REPORT_RUN, "report_record_id"], "inner")
+    edited = named.withColumns({name: F.col("edited")[name] for name in value_columns(snapshots)}).drop("edited")
+    # Only a run's last restatement can keep any record, so the others need not be paired with its rows.
+    restated = Lookup(latest(restatements, REPORT_RUN, ACTION_ORDER)).attach(snapshots, REPORT_RUN, "inner")
+    return edited.unionByName(edits.not_matching(restated, ["action_id", "report_record_id"]))

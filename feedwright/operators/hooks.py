@@ -22,10 +22,10 @@ class FileRows:
     """
 
     frame: DataFrame
-    file_column: str
+    file_columns: Sequence[str]
 
     def select(self, *columns: str | Column) -> "FileRows":
-        return replace(self, frame=self.frame.select(self.file_column, *columns))
+        return replace(self, frame=self.frame.select(*self.file_columns, *columns))
 
     def where(self, condition: Column) -> "FileRows":
         return replace(self, frame=self.frame.where(condition))
@@ -39,27 +39,28 @@ class FileRows:
     def aggregate(self, by: Sequence[str] = (), **measures: Column) -> "FileRows":
         """One row for each value of ``by`` in the file."""
         named = (measure.alias(name) for name, measure in measures.items())
-        return replace(self, frame=self.frame.groupBy(self.file_column, *by).agg(*named))
+        return replace(self, frame=self.frame.groupBy(*self.file_columns, *by).agg(*named))
 
     def with_totals(self, by: Sequence[str] = (), **measures: Column) -> "FileRows":
         """Add to every row aggregates over the whole file, or over its rows with the same ``by``."""
         rows = replace(self, frame=checkpoint(self.frame))
         totals = Lookup(rows.aggregate(by, **measures).frame)
-        return replace(self, frame=totals.attach(rows.frame, [self.file_column, *by], null_safe=True))
+        return replace(self, frame=totals.attach(rows.frame, [*self.file_columns, *by], null_safe=True))
 
     def apply_pandas(
         self, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str, max_rows: int = 1_000_000
     ) -> "FileRows":
         """Run an existing pandas function on the whole file. A file over ``max_rows`` is refused."""
-        file_column = self.file_column
-        if too_long := self.frame.groupBy(file_column).count().where(F.col("count") > max_rows).first():
-            raise ValueError(f"File {too_long[0]} has {too_long[1]} rows; a pandas hook takes {max_rows}")
+        file_columns = list(self.file_columns)
+        by_file = self.frame.groupBy(file_columns)
+        if too_long := by_file.count().where(F.col("count") > max_rows).first():
+            raise ValueError(f"File {too_long[-2]} has {too_long[-1]} rows; a pandas hook takes {max_rows}")
 
-        def apply_to_file(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-            return function(rows.drop(columns=file_column)).assign(**{file_column: key[0]})
+        def apply_to_file(file: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+            return function(rows.drop(columns=file_columns)).assign(**dict(zip(file_columns, file)))
 
-        result = StructType([self.frame.schema[file_column], *StructType.fromDDL(schema)])
-        return replace(self, frame=self.frame.groupBy(file_column).applyInPandas(apply_to_file, result))
+        result = StructType([*self.frame.select(file_columns).schema, *StructType.fromDDL(schema)])
+        return replace(self, frame=by_file.applyInPandas(apply_to_file, result))
 
 
 class Split(NamedTuple):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import names
 from feedwright.functions.times import moment, seconds_between
+from feedwright.operators.joins import Lookup
 
 
 def pair_with_triggers(listing: DataFrame) -> DataFrame:
@@ -18,7 +19,8 @@ def pair_with_triggers(listing: DataFrame) -> DataFrame:
     stemmed = listing.withColumn("stem", names.stem(name))
     trigger = F.struct(name.alias("trigger_name"), F.col("modified_at").alias("trigger_modified_at"))
     triggers = stemmed.where(names.is_trigger(name)).groupBy("stem").agg(F.min(trigger).alias("trigger"))
-    return stemmed.where(names.is_data_file(name)).join(triggers, "stem").select(*listing.columns, "trigger.*")
+    paired = Lookup(triggers).attach(stemmed.where(names.is_data_file(name)), ["stem"], "inner")
+    return paired.select(*listing.columns, "trigger.*")
 
 
 def unpaired_files(listing: DataFrame, clock: datetime) -> DataFrame:
@@ -30,11 +32,13 @@ def unpaired_files(listing: DataFrame, clock: datetime) -> DataFrame:
     complete = roles.groupBy("stem").agg((F.bool_or("is_data") & F.bool_or("is_trigger")).alias("is_complete"))
     problem = (
         F.when(~F.col("is_data") & ~F.col("is_trigger"), "unknown_kind")
-        .when(~F.col("is_complete"), F.when(F.col("is_data"), "no_trigger").otherwise("no_data"))
+        .when(~F.col("is_complete") & F.col("is_data"), "no_trigger")
+        .when(~F.col("is_complete"), "no_data")
     )
     waiting_hours = F.floor(seconds_between(F.col("modified_at"), moment(clock)) / 3600).cast("bigint")
     return (
-        roles.join(complete, "stem")
+        Lookup(complete)
+        .attach(roles, ["stem"], "inner")
         .select("file_name", problem.alias("problem"), "modified_at", waiting_hours.alias("waiting_hours"))
         .where(F.col("problem").isNotNull())
     )

@@ -1,9 +1,9 @@
 """Checking rows against a dataset's rules, and splitting them into clean and quarantined ones.
 
-The input has a column that identifies the file, ``row_no``, and the dataset's columns as delivered.
+The input has the ``file_columns`` that identify the file, ``row_no``, and the dataset's columns as delivered.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +36,8 @@ REASONS = {
 TYPE_REASON = "{column} is not {data_type}"
 HOOK_REASON = "failed the dataset's own check"
 
+BY_NAME = ("file_name",)
+
 
 class Demand(NamedTuple):
     """Something that a row must pass. ``passes`` is never null."""
@@ -65,37 +67,38 @@ def passes(check: Check, value: Column) -> Column:
     return F.coalesce(holds, F.lit(False))
 
 
-def judge(rows: DataFrame, dataset: Dataset, file_column: str = "file_name") -> DataFrame:
+def judge(rows: DataFrame, dataset: Dataset, file_columns: Sequence[str] = BY_NAME) -> DataFrame:
     """Add ``passed`` to the rows, and to those that fail ``failed_checks``, the list of all their reasons.
 
     If the dataset has checks, equal rows of a file become one, at the last one's position, and ``copies``
     says how many there were. If it has a ``quality_hook``, a function from ``FileRows`` to a ``Split``,
     that decides instead of the checks. Either way, a row must then take its declared types.
     """
-    names = data_columns(rows) if dataset.file_format.file_type == "parquet" else dataset.column_names
-    rows = blanks_to_null(rows.select(file_column, "row_no", *map(column, names)), names)
+    names = data_columns(rows, file_columns) if dataset.file_format.file_type == "parquet" else dataset.column_names
+    rows = blanks_to_null(rows.select(*file_columns, "row_no", *map(column, names)), names)
+    single = F.lit(1).cast("bigint")
     if dataset.quality_hook:
-        rows = _apply_quality_hook(rows, dataset, file_column).withColumn("copies", F.lit(1).cast("bigint"))
+        rows = _apply_quality_hook(rows, dataset, file_columns).withColumn("copies", single)
         return _with_verdict(rows, dataset, F.col("failed_checks").isNull(), F.col("failed_checks"))
     demands = list(rule_demands(dataset))
     if demands:
-        same_text = rows.groupBy(file_column, *map(column, names))
+        same_text = rows.groupBy(*file_columns, *map(column, names))
         rows = same_text.agg(F.max("row_no").alias("row_no"), F.count("*").alias("copies"))
     else:
-        rows = rows.withColumn("copies", F.lit(1).cast("bigint"))
-    rows = rows.select(file_column, "row_no", *map(column, names), "copies")
+        rows = rows.withColumn("copies", single)
+    rows = rows.select(*file_columns, "row_no", *map(column, names), "copies")
     return _with_verdict(rows, dataset, all_of(demand.passes for demand in demands), _reasons(demands))
 
 
-def clean_rows(judged: DataFrame, dataset: Dataset, file_column: str = "file_name") -> DataFrame:
+def clean_rows(judged: DataFrame, dataset: Dataset, file_columns: Sequence[str] = BY_NAME) -> DataFrame:
     """The rows that passed, typed, and then reshaped by the dataset's ``transform_hook`` if it has one."""
     passed = judged.where("passed").drop("copies", "passed", "failed_checks")
     casts = {field.col_name: cast_field(field, column(field.col_name)) for field in _to_cast(passed, dataset)}
-    typed = normalize_nulls(passed, data_columns(passed)).withColumns(casts)
+    typed = normalize_nulls(passed, data_columns(passed, file_columns)).withColumns(casts)
     if dataset.transform_hook is None:
         return typed
-    transformed = dataset.transform_hook(FileRows(typed, file_column)).frame
-    return normalize_nulls(transformed, data_columns(transformed))
+    transformed = dataset.transform_hook(FileRows(typed, file_columns)).frame
+    return normalize_nulls(transformed, data_columns(transformed, file_columns))
 
 
 def quarantined_rows(judged: DataFrame) -> DataFrame:
@@ -103,9 +106,9 @@ def quarantined_rows(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("failed_checks").isNotNull()).drop("copies", "passed")
 
 
-def verdict_counts(judged: DataFrame, file_column: str = "file_name") -> DataFrame:
+def verdict_counts(judged: DataFrame, file_columns: Sequence[str] = BY_NAME) -> DataFrame:
     """``rows_read``, ``rows_staged`` and ``rows_quarantined`` for each file that has rows."""
-    return judged.groupBy(file_column).agg(
+    return judged.groupBy(*file_columns).agg(
         F.sum("copies").alias("rows_read"),
         F.count_if("passed").alias("rows_staged"),
         F.count_if(~F.col("passed")).alias("rows_quarantined"),
@@ -140,9 +143,14 @@ def rule_demands(dataset: Dataset) -> Iterator[Demand]:
             yield Demand(field.col_name, check.rule_name, passes(check, column(field.col_name)), reason)
 
 
-def data_columns(rows: DataFrame) -> list[str]:
+def data_columns(rows: DataFrame, file_columns: Sequence[str] = ()) -> list[str]:
     """The columns that came from the file, as opposed to those that ingestion adds."""
-    return [name for name in rows.columns if name not in RESERVED_NAMES]
+    return [name for name in rows.columns if name not in (*RESERVED_NAMES, *file_columns)]
+
+
+def with_row_no(clean: DataFrame) -> DataFrame:
+    """Give rows that a transform hook has left without positions some order that repeats."""
+    return clean if "row_no" in clean.columns else clean.withColumn("row_no", F.xxhash64("*"))
 
 
 def _to_cast(rows: DataFrame, dataset: Dataset) -> list[Field]:
@@ -174,9 +182,9 @@ def _with_verdict(rows: DataFrame, dataset: Dataset, meets_rules: Column, broken
     return with_costly_column(checked, "passed", F.col("failed_checks").isNull())
 
 
-def _apply_quality_hook(rows: DataFrame, dataset: Dataset, file_column: str) -> DataFrame:
+def _apply_quality_hook(rows: DataFrame, dataset: Dataset, file_columns: Sequence[str]) -> DataFrame:
     """The hook's two sides as one table, in which ``failed_checks`` is null on the passed rows."""
-    split = dataset.quality_hook(FileRows(rows, file_column))
+    split = dataset.quality_hook(FileRows(rows, file_columns))
     failed, reasons = split.failed.frame, F.array(F.lit(HOOK_REASON))
     if "failed_checks" in failed.columns:
         reasons = F.coalesce("failed_checks", reasons)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.definitions.datasets import Dataset
-from feedwright.functions.columns import column, quoted
+from feedwright.functions.columns import quoted
 from feedwright.functions.times import moment
 from feedwright.operators import ledger, loads, quality
 from feedwright.operators.cleaning import stack
@@ -41,6 +41,7 @@ STAGED_FILES_SCHEMA = """
     staged_at timestamp_ntz, loaded boolean, rows_read bigint, rows_staged bigint, rows_quarantined bigint
 """
 _ROW_COUNTS = ("rows_read", "rows_staged", "rows_quarantined")
+_FILE = ["file_no"]
 _FILE_LABELS = ("file_name", "stage_date", "sequence_number")
 _FILE_ORDER = "_file_order"
 
@@ -138,7 +139,7 @@ class Ingest:
         self.acknowledge()
         staged = self._stage(self._outlook().where(~is_loaded()))
         self.load()
-        return staged
+        return staged.withColumn("loaded", F.lit(True))
 
     def load(self) -> None:
         """Apply the staged files to the target in sequence order, and flag them as loaded."""
@@ -188,11 +189,11 @@ class Ingest:
         if not files.count:
             return no_rows(self.lake.spark, STAGED_FILES_SCHEMA)
 
-        judged = checkpoint(quality.judge(self.raw.rows(self.dataset, files), self.dataset, "file_no"))
-        labelled = partial(files.attach, on=["file_no"], columns=_FILE_LABELS)
+        judged = checkpoint(quality.judge(self.raw.rows(self.dataset, files), self.dataset, _FILE))
+        labelled = partial(files.attach, on=_FILE, columns=_FILE_LABELS)
         batch = StagedBatch(self.lake, self.dataset)
         batch.write(
-            labelled(quality.clean_rows(judged, self.dataset, "file_no")),
+            labelled(quality.clean_rows(judged, self.dataset, _FILE)),
             labelled(quality.quarantined_rows(judged)),
             folders=("stage_date", "sequence_number") if self.folder_per_file else (),
         )
@@ -203,7 +204,7 @@ class Ingest:
             "staged_at": moment(self.clock),
             "loaded": is_empty,
         }
-        counted = files.rows.join(quality.verdict_counts(judged, "file_no"), "file_no", "left")
+        counted = files.rows.join(quality.verdict_counts(judged, _FILE), _FILE, "left")
         batch.files.replace(counted.withColumns(outcome).fillna(0, _ROW_COUNTS))
         self.ledger.record_staged(batch, highest)
         log.info("Staged %d files of %s as batch %s", files.count, self.dataset.dataset, batch.batch_id)
@@ -211,7 +212,7 @@ class Ingest:
 
     def _bound_to_target(self, rows: DataFrame) -> DataFrame:
         """Staged rows as the target's new rows, still in load order. The first load creates the target."""
-        names, labels = quality.data_columns(rows.drop(_FILE_ORDER)), ["file_name", "row_no", _FILE_ORDER]
+        names, labels = quality.data_columns(rows, [_FILE_ORDER]), ["file_name", "row_no", _FILE_ORDER]
         schema = create_like(self.target, [rows.schema[name] for name in names]).schema
         rows = rows.select(*map(quoted, names), *labels)
         if self.dataset.load_mode == "upsert":
@@ -234,9 +235,7 @@ class Ingest:
         files = self.ledger.open_files()
         last_replace, any_withdrawn = files.agg(F.max(F.when(replaces, order)), F.bool_or("withdrawn")).first()
 
-        rows = stack(batch.clean.read() for batch in batches)
-        if "row_no" not in rows.columns:
-            rows = rows.withColumn("row_no", F.xxhash64(*map(column, rows.columns)))
+        rows = quality.with_row_no(stack(batch.clean.read() for batch in batches))
         if any_withdrawn:
             position = ["sequence_number", "file_no"]
             rows = Lookup(files.where("withdrawn").select(position)).not_matching(rows, position)

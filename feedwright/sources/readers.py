@@ -17,7 +17,7 @@ from pyarrow import parquet
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, DataType, LongType, StringType, StructField, StructType
 
 from feedwright.definitions.datasets import Field, FileFormat
 from feedwright.functions.columns import quoted
@@ -89,6 +89,10 @@ def _cut(files: DataFrame, file_column: str, piece_bytes: int | None) -> DataFra
     pieces = files.withColumn("start", F.explode(starts)).withColumn("end", F.least(F.col("start") + step, size))
     count, size_bytes = pieces.agg(F.count("*"), F.sum(F.col("end") - F.col("start"))).first()
     pieces = pieces.select(file_column, "source", "start", "end")
+    # A table that holds the content is divided by bytes already, and is only worth shuffling to fill idle cores.
+    fills_cores = (size_bytes or 0) >= BYTES_PER_TASK * files.sparkSession.sparkContext.defaultParallelism
+    if fills_cores and isinstance(files.schema["source"].dataType, BinaryType):
+        return pieces
     return fan_out(pieces, [file_column, "start"], count, size_bytes or 0)
 
 

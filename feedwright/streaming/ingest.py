@@ -1,6 +1,5 @@
-"""Staging, pairing and loading files as they arrive."""
+"""Staging and pairing files as they arrive."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,25 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.definitions.datasets import Dataset
 from feedwright.functions import names
-from feedwright.functions.columns import column
 from feedwright.functions.times import moment, seconds_between
-from feedwright.operators import loads, quality
-from feedwright.plans.loading import create_like, merge
+from feedwright.operators import quality
 from feedwright.sinks.staging import StagedBatch
 from feedwright.sources.drops import TableDrop
 from feedwright.sources.readers import read_files
 from feedwright.storage.files import locate
 from feedwright.storage.scratch import checkpoint
-from feedwright.storage.tables import Table
 from feedwright.streaming.progress import Batch, Progress
 
-# The column in which a streamed target keeps the place in the feed of each row's values. Null if not from it.
-FEED_POSITION = "feed_position"
 PAIRS_SCHEMA = "data_name string, trigger_name string, ready_at timestamp_ntz, wait_seconds bigint"
 
 
 def watch_folder(spark: SparkSession, root: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
-    """The files that appear below ``root``, as a stream for ``stage_arriving_files`` or ``pair_arriving_files``.
+    """The files that appear below ``root``, as a stream for the jobs that stage, pair or load arriving files.
 
     A file counts however old its modification time is. Spark's file source passes over empty files, names that
     start with an underscore or a dot, and rewritten files; scheduled ingestion takes all of those.
@@ -91,53 +85,3 @@ def pair_arriving_files(files: DataFrame, dataset: Dataset, folder: str, progres
         )
     )
     return progress.start(files.sparkSession, pairs.writeStream.format("parquet").option("path", folder))
-
-
-def load_arriving_rows(
-    rows: DataFrame, dataset: Dataset, target: Table, progress: Progress, now: Callable[[], datetime] = datetime.now
-) -> StreamingQuery:
-    """Check a stream of whole files, split into fields, and load their clean rows by the dataset's load mode.
-
-    Files may arrive in any order. The target notes each row's place in the feed, so an older file that comes
-    late neither overwrites nor replaces a newer one.
-    """
-
-    def load(arrived: DataFrame, batch: Batch) -> None:
-        if batch.is_in(target):
-            return
-        clean, clock = _clean_with_position(arrived, dataset), now()
-        create_like(target, clean.schema.fields).add_column(clean.schema[FEED_POSITION])
-        clean = loads.as_inserted(loads.bind_by_name(clean, target.schema), clock, F.col(FEED_POSITION)["file_name"])
-        if dataset.load_mode == "append":
-            target.append(loads.widen(clean, target.schema), batch.mark)
-        elif dataset.load_mode == "upsert":
-            key = loads.spelled_as_in(clean.schema, dataset.key)
-            upsert = loads.Upsert.of_batch(clean, key, [FEED_POSITION], keep_order=True, clock=clock, only_if=_is_newer)
-            merge(target, upsert, batch.mark)
-        else:
-            _replace_with_newest_file(target, arrived, clean, batch)
-
-    return progress.for_each_batch(rows, load)
-
-
-def _clean_with_position(arrived: DataFrame, dataset: Dataset) -> DataFrame:
-    fields = map(column, dataset.column_names)
-    rows = arrived.select(F.struct("modified_at", "file_name").alias("file_name"), "row_no", *fields)
-    clean = quality.clean_rows(quality.judge(rows, dataset), dataset)
-    values = [column(name) for name in quality.data_columns(clean)]
-    row_no = F.col("row_no") if "row_no" in clean.columns else F.xxhash64(*values).alias("row_no")
-    return clean.select(*values, F.struct("file_name.*", row_no).alias(FEED_POSITION))
-
-
-def _is_newer(new: Column) -> Column:
-    return F.col(FEED_POSITION).isNull() | (new[FEED_POSITION] > F.col(FEED_POSITION))
-
-
-def _replace_with_newest_file(target: Table, arrived: DataFrame, clean: DataFrame, batch: Batch) -> None:
-    newest = arrived.agg(F.max(F.struct("modified_at", "file_name"))).first()[0]
-    if newest is None:
-        return
-    place = [newest.modified_at.isoformat(timespec="microseconds"), newest.file_name]
-    if place > target.mark("newest_file", []):
-        rows = clean.where(F.col(FEED_POSITION)["file_name"] == newest.file_name)
-        target.replace(loads.widen(rows, target.schema), {**batch.mark, "newest_file": place})

@@ -46,16 +46,14 @@ def monitor_quality(
     """
     file_counts.create(_FILE_COUNTS_SCHEMA)
     seen.create(_SEEN_SCHEMA)
-    fields = [column(name) for name in dataset.column_names]
-    file = F.struct(hour_start(F.col("modified_at")).alias("hour_start"), "file_name").alias("file_name")
-    fingerprint = F.unhex(F.sha2(F.to_json(F.array(*fields)), 256)).alias("fingerprint")
+    fingerprint = F.unhex(F.sha2(F.to_json(F.array(*map(column, dataset.column_names))), 256)).alias("fingerprint")
 
     def count(arrived: DataFrame, batch: Batch) -> None:
         if batch.is_in(seen):
             return
         distinct = checkpoint(
-            quality.judge(arrived.select(file, "row_no", *fields), dataset)
-            .select("file_name.*", fingerprint, "passed", "copies")
+            quality.judge(arrived.withColumn("hour_start", hour_start(F.col("modified_at"))), dataset, _FILE)
+            .select(*_FILE, fingerprint, "passed", "copies")
             .groupBy(*_FILE, "fingerprint")
             .agg(F.bool_and("passed").alias("passed"), F.sum("copies").alias("copies"))
         )

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from feedwright.definitions.datasets import Check, Field
 from feedwright.sinks.staging import StagedBatch
 from feedwright.streaming import ingest, totals
+from feedwright.streaming.loading import StreamedLoad
 from feedwright.streaming.progress import Progress
-from tests.support import assert_same_rows, bag, dataset, frame
+from tests.support import NOW, assert_same_rows, bag, dataset, frame
 
 FEED = "file_name string, modified_at timestamp_ntz, row_no bigint, id string, value string"
 FILES = "file_path string, modified_at timestamp_ntz, size_bytes bigint, file_bytes binary"
@@ -85,13 +86,24 @@ def test_a_watched_folder_takes_even_very_old_files(spark, lake, tmp_path):
 def test_a_late_file_never_overwrites_a_newer_one(spark, lake, mode, expected):
     definition, target = dataset(*CHECKED, load_mode=mode, primary_key="id"), lake.table("items")
     target.append(frame(spark, "id bigint, value string", [(0, "stored"), (1, "stored")]))
-    inbox = Inbox(spark, lake.root, FEED, ingest.load_arriving_rows, definition, target)
+    inbox = Inbox(spark, lake.root, FEED, StreamedLoad(definition, target).from_rows)
     inbox.deliver(("a", NEW, 1, "1", "new"), ("a", NEW, 2, None, "new"))
     inbox.deliver(("b", OLD, 1, "1", "old"), ("b", OLD, 2, "2", "old"), ("b", OLD, 3, "", "old"))
     inbox.replay_last_batch()
     assert bag(target.read(), "id", "value") == bag(expected)
 
 
+def test_files_stream_into_a_new_table_and_quarantine(spark, lake):
+    definition = dataset(*CHECKED, load_mode="upsert", primary_key="id")
+    job = StreamedLoad(definition, lake.table("items"), lake.table("failed"), now=lambda: NOW)
+    inbox = Inbox(spark, lake.root, FILES, job.from_files)
+    inbox.deliver(file("a.csv", OLD, b"h\n1,a\n2,"))
+    inbox.deliver(file("b.csv", NEW, b"h\n1,b\nx,c"))
+    inbox.replay_last_batch()
+    assert_same_rows(job.target.read().drop("feed_position"), [(1, "b", NOW, "a.csv", NOW, "SYSTEM")])
+    assert bag(job.quarantine.read(), "file_name", "id") == bag([("a.csv", "2"), ("b.csv", "x")])
+
+
 def test_a_waiting_file_survives_a_restart(spark, lake):
     pairs, paired = f"{lake.root}/pairs", dataset(paired=True)
     inbox = Inbox(spark, lake.root, FILES, ingest.pair_arriving_files, paired, pairs)
