@@ -21,20 +21,22 @@ def is_null_token(text: Column) -> Column:
     return text.isin(*NULL_TOKENS)
 
 
+def nan_as_null(value: Column, data_type: DataType) -> Column:
+    return F.when(~F.isnan(value), value) if isinstance(data_type, (DoubleType, FloatType)) else value
+
+
 def blank_as_null(value: Column, data_type: DataType) -> Column:
     """Empty text and NaN become null."""
     if isinstance(data_type, StringType):
         return F.when(value != "", value)
-    if isinstance(data_type, (DoubleType, FloatType)):
-        return F.when(~F.isnan(value), value)
-    return value
+    return nan_as_null(value, data_type)
 
 
 def tokens_as_null(value: Column, data_type: DataType) -> Column:
     """Null tokens and NaN become null."""
     if isinstance(data_type, StringType):
         return F.when(~is_null_token(value), value)
-    return blank_as_null(value, data_type)
+    return nan_as_null(value, data_type)
 
 
 def number(text: Column) -> Column:

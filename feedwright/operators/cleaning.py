@@ -10,7 +10,12 @@ from pyspark.sql.types import DataType
 from feedwright.definitions.datasets import Field
 from feedwright.functions.columns import column, compiled_apart
 from feedwright.functions.times import compact_or_spaced_time, time_text
-from feedwright.functions.values import SYNTAX, blank_as_null, tokens_as_null
+from feedwright.functions.values import SYNTAX, blank_as_null, nan_as_null, tokens_as_null
+
+
+def nans_to_null(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Make NaN null in the named columns."""
+    return _rewrite(rows, names, nan_as_null)
 
 
 def blanks_to_null(rows: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from feedwright.operators.cleaning import (
     blanks_to_null,
     cast_field,
     labels_where,
+    nans_to_null,
     normalize_nulls,
     parse_field,
     stack,
@@ -74,8 +75,8 @@ def judge(rows: DataFrame, dataset: Dataset, file_columns: Sequence[str] = BY_NA
     says how many there were. If it has a ``quality_hook``, a function from ``FileRows`` to a ``Split``,
     that decides instead of the checks. Either way, a row must then take its declared types.
     """
-    names = data_columns(rows, file_columns) if dataset.file_format.file_type == "parquet" else dataset.column_names
-    rows = blanks_to_null(rows.select(*file_columns, "row_no", *map(column, names)), names)
+    rows = _as_delivered(rows, dataset, file_columns)
+    names = data_columns(rows, file_columns)
     single = F.lit(1).cast("bigint")
     if dataset.quality_hook:
         rows = _apply_quality_hook(rows, dataset, file_columns).withColumn("copies", single)
@@ -130,7 +131,7 @@ def rule_summary(rows: DataFrame, dataset: Dataset) -> DataFrame:
     outcome_type = (
         "col_name string, rule_name string, rows_checked bigint, rows_failed bigint, first_failed_row bigint"
     )
-    by_file = blanks_to_null(rows, dataset.column_names).groupBy("file_name")
+    by_file = _as_delivered(rows, dataset, BY_NAME).groupBy("file_name")
     summary = by_file.agg(F.array(*outcomes).cast(f"array<struct<{outcome_type}>>").alias("outcomes"))
     return summary.select("file_name", F.inline("outcomes"))
 
@@ -153,6 +154,14 @@ def with_row_no(clean: DataFrame) -> DataFrame:
     return clean if "row_no" in clean.columns else clean.withColumn("row_no", F.xxhash64("*"))
 
 
+def _as_delivered(rows: DataFrame, dataset: Dataset, file_columns: Sequence[str]) -> DataFrame:
+    """The values as the checks see them. Only Parquet can tell empty text from null, and only it holds NaN."""
+    if dataset.file_format.file_type == "parquet":
+        return nans_to_null(rows, data_columns(rows, file_columns))
+    names = dataset.column_names
+    return blanks_to_null(rows.select(*file_columns, "row_no", *map(column, names)), names)
+
+
 def _to_cast(rows: DataFrame, dataset: Dataset) -> list[Field]:
     """The fields that arrive as text but are not stored as text. Parquet files keep their own types."""
     if dataset.file_format.file_type == "parquet":

@@ -7,6 +7,7 @@ import pytest
 
 from feedwright.session import build_session
 from feedwright.storage.lake import Lake
+from tests import built_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -33,12 +34,14 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
-def data_dir(request):
-    """The ordinary tables, and their copy with extra nulls and repeats where there is one."""
-    folder = Path(os.environ["TEST_DATA_DIR"], request.param)
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("there is no copy of the tables with extra nulls and repeats")
+@pytest.fixture(scope="session", params=["sample", "built"])
+def data_dir(request, spark, tmp_path_factory):
+    """The sample tables, and small ones that the tests build to be as untidy as possible."""
+    sample = Path(os.environ["TEST_DATA_DIR"], "sf0.01")
+    if request.param == "sample":
+        return str(sample)
+    folder = tmp_path_factory.mktemp("tables")
+    built_tables.build(folder, sample / "dataset_defs.parquet")
     return str(folder)
 
 

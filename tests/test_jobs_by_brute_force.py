@@ -104,7 +104,7 @@ def test_workbooks_are_read_cell_for_cell(spark, data_dir):
     expected = [
         (file["file_path"], number, *cells[:5])
         for file in brute_force.table(data_dir, "drop_files")
-        if file["file_path"].endswith(".xlsx")
+        if file["file_path"].endswith(".xlsx") and file["file_bytes"]
         for number, cells in brute_force.sheet(file["file_bytes"]).items()
         if number > 2
     ]

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedwright.definitions.datasets import Check, Dataset, Field
+from feedwright.definitions.datasets import Check, Dataset, Field, FileFormat
 from feedwright.operators import cleaning, quality
 from feedwright.operators.hooks import Split
 from tests import brute_force
@@ -62,6 +62,15 @@ def test_repeats_stay_without_checks_and_across_files(spark):
     assert bag(quality.verdict_counts(quality.judge(rows, CHECKED))) == bag([("a", 2, 1, 0), ("b", 1, 1, 0)])
 
 
+def test_parquet_rows_keep_their_types_and_their_empty_text_until_checked(spark):
+    fields = Field("id", "float"), Field("code", "int", (Check("not_null"),))
+    typed = dataset(*fields, file_format=FileFormat("parquet"))
+    values = [(float("nan"), ""), (None, ""), (None, "None"), (None, None), (1.0, "x")]
+    rows = [("a", number, *row) for number, row in enumerate(values, 1)]
+    judged = quality.judge(frame(spark, "file_name string, row_no bigint, id double, code string", rows), typed)
+    assert bag(quality.clean_rows(judged, typed)) == bag([("a", 2, None, None), ("a", 3, None, None), ("a", 5, 1, "x")])
+
+
 CELLS = st.sampled_from(
     ["", " ", "None", "NULL", "nan", "0", "1", " 7 ", "+5", "-1", "10", "2.5", "1e1", "inf", "y", "NO"]
 )

@@ -4,19 +4,17 @@ import csv
 import gzip
 import io
 import os
-import tarfile
-import zipfile
 from datetime import UTC, datetime
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyarrow import parquet
 
 from feedwright.definitions.datasets import Field, FileFormat
 from feedwright.sources.drops import FolderDrop, TableDrop, list_files
 from feedwright.sources.readers import read_files
+from tests.built_tables import archive, parquet_file, zipped
 from tests.support import bag, dataset, frame
 
 FIELDS = [Field("a"), Field("b c.d")]
@@ -29,20 +27,6 @@ def read(spark, file_format, *contents, **options):
     return [row[2:] for row in found.orderBy("file_name", "row_no").collect()]
 
 
-def archive(members, mode="w"):
-    with tarfile.open(fileobj=(content := io.BytesIO()), mode=mode) as packed:
-        for name, data in members.items():
-            entry = tarfile.TarInfo(name)
-            entry.size = len(data)
-            packed.addfile(entry, io.BytesIO(data))
-    return content.getvalue()
-
-
-def parquet_file(columns, **options):
-    parquet.write_table(pa.table(columns), content := io.BytesIO(), **options)
-    return content.getvalue()
-
-
 def test_untidy_delimited_text(spark):
     content = '\ufeffA "title\n\nx;y\r\n1;"two\r\n\nlines; ""quoted"""\r\n\r\n short \n5"; é;surplus\n;\n#;\\N'.encode()
     expected = [("1", 'two\r\n\nlines; "quoted"'), (" short ", None), ('5"', " é"), (None, None), ("#", "\\N")]
@@ -121,10 +105,7 @@ def test_workbook_cells_in_all_their_spellings(spark):
             <row r="9"><c r="B9" t="inlineStr"><is><t> x </t></is></c><c r="AA9"><v>7</v></c></row>
             <row r="10"><c r="A10"/></row></sheetData></worksheet>""",
     }
-    with zipfile.ZipFile(content := io.BytesIO(), "w") as package:
-        for name, xml in parts.items():
-            package.writestr(name, xml)
-    assert read(spark, FileFormat("xlsx"), content.getvalue()) == [("rich\r", "1"), (None, " x "), (None, None)]
+    assert read(spark, FileFormat("xlsx"), zipped(parts)) == [("rich\r", "1"), (None, " x "), (None, None)]
 
 
 TEN, ELEVEN, TWELVE = (datetime(2024, 1, 1, hour) for hour in (10, 11, 12))
