@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.functions.periods import BOUNDS, Period, period_holding, periods_holding
+from feedwright.functions.periods import BOUNDS, Period, period_holding
 from feedwright.functions.times import compact_text_between, compact_time, hour_start
 from feedwright.operators.cleaning import with_costly_column
 from feedwright.operators.ranking import top_groups
@@ -25,39 +25,29 @@ def timed_lines(order_lines: DataFrame) -> DataFrame:
 
 
 def top_regions(order_lines: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """Sales by category in each period's best regions, best first. One scan serves all the periods."""
+    """Sales by category in each period's best regions, best first.
+
+    One scan serves all the periods. They overlap, so lines are first summed by which of them they fall in, and only
+    those sums are multiplied.
+    """
     first, last = min(period.start for period in periods), max(period.end for period in periods)
-    sales = (
+    flags = {f"in_period_{number}": period for number, period in enumerate(periods)}
+    sums = (
         order_lines.where(compact_text_between(F.col("order_date"), first, last))
         .withColumn("order_time", order_time())
-        .select("*", F.inline(periods_holding(periods, F.col("order_time"))))
-        .groupBy(*BOUNDS, *GROUP)
+        .groupBy(*(period.holds(F.col("order_time")).alias(flag) for flag, period in flags.items()), *GROUP)
         .agg(*_measures())
     )
-    ranked = _best_regions(sales, BOUNDS)
-    ties = map(F.asc_nulls_last, GROUP)
-    return ranked.orderBy(*BOUNDS, "region_rank", F.desc_nulls_last("total_sales"), *ties)
+    own_periods = F.array_compact(F.array(*(F.when(F.col(flag), each.as_column()) for flag, each in flags.items())))
+    ranked = _best_regions(sums.select("*", F.inline(own_periods)), BOUNDS)
+    return ranked.orderBy(*BOUNDS, "region_rank", F.desc_nulls_last("total_sales"), *map(F.asc_nulls_last, GROUP))
 
 
 def top_regions_by_calendar(order_lines: DataFrame, frequencies: Sequence[str]) -> DataFrame:
-    """The same for every period of the calendars that has orders.
-
-    Every period is made of whole hours, so lines are summed by hour once and only those sums are multiplied.
-    """
-    periods = (
-        period_holding(frequency, F.col("hour_start")).withField("frequency", F.lit(frequency))
-        for frequency in frequencies
-    )
-    sales = (
-        hourly_sales(order_lines)
-        .select("*", F.inline(F.array(*periods)))
-        .groupBy("frequency", *BOUNDS, *GROUP)
-        .agg(
-            F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"),
-            F.sum("total_orders").alias("total_orders"),
-        )
-    )
-    return _best_regions(sales, ["frequency", *BOUNDS])
+    """The same for every period of the calendars that has orders. All are made of whole hours."""
+    hour = F.col("hour_start")
+    periods = (period_holding(frequency, hour).withField("frequency", F.lit(frequency)) for frequency in frequencies)
+    return _best_regions(hourly_sales(order_lines).select("*", F.inline(F.array(*periods))), ["frequency", *BOUNDS])
 
 
 def hourly_sales(order_lines: DataFrame) -> DataFrame:
@@ -70,5 +60,8 @@ def _measures() -> list[Column]:
     return [F.sum("sales_amount").alias("total_sales"), F.count("order_id").alias("total_orders")]
 
 
-def _best_regions(sales: DataFrame, period: Sequence[str]) -> DataFrame:
+def _best_regions(sums: DataFrame, period: Sequence[str]) -> DataFrame:
+    sales = sums.groupBy(*period, *GROUP).agg(
+        F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"), F.sum("total_orders").alias("total_orders")
+    )
     return top_groups(sales, within=period, group="region", measure="total_sales", keep=TOP_REGIONS, rank="region_rank")

@@ -3,7 +3,6 @@
 A period is a struct of ``report_start_date`` and ``report_end_date``, its first and last microsecond.
 """
 
-from collections.abc import Iterable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -36,6 +35,9 @@ class Period(NamedTuple):
     def as_column(self) -> Column:
         return F.struct(moment(self.start).alias(START), moment(self.end).alias(END))
 
+    def holds(self, time: Column) -> Column:
+        return time.between(moment(self.start), moment(self.end))
+
 
 def explicit_period(start: datetime | None, end: datetime | None) -> Period | None:
     """The period that replaces the calendar's, or None if neither bound is given."""
@@ -48,12 +50,6 @@ def explicit_period(start: datetime | None, end: datetime | None) -> Period | No
     return Period(start, end)
 
 
-def periods_holding(periods: Iterable[Period], time: Column) -> Column:
-    """The array of those ``periods`` that hold ``time``. They may overlap."""
-    candidates = F.array(*(period.as_column() for period in periods))
-    return F.filter(candidates, lambda period: time.between(period[START], period[END]))
-
-
 def period_holding(frequency: str, time: Column, start_of_week: Column | str = "MONDAY") -> Column:
     """The one period of a calendar that ``time`` falls in.
 

@@ -113,7 +113,7 @@ class Upsert:
         # With a single key the batch is read twice, and its source may be costly or give other rows each time.
         keyed, keyless = _split_off_keyless(checkpoint(batch) if len(key) == 1 else batch, key)
         spent = () if keep_order else order_by
-        changes = latest(keyed, key, order_by or batch.columns)
+        changes = latest(keyed, key, order_by or [_comparable(field) for field in batch.schema])
         return cls(Lookup(changes.drop(*spent)), keyless.drop(*spent), key, **options)
 
     @classmethod
@@ -157,6 +157,11 @@ class Upsert:
         return stack([kept, inserted, widen(self.keyless, target.schema)])
 
 
+def _comparable(field: StructField) -> Column:
+    """Maps have no order, but their text has."""
+    return column(field.name).cast("string") if "map<" in field.dataType.simpleString() else column(field.name)
+
+
 def _split_off_keyless(batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     require_load_mode("upsert", key)
     keyless = column(key[0]).isNull() if len(key) == 1 else F.lit(False)

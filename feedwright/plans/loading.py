@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 # The tokens that a table template may use for the parts of the table's name.
 NAME_TOKENS = ("%TARGET_DATABASE%", "%TARGET_SCHEMA%", "%TARGET_TABLE%")
 
-_CREATE_TABLE = re.compile(r"\s*CREATE\s+TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?([\w.]+)\s*\((.*)\)[\s;]*", re.I | re.S)
+_CREATE_TABLE = re.compile(r"\bCREATE\s+TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?([\w.]+)\s*\((.*)\)[\s;]*\Z", re.I | re.S)
 _IDENTITY_CLAUSE = re.compile(r"\bGENERATED\s+(?:ALWAYS|BY\s+DEFAULT)\s+AS\s+IDENTITY\b", re.I)
 _IDENTITY = "identity"
 _SOURCE = "_source"
@@ -37,7 +37,7 @@ def create_from_template(
     """
     for token, name in zip(NAME_TOKENS, (database, schema, table)):
         template = template.replace(token, name)
-    statement = _CREATE_TABLE.fullmatch(template)
+    statement = _CREATE_TABLE.search(template)
     if statement is None:
         raise ValueError("A table template must read CREATE TABLE <name> (<columns>)")
     # Parquet has no identity columns, so the declaration is kept as the column's comment.
@@ -78,8 +78,9 @@ def load(
     key = key_columns(key)
     require_load_mode(mode, key)
     order = {f"_order_{number}": column(name) for number, name in enumerate(order_by)}
+    # These travel with the rows until they have been used, but are not bound to the table's columns.
     extras = {_SOURCE: F.lit(source), **order}
-    batch = batch.select(*map(column, columns or batch.columns), *(v.alias(k) for k, v in extras.items()))
+    batch = batch.withColumns(extras).select(*map(column, columns or batch.columns), *extras)
     own_fields = [field for field in batch.schema if field.name not in extras]
     schema = (create_like(table, own_fields) if clock else table.create(StructType(own_fields))).schema
 

@@ -51,6 +51,19 @@ def test_a_composite_key_matches_null_but_not_the_word(spark, lake, at_any_size)
     assert_same_rows(table.read(), [(1, None, "b", "kept"), (1, "NULL", "c", None)])
 
 
+def test_a_batch_of_nothing_but_keys(spark, lake):
+    table = stored(lake, ITEMS, [(1, "a")])
+    load(table, frame(spark, "id bigint", [(1,), (2,), (2,)]), "upsert", key="id")
+    assert_same_rows(table.read(), [(1, "a"), (2, None)])
+
+
+def test_nested_values_pass_through(spark, lake, at_any_size):
+    schema = "id bigint, tags array<string>, extra map<string, int>, size struct<width: int>"
+    table = stored(lake, schema, [(1, None, None, None)])
+    load(table, frame(spark, schema, [(1, ["a"], {"b": 2}, {"width": 3})]), "upsert", key="id")
+    assert table.read().first() == (1, ["a"], {"b": 2}, (3,))
+
+
 def test_audit_columns(spark, lake):
     table = lake.table("items")
     load(table, frame(spark, ITEMS, [(1, "a"), (2, "b")]), "upsert", key="id", clock=EARLIER, source="first")
@@ -67,6 +80,7 @@ def test_audit_columns(spark, lake):
 
 def test_identities_never_repeat_or_change(spark, lake):
     template = """
+        -- One row for each item.
         create table %TARGET_DATABASE%.%TARGET_SCHEMA%.%TARGET_TABLE% (
             id BIGINT, serial BIGINT GENERATED ALWAYS AS IDENTITY, value VARCHAR(20), INSERTED_ON TIMESTAMP_NTZ
         );
