@@ -1,10 +1,10 @@
-"""Small helpers for referring to columns."""
+"""Small helpers for referring to columns and combining them."""
 
 import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def literal_rows(spark: SparkSession, structs: Iterable[Column]) -> DataFrame:
+    """A frame with one row for each constant struct. Unlike ``createDataFrame``, it needs no Python tasks."""
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
 def compiled_apart(expression: Column) -> Column:
     """The same value, computed outside whole-stage code generation. For expressions over many columns.
 

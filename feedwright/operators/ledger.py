@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedwright.definitions.datasets import Dataset
 from feedwright.functions import names
-from feedwright.functions.columns import all_of
+from feedwright.functions.columns import all_of, literal_rows
 from feedwright.functions.periods import ingest_window
 from feedwright.functions.times import interval, moment, whole_seconds
 from feedwright.operators.ordering import walk_groups, with_position
@@ -162,7 +162,7 @@ def backlog(ledger: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
         )
         for dataset in datasets
     )
-    known = ledger.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*owners)))
+    known = literal_rows(ledger.sparkSession, owners)
     return known.join(by_owner, list(OWNER_COLUMNS), "left").drop(*OWNER_COLUMNS).fillna(0, list(figures))
 
 

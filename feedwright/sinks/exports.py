@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.functions.columns import column, compiled_apart
+from feedwright.functions.columns import column, compiled_apart, literal_rows
 from feedwright.operators.ordering import sort_evenly
 from feedwright.sinks.assembly import assemble
 from feedwright.sinks.layouts import Layout
@@ -64,7 +64,7 @@ def write_files(
 def write_file(rows: DataFrame, root: str, file_key: str, layout: Layout, **options) -> DataFrame:
     """``write_files`` for a single file, which is written even if there are no rows."""
     key = F.lit(file_key).alias("file_key")
-    only_file = rows.sparkSession.range(1, numPartitions=1).select(key)
+    only_file = literal_rows(rows.sparkSession, [F.struct(key)])
     return write_files(rows.select("*", key), root, layout, files=only_file, **options)
 
 

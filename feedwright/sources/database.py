@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.storage.files import locate
-from feedwright.storage.scratch import new_folder
+from feedwright.storage.scratch import checkpoint, new_folder
 
 
 @dataclass(frozen=True)
@@ -26,15 +26,16 @@ class Database:
         # More writers only wait for each other in this database.
         return cls(spark, f"jdbc:derby:{folder};create=true", connections=4)
 
-    def append(self, rows: DataFrame, table: str, batch_rows: int = 1000, slice_column: str | None = None) -> None:
+    def append(self, rows: DataFrame, table: str, batch_rows: int = 1000, row_id: str | None = None) -> None:
         """Append rows in batches over parallel connections, creating the table if it is missing.
 
-        Each task writes in one transaction, so a task that fails leaves nothing behind. ``slice_column``
-        names an extra column that deals the rows out evenly, for ``query`` to split a later read on.
+        Each task writes in one transaction, so a task that fails leaves nothing behind. But one that is lost just
+        after committing runs again. ``row_id`` names an extra column that numbers this call's rows beforehand, so
+        that such copies can be told from real repeats. It also divides a later ``query`` evenly.
         """
         rows = rows.repartition(self.connections)
-        if slice_column:
-            rows = rows.withColumn(slice_column, F.spark_partition_id())
+        if row_id:
+            rows = checkpoint(rows.withColumn(row_id, F.monotonically_increasing_id()))
         rows.write.jdbc(self.url, table, "append", {**self.properties, "batchsize": str(batch_rows)})
 
     def query(self, sql: str, split_on: str | None = None) -> DataFrame:

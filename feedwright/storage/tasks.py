@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-BYTES_PER_TASK = 128 << 20
-MIN_FILES_PER_TASK, MAX_FILES_PER_TASK = 16, 5_000
+# The most that a task should handle, and the least that makes another task worth starting on an idle core.
+BYTES_PER_TASK, FILES_PER_TASK = 128 << 20, 5_000
+MIN_BYTES_PER_TASK, MIN_FILES_PER_TASK = 1 << 20, 16
 CONCURRENT_JOBS = 8
 
 Result = TypeVar("Result")
@@ -35,9 +36,10 @@ def fan_out(files: DataFrame, by: Iterable[str], count: int, size_bytes: int = 0
 
     Left alone, Spark would size the tasks by the table itself, which is tiny beside its files.
     """
-    to_fill_cores = min(files.sparkSession.sparkContext.defaultParallelism, count / MIN_FILES_PER_TASK)
-    tasks = max(to_fill_cores, count / MAX_FILES_PER_TASK, size_bytes / BYTES_PER_TASK, 1)
-    return files.repartition(math.ceil(tasks), *by)
+    needed = max(count / FILES_PER_TASK, size_bytes / BYTES_PER_TASK)
+    worthwhile = max(count / MIN_FILES_PER_TASK, size_bytes / MIN_BYTES_PER_TASK)
+    tasks = math.ceil(max(needed, min(worthwhile, files.sparkSession.sparkContext.defaultParallelism)))
+    return files.repartition(tasks, *by) if min(tasks, count) > 1 else files
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
