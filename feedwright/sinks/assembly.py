@@ -4,6 +4,7 @@ On a mounted file system, many tasks share the work for a large file. Elsewhere,
 bytes, because such files can only be appended to. A workbook is always one task's, but has a bounded number of rows.
 """
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -19,6 +20,8 @@ from feedwright.storage.files import create, is_mounted, locate, read_range, siz
 from feedwright.storage.scratch import checkpoint
 from feedwright.storage.tasks import fan_out, per_file
 
+log = logging.getLogger(__name__)
+
 _CONTENT = ("head", "_segments", "tail")
 
 
@@ -27,11 +30,13 @@ def assemble(files: DataFrame, root: str, piece_bytes: int) -> DataFrame:
     is_workbook, size = F.col("_is_workbook"), F.col("_bytes")
     in_pieces = (size > piece_bytes) & ~is_workbook & F.col("file_key").isNotNull() & is_mounted(root)
     sheet = F.when(is_workbook, F.struct((F.col("row_count") + 1).alias("rows"), "file_key"))
-    count, size_bytes, any_in_pieces, longest = files.agg(
-        F.count("*"), F.coalesce(F.sum(size), F.lit(0)), F.bool_or(in_pieces), F.max(sheet)
+    count, with_key, size_bytes, any_in_pieces, longest = files.agg(
+        F.count("*"), F.count("file_key"), F.coalesce(F.sum(size), F.lit(0)), F.bool_or(in_pieces), F.max(sheet)
     ).first()
     if longest and longest.rows > MAX_SHEET_ROWS:
         raise ValueError(f"{longest.file_key} would have {longest.rows:,} rows; a sheet holds {MAX_SHEET_ROWS:,}")
+    if with_key < count:
+        log.warning("%d of %d files have no key of their own and are not written", count - with_key, count)
 
     write_whole = per_file(partial(_write_whole, root), pa.int64())("file_key", is_workbook, *_CONTENT)
     written = fan_out(files.where(~in_pieces), [FILE_ID], count, size_bytes).withColumn("size_bytes", write_whole)

@@ -56,8 +56,10 @@ class FolderDrop:
         entries = self.spark.range(1, numPartitions=1).select(F.lit(single_name or "/").alias("file_name"))
         entries = entries.mapInArrow(partial(expand, False), _ENTRY_DDL)
         if dataset.source_kind == "S3":
-            subfolders = entries.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
-            entries = subfolders.mapInArrow(partial(expand, True), _ENTRY_DDL)
+            # The top level is often just a few years or sites, so the tree is dealt out at the level below.
+            for recursive in (False, True):
+                subfolders = entries.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
+                entries = subfolders.mapInArrow(partial(expand, recursive), _ENTRY_DDL)
         local_time = F.convert_timezone(F.lit("UTC"), F.lit(self.time_zone), "modified_at")
         found = entries.where(_is_own_file(dataset, F.col("file_name")))
         # Files keep arriving, so everything downstream has to work from one and the same listing.

@@ -45,8 +45,11 @@ def losing_shuffle_output(spark):
     executor = spark._jvm.org.apache.spark.SparkEnv.get().executorId()
 
     def forget():
-        while not done.wait(0.4):
+        pause = 0.2
+        while not done.wait(pause):
             tracker.removeOutputsOnExecutor(executor)
+            # The pauses grow, so that even a slow machine gets through its stages in the end.
+            pause *= 1.1
 
     thread = threading.Thread(target=forget)
     thread.start()

@@ -82,6 +82,14 @@ def test_a_disabled_report_does_nothing(lake):
     assert not Path(lake.exports).exists()
 
 
+def test_of_two_files_with_one_key_only_the_stored_one_goes_out(lake):
+    first, second = (Destination("csv", "same.csv", "out/", sep, submit_enabled=True) for sep in ",|")
+    report = monthly("SELECT 1 AS a, 2 AS b", first, second)
+    reports.run_report(lake, report, Run(NOW))
+    assert Path(lake.exports, "out/same.csv").read_bytes() == b"a|b\r\n1|2\r\n"
+    assert bag(ReportStore.of(lake, report).outbox.read(), "destination_no") == bag([(2,)])
+
+
 def test_hidden_columns_are_stored_and_summed_but_not_exported(lake):
     report = monthly(
         "SELECT 'r' || id AS line, id + 0.25 AS paid, %REPORT_RUN_ID% AS REPORT_RUN_ID FROM range(3) ORDER BY id DESC",
