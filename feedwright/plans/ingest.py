@@ -184,10 +184,11 @@ class Ingest:
         return self.ledger.entries_after_loading(self.ledger.open_batches())
 
     def _stage(self, pending: DataFrame) -> DataFrame:
-        highest = self.ledger.last_sequence_number()
-        files = Lookup(ledger.number_for_staging(self.raw.available(pending), self.dataset, highest))
-        if not files.count:
+        available = self.raw.available(pending)
+        if available.isEmpty():
             return no_rows(self.lake.spark, STAGED_FILES_SCHEMA)
+        highest = self.ledger.last_sequence_number()
+        files = Lookup(ledger.number_for_staging(available, self.dataset, highest))
 
         judged = checkpoint(quality.judge(self.raw.rows(self.dataset, files), self.dataset, _FILE))
         labelled = partial(files.attach, on=_FILE, columns=_FILE_LABELS)
