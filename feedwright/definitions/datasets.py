@@ -31,8 +31,10 @@ SOURCE_KINDS = ("SFTP", "S3")
 CADENCES = ("daily", "hourly")
 LOAD_MODES = ("append", "replace", "upsert")
 
-# Columns that ingestion keeps beside a file's own.
+# Columns that ingestion keeps beside a file's own: in the target, and on the way there.
+AUDIT_COLUMNS = ("inserted_on", "source_data", "updated_on", "updated_by")
 RESERVED_NAMES = (
+    *AUDIT_COLUMNS,
     "file_no",
     "file_name",
     "row_no",

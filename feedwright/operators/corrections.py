@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.definitions.datasets import AUDIT_COLUMNS
 from feedwright.functions import names
 from feedwright.functions.columns import column
 from feedwright.functions.periods import BOUNDS
@@ -17,7 +18,7 @@ from feedwright.functions.values import as_text
 from feedwright.operators.cleaning import normalize_nulls
 from feedwright.operators.export_log import REPORT_NAME, destinations, with_report
 from feedwright.operators.joins import Lookup
-from feedwright.operators.loads import AUDIT_COLUMNS, set_where
+from feedwright.operators.loads import set_where
 from feedwright.operators.ordering import latest, walk_groups, with_position
 from feedwright.operators.snapshots import REPORT_RUN, value_columns
 from feedwright.storage.scratch import checkpoint

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from feedwright.definitions.datasets import require_load_mode
+from feedwright.definitions.datasets import AUDIT_COLUMNS, require_load_mode
 from feedwright.functions.columns import column, quoted
 from feedwright.functions.times import moment
 from feedwright.operators.cleaning import stack
@@ -17,7 +17,6 @@ from feedwright.operators.ordering import latest
 from feedwright.storage.scratch import checkpoint
 
 AUDIT_SCHEMA = "inserted_on timestamp_ntz, source_data string, updated_on timestamp_ntz, updated_by string"
-AUDIT_COLUMNS = ("inserted_on", "source_data", "updated_on", "updated_by")
 SYSTEM_USER = "SYSTEM"
 
 _NEW = "_new"

@@ -5,13 +5,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.definitions.datasets import AUDIT_COLUMNS
 from feedwright.functions.columns import column
 from feedwright.functions.periods import BOUNDS, END, START, Period
 from feedwright.functions.times import moment
 from feedwright.functions.values import as_text
 from feedwright.operators.cleaning import drop_columns
 from feedwright.operators.joins import Lookup
-from feedwright.operators.loads import AUDIT_COLUMNS, AUDIT_SCHEMA
+from feedwright.operators.loads import AUDIT_SCHEMA
 from feedwright.operators.ordering import latest, walk_groups
 
 BOOKKEEPING_SCHEMA = f"""

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import CharType, StringType, StructField, StructType, VarcharType
 
-from feedwright.definitions.datasets import key_columns, require_load_mode
+from feedwright.definitions.datasets import AUDIT_COLUMNS, key_columns, require_load_mode
 from feedwright.functions.columns import column
 from feedwright.operators import loads
-from feedwright.operators.loads import AUDIT_COLUMNS, AUDIT_SCHEMA, Upsert
+from feedwright.operators.loads import AUDIT_SCHEMA, Upsert
 from feedwright.storage.lake import Lake
 from feedwright.storage.tables import Marks, Table
 

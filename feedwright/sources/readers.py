@@ -6,21 +6,22 @@ the field splitting and everything after it. Files are streamed, never held whol
 splittable format are shared among tasks.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
-from itertools import islice
+from itertools import batched
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import parquet
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import BinaryType, DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from feedwright.definitions.datasets import Field, FileFormat
 from feedwright.functions.columns import quoted
+from feedwright.sources.parquet_files import footer_schema, row_batches, united_schema
 from feedwright.sources.records import file_records, range_records
 from feedwright.sources.workbooks import sheet_rows
 from feedwright.storage.files import open_source
@@ -107,25 +108,21 @@ def _scan(pieces: DataFrame, reader: _Reader, schema: StructType) -> DataFrame:
     def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, source, start, end in zip(*batch.columns):
-                source = source.as_py()
-                try:
-                    with open_source(source) as stream:
-                        for columns in reader(stream, _Piece(start.as_py(), end.as_py())):
-                            yield pa.record_batch([pa.repeat(file, len(columns[0])), *columns], names=names)
-                except Exception as error:
-                    raise _unreadable(file, source, error) from error
+                with _opened(file, source.as_py()) as stream:
+                    for columns in reader(stream, _Piece(start.as_py(), end.as_py())):
+                        yield pa.record_batch([pa.repeat(file, len(columns[0])), *columns], names=names)
 
     return pieces.mapInArrow(read_pieces, result)
 
 
-def _unreadable(file: object, source: str | bytes, error: Exception) -> OSError:
-    return OSError(f"Cannot read {source if isinstance(source, str) else file}: {error}")
-
-
-def _batched(items: Iterable) -> Iterator[list]:
-    items = iter(items)
-    while batch := list(islice(items, _BATCH_ROWS)):
-        yield batch
+@contextmanager
+def _opened(file: object, source: str | bytes) -> Iterator[BinaryIO]:
+    """Open a file, and put its name on whatever goes wrong while it is read."""
+    try:
+        with open_source(source) as stream:
+            yield stream
+    except Exception as error:
+        raise OSError(f"Cannot read {source if isinstance(source, str) else file}: {error}") from error
 
 
 def _row_numbers(after: int, count: int) -> pa.Array:
@@ -139,49 +136,28 @@ def _read_delimited(file_format: FileFormat, stream: BinaryIO, piece: _Piece) ->
         records = file_records(stream, file_format)
     # A piece has fewer records than bytes, so counting on from its offset keeps the file's order.
     done = piece.start
-    for batch in _batched(records):
+    for batch in batched(records, _BATCH_ROWS):
         yield [_row_numbers(done, len(batch)), pa.array(batch, pa.binary()).cast(pa.string())]
         done += len(batch)
 
 
 def _read_workbook(width: int, skip_rows: int, stream: BinaryIO, _: _Piece) -> Iterator[list[pa.Array]]:
-    for batch in _batched(sheet_rows(stream, width, skip_rows)):
+    for batch in batched(sheet_rows(stream, width, skip_rows), _BATCH_ROWS):
         row_numbers, *cells = zip(*batch)
         yield [pa.array(row_numbers, pa.int64()), *(pa.array(values, pa.string()) for values in cells)]
 
 
 def _read_parquet(schema: pa.Schema, stream: BinaryIO, piece: _Piece) -> Iterator[list[pa.Array]]:
-    """Read the row groups that begin in the piece. Columns that the file lacks are null."""
-    file, done = parquet.ParquetFile(stream), 0
-    for index in range(file.num_row_groups):
-        group = file.metadata.row_group(index)
-        if not (group.num_rows and piece.start <= group.column(0).data_page_offset < piece.end):
-            done += group.num_rows
-            continue
-        for batch in file.iter_batches(_BATCH_ROWS, [index], use_threads=False):
-            held, absent = dict(zip(batch.schema.names, batch.columns)), pa.nulls(len(batch))
-            yield [_row_numbers(done, len(batch)), *(held.get(f.name, absent).cast(f.type) for f in schema)]
-            done += len(batch)
+    for done, columns in row_batches(stream, schema, *piece, _BATCH_ROWS):
+        yield [_row_numbers(done, len(columns[0])), *columns]
 
 
 def _parquet_schema(files: DataFrame, file_column: str, fields: Sequence[Field]) -> StructType:
-    """The union of the files' schemas, declared columns first. Only the distinct schemas are collected."""
-    footers = files.select(per_file(_footer_schema, pa.binary())(file_column, "source")).distinct().collect()
-    schemas = [pa.ipc.read_schema(pa.py_buffer(footer)) for footer, in footers] or [pa.schema([])]
-    united = pa.unify_schemas(schemas, promote_options="permissive")
-    found = {field.name: field.dataType for field in from_arrow_schema(united, prefer_timestamp_ntz=True)}
-    declared = [
-        StructField(field.col_name, found.pop(field.col_name, None) or DataType.fromDDL(field.spark_type))
-        for field in fields
-    ]
-    return StructType([*declared, *(StructField(name, found[name]) for name in sorted(found))])
-
-
-def _footer_schema(file: object, source: str | bytes) -> bytes:
-    try:
-        with open_source(source) as stream:
-            types = {field.name: field.type for field in parquet.read_schema(stream)}
-    except Exception as error:
-        raise _unreadable(file, source, error) from error
-    typed = [(name, types[name]) for name in sorted(types) if not pa.types.is_null(types[name])]
-    return pa.schema(typed).serialize().to_pybytes()
+    """Executors read the footers, and only the distinct schemas are collected."""
+
+    def read_footer(file: object, source: str | bytes) -> bytes:
+        with _opened(file, source) as stream:
+            return footer_schema(stream)
+
+    footers = files.select(per_file(read_footer, pa.binary())(file_column, "source")).distinct().collect()
+    return united_schema((bytes(footer) for (footer,) in footers), fields)

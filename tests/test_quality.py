@@ -151,6 +151,7 @@ def test_transform_hooks_see_one_files_clean_rows(spark):
         (lambda: dataset(load_mode="upsert", primary_key=" , "), "needs a key"),
         (lambda: dataset(Field("id"), Field("ID")), "differ in more than case"),
         (lambda: dataset(Field("row_no")), "reserved"),
+        (lambda: dataset(Field("Updated_By")), "reserved"),
         (lambda: Dataset.from_dict({**vars(dataset()), "column_defs": [], "file_format": None}), "needs columns"),
     ],
 )

@@ -77,6 +77,11 @@ def test_an_empty_report_still_has_its_file(lake):
     assert Path(lake.exports, "counts/counts.csv").read_bytes() == b"n\r\n"
 
 
+def test_a_reports_columns_may_be_named_like_settings(lake):
+    reports.run_report(lake, monthly("SELECT 1 AS file_format, 2 AS position, 3 AS total, true AS `a.b c`"), Run(NOW))
+    assert Path(lake.exports, "counts/counts.csv").read_bytes() == b"file_format,position,total,a.b c\r\n1,2,3,True\r\n"
+
+
 def test_a_disabled_report_does_nothing(lake):
     assert reports.run_report(lake, monthly("SELECT 1 AS n", enabled=False), Run(NOW)).isEmpty()
     assert not Path(lake.exports).exists()

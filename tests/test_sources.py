@@ -90,6 +90,13 @@ def test_parquet_files_bind_by_name_and_keep_their_types(spark):
     assert found == [(1, 1.5, True), *((number, None, None) for number in range(2, 300))]
 
 
+def test_parquet_types_and_spellings_that_spark_lacks(spark):
+    content = parquet_file({"A": pa.array([2**32 - 1], pa.uint32()), "B C.D": pa.array([1999], pa.timestamp("ns"))})
+    assert read(spark, FileFormat("parquet"), content) == [(2**32 - 1, datetime(1970, 1, 1, microsecond=1))]
+    with pytest.raises(ValueError, match="reserved column names"):
+        read(spark, FileFormat("parquet"), parquet_file({"Row_No": [1]}))
+
+
 def test_workbook_cells_in_all_their_spellings(spark):
     main = 'xmlns="http://purl.oclc.org/ooxml/spreadsheetml/main" xmlns:r="urn:relations"'
     parts = {
