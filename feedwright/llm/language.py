@@ -21,6 +21,7 @@ from feedwright.llm.training import Adam, Sample, SampleBound, draw_sample, mini
 
 UNDETERMINED = "und"
 _LONGEST_NGRAM, _BUCKET_BITS = 4, 13
+_BYTES_AT_ONCE = 2 << 20
 _STEPS, _BATCH = 400, 64
 # Up to this many languages, the code has a bit for every way of splitting them in two.
 _EXHAUSTIVE_UP_TO = 7
@@ -96,14 +97,16 @@ def _ngram_features(texts: pa.Array) -> np.ndarray:
     margin, nothing = (pa.scalar(text, texts.type) for text in (" " * (_LONGEST_NGRAM - 1), ""))
     # With spaces before every text and after the last, no n-gram holds bytes of two texts.
     spaced = Texts(pc.binary_join_element_wise(margin, pc.utf8_lower(texts.fill_null("")), nothing))
-    size = len(spaced.data)
-    data = np.pad(spaced.data, (0, _LONGEST_NGRAM), constant_values=ord(" ")).astype(np.uint32)
-    first_cells = owners(np.diff(spaced.offsets)) << _BUCKET_BITS
-    hashes, cells = np.zeros(size, np.uint32), np.empty((_LONGEST_NGRAM, size), np.int64)
-    for place in range(_LONGEST_NGRAM):
-        hashes = (hashes + data[place : place + size]) * np.uint32(0x9E3779B1)
-        np.add(first_cells, hashes >> (32 - _BUCKET_BITS), out=cells[place])
-    counts = np.bincount(cells.ravel(), minlength=len(spaced) << _BUCKET_BITS).astype(np.float32)
+    data = np.pad(spaced.data, (0, _LONGEST_NGRAM), constant_values=ord(" "))
+    counts = np.zeros(len(spaced) << _BUCKET_BITS, np.float32)
+    for start in range(0, len(spaced.data), _BYTES_AT_ONCE):
+        size = min(_BYTES_AT_ONCE, len(spaced.data) - start)
+        first_cells = owners(np.diff(spaced.offsets.clip(start, start + size))) << _BUCKET_BITS
+        hashes, cells = np.zeros(size, np.uint32), np.empty((_LONGEST_NGRAM, size), np.int64)
+        for place in range(_LONGEST_NGRAM):
+            hashes = (hashes + data[start + place :][:size]) * np.uint32(0x9E3779B1)
+            np.add(first_cells, hashes >> (32 - _BUCKET_BITS), out=cells[place])
+        counts += np.bincount(cells.ravel(), minlength=len(counts))
     totals = (_LONGEST_NGRAM * np.diff(spaced.offsets)).astype(np.float32)
     return np.sqrt(counts.reshape(len(spaced), -1) / totals[:, None])
 
