@@ -9,16 +9,17 @@ changes no result, since the tokenizer still splits whatever it is given.
 import json
 import os
 import string
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
-from feedwright.llm.spans import Texts, as_lists, firsts_of
+from feedwright.llm.spans import Texts
 
 # The settings of tokenizers that lower-case their input and drop its white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -34,8 +35,14 @@ _WORD_SPLITTERS = [
 # The settings of byte-level tokenizers, whose pre-tokens begin with their space.
 _BYTE_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
+# Latin and Cyrillic words that the one kind or the other would neither normalize nor split any further.
+_PLAIN_WORD, _PLAIN_SPACED_WORD = "^[a-zß-öø-ÿа-џ]+$", "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+# Both kinds spell printable bytes as themselves, and the others as the characters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
 _ENCODED_AT_ONCE = 8192
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_BYTES = 16 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -64,6 +71,9 @@ class PreTokenizer:
             and (normalizer.get("normalizers"), splitter.get("pretokenizers")) == (_WORD_NORMALIZERS, _WORD_SPLITTERS)
         )
         self._cuts = _cuts_between_bytes(self._specials) & (by_bytes or self._by_words)
+        self._plain_word = None
+        if (by_bytes or self._by_words) and all(set(special) & set(string.punctuation) for special in self._specials):
+            self._plain_word = _PLAIN_SPACED_WORD if by_bytes else _PLAIN_WORD
         self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -92,7 +102,7 @@ class PreTokenizer:
 
     def count(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of tokens in each pre-token."""
-        return np.fromiter(map(len, self._encodings(pre_tokens)), np.int64, len(pre_tokens))
+        return np.fromiter(map(len, self._tokenized(pre_tokens)), np.int64, len(pre_tokens))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token IDs of all texts, and the number of each text's first one. Null is empty."""
@@ -107,17 +117,26 @@ class PreTokenizer:
         rows[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         new = distinct.filter(rows < 0)
         rows[rows < 0] = len(self._known) + np.arange(len(new))
-        lists = [encoding.ids for encoding in self._encodings(new)]
-        new_ids = as_lists(np.fromiter(chain.from_iterable(lists), np.int32), firsts_of(list(map(len, lists))))
+        new_ids = pa.array(self._tokenized(new), self._known_ids.type, size=len(new))
         ids = pa.concat_arrays([self._known_ids, new_ids])
         if self._known.buffers()[2].size < _REMEMBERED_BYTES:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
         return ids.take(rows)
 
-    def _encodings(self, strings: pa.Array) -> "chain[Encoding]":
-        slices = (strings.slice(start, _ENCODED_AT_ONCE) for start in range(0, len(strings), _ENCODED_AT_ONCE))
-        batches = (self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False) for some in slices)
-        return chain.from_iterable(batches)
+    def _tokenized(self, strings: pa.Array) -> Iterator[list[int]]:
+        """Each string's IDs. A plain word goes straight to the tokenizer's model, which takes a third of the time."""
+        for start in range(0, len(strings), _ENCODED_AT_ONCE):
+            some, merge = strings.slice(start, _ENCODED_AT_ONCE), self._tokenizer.model.tokenize
+            is_plain = np.zeros(len(some), bool)
+            if self._plain_word:
+                is_plain = pc.match_substring_regex(some, self._plain_word).to_numpy(zero_copy_only=False)
+            others = some.filter(~is_plain).to_pylist()
+            encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+            for word, plain in zip(some.cast(pa.large_binary()).to_pylist(), is_plain.tolist()):
+                if plain:
+                    yield [token.id for token in merge(word.decode("latin-1").translate(_BYTE_SPELLING))]
+                else:
+                    yield next(encodings).ids
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

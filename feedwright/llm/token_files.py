@@ -24,7 +24,7 @@ from feedwright.operators.ordering import sort_evenly
 
 _ENCODED = "doc_id long, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, n_documents long, n_tokens long, first_doc_id long, last_doc_id long, first_token long"
-_PIECE_BYTES, _PIECE_ROWS = 4 << 20, 10_000
+_PIECE_BYTES, _PIECE_ROWS = 6 << 20, 10_000
 
 
 @dataclass(frozen=True)

@@ -67,3 +67,8 @@ def test_pieces_are_bounded_and_complete():
     texts = ["a" * 4, None, "b" * 30, *["c"] * 7]
     cut = [piece["text"].to_pylist() for piece in pieces([pa.record_batch({"text": texts})], 10, 4)]
     assert list(np.concatenate(cut)) == texts and list(map(len, cut)) == [2, 1, 4, 3]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_latin_and_cyrillic_character(name):
+    assert_tokenizes_alike(tokenizer_path(name), [f"a{chr(code)}b {chr(code)}e\n{chr(code)}" for code in range(0x530)])
