@@ -8,6 +8,7 @@ their own text, and rows equal in both are repeats of one document.
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from feedwright.functions.columns import all_of
 IDENTITY = ("doc_id", "text_hash")
 # Tasks work on this much at a time, which bounds their memory and keeps their arrays near the processor's cache.
 PIECE_BYTES, PIECE_ROWS = 1 << 20, 1024
+_FILTER_WORDS = 1 << 21
 
 
 def identity() -> dict[str, Column]:
@@ -44,6 +46,17 @@ def join_back(docs: DataFrame, decisions: DataFrame, how: str, key: Mapping[str,
     return docs.join(decisions.withColumnsRenamed(private), matches, how).drop(*private.values())
 
 
+def only_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose identity is in the stored table ``listed``. Few of the others are shuffled."""
+    return join_back(_by_bloom_filter(docs, listed, "left_semi"), listed, "left_semi")
+
+
+def without_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose identity is not in the stored table ``listed``. Few of them are shuffled."""
+    doubtful = _by_bloom_filter(docs, listed, "left_semi")
+    return _by_bloom_filter(docs, listed, "left_anti").union(join_back(doubtful, listed, "left_anti"))
+
+
 def private_name(name: str) -> str:
     """A column name that the caller's table cannot have."""
     return f"_{name}_{uuid.uuid4().int}"
@@ -74,3 +87,21 @@ def map_texts(rows: DataFrame, function: Callable[[pa.Array], Iterable], added:
             yield pa.record_batch([*piece.select(names).columns, *function(piece["text"])], schema=arrow_schema)
 
     return rows.mapInArrow(apply, schema)
+
+
+def _by_bloom_filter(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """Join ``docs`` to a Bloom filter of the ``listed`` identities, which has at most 16 MB of bits.
+
+    Past some tens of millions of documents it matches more and more others, and leaves them to an exact join.
+    """
+
+    def probe(hashed: Column) -> tuple[Column, Column]:
+        places = (F.shiftright(hashed, by).bitwiseAND(63).cast("int") for by in (32, 40, 48))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return hashed.bitwiseAND(_FILTER_WORDS - 1), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+    word_name, bits_name = private_name("word"), private_name("bits")
+    word, bits = probe(F.xxhash64(*IDENTITY))
+    bloom = listed.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name))
+    word, bits = probe(F.xxhash64(*identity().values()))
+    return docs.join(F.broadcast(bloom), (word == F.col(word_name)) & (bits.bitwiseAND(F.col(bits_name)) == bits), how)

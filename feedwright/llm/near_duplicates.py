@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.columns import column
 from feedwright.llm.components import connected_components
-from feedwright.llm.corpus import IDENTITY, identified, identity, join_back, private_name
+from feedwright.llm.corpus import IDENTITY, identified, identity, only_documents, private_name, without_documents
 from feedwright.llm.shingles import private_shingles, with_set_ids, with_shingles
 from feedwright.llm.token_groups import TokenGroupJoin
 from feedwright.storage.scratch import materialize, passing_folder, releasing_shuffles
@@ -73,13 +73,13 @@ def find_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[
 
 def keep_firsts(docs: DataFrame, components: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each group of ``find_components``: that of its first document."""
-    firsts = materialize(components.where("is_first").groupBy(*IDENTITY).count())
-    single, repeated = (firsts.where(test).drop("count") for test in ("count = 1", "count > 1"))
-    kept = join_back(docs, single, "left_semi")
+    rows = components.groupBy(*IDENTITY, "is_first").count()
+    surplus = materialize(rows.where("count > 1 OR NOT is_first"))
+    kept, repeated = without_documents(docs, surplus.select(*IDENTITY)), surplus.where("is_first").select(*IDENTITY)
     if repeated.isEmpty():
         return kept
     row, name = F.struct(*map(column, docs.columns)), private_name("row")
-    repeats = join_back(docs, repeated, "left_semi").groupBy(*identity().values())
+    repeats = only_documents(docs, repeated).groupBy(*identity().values())
     return kept.union(repeats.agg(F.min_by(row, F.to_json(row)).alias(name)).select(f"{name}.*"))
 
 
@@ -98,5 +98,5 @@ def _prepare(docs: DataFrame, similarity: Similarity, folder: str) -> tuple[Data
     counted = sets.join(census.groupBy("set_id").agg(F.sum("private").alias("private")), "set_id", "left")
     may_link = 100 * (F.col("size") - F.coalesce("private", F.lit(0))) >= similarity.percent * F.col("size")
     wanted = materialize(counted.where(may_link).select(*(f"first.{name}" for name in IDENTITY)), folder)
-    candidates = with_shingles(join_back(docs.select("doc_id", "text"), wanted, "left_semi"), similarity.words)
+    candidates = with_shingles(only_documents(docs.select("doc_id", "text"), wanted), similarity.words)
     return documents, sets, materialize(candidates.drop("doc_id").dropDuplicates(["set_id"]), folder)

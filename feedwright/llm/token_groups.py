@@ -128,6 +128,7 @@ class TokenGroupJoin:
             F.ceil(F.sum(F.col("size") + _TOKENS_PER_SET) / self.block_tokens).alias("asking_blocks"),
             F.ceil(F.max("weight") / self.block_tokens).alias("member_blocks"),
         )
+        blocks = materialize(blocks, self.folder)
 
         def tiled(sets: DataFrame, own: str, other: str) -> DataFrame:
             return sets.join(blocks, "group_id").select(
