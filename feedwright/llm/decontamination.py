@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.corpus import IDENTITY, identified, join_back
+from feedwright.llm.corpus import IDENTITY, identified, without_documents
 from feedwright.operators.joins import join_on
 from feedwright.storage.scratch import materialize
 
@@ -116,7 +116,7 @@ def flag_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_items`` found nothing."""
-    return join_back(docs, materialize(found.select(*IDENTITY).distinct()), "left_anti")
+    return without_documents(docs, materialize(found.select(*IDENTITY).distinct()))
 
 
 def _split(spaced: Column) -> Column:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.corpus import IDENTITY, identity, join_back, map_texts
+from feedwright.llm.corpus import IDENTITY, identity, map_texts, without_documents
 from feedwright.llm.spans import BARE_WORDS, Texts, count_in_groups, firsts_of, ranges
 from feedwright.llm.training import Adam, Sample, SampleBound, draw_sample, labelled_ids, minibatches, sigmoid
 from feedwright.operators.joins import Lookup
@@ -135,7 +135,7 @@ def judge_toxicity(
 
 def drop_toxic(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``judge_toxicity`` did not reject."""
-    return join_back(docs, judged.where("rejected").select(*IDENTITY).distinct(), "left_anti")
+    return without_documents(docs, materialize(judged.where("rejected").select(*IDENTITY).distinct()))
 
 
 def _word_hashes(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
