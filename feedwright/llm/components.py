@@ -17,7 +17,9 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     edges = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root"))
     edges = materialize(edges.where("node <> root").distinct(), folder)
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), folder)), folder)
+        for step in (_large_star, _small_star):
+            least = materialize(edges.groupBy("node").agg(F.min("root").alias("least")), folder)
+            edges = materialize(step(edges, least), folder)
     return edges
 
 
@@ -35,20 +37,16 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[moved], nodes[roots][moved]
 
 
-def _least_roots(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours to its least neighbour."""
-    onward = edges.join(_least_roots(edges).withColumnRenamed("node", "root"), "root", "left")
+    onward = edges.join(least.withColumnRenamed("node", "root"), "root", "left")
     return onward.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Hand every node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_least_roots(edges), "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

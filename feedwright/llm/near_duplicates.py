@@ -40,8 +40,9 @@ def find_components(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         documents, sets, candidates = _prepare(docs, similarity, folder)
         links = TokenGroupJoin(similarity.percent, folder).connecting_links(candidates)
         roots = connected_components(links, folder).withColumnRenamed("node", "set_id")
-        rooted = sets.join(roots, "set_id", "left").select("set_id", "first", F.coalesce("root", "set_id").alias("root"))
-        firsts = rooted.drop("first").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
+        rooted = sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        firsts = materialize(rooted.groupBy("root").agg(F.min("first").alias("first")), folder)
+        firsts = rooted.select("set_id", "root").join(firsts, "root")
         first = F.coalesce("first", _seniority())
         return materialize(
             documents.join(firsts, "set_id", "left").select(

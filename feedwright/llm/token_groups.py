@@ -3,6 +3,8 @@
 Similar sets are put into groups, and the matrix records which tokens occur anywhere in each group. A set shares no more
 tokens with any member than with the group's union, so a group whose union falls short is never opened. How the groups
 are formed decides only how much work there is, never the result.
+
+Aggregates are stored before they are joined back, since only then can Spark split a hot key's side of the join.
 """
 
 from dataclasses import dataclass
@@ -61,7 +63,7 @@ class TokenGroupJoin:
     def _ranked(self, sets: DataFrame) -> DataFrame:
         """Each set's ``size``, its shared ``tokens``, rarest first, and their ``counts``, if it has enough of them."""
         held = sets.select("set_id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-        shared = held.groupBy("token").count().where("count > 1")
+        shared = materialize(held.groupBy("token").count().where("count > 1"), self.folder)
         gathered = held.join(shared, "token").repartition("set_id").groupBy("set_id", "size")
         ranked = gathered.agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("ranked"))
         ranked = ranked.selectExpr("set_id", "size", "ranked.token AS tokens", "ranked.count AS counts")
@@ -91,7 +93,7 @@ class TokenGroupJoin:
         )
         anchored = materialize(anchored, self.folder)
         leader = F.min_by(F.struct("set_id", "size", "tokens"), F.struct("edited", "set_id"))
-        led = anchored.join(anchored.groupBy("anchor").agg(leader.alias("leader")), "anchor")
+        led = anchored.join(materialize(anchored.groupBy("anchor").agg(leader.alias("leader")), self.folder), "anchor")
         common = F.size(F.array_intersect("tokens", "leader.tokens")).cast("long")
         led = led.withColumn("follows", _links(common, F.col("size").cast("long") + F.col("leader.size"), self.percent))
         group_id = F.when(F.col("follows"), F.col("leader.set_id")).otherwise(F.xxhash64("anchor")).alias("group_id")
