@@ -7,12 +7,13 @@ rows and empty tables are handled as the stage's operator describes.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.llm.corpus import lean
 from feedwright.llm.decontamination import drop_contaminated, find_items
 from feedwright.llm.jobs import RECIPE, judge_documents, read_table, store_tokens
 from feedwright.llm.mixing import apply_mix, plan_mix
 from feedwright.llm.near_duplicates import find_components, keep_firsts
 from feedwright.llm.toxicity import drop_toxic
-from feedwright.storage.scratch import materialize, passing_folder, releasing_shuffles
+from feedwright.storage.scratch import materialize, passing_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFr
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    with releasing_shuffles(spark), passing_folder(spark, "corpus-pipeline") as folder:
+    with lean(spark), passing_folder(spark, "corpus-pipeline") as folder:
         for _, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir), folder)
         return last(spark, docs, sf_dir, location)

@@ -17,10 +17,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwright.llm.corpus import IDENTITY, identified, pieces
+from feedwright.llm.corpus import IDENTITY, identified, lean, map_batches, pieces
 from feedwright.llm.spans import GOLDEN_RATIO, WORDS, Texts, mix, owners, ranges, run_starts
 from feedwright.operators.joins import join_on
-from feedwright.storage.scratch import materialize, releasing_shuffles
+from feedwright.storage.scratch import materialize
 
 _GEAR_BYTES = 32
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN_RATIO) >> 32).astype(np.uint32)
@@ -48,7 +48,7 @@ def repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataF
     that occur earlier, by ID (null last), text hash and position. Repeated rows are one document, not copies.
     """
     role, position = F.col("role"), F.struct(F.col("doc_id").isNull(), *IDENTITY, "start")
-    chunks = identified(docs).mapInArrow(lambda batches: _chunk_partition(batches, chunking.window), _CHUNKS)
+    chunks = map_batches(identified(docs), lambda batches: _chunk_partition(batches, chunking.window), _CHUNKS)
     # Tasks have marked their own later copies and scattered their digests, so a digest comes once per task.
     copies = Window.partitionBy("digest", "check")
     first, last = F.min(position).over(copies), F.max(position).over(copies)
@@ -69,7 +69,7 @@ def repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataF
         _passages(F.col("all"), chunking.min_words).alias("repeated"),
         _passages(F.col("later"), chunking.min_words).alias("removable"),
     )
-    with releasing_shuffles(docs.sparkSession):
+    with lean(docs.sparkSession):
         return materialize(passages).where(F.size("repeated") > 0)
 
 

@@ -8,22 +8,35 @@ their own text, and rows equal in both are repeats of one document.
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedwright.functions.columns import all_of
+from feedwright.session import changed_settings
 
 IDENTITY = ("doc_id", "text_hash")
 # Tasks work on this much at a time, which bounds their memory and keeps their arrays near the processor's cache.
 PIECE_BYTES, PIECE_ROWS = 1 << 20, 1024
 _FILTER_WORDS = 1 << 21
+_LEAN_SETTINGS = {
+    # Each step's shuffle files are freed when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python exists several times over, all outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+}
+
+
+def lean(spark: SparkSession) -> AbstractContextManager:
+    """A block whose steps hold on to little disk and memory."""
+    return changed_settings(spark, _LEAN_SETTINGS)
 
 
 def identity() -> dict[str, Column]:
@@ -76,6 +89,22 @@ def pieces(
             start = stop
 
 
+def map_batches(rows: DataFrame, task: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for a task with large temporary arrays. Workers outlive it, so it gives their memory back."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        usual, shared_with_numpy = pa.default_memory_pool(), pa.system_memory_pool()
+        pa.set_memory_pool(shared_with_numpy)
+        try:
+            yield from task(batches)
+        finally:
+            pa.set_memory_pool(usual)
+            for pool in (usual, shared_with_numpy):
+                pool.release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_texts(rows: DataFrame, function: Callable[[pa.Array], Iterable], added: str) -> DataFrame:
     """Replace ``text`` by the columns ``added``, for each of which ``function`` gives one value per text."""
     kept = [field for field in rows.schema if field.name != "text"]
@@ -86,7 +115,7 @@ def map_texts(rows: DataFrame, function: Callable[[pa.Array], Iterable], added:
         for piece in pieces(batches):
             yield pa.record_batch([*piece.select(names).columns, *function(piece["text"])], schema=arrow_schema)
 
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)
 
 
 def _by_bloom_filter(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:

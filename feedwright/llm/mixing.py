@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwright.llm.corpus import join_back, map_texts, private_name
+from feedwright.llm.corpus import join_back, lean, map_texts, private_name
 from feedwright.llm.spans import WORDS, Texts
 from feedwright.operators.joins import join_on
 from feedwright.operators.ordering import sort_evenly
@@ -62,7 +62,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     ID, so the plan is the same on every run and partitioning. An empty table gives an empty plan.
     """
     counted = map_texts(docs.select("doc_id", "source", "text"), _count_words, "words long")
-    sizes = materialize(counted.groupBy("doc_id", "source").agg(F.sum("words").alias("size")))
+    with lean(docs.sparkSession):
+        sizes = materialize(counted.groupBy("doc_id", "source").agg(F.sum("words").alias("size")))
     sliced = sort_evenly(sizes, ["source", "size", "doc_id"]).withColumn("slice", F.spark_partition_id())
     rows = join_on(materialize(sliced), F.broadcast(_quotas(sizes, recipe)), ["source"], "inner", null_safe=True)
     rows = rows.withColumn("expected", F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_EXACT))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.columns import column
 from feedwright.llm.components import connected_components
-from feedwright.llm.corpus import IDENTITY, identified, identity, only_documents, private_name, without_documents
+from feedwright.llm.corpus import IDENTITY, identified, identity, lean, only_documents, private_name, without_documents
 from feedwright.llm.shingles import private_shingles, with_set_ids, with_shingles
 from feedwright.llm.token_groups import TokenGroupJoin
-from feedwright.storage.scratch import materialize, passing_folder, releasing_shuffles
+from feedwright.storage.scratch import materialize, passing_folder
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ def find_components(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     last, and equal IDs go by text hash. A similarity right at the threshold links. A text that is null or has no
     words links with nothing. An empty table gives an empty one.
     """
-    with releasing_shuffles(docs.sparkSession), passing_folder(docs.sparkSession, "near-duplicates") as folder:
+    with lean(docs.sparkSession), passing_folder(docs.sparkSession, "near-duplicates") as folder:
         documents, sets, candidates = _prepare(docs, similarity, folder)
         links = TokenGroupJoin(similarity.percent, folder).connecting_links(candidates)
         roots = connected_components(links, folder).withColumnRenamed("node", "set_id")
@@ -62,7 +62,7 @@ def find_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[
     ``doc_id``, ``text_hash``, ``set_id``, ``n_shingles`` and ``n_links``, the number of other rows that they link to.
     Many near copies of one text have very many pairs, so prefer ``find_components`` where groups are enough.
     """
-    with releasing_shuffles(docs.sparkSession), passing_folder(docs.sparkSession, "near-duplicates") as folder:
+    with lean(docs.sparkSession), passing_folder(docs.sparkSession, "near-duplicates") as folder:
         documents, sets, candidates = _prepare(docs, similarity, folder)
         pairs = materialize(TokenGroupJoin(similarity.percent, folder).links(candidates))
         partners = pairs.selectExpr("stack(2, left, right, right, left) AS (own, set_id)").join(sets, "set_id")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.corpus import map_texts, pieces
+from feedwright.llm.corpus import map_batches, map_texts, pieces
 from feedwright.llm.spans import WORDS_AND_SYMBOLS, Texts, as_lists, flattened, owners
 from feedwright.llm.training import Adam, Sample, SampleBound, draw_sample, labelled_ids, minibatches, sigmoid
 
@@ -45,7 +45,7 @@ class QualityNetwork:
 
 def context_vectors(docs: DataFrame) -> np.ndarray:
     """For each token bucket, the summed index vectors of its left and right neighbours in every text of ``docs``."""
-    partial = docs.select("text").mapInArrow(_sum_contexts, "bucket long, sums array<long>")
+    partial = map_batches(docs.select("text"), _sum_contexts, "bucket long, sums array<long>")
     sums = (F.sum(F.col("sums")[dimension]) for dimension in range(_DIMENSIONS))
     table = partial.groupBy("bucket").agg(F.array(*sums).alias("sums")).toArrow()
     vectors = np.zeros((_BUCKETS, _DIMENSIONS), np.int64)

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from feedwright.llm.corpus import map_texts, pieces
+from feedwright.llm.corpus import map_batches, map_texts, pieces
 from feedwright.llm.spans import (
     GOLDEN_RATIO,
     WORDS,
@@ -95,7 +95,7 @@ def private_shingles(docs: DataFrame, width: int, total_shingles: int) -> DataFr
         _, sets = _sole_owners(flattened(bucket["shingles"])[0], flattened(bucket["sets"])[0])
         return pa.table(list(np.unique(sets[sets != _SEVERAL_SETS], return_counts=True)), ["set_id", "private"])
 
-    claimed = docs.select("text").mapInArrow(claim, "bucket long, shingles array<int>, sets array<long>")
+    claimed = map_batches(docs.select("text"), claim, "bucket long, shingles array<int>, sets array<long>")
     return claimed.groupBy("bucket").applyInArrow(settle, "set_id long, private long")
 
 

@@ -14,10 +14,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.corpus import IDENTITY, identified, pieces
+from feedwright.llm.corpus import IDENTITY, identified, lean, map_batches, pieces
 from feedwright.llm.pretokens import PreTokenizer
 from feedwright.llm.spans import as_lists, count_in_groups, group_sums
-from feedwright.storage.scratch import materialize, passing_folder, releasing_shuffles
+from feedwright.storage.scratch import materialize, passing_folder
 
 _PIECE_BYTES, _PIECE_ROWS = 4 << 20, 10_000
 _LONGEST_COMMON_BYTES = 32
@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, common: int = 1 << 18) ->
     """
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(PreTokenizer(tokenizer_file))
-    with releasing_shuffles(spark), passing_folder(spark, "token-counts") as folder:
+    with lean(spark), passing_folder(spark, "token-counts") as folder:
         vocabulary = materialize(_vocabulary(docs, tokenizer), folder)
         short = vocabulary.where(F.octet_length("pre_token") <= _LONGEST_COMMON_BYTES)
         head = short.orderBy(F.desc("occurrences")).limit(common).select("pre_token", "pieces").toArrow()
@@ -60,7 +60,7 @@ def _vocabulary(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
     def count_pieces(pre_tokens: pa.Array) -> pa.Array:
         return pa.array(tokenizer.value.count(pre_tokens))
 
-    found = docs.select("text").mapInArrow(occurrences, "pre_token string, occurrences long")
+    found = map_batches(docs.select("text"), occurrences, "pre_token string, occurrences long")
     summed = found.groupBy("pre_token").agg(F.sum("occurrences").alias("occurrences"))
     return summed.withColumn("pieces", count_pieces("pre_token"))
 
@@ -84,7 +84,7 @@ def _frequencies(rows: DataFrame, tokenizer: Broadcast, head: Broadcast) -> Data
             yield pa.record_batch({**{name: piece[name] for name in IDENTITY}, **added})
 
     tail_type = "array<struct<pre_token: string, frequency: long>>"
-    return rows.mapInArrow(join_head, f"doc_id long, text_hash long, n_bytes long, n_tokens long, tail {tail_type}")
+    return map_batches(rows, join_head, f"doc_id long, text_hash long, n_bytes long, n_tokens long, tail {tail_type}")
 
 
 def _pre_tokens(tokenizer: PreTokenizer, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

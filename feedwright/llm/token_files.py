@@ -17,14 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm.corpus import IDENTITY, identified, pieces
+from feedwright.llm.corpus import IDENTITY, identified, lean, map_batches, pieces
 from feedwright.llm.pretokens import PreTokenizer
 from feedwright.llm.spans import as_lists, firsts_of, flattened
 from feedwright.operators.ordering import sort_evenly
+from feedwright.storage.scratch import materialize
 
 _ENCODED = "doc_id long, offset long, n_tokens long, ids array<int>"
+_CHECKSUMS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 _SHARDS = "shard int, n_documents long, n_tokens long, first_doc_id long, last_doc_id long, first_token long"
-_PIECE_BYTES, _PIECE_ROWS = 6 << 20, 10_000
+_PIECE_BYTES, _PIECE_ROWS = 4 << 20, 10_000
 
 
 @dataclass(frozen=True)
@@ -75,9 +77,10 @@ class TokenFiles:
                 written += len(ids)
 
         # Texts are smaller than their IDs, so they are sorted first.
-        encoded = sort_evenly(identified(docs), IDENTITY).mapInArrow(encode, _ENCODED)
+        encoded = map_batches(sort_evenly(identified(docs), IDENTITY), encode, _ENCODED)
         sharded = encoded.withColumn("shard", F.spark_partition_id())
-        sharded.write.options(**layout.options()).orc(self._path("documents"))
+        with lean(self.spark):
+            sharded.write.options(**layout.options()).orc(self._path("documents"))
         self._summarize_shards().write.orc(self._path("shards"))
 
     def shards(self) -> DataFrame:
@@ -95,7 +98,8 @@ class TokenFiles:
 
     def checksums(self) -> DataFrame:
         """As ``read``, with ``ids_crc32`` for the IDs: their CRC-32 as little-endian unsigned 32-bit integers."""
-        return self.read().mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+        with lean(self.spark):
+            return materialize(map_batches(self.read(), _checksums, _CHECKSUMS))
 
     def _path(self, name: str) -> str:
         return f"{self.location.rstrip('/')}/{name}"

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.corpus import IDENTITY, identity, map_texts, without_documents
+from feedwright.llm.corpus import IDENTITY, identity, lean, map_texts, without_documents
 from feedwright.llm.spans import BARE_WORDS, Texts, count_in_groups, firsts_of, ranges
 from feedwright.llm.training import Adam, Sample, SampleBound, draw_sample, labelled_ids, minibatches, sigmoid
 from feedwright.operators.joins import Lookup
@@ -127,7 +127,8 @@ def judge_toxicity(
     Null is a language like any other, and one with too few labels has the default threshold. A score equal to the
     threshold is rejected. Repeated rows are judged alike, and an empty table gives an empty one.
     """
-    scores = materialize(score_toxicity(docs, fit_toxicity_network(docs, labels, label, bound)))
+    with lean(docs.sparkSession):
+        scores = materialize(score_toxicity(docs, fit_toxicity_network(docs, labels, label, bound)))
     judged = Lookup(calibrate_thresholds(scores, labels, label)).attach(scores, ["lang"], null_safe=True)
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return judged.withColumns({"threshold": threshold, "rejected": F.col("score") >= threshold})
