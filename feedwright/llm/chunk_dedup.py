@@ -24,7 +24,7 @@ from feedwright.storage.scratch import materialize
 
 _GEAR_BYTES = 32
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN_RATIO) >> 32).astype(np.uint32)
-_PIECES_COMBINED = 24
+_PIECES_COMBINED = 64
 _CHUNKS = "doc_id long, text_hash long, start int, bytes int, words int, digest long, check long, role byte"
 # What a task already knows of a chunk: nothing, that it is the first of several, or that it is a later one.
 _ALONE, _FIRST, _LATER = range(3)

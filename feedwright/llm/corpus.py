@@ -24,7 +24,7 @@ from feedwright.session import changed_settings
 
 IDENTITY = ("doc_id", "text_hash")
 # Tasks work on this much at a time, which bounds their memory and keeps their arrays near the processor's cache.
-PIECE_BYTES, PIECE_ROWS = 1 << 20, 1024
+PIECE_BYTES, PIECE_ROWS = 1 << 18, 512
 _FILTER_WORDS = 1 << 21
 _LEAN_SETTINGS = {
     # Each step's shuffle files are freed when it ends, not at some later garbage collection.

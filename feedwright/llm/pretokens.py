@@ -9,7 +9,7 @@ changes no result, since the tokenizer still splits whatever it is given.
 import json
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from feedwright.llm.spans import Texts
+from feedwright.llm.spans import Texts, as_lists, firsts_of, flattened, ranges
 
 # The settings of tokenizers that lower-case their input and drop its white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -42,7 +42,7 @@ _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 _ENCODED_AT_ONCE = 8192
-_REMEMBERED_BYTES = 16 << 20
+_SLOTS, _PROBES, _REMEMBERED_IDS = 1 << 20, 6, 4 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -74,7 +74,6 @@ class PreTokenizer:
         self._plain_word = None
         if (by_bytes or self._by_words) and all(set(special) & set(string.punctuation) for special in self._specials):
             self._plain_word = _PLAIN_SPACED_WORD if by_bytes else _PLAIN_WORD
-        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens, the number of the one at each place, and each text's first place."""
@@ -107,22 +106,9 @@ class PreTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token IDs of all texts, and the number of each text's first one. Null is empty."""
         distinct, numbers, firsts = self.split(texts)
-        ids = self._ids_of(distinct).take(numbers)
+        ids = self._memory.recall(distinct, self._tokenized).take(numbers)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[firsts]
 
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        """Encode the pre-tokens not met before. The first ones met, which include all common ones, are remembered."""
-        found = pc.index_in(self._known, distinct)
-        rows = np.full(len(distinct), -1)
-        rows[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
-        new = distinct.filter(rows < 0)
-        rows[rows < 0] = len(self._known) + np.arange(len(new))
-        new_ids = pa.array(self._tokenized(new), self._known_ids.type, size=len(new))
-        ids = pa.concat_arrays([self._known_ids, new_ids])
-        if self._known.buffers()[2].size < _REMEMBERED_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
-        return ids.take(rows)
-
     def _tokenized(self, strings: pa.Array) -> Iterator[list[int]]:
         """Each string's IDs. A plain word goes straight to the tokenizer's model, which takes a third of the time."""
         for start in range(0, len(strings), _ENCODED_AT_ONCE):
@@ -147,6 +133,50 @@ class PreTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _memory(self) -> "_Memory":
+        return _Memory()
+
+
+class _Memory:
+    """The IDs of the pre-tokens that a worker met first, which include all common ones, in at most 32 MB.
+
+    It is a hash table in which one hash of a pre-token picks the slot, and another 64 bits identify it there.
+    """
+
+    def __init__(self):
+        self.tags, self.places = np.zeros(_SLOTS, np.uint64), np.zeros((_SLOTS, 2), np.int32)
+        self.ids, self.used = np.zeros(_REMEMBERED_IDS, np.int32), 0
+
+    def recall(self, distinct: pa.Array, tokenize: Callable[[pa.Array], Iterator[list[int]]]) -> pa.ListArray:
+        """The IDs of each pre-token. Only those not met before are tokenized."""
+        content = Texts(distinct)
+        homes, tags = (content.hashes(content.offsets[:-1], content.offsets[1:], seed) for seed in (0, 1))
+        slots, tags = (homes % _SLOTS).view(np.int64), tags | 1
+        searching = np.arange(len(slots))
+        for _ in range(_PROBES):
+            held = self.tags[slots[searching]]
+            searching = searching[(held != 0) & (held != tags[searching])]
+            slots[searching] = (slots[searching] + 1) % _SLOTS
+        is_new = self.tags[slots] != tags
+
+        starts, counts = self.places[slots[~is_new]].T
+        known = as_lists(self.ids[ranges(starts, counts)], firsts_of(counts))
+        new = pa.array(tokenize(distinct.filter(is_new)), known.type, size=int(is_new.sum()))
+        self._keep(slots[is_new], tags[is_new], new)
+        rows = np.where(is_new, len(known) + np.cumsum(is_new), np.cumsum(~is_new)) - 1
+        return pa.concat_arrays([known, new]).take(rows)
+
+    def _keep(self, slots: np.ndarray, tags: np.ndarray, lists: pa.ListArray) -> None:
+        slots, chosen = np.unique(slots, return_index=True)
+        is_free = self.tags[slots] == 0
+        slots, chosen = slots[is_free], chosen[is_free]
+        ids, firsts = flattened(lists.take(chosen))
+        if self.used + len(ids) <= len(self.ids):
+            self.ids[self.used : self.used + len(ids)] = ids
+            self.places[slots] = np.column_stack([self.used + firsts[:-1], np.diff(firsts)])
+            self.tags[slots], self.used = tags[chosen], self.used + len(ids)
+
 
 def _cuts_between_bytes(specials: list[str]) -> np.ndarray:
     """At ``256 * a + b``, whether a text may be cut between the bytes ``a`` and ``b``."""

@@ -26,7 +26,7 @@ from feedwright.storage.scratch import materialize
 _ENCODED = "doc_id long, offset long, n_tokens long, ids array<int>"
 _CHECKSUMS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 _SHARDS = "shard int, n_documents long, n_tokens long, first_doc_id long, last_doc_id long, first_token long"
-_PIECE_BYTES, _PIECE_ROWS = 4 << 20, 10_000
+_PIECE_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class TokenFiles:
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             written = 0
-            for piece in pieces(batches, _PIECE_BYTES, _PIECE_ROWS):
+            for piece in pieces(batches, _PIECE_BYTES):
                 ids, firsts = tokenizer.value.encode(piece["text"])
                 ids, firsts = np.insert(ids, firsts[1:], end_id), firsts + np.arange(len(firsts))
                 columns = [piece["doc_id"], written + firsts[:-1], np.diff(firsts), as_lists(ids, firsts)]

@@ -53,7 +53,8 @@ def draw_sample(docs: DataFrame, labelled: DataFrame, bound: SampleBound, balanc
             fitting.append(number)
     turns = docs.sparkSession.createDataFrame(pa.table({"turn": pa.array(fitting, pa.float64())}))
     table = examples.join(F.broadcast(turns), "turn").select("turn", "example.*").toArrow().sort_by("turn")
-    return Sample([piece["text"] for piece in pieces(table.to_batches())], table["label"].to_numpy())
+    texts = [piece["text"] for piece in pieces(table.to_batches(), max_bytes=1 << 20)]
+    return Sample(texts, table["label"].to_numpy())
 
 
 def minibatches(count: int, size: int, steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:
