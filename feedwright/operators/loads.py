@@ -135,6 +135,10 @@ class Upsert:
         changes = set_where(changes, F.col("_resent"), update_stamp(clock)).drop("_resent")
         return cls(Lookup(changes), keyless, key, clock)
 
+    def keys(self) -> DataFrame:
+        """The key columns of all rows to be merged."""
+        return stack(rows.select(*map(column, self.key)) for rows in (self.changes.rows, self.keyless))
+
     def matched(self, target: DataFrame) -> DataFrame:
         """The target's rows that have the key of a change."""
         return self.changes.matching(target, self.key, null_safe=len(self.key) > 1)

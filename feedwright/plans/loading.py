@@ -4,6 +4,7 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,7 @@ def load(
     columns: Sequence[str] | None = None,
     order_by: Sequence[str] = (),
     strict: bool = False,
+    marks: Marks = None,
 ) -> None:
     """Append, replace or upsert a batch, all or nothing. A missing table is created from the batch.
 
@@ -94,15 +96,15 @@ def load(
         key = loads.spelled_as_in(rows.schema, key)
         if strict:
             _refuse_repeated_keys(rows, key)
-        merge(table, Upsert.of_batch(rows, key, list(order), clock=clock))
+        merge(table, Upsert.of_batch(rows, key, list(order), clock=clock), marks)
     else:
         write = table.append if mode == "append" else table.replace
-        write(with_identities(table, loads.widen(rows, schema)))
+        write(with_identities(table, loads.widen(rows, schema)), marks)
 
 
 def merge(table: Table, upsert: Upsert, marks: Marks = None) -> None:
-    """Apply an upsert to a stored table, rewriting only the files that hold one of its keys."""
-    table.rewrite(upsert.matched, lambda rows: with_identities(table, upsert.merged(rows)), marks)
+    """Apply an upsert to a stored table, reading and rewriting only the ranges of its first key column that it hits."""
+    table.rewrite(upsert.key[0], upsert.keys(), lambda rows: with_identities(table, upsert.merged(rows)), marks)
 
 
 def positional_fields(schema: StructType, given: Sequence[str] = ()) -> list[StructField]:
@@ -124,10 +126,17 @@ def with_identities(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> int:
-    """Set columns on the rows that match, and return how many did. Without a match nothing is written."""
-    matches = table.read().where(condition).count()
-    if matches:
-        table.rewrite(lambda rows: rows.where(condition), lambda rows: loads.set_where(rows, condition, assignments))
+    """Set columns on the rows that match, and return how many did. Without a match nothing is written.
+
+    In a table that is divided by a key, only the ranges with a match are rewritten.
+    """
+    matching = table.read().where(condition)
+    change = partial(loads.set_where, condition=condition, assignments=assignments)
+    matches = matching.count()
+    if matches and table.key and table.key.lower() not in map(str.lower, assignments):
+        table.rewrite(table.key, matching, change)
+    elif matches:
+        table.replace(change(table.read()))
     log.info("Updated %d rows of %s", matches, table.path)
     return matches
 

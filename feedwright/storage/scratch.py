@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwright.storage.files import locate
 
 SETTING = "spark.checkpoint.dir"
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,14 +60,3 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     location = f"{folder or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
-
-
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees each query's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -1,26 +1,26 @@
 """Parquet tables that can be rewritten from their own rows without risking them."""
 
 import json
+import posixpath
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from feedwright.storage import files
+from feedwright.storage.key_ranges import LOWEST, place_of, range_of, split_ranges
 
 Marks = Mapping[str, Any] | None
 Step = Callable[[DataFrame], DataFrame]
 
-# When a table would have more superseded files than this, it is rewritten whole instead.
-MAX_SUPERSEDED_FILES = 5_000
-
-_FILE = "_stored_in"
-_NO_TABLE = {"version": 0, "origin": None, "folders": [], "superseded": [], "marks": {}}
+_RANGE = "key_range"
+_NO_ROWS = {"origin": None, "folders": [], "key": None, "ranges": {}}
+_NO_TABLE = {"version": 0, "marks": {}, **_NO_ROWS}
 
 
 def as_schema(schema: StructType | str) -> StructType:
@@ -39,11 +39,12 @@ class Table:
     Spark cannot overwrite a path that it is reading, and a failed overwrite loses the old rows. So every write goes
     to a new folder, and the pointer moves only after the write has succeeded. ``marks`` are notes that move with the
     pointer: a job records there what the write contained, and so knows after a stop whether it took place.
-    A table has one writer at a time.
+    A table has one writer at a time. One that is merged into has a folder for about every ``range_rows`` of its key.
     """
 
     spark: SparkSession
     path: str
+    range_rows: int = 4_000_000
 
     @property
     def exists(self) -> bool:
@@ -60,12 +61,18 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.path}")
         return StructType.fromJson(stored)
 
+    @property
+    def key(self) -> str | None:
+        """The column by whose ranges the table is divided, if it is."""
+        return self._state()["key"]
+
     def mark(self, name: str, default: Any = None) -> Any:
         return self._state()["marks"].get(name, default)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame."""
-        return self._scan(name_files=False).drop(_FILE)
+        state = self._state()
+        return self._scan([*state["folders"], *state["ranges"].values()], state["origin"])
 
     def create(self, schema: StructType | str) -> "Table":
         """Create the table, empty, unless it exists."""
@@ -99,29 +106,36 @@ class Table:
     def replace(self, rows: DataFrame, marks: Marks = None, **options: Any) -> "Table":
         """Make ``rows``, bound by name, the table's whole content. ``options`` go to the Parquet writer."""
         folder, schema = self._write(rows, **options)
-        self._switch(marks, schema=schema.jsonValue(), folders=[folder], origin=None, superseded=[])
+        self._switch(marks, schema=schema.jsonValue(), **{**_NO_ROWS, "folders": [folder]})
         return self
 
-    def rewrite(self, affected: Step, change: Step, marks: Marks = None) -> None:
-        """Pass the rows of only those files through ``change`` in which ``affected`` finds a row.
+    def rewrite(self, key: str, touched: DataFrame, change: Step, marks: Marks = None) -> None:
+        """Pass through ``change`` the rows of only those ranges of ``key`` in which ``touched`` has a row.
 
-        A night's changes mostly hit recent files, so this spares nearly all of a large table. ``affected`` must keep
-        all columns, and ``change`` must leave alone the rows that ``affected`` would not find.
+        ``change`` may add rows only with the keys of ``touched``. Rows that were appended, or that are divided by
+        another key, join their ranges on the way, and a range that has grown too large is split.
         """
-        rows, state = self._scan(name_files=True), self._state()
-        room = MAX_SUPERSEDED_FILES - len(state["superseded"])
-        hit = [name for (name,) in affected(rows).select(_FILE).distinct().limit(room + 1).collect()]
-        if len(hit) > room:
-            self.replace(change(rows.drop(_FILE)), marks)
-        else:
-            folder, _ = self._write(change(rows.where(F.col(_FILE).isin(hit)).drop(_FILE)))
-            self._switch(marks, folders=[*state["folders"], folder], superseded=[*state["superseded"], *hit])
+        state, place = self._state(), place_of(self.schema[key])
+        ranges = {int(low): folder for low, folder in state["ranges"].items()}
+        if state["key"] != key:
+            state, ranges = {**state, "folders": [*state["folders"], *ranges.values()]}, {LOWEST: None}
+        arriving, hit = touched.select(place.alias("place")), sorted(ranges)
+        if len(ranges) > 1:
+            places = arriving.union(self._scan(state["folders"], state["origin"]).select(place))
+            hit = sorted(low for (low,) in places.select(range_of(F.col("place"), hit)).distinct().collect())
+        if hit:
+            rows = self._scan([*state["folders"], *(ranges[low] for low in hit)], state["origin"])
+            bounds = split_ranges(arriving.union(rows.select(place)), hit, self.range_rows)
+            ranges |= self._write_ranges(change(rows), place, bounds)
+        self._switch(marks, **{**_NO_ROWS, "key": key, "ranges": ranges})
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced versions and failed writes. Nothing here deletes them: readers may be at work."""
-        system, path = files.locate(self.path)
-        present = {entry.base_name for entry in system.get_file_info(fs.FileSelector(path)) if not entry.is_file}
-        return [f"{self.path}/{folder}" for folder in sorted(present - set(self._state()["folders"]))]
+        state = self._state()
+        used = {*state["folders"], *filter(None, state["ranges"].values())}
+        in_part = {posixpath.dirname(folder) for folder in used} - {""}
+        present = {*self._subfolders(""), *(found for folder in in_part for found in self._subfolders(folder))}
+        return [f"{self.path}/{folder}" for folder in sorted(present - used - in_part)]
 
     @property
     def _pointer(self) -> str:
@@ -139,28 +153,38 @@ class Table:
         with files.create(self._pointer) as stream:
             stream.write(json.dumps(state).encode())
 
-    def _scan(self, name_files: bool) -> DataFrame:
-        schema, state = self.schema, self._state()
-        name_files = name_files or bool(state["superseded"])
-
-        def scan(stored: StructType, *folders: str) -> DataFrame:
-            rows = self.spark.read.schema(stored).parquet(*folders) if folders else no_rows(self.spark, stored)
-            if name_files:
-                rows = rows.withColumn(_FILE, F.col("_metadata.file_name") if folders else F.lit(""))
-            return rows
+    def _subfolders(self, folder: str) -> list[str]:
+        system, path = files.locate(f"{self.path}/{folder}".rstrip("/"))
+        entries = system.get_file_info(fs.FileSelector(path))
+        return [posixpath.join(folder, entry.base_name) for entry in entries if not entry.is_file]
 
-        rows = scan(schema, *(f"{self.path}/{folder}" for folder in state["folders"]))
-        if origin := state["origin"]:
-            adopted = scan(StructType.fromJson(origin["schema"]), origin["folder"])
+    def _scan(self, folders: Iterable[str | None], origin: Mapping[str, Any] | None) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders if folder]
+        rows = self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+        if origin:
+            adopted = self.spark.read.schema(StructType.fromJson(origin["schema"])).parquet(origin["folder"])
             for name, value in origin["having"].items():
                 adopted = adopted.where(adopted[name] == value).drop(name)
             rows = rows.unionByName(adopted, allowMissingColumns=True)
-        return rows.where(~F.col(_FILE).isin(state["superseded"])) if state["superseded"] else rows
+        return rows
+
+    def _new_folder(self) -> str:
+        return f"v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, rows: DataFrame, **options: Any) -> tuple[str, StructType]:
         schema = self.schema if self.exists else rows.schema.toNullable()
         if unknown := set(rows.columns) - set(schema.names):
             raise ValueError(f"The table at {self.path} has no columns {sorted(unknown)}")
-        folder = f"v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder()
         rows.to(schema).write.parquet(f"{self.path}/{folder}", **options)
         return folder, schema
+
+    def _write_ranges(self, rows: DataFrame, place: Column, bounds: list[int]) -> dict[int, str | None]:
+        """Write the rows, and return the folder of each range, or None for one that is empty."""
+        if len(bounds) == 1:
+            return {bounds[0]: self._write(rows)[0]}
+        folder, name = self._new_folder(), f"{_RANGE}_{uuid.uuid4().hex[:8]}"
+        ranged = rows.to(self.schema).withColumn(name, range_of(place, bounds))
+        ranged.hint("rebalance", name).write.partitionBy(name).parquet(f"{self.path}/{folder}")
+        written = {int(found.rpartition("=")[2]): found for found in self._subfolders(folder) if "=" in found}
+        return dict.fromkeys(bounds) | written

@@ -1,6 +1,5 @@
 """What matters only on a cluster: surviving lost work, and plans that stay cheap on large tables."""
 
-import json
 import threading
 from pathlib import Path
 from types import SimpleNamespace
@@ -127,10 +126,11 @@ def test_a_small_upsert_does_not_shuffle_the_target(spark, plan):
     assert "SortMergeJoin" not in plan(merged)
 
 
-def test_superseded_files_are_never_opened_again(spark, lake):
+def test_replaced_files_are_never_opened_again(spark, lake):
     table = lake.table("items")
     table.append(spark.range(4, numPartitions=2))
-    table.rewrite(lambda rows: rows.where("id = 0"), lambda rows: rows.where("id <> 0"))
-    (superseded,) = json.loads(Path(table.path, "_table.json").read_text())["superseded"]
-    next(Path(table.path).rglob(superseded)).write_text("made up for the test: no longer Parquet")
+    replaced = list(Path(table.path).rglob("*.parquet"))
+    table.rewrite("id", spark.range(1), lambda rows: rows.where("id <> 0"))
+    for file in replaced:
+        file.write_text("made up for the test: no longer Parquet")
     assert sorted(row.id for row in table.read().collect()) == [1, 2, 3]

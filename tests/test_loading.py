@@ -1,6 +1,8 @@
 """Stored tables and the three load modes."""
 
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from feedwright.plans.loading import create_from_template, load, update_where
 from feedwright.plans.lookups import edit_map
 from feedwright.sources.database import Database
+from feedwright.storage.tables import Table
 from tests.support import NOW, assert_same_rows, bag, frame
 
 ITEMS = "id bigint, value string"
@@ -134,18 +137,25 @@ def test_adopted_data_is_never_changed(spark, lake, tmp_path):
     assert spark.read.parquet(original).count() == 2
 
 
-@pytest.mark.parametrize(("limit", "files_read"), [(10, 3), (1, 1)], ids=["some files", "whole table"])
-def test_an_upsert_spares_the_files_without_its_keys(spark, lake, monkeypatch, limit, files_read):
-    monkeypatch.setattr("feedwright.storage.tables.MAX_SUPERSEDED_FILES", limit)
-    table = lake.table("items")
+def test_an_upsert_reads_and_rewrites_only_the_ranges_of_its_keys(spark, tmp_path, at_any_size):
+    table, expected = Table(spark, str(tmp_path), range_rows=100), dict.fromkeys(range(1000), "old")
+    table.append(frame(spark, ITEMS, expected.items()))
+    load(table, frame(spark, ITEMS, [(0, "old")]), "upsert", key="id")
+    files = set(table.read().inputFiles())
+    lowest = Path(urlparse(table.read().where("id = 0").select(F.input_file_name()).first()[0]).path)
+    content = lowest.read_bytes()
+    lowest.write_text("made up for the test: no longer Parquet, so reading it would fail")
     for number in range(3):
-        table.append(frame(spark, ITEMS, [(number, "old"), (number + 10, "old")]).coalesce(1))
-    for changed in (1, 2):
-        load(table, frame(spark, ITEMS, [(changed, "new")]), "upsert", key="id")
-    assert_same_rows(table.read(), [(0, "old"), (1, "new"), (2, "new"), (10, "old"), (11, "old"), (12, "old")])
-    folders = table.read().select(F.regexp_extract(F.input_file_name(), r"/(v\d+)-", 1)).distinct().collect()
-    assert len(folders) == files_read and (("v000001",) in folders) == (files_read > 1)
-    assert len(table.unused_folders()) == (0 if files_read > 1 else 4)
+        changes = {999: f"new {number}", 1000 + number: "added"}
+        load(table, frame(spark, ITEMS, changes.items()), "upsert", key="id")
+        expected |= changes
+    lowest.write_bytes(content)
+    assert len(files) > 5 and len(files - set(table.read().inputFiles())) == 1
+    table.append(frame(spark, ITEMS, [(-5, "appended")]))
+    assert update_where(table, F.col("id") == 500, {"value": F.lit("set")}) == 1
+    assert len(files - set(table.read().inputFiles())) == 3
+    assert_same_rows(table.read(), (expected | {-5: "appended", 500: "set"}).items())
+    assert not any(f"{folder}/" in file for folder in table.unused_folders() for file in table.read().inputFiles())
 
 
 def test_an_update_without_matches_writes_nothing(lake):
