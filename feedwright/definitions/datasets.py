@@ -4,7 +4,7 @@ A definition is validated when it is made, so a mistake stops a run before any f
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from datetime import datetime
 from typing import Any
 
@@ -33,10 +33,10 @@ LOAD_MODES = ("append", "replace", "upsert")
 
 # Columns that ingestion keeps beside a file's own: in the target, and on the way there.
 AUDIT_COLUMNS = ("inserted_on", "source_data", "updated_on", "updated_by")
-RESERVED_NAMES = (
-    *AUDIT_COLUMNS,
+WORKING_COLUMNS = (
     "file_no",
     "file_name",
+    "file_modified_at",
     "row_no",
     "sequence_number",
     "stage_date",
@@ -44,6 +44,22 @@ RESERVED_NAMES = (
     "passed",
     "failed_checks",
 )
+_DELIVERED = "__delivered"
+
+
+def working_name(name: str) -> str:
+    """A delivered column's name in staging, quarantine and hooks. One named like a working column gets a suffix."""
+    return name + _DELIVERED if name.lower() in WORKING_COLUMNS or name.endswith(_DELIVERED) else name
+
+
+def delivered_name(name: str) -> str:
+    """The inverse of ``working_name``, which is what the target calls the column."""
+    return name.removesuffix(_DELIVERED)
+
+
+def normal_name(name: str) -> str:
+    """The form in which names in headers are compared."""
+    return name.strip(" ").lower().replace(" ", "_")
 
 
 def require_one_of(what: str, value: Any, choices: Sequence[str] | Mapping[str, Any]) -> None:
@@ -101,6 +117,10 @@ class Field:
         if self.time_format and self.data_type not in ("date", "timestamp"):
             raise ValueError(f"{self.col_name} has a time format but is no date or timestamp")
 
+    @property
+    def working_name(self) -> str:
+        return working_name(self.col_name)
+
     @property
     def spark_type(self) -> str:
         if self.time_format:
@@ -143,6 +163,9 @@ class Dataset:
     source is a folder tree whose objects are taken again when rewritten. In a ``paired`` feed, a data file
     counts only once its trigger file has arrived. Files modified before ``date_start`` are ignored.
 
+    Without ``column_defs``, the first run takes names and types from its files. With ``check_headers``, a file whose
+    header disagrees with the columns fails the run instead of being bound by position.
+
     ``quality_hook`` replaces the declared checks: see ``operators.quality.judge``. ``transform_hook``
     reshapes each file's clean rows before staging: see ``operators.hooks.FileRows``.
     """
@@ -152,7 +175,7 @@ class Dataset:
     target_schema: str
     target_table: str
     source_path: str
-    column_defs: tuple[Field, ...]
+    column_defs: tuple[Field, ...] = ()
     file_format: FileFormat = FileFormat()
     source_kind: str = "SFTP"
     file_prefix: str = ""
@@ -163,6 +186,7 @@ class Dataset:
     target_database: str = ""
     date_start: datetime | None = None
     enabled: bool = True
+    check_headers: bool = False
     quality_hook: Callable | None = None
     transform_hook: Callable | None = None
 
@@ -171,15 +195,19 @@ class Dataset:
         require_one_of("cadence", self.cadence, CADENCES)
         require_load_mode(self.load_mode, self.key)
         lowered = [name.lower() for name in self.column_names]
-        if not lowered or len(set(lowered)) < len(lowered):
+        if len(set(lowered)) < len(lowered):
             raise ValueError(f"{self.dataset} needs columns whose names differ in more than case")
-        if reserved := set(lowered) & set(RESERVED_NAMES):
+        if reserved := set(lowered) & set(AUDIT_COLUMNS):
             raise ValueError(f"{self.dataset} uses the reserved column names {sorted(reserved)}")
 
     @property
     def column_names(self) -> list[str]:
         return [field.col_name for field in self.column_defs]
 
+    @property
+    def working_names(self) -> list[str]:
+        return [field.working_name for field in self.column_defs]
+
     @property
     def key(self) -> list[str]:
         return key_columns(self.primary_key)
@@ -193,6 +221,16 @@ class Dataset:
         """The start of every raw and stage key of the dataset."""
         return f"{self.provider}/{self.source_kind}/{self.target_schema}/{self.target_table}"
 
+    def with_checks(self, changed: Mapping[str, Check]) -> "Dataset":
+        """The definition in which each named column has the given check in place of its check by the same rule."""
+
+        def revised(field: Field) -> Field:
+            new = changed.get(field.col_name)
+            checks = (new if new and new.rule_name == old.rule_name else old for old in field.checks)
+            return replace(field, checks=tuple(checks))
+
+        return replace(self, column_defs=tuple(map(revised, self.column_defs)))
+
     @classmethod
     def from_dict(cls, entry: Mapping[str, Any]) -> "Dataset":
         """Build a definition from one flat mapping: a row of a definitions table, or a YAML document."""

@@ -65,7 +65,7 @@ def custom_transform_hook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each file's clean rows rolled up by ``orders_of_file``, and return what was staged."""
     rows, dataset = branch_feed(spark, data_dir)
     _, batch = _stage(rows, replace(dataset, transform_hook=orders_of_file))
-    return batch.clean.read()
+    return batch.clean.read().drop("row_no")
 
 
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Bringing the providers' files into the tables, end to end or one layer at a time."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -78,10 +79,11 @@ def land_new_and_changed_files(spark: SparkSession, data_dir: str, clock: dateti
 def ingest_catch_up(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Land all that missed SFTP runs would have, each file with the window of the run that it belongs to.
 
-    A data file whose trigger fell into another window belongs to no run, and has null bounds.
+    A data file whose triggers all fell into other windows belongs to no run, and has null bounds.
     """
     datasets = [each for each in read_datasets(spark, data_dir) if each.enabled and each.source_kind == "SFTP"]
-    return _land(spark, data_dir, datasets, clock).select("dataset", "file_name", "modified_at", "window.*")
+    landed = _land(spark, data_dir, datasets, clock, Ingest.catch_up)
+    return landed.select("dataset", "file_name", "modified_at", "window.*")
 
 
 def stage_pending_files(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
@@ -119,7 +121,9 @@ def _branch_ingest(spark: SparkSession, data_dir: str, clock: datetime, folder_p
     return Ingest(lake, dataset, clock, raw=RawRows(rows), folder_per_file=folder_per_file)
 
 
-def _land(spark: SparkSession, data_dir: str, datasets: list[Dataset], clock: datetime) -> DataFrame:
+def _land(
+    spark: SparkSession, data_dir: str, datasets: list[Dataset], clock: datetime, land: Callable = Ingest.land
+) -> DataFrame:
     lake, drop = ingest_lake(spark, data_dir, datasets), providers_drop(spark, data_dir)
-    landed = run_together(spark, (partial(Ingest(lake, dataset, clock).land, drop) for dataset in datasets))
+    landed = run_together(spark, (partial(land, Ingest(lake, dataset, clock), drop) for dataset in datasets))
     return stack_labelled({dataset.dataset: each.files for dataset, each in zip(datasets, landed)}, "dataset")

@@ -21,7 +21,7 @@ unregistered AS (
     SELECT f.dataset, f.file_name, f.modified_at, if(f.paired, t.modified_at, f.modified_at) AS partner_at,
            if(f.cadence = 'daily', INTERVAL 1 DAY, INTERVAL 1 HOUR) AS span,
            if(f.cadence = 'daily', date_trunc('day', f.modified_at), date_trunc('hour', f.modified_at)) AS own_start
-    FROM files f LEFT JOIN first_triggers t USING (dataset, stem)
+    FROM files f LEFT JOIN (FROM files WHERE file_role = 'trigger') t USING (dataset, stem)
     ANTI JOIN entries e ON e.dataset = f.dataset AND e.file_name = f.file_name
     WHERE f.source_kind = 'SFTP' AND (NOT f.paired OR (f.file_role = 'data' AND t.file_name IS NOT NULL))
 ),
@@ -39,7 +39,7 @@ _BRANCH = f"{CHECKED_FEED}, {DATASET_LEDGERS}, branch AS (SELECT * FROM entries
 STAGED_FILES = f"""
 WITH {_BRANCH},
 numbered AS (
-    SELECT record_id, file_name, coalesce(extract_end, file_modified_at) AS dated,
+    SELECT record_id, file_name, coalesce(extract_end, file_modified_at) AS dated, loaded AS was_loaded,
            (SELECT coalesce(max(sequence_number), 0) FROM branch)
            + row_number() OVER (ORDER BY file_modified_at, run_number NULLS LAST, file_name, record_id) AS number
     FROM branch WHERE stage_key IS NULL
@@ -48,11 +48,11 @@ SELECT record_id, file_name, number AS sequence_number,
        if(count(row_no) = 0, 'Empty Source',
           'BRANCH/SFTP/DISPENSING/ORDER_LINES' || strftime(dated, '/%Y/%-m/%-d/ORDER_LINES_') || number || '.parquet'
        ) AS stage_key,
-       {CLOCK} AS staged_at, count(row_no) = 0 AS loaded,
+       {CLOCK} AS staged_at, count(row_no) = 0 OR was_loaded IS TRUE AS loaded,
        count(*) FILTER (len(failed_checks) = 0) AS rows_staged,
        count(*) FILTER (len(failed_checks) > 0) AS rows_quarantined
 FROM numbered LEFT JOIN judged USING (file_name)
-GROUP BY record_id, file_name, number, dated
+GROUP BY record_id, file_name, number, dated, was_loaded
 """
 
 _APPLY_QUEUE = f"""

@@ -4,21 +4,23 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.definitions.datasets import FileFormat
 from feedwright.definitions.reports import Destination, Report
 from feedwright.dispensing.ingestion import run_dataset
-from feedwright.dispensing.sales import order_time, top_regions, top_regions_by_calendar
+from feedwright.dispensing.sales import order_time, top_regions, top_regions_between, top_regions_by_calendar
 from feedwright.dispensing.tables import CLOCK, REPORT_VALUES, read_table, report_store
+from feedwright.functions.columns import choose
 from feedwright.functions.names import restatement_name
 from feedwright.functions.periods import BOUNDS, END, FREQUENCIES, START, period_due, target_date
 from feedwright.functions.times import hour_start, moment
 from feedwright.operators import export_log
+from feedwright.operators.cleaning import stack
 from feedwright.operators.joins import Lookup
 from feedwright.operators.ordering import walk_groups
-from feedwright.operators.snapshots import REPORT_PERIOD, stored_periods
+from feedwright.operators.snapshots import REPORT_PERIOD, missing_periods, stored_periods
 from feedwright.plans import reports
 from feedwright.plans.reports import ReportQuery, Run
 from feedwright.sources.readers import read_records
@@ -131,6 +133,24 @@ def period_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_periods(read_table(spark, data_dir, "report_rows").where(~F.col("is_correction")))
 
 
+def missing_report_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods that each report skipped between its first and last snapshot, archived ones included."""
+    rows = stack(read_table(spark, data_dir, name) for name in ("report_rows", "report_archive"))
+    missing = missing_periods(rows.where(~F.col("is_correction")), read_table(spark, data_dir, "report_defs"))
+    return missing.withColumnsRenamed({START: "period_start", END: "period_end"})
+
+
+def reissue_stale_reports(
+    spark: SparkSession, data_dir: str, clock: datetime = CLOCK, file_name: Column | None = None
+) -> DataFrame:
+    """Recompute every stored period from today's orders, write those that differ anew, and show how they differ."""
+    store = report_store(Lake.in_scratch(spark), data_dir, "report_rows")
+    query = partial(top_regions_between, read_table(spark, data_dir, "order_lines"))
+    file_name = _late_file_name() if file_name is None else file_name
+    changes = reports.reissue_stale(store, read_table(spark, data_dir, "report_defs"), query, file_name, clock)
+    return changes.select(*REPORT_PERIOD, "row_side", *REPORT_VALUES, "file_key")
+
+
 def backfill_hourly_report(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Snapshot the best regions of every business hour and every night that has orders."""
     return _backfill(spark, data_dir, ["hour"], clock).select(*BOUNDS, *REPORT_VALUES)
@@ -181,6 +201,13 @@ def report_file_names(
     return files.select("report_id", "destination_no", as_of, "file_name", restated, "file_key")
 
 
+def _late_file_name() -> Column:
+    bounds = (F.rpad(F.regexp_replace(F.col(bound).cast("string"), r"\D", ""), 20, "0") for bound in BOUNDS)
+    endings = {"csv": F.lit(".csv"), "excel": F.lit(".xlsx"), "control": F.lit(".txt")}
+    ending = choose(F.col("file_format"), endings, "file format")
+    return F.concat(F.concat_ws("_", F.lit("late"), "report_id", *bounds), ending)
+
+
 def _query(spark: SparkSession, data_dir: str) -> ReportQuery:
     return partial(top_regions, read_table(spark, data_dir, "order_lines"))
 

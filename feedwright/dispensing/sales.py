@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.periods import BOUNDS, Period, period_holding
-from feedwright.functions.times import compact_text_between, compact_time, hour_start
-from feedwright.operators.cleaning import with_costly_column
+from feedwright.functions.times import compact_text_between, compact_time, hour_start, interval, seconds_between
+from feedwright.operators.cleaning import stack, with_costly_column
 from feedwright.operators.ranking import top_groups
 
 TOP_REGIONS = 5
@@ -39,8 +39,24 @@ def top_regions(order_lines: DataFrame, periods: Sequence[Period]) -> DataFrame:
         .agg(*_measures())
     )
     own_periods = F.array_compact(F.array(*(F.when(F.col(flag), each.as_column()) for flag, each in flags.items())))
-    ranked = _best_regions(sums.select("*", F.inline(own_periods)), BOUNDS)
-    return ranked.orderBy(*BOUNDS, "region_rank", F.desc_nulls_last("total_sales"), *map(F.asc_nulls_last, GROUP))
+    return _best_first(sums.select("*", F.inline(own_periods)))
+
+
+def top_regions_between(order_lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """The same for a table of distinct bounds, however many there are and however they overlap.
+
+    A period takes the hours that it covers from hourly sums, and single seconds only for an hour that it cuts.
+    """
+    hour, (start, end) = F.col("hour_start"), map(F.col, BOUNDS)
+    steps = F.explode(F.sequence(F.lit(0), F.floor(seconds_between(hour_start(start), end) / 3600).cast("int")))
+    hours = periods.where(start <= end).withColumn("step", steps)
+    hours = hours.select(*BOUNDS, F.timestamp_add("HOUR", "step", hour_start(start)).alias("hour_start"))
+    is_whole = (hour >= start) & (hour + interval("3599 seconds") <= end)
+    cut = hours.where(~is_whole)
+    lines = timed_lines(order_lines).withColumn("hour_start", hour_start(F.col("order_time")))
+    seconds = lines.join(cut, "hour_start", "left_semi").groupBy(hour, "order_time", *GROUP).agg(*_measures())
+    in_cut_hours = seconds.join(cut, "hour_start").where(F.col("order_time").between(start, end))
+    return _best_first(stack([hourly_sales(order_lines).join(hours.where(is_whole), "hour_start"), in_cut_hours]))
 
 
 def top_regions_by_calendar(order_lines: DataFrame, frequencies: Sequence[str]) -> DataFrame:
@@ -60,6 +76,11 @@ def _measures() -> list[Column]:
     return [F.sum("sales_amount").alias("total_sales"), F.count("order_id").alias("total_orders")]
 
 
+def _best_first(sums: DataFrame) -> DataFrame:
+    ranked = _best_regions(sums, BOUNDS)
+    return ranked.orderBy(*BOUNDS, "region_rank", F.desc_nulls_last("total_sales"), *map(F.asc_nulls_last, GROUP))
+
+
 def _best_regions(sums: DataFrame, period: Sequence[str]) -> DataFrame:
     sales = sums.groupBy(*period, *GROUP).agg(
         F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"), F.sum("total_orders").alias("total_orders")

@@ -83,13 +83,15 @@ SCHEMAS = {
     "id_crosswalk": CROSSWALK_SCHEMA,
     "product_codes": "manufacturer string, product_code string, row_state string",
 }
+# Further tables, each with the one whose columns it has.
+SAME_COLUMNS = {"intake_defs": "dataset_defs", "intake_files": "drop_files", "report_archive": "report_rows"}
 
 # Columns that the targets store more exactly than the definitions can declare.
 _STORED_TYPES = {"sales_amount": "decimal(18,2)", "paid_at": "timestamp_ntz"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[SAME_COLUMNS.get(name, name)]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def start_from(table: Table, data_dir: str, name: str, **having: object) -> Table:
@@ -97,9 +99,9 @@ def start_from(table: Table, data_dir: str, name: str, **having: object) -> Tabl
     return table.adopt(f"{data_dir}/{name}.parquet", SCHEMAS[name], having)
 
 
-def read_datasets(spark: SparkSession, data_dir: str) -> list[Dataset]:
+def read_datasets(spark: SparkSession, data_dir: str, table: str = "dataset_defs") -> list[Dataset]:
     """All dataset definitions. They are configuration, one row for each feed, and do not grow with the data."""
-    definitions = read_table(spark, data_dir, "dataset_defs").collect()
+    definitions = read_table(spark, data_dir, table).collect()
     datasets = (Dataset.from_dict(row.asDict(recursive=True)) for row in definitions)
     return sorted(map(_with_stored_types, datasets), key=lambda dataset: dataset.dataset)
 
@@ -108,8 +110,8 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> Dataset:
     return {dataset.dataset: dataset for dataset in read_datasets(spark, data_dir)}[name]
 
 
-def providers_drop(spark: SparkSession, data_dir: str) -> TableDrop:
-    return TableDrop(read_table(spark, data_dir, "drop_files"))
+def providers_drop(spark: SparkSession, data_dir: str, table: str = "drop_files") -> TableDrop:
+    return TableDrop(read_table(spark, data_dir, table))
 
 
 def branch_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dataset]:

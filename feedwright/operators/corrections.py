@@ -197,7 +197,7 @@ def _edits(actions: DataFrame, file_runs: DataFrame, values: Sequence[str]) -> D
         (F.col("action_kind") == "restate").alias("restatement"),
         F.struct(*map(column, values)).alias("edited"),
     )
-    return Lookup(file_runs).attach(submitted, ["report_id", "file_name"], "inner", columns=["report_run_id"])
+    return submitted.join(file_runs.select(*REPORT_RUN, "file_name"), ["report_id", "file_name"])
 
 
 def _taken_rows(snapshots: DataFrame, edits: Lookup, restatements: DataFrame) -> DataFrame:
@@ -205,5 +205,5 @@ def _taken_rows(snapshots: DataFrame, edits: Lookup, restatements: DataFrame) ->
     named = edits.attach(snapshots, [*REPORT_RUN, "report_record_id"], "inner")
     edited = named.withColumns({name: F.col("edited")[name] for name in value_columns(snapshots)}).drop("edited")
     # Only a run's last restatement can keep any record, so the others need not be paired with its rows.
-    restated = Lookup(latest(restatements, REPORT_RUN, ACTION_ORDER)).attach(snapshots, REPORT_RUN, "inner")
+    restated = snapshots.join(latest(restatements, REPORT_RUN, ACTION_ORDER), REPORT_RUN)
     return edited.unionByName(edits.not_matching(restated, ["action_id", "report_record_id"]))

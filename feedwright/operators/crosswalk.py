@@ -41,13 +41,11 @@ def conflicts(crosswalk: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("id_side"), *ids)
 
     both_ways = F.inline(F.array(side("original", "obfuscated"), side("obfuscated", "original")))
-    return (
-        crosswalk.dropna()
-        .select("recipient_id", "id_type", both_ways)
-        .groupBy("recipient_id", "id_type", "id_side", "id_value")
-        .agg(F.sort_array(F.collect_set("partner")).alias("partners"))
-        .where(F.size("partners") > 1)
-    )
+    links = crosswalk.dropna().select("recipient_id", "id_type", both_ways)
+    key = ["recipient_id", "id_type", "id_side", "id_value"]
+    conflicts = links.groupBy(key).agg((F.min("partner") != F.max("partner")).alias("differ")).where("differ")
+    partners = F.sort_array(F.collect_set("partner")).alias("partners")
+    return links.join(conflicts, key, "left_semi").groupBy(key).agg(partners)
 
 
 def with_obfuscated_id(rows: DataFrame, crosswalk: DataFrame, id_type: str) -> DataFrame:

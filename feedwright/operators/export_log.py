@@ -63,11 +63,13 @@ def due_for_submission(log: DataFrame, definitions: DataFrame) -> DataFrame:
     may_send = destinations(definitions.where("enabled")).where("submit_enabled")
     unsent = log.where(F.col("submitted_at").isNull()).withColumn("report_table", snapshot_table_name())
     file_key = names.archive_key(F.col("archive_path"), F.col("file_name")).alias("file_key")
+    # The log does not tell a file's content, so each export counts as new content.
+    version = F.xxhash64("report_run_id", F.max("exported_at")).alias("content_hash")
     return (
         unsent.join(may_send, [*REPORT_NAME, "destination_no"])
         .groupBy(EXPORTED_FILE)
-        .agg(F.min(F.struct("report_id", "destination_no", file_key)).alias("first"))
-        .select(*EXPORTED_FILE, "first.*")
+        .agg(F.min(F.struct("report_id", "destination_no", file_key)).alias("first"), version)
+        .select(*EXPORTED_FILE, "first.*", "content_hash")
     )
 
 

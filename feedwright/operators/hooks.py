@@ -1,6 +1,6 @@
 """What a dataset's own quality and transform functions work with."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -19,13 +19,16 @@ class FileRows:
 
     Underneath are the rows of all files in the run. Every operation keeps the files apart, so a hook is
     written for a single file and cannot reach another's rows, yet no file has to fit into one task.
+    Every operation also keeps ``row_no``, by which an upsert finds a key's last row.
     """
 
     frame: DataFrame
     file_columns: Sequence[str]
 
     def select(self, *columns: str | Column) -> "FileRows":
-        return replace(self, frame=self.frame.select(*self.file_columns, *columns))
+        chosen = self.frame.select(*columns).columns
+        carried = (name for name in (*self.file_columns, "row_no") if name not in chosen)
+        return replace(self, frame=self.frame.select(*carried, *columns))
 
     def where(self, condition: Column) -> "FileRows":
         return replace(self, frame=self.frame.where(condition))
@@ -37,30 +40,32 @@ class FileRows:
         return replace(self, frame=self.frame.withColumns(columns))
 
     def aggregate(self, by: Sequence[str] = (), **measures: Column) -> "FileRows":
-        """One row for each value of ``by`` in the file."""
-        named = (measure.alias(name) for name, measure in measures.items())
-        return replace(self, frame=self.frame.groupBy(*self.file_columns, *by).agg(*named))
+        """One row for each value of ``by`` in the file, at the position of its last row."""
+        return replace(self, frame=self._grouped(by, {"row_no": F.max("row_no"), **measures}))
 
     def with_totals(self, by: Sequence[str] = (), **measures: Column) -> "FileRows":
         """Add to every row aggregates over the whole file, or over its rows with the same ``by``."""
         rows = replace(self, frame=checkpoint(self.frame))
-        totals = Lookup(rows.aggregate(by, **measures).frame)
+        totals = Lookup(rows._grouped(by, measures))
         return replace(self, frame=totals.attach(rows.frame, [*self.file_columns, *by], null_safe=True))
 
-    def apply_pandas(
-        self, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str, max_rows: int = 1_000_000
-    ) -> "FileRows":
-        """Run an existing pandas function on the whole file. A file over ``max_rows`` is refused."""
-        file_columns = list(self.file_columns)
-        by_file = self.frame.groupBy(file_columns)
-        if too_long := by_file.count().where(F.col("count") > max_rows).first():
-            raise ValueError(f"File {too_long[-2]} has {too_long[-1]} rows; a pandas hook takes {max_rows}")
+    def map_pandas(self, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> "FileRows":
+        """Run a row-wise pandas function on batch after batch. It may drop or repeat rows, but must keep their index.
+
+        What depends on the whole file comes from ``with_totals`` beforehand.
+        """
+        carried = [*self.file_columns, "row_no"]
 
-        def apply_to_file(file: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-            return function(rows.drop(columns=file_columns)).assign(**dict(zip(file_columns, file)))
+        def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                yield function(rows.drop(columns=carried)).join(rows[carried])
 
-        result = StructType([*self.frame.select(file_columns).schema, *StructType.fromDDL(schema)])
-        return replace(self, frame=by_file.applyInPandas(apply_to_file, result))
+        result = StructType([*self.frame.select(carried).schema, *StructType.fromDDL(schema)])
+        return replace(self, frame=self.frame.mapInPandas(apply, result))
+
+    def _grouped(self, by: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+        named = (measure.alias(name) for name, measure in measures.items())
+        return self.frame.groupBy(*self.file_columns, *by).agg(*named)
 
 
 class Split(NamedTuple):

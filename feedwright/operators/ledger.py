@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from feedwright.definitions.datasets import Dataset
 from feedwright.functions import names
 from feedwright.functions.columns import all_of, literal_rows
-from feedwright.functions.periods import ingest_window
-from feedwright.functions.times import interval, moment, whole_seconds
+from feedwright.functions.times import moment, whole_seconds
 from feedwright.operators.ordering import walk_groups, with_position
-from feedwright.operators.pairing import pair_with_triggers
 
 LEDGER_SCHEMA = """
     record_id string, provider string, target_schema string, target_table string, feed_kind string,
@@ -26,6 +24,8 @@ LEDGER_SCHEMA = """
 OWNER_COLUMNS = ("provider", "target_schema", "target_table")
 # The stage key of a file without rows.
 EMPTY_SOURCE = "Empty Source"
+# A column that tells the files which this lake copied from those of a ledger that it took over.
+LANDED_HERE = "landed_here"
 
 
 def belongs_to(dataset: Dataset) -> Column:
@@ -47,11 +47,10 @@ def files_to_land(listing: DataFrame, ledger: DataFrame, dataset: Dataset, retry
     second either; a rewritten SFTP file is not taken again. With ``retry``, a file that is registered but was
     never loaded is taken once more, as ``retried``.
     """
-    candidates = pair_with_triggers(listing) if dataset.paired else listing
     by_name = ledger.groupBy("file_name").agg(
         F.min("record_id").alias("kept_record_id"), F.bool_or(is_loaded()).alias("was_loaded")
     )
-    compared = candidates.join(by_name, "file_name", "left")
+    compared = listing.join(by_name, "file_name", "left")
     if dataset.source_kind == "S3":
         version = ["file_name", "file_modified_at"]
         by_version = ledger.groupBy(*version).agg(F.bool_or(is_loaded()).alias("was_loaded"))
@@ -62,7 +61,7 @@ def files_to_land(listing: DataFrame, ledger: DataFrame, dataset: Dataset, retry
         .when(F.col("was_loaded").isNull(), "changed")
         .when(F.lit(retry) & ~F.col("was_loaded"), "retried")
     )
-    taken = compared.select(*candidates.columns, outcome.alias("outcome"), "kept_record_id")
+    taken = compared.select(*listing.columns, outcome.alias("outcome"), "kept_record_id")
     return taken.where(F.col("outcome").isNotNull())
 
 
@@ -94,17 +93,6 @@ def new_entries(taken: DataFrame, dataset: Dataset, clock: datetime) -> DataFram
     )
 
 
-def first_window(dataset: Dataset) -> Column:
-    """For ``files_to_land``, the window of the first scheduled run that would have listed the file.
-
-    Windows include both bounds, so a file exactly on a border goes to the earlier run. A paired file needs
-    a window that holds its trigger too; if there is none, the result is null.
-    """
-    times = ["modified_at", "trigger_modified_at" if dataset.paired else "modified_at"]
-    window = ingest_window(dataset.cadence, F.greatest(*times) - interval("1 microsecond"))
-    return F.when(F.least(*times) >= window["window_start"], window)
-
-
 def number_for_staging(entries: DataFrame, dataset: Dataset, highest: int) -> DataFrame:
     """Give entries their place in the load order, counting on from ``highest``, and their stage key.
 

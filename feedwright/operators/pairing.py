@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import names
-from feedwright.functions.times import moment, seconds_between
+from feedwright.functions.periods import ingest_window
+from feedwright.functions.times import interval, moment, seconds_between
 from feedwright.operators.joins import Lookup
 
 
@@ -17,12 +18,29 @@ def pair_with_triggers(listing: DataFrame) -> DataFrame:
     """
     name = F.col("file_name")
     stemmed = listing.withColumn("stem", names.stem(name))
-    trigger = F.struct(name.alias("trigger_name"), F.col("modified_at").alias("trigger_modified_at"))
-    triggers = stemmed.where(names.is_trigger(name)).groupBy("stem").agg(F.min(trigger).alias("trigger"))
+    triggers = stemmed.where(names.is_trigger(name)).groupBy("stem").agg(_smallest_trigger())
     paired = Lookup(triggers).attach(stemmed.where(names.is_data_file(name)), ["stem"], "inner")
     return paired.select(*listing.columns, "trigger.*")
 
 
+def by_first_window(listing: DataFrame, cadence: str, paired: bool) -> DataFrame:
+    """The files that count, each with the ``window`` of the first scheduled run that would have taken it.
+
+    Windows include both bounds, so a file exactly on a border goes to the earlier run. A run takes a paired file with
+    the smallest trigger that it lists too. One that no run would have taken has no window, and its usual trigger.
+    """
+    name, time = F.col("file_name"), F.col("modified_at")
+    windows = [ingest_window(cadence, each) for each in (time - interval("1 microsecond"), time)]
+    if not paired:
+        return listing.withColumn("window", windows[0])
+    run, stem = F.explode(F.array_distinct(F.array(*windows, F.lit(None)))), names.stem(name)
+    listed = listing.select("*", run.alias("window"), stem.alias("stem"))
+    triggers = listed.where(names.is_trigger(name)).groupBy("stem", "window").agg(_smallest_trigger())
+    taken = Lookup(triggers).attach(listed.where(names.is_data_file(name)), ["stem", "window"], "inner", null_safe=True)
+    first = F.min(F.struct(F.col("window").isNull(), "window", "trigger")).alias("first")
+    return taken.groupBy(listing.columns).agg(first).select(*listing.columns, "first.trigger.*", "first.window")
+
+
 def unpaired_files(listing: DataFrame, clock: datetime) -> DataFrame:
     """The files that ingestion would pass over, with the ``problem`` and their whole ``waiting_hours``."""
     name = F.col("file_name")
@@ -58,3 +76,8 @@ def classify_files(files: DataFrame) -> DataFrame:
         )
         .select("file_path", "stem", "extension", "file_kind", "parts.*")
     )
+
+
+def _smallest_trigger() -> Column:
+    trigger = F.struct(F.col("file_name").alias("trigger_name"), F.col("modified_at").alias("trigger_modified_at"))
+    return F.min(trigger).alias("trigger")

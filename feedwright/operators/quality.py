@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from feedwright.definitions.datasets import RESERVED_NAMES, Check, Dataset, Field
+from feedwright.definitions.datasets import AUDIT_COLUMNS, WORKING_COLUMNS, Check, Dataset, Field
 from feedwright.functions.columns import all_of, column, compiled_apart
 from feedwright.functions.values import is_null_token, number
 from feedwright.operators.cleaning import (
@@ -94,11 +94,13 @@ def judge(rows: DataFrame, dataset: Dataset, file_columns: Sequence[str] = BY_NA
 def clean_rows(judged: DataFrame, dataset: Dataset, file_columns: Sequence[str] = BY_NAME) -> DataFrame:
     """The rows that passed, typed, and then reshaped by the dataset's ``transform_hook`` if it has one."""
     passed = judged.where("passed").drop("copies", "passed", "failed_checks")
-    casts = {field.col_name: cast_field(field, column(field.col_name)) for field in _to_cast(passed, dataset)}
+    casts = {field.working_name: cast_field(field, column(field.working_name)) for field in _to_cast(passed, dataset)}
     typed = normalize_nulls(passed, data_columns(passed, file_columns)).withColumns(casts)
     if dataset.transform_hook is None:
         return typed
     transformed = dataset.transform_hook(FileRows(typed, file_columns)).frame
+    if "row_no" not in transformed.columns:
+        raise ValueError(f"The transform hook of {dataset.dataset} lost row_no, which tells a key's last row")
     return normalize_nulls(transformed, data_columns(transformed, file_columns))
 
 
@@ -141,24 +143,19 @@ def rule_demands(dataset: Dataset) -> Iterator[Demand]:
     for field in dataset.column_defs:
         for check in field.checks:
             reason = REASONS[check.rule_name].format(column=field.col_name, **vars(check))
-            yield Demand(field.col_name, check.rule_name, passes(check, column(field.col_name)), reason)
+            yield Demand(field.col_name, check.rule_name, passes(check, column(field.working_name)), reason)
 
 
 def data_columns(rows: DataFrame, file_columns: Sequence[str] = ()) -> list[str]:
     """The columns that came from the file, as opposed to those that ingestion adds."""
-    return [name for name in rows.columns if name not in (*RESERVED_NAMES, *file_columns)]
-
-
-def with_row_no(clean: DataFrame) -> DataFrame:
-    """Give rows that a transform hook has left without positions some order that repeats."""
-    return clean if "row_no" in clean.columns else clean.withColumn("row_no", F.xxhash64("*"))
+    return [name for name in rows.columns if name not in (*AUDIT_COLUMNS, *WORKING_COLUMNS, *file_columns)]
 
 
 def _as_delivered(rows: DataFrame, dataset: Dataset, file_columns: Sequence[str]) -> DataFrame:
     """The values as the checks see them. Only Parquet can tell empty text from null, and only it holds NaN."""
     if dataset.file_format.file_type == "parquet":
         return nans_to_null(rows, data_columns(rows, file_columns))
-    names = dataset.column_names
+    names = dataset.working_names
     return blanks_to_null(rows.select(*file_columns, "row_no", *map(column, names)), names)
 
 
@@ -167,12 +164,12 @@ def _to_cast(rows: DataFrame, dataset: Dataset) -> list[Field]:
     if dataset.file_format.file_type == "parquet":
         return []
     is_text = {field.name for field in rows.schema if isinstance(field.dataType, StringType)}
-    return [field for field in dataset.column_defs if field.spark_type != "string" and field.col_name in is_text]
+    return [field for field in dataset.column_defs if field.spark_type != "string" and field.working_name in is_text]
 
 
 def _type_demands(rows: DataFrame, dataset: Dataset) -> Iterator[Demand]:
     for field in _to_cast(rows, dataset):
-        text = column(field.col_name)
+        text = column(field.working_name)
         takes_type = text.isNull() | is_null_token(text) | parse_field(field, text).isNotNull()
         reason = TYPE_REASON.format(column=field.col_name, data_type=field.data_type)
         yield Demand(field.col_name, field.data_type, takes_type, reason)

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.definitions.datasets import AUDIT_COLUMNS
-from feedwright.functions.columns import column
-from feedwright.functions.periods import BOUNDS, END, START, Period
-from feedwright.functions.times import moment
+from feedwright.functions.columns import choose, column, compiled_apart
+from feedwright.functions.periods import BOUNDS, END, FREQUENCIES, START, Period, period_holding
+from feedwright.functions.times import midnight, moment
 from feedwright.functions.values import as_text
-from feedwright.operators.cleaning import drop_columns
+from feedwright.operators.cleaning import drop_columns, stack_labelled
 from feedwright.operators.joins import Lookup
 from feedwright.operators.loads import AUDIT_SCHEMA
 from feedwright.operators.ordering import latest, walk_groups
+from feedwright.storage.scratch import checkpoint
 
 BOOKKEEPING_SCHEMA = f"""
     report_id bigint, report_run_id string, report_record_id bigint,
@@ -46,6 +47,35 @@ def stored_periods(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy(REPORT_PERIOD).agg(F.count("*").alias("stored_rows"), first_run.alias("report_run_id"))
 
 
+def missing_periods(snapshots: DataFrame, definitions: DataFrame) -> DataFrame:
+    """The periods of each report's calendar, between its first and last snapshot, that no row has as exact bounds."""
+    stored = checkpoint(snapshots.select(REPORT_PERIOD).distinct())
+    spans = stored.groupBy("report_id").agg(F.min(START).alias("first"), F.max(END).alias("last"))
+    first, last, frequency, start = map(F.col, ("first", "last", "frequency", "start"))
+    days = F.explode(F.sequence(F.lit(0), F.date_diff(last.cast("date"), first.cast("date"))))
+    hours = F.explode(F.sequence(F.lit(0), F.when(frequency == "hour", 23).otherwise(0)))
+    calendars = {name: period_holding(name, start, F.col("start_of_week")) for name in FREQUENCIES}
+    return (
+        spans.join(definitions.select("report_id", "frequency", "start_of_week"), "report_id")
+        .repartition(snapshots.sparkSession.sparkContext.defaultParallelism, "report_id")
+        .withColumn("day", days)
+        .withColumn("hour", hours)
+        .withColumn("start", F.timestamp_add("HOUR", 24 * F.col("day") + F.col("hour"), midnight(first)))
+        .select("*", F.inline(F.array(compiled_apart(choose(frequency, calendars, "frequency")))))
+        .where((F.col(START) == start) & (start >= first) & (F.col(END) <= last))
+        .join(stored, REPORT_PERIOD, "left_anti")
+        .select("report_id", "frequency", *BOUNDS)
+    )
+
+
+def differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Each row once for every copy that one ``row_side``, ``stored`` or ``fresh``, holds beyond the other."""
+    sides = stack_labelled({1: stored, -1: fresh}, "_surplus")
+    counted = sides.groupBy(*map(column, stored.columns)).agg(F.sum("_surplus").cast("int").alias("_surplus"))
+    side = F.when(F.col("_surplus") > 0, "stored").otherwise("fresh")
+    return counted.withColumn("row_side", F.explode(F.array_repeat(side, F.abs("_surplus")))).drop("_surplus")
+
+
 def current_rows(snapshots: DataFrame) -> DataFrame:
     """The last version of every record, so that an approved correction stands in for the row it corrects."""
     return latest(snapshots, [*REPORT_PERIOD, "report_record_id"], VERSION_ORDER)

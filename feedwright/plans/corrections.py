@@ -76,7 +76,7 @@ def publish(store: ReportStore, definitions: DataFrame, clock: datetime) -> Data
     rows = store.corrections.read()
     written = store.render(rows, files, ["report_run_id"], clock, precedence=["submitted_on"], stored=sent)
     completed = written.where(~F.col("restatement"))
-    store.log_exports(completed, clock, submitted=F.lit(True))
+    store.log_exports(completed, clock, submitted=F.lit(True), once=True)
     flagged = requests.join(completed.select("report_run_id", F.lit(True).alias("done")), "report_run_id", "left")
     store.requests.replace(set_where(flagged, F.col("done"), {"completed_on": moment(clock)}).drop("done"))
     return set_where(written, ~F.col("restatement"), {"completed_on": moment(clock)})

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField
 
 from feedwright.definitions.datasets import Dataset
 from feedwright.operators.cleaning import stack
-from feedwright.operators.ledger import LEDGER_SCHEMA, belongs_to, is_loaded, is_staged
+from feedwright.operators.ledger import LANDED_HERE, LEDGER_SCHEMA, belongs_to, is_loaded, is_staged
 from feedwright.operators.loads import widen
 from feedwright.sinks.staging import StagedBatch
 from feedwright.storage.lake import Lake
@@ -70,6 +71,7 @@ class DatasetLedger:
 
     def record_landed(self, entries: DataFrame) -> None:
         """Put entries in by record ID. They also supersede unloaded entries of the same name."""
+        self.table.create(LEDGER_SCHEMA).add_column(StructField(LANDED_HERE, BooleanType()))
         renewed = entries.select(F.col("file_name").alias("renewed_name"), F.col("record_id").alias("renewed_id"))
         same_name, same_record = F.col("file_name") == F.col("renewed_name"), F.col("record_id") == F.col("renewed_id")
         others = self.entries().join(renewed, same_name & (same_record | ~is_loaded()), "left_anti")

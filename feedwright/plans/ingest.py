@@ -8,25 +8,30 @@ that of loading them one at a time.
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedwright.definitions.datasets import Dataset
-from feedwright.functions.columns import quoted
+from feedwright.definitions.datasets import Dataset, Field, delivered_name
+from feedwright.functions.columns import column, quoted
 from feedwright.functions.times import moment
 from feedwright.operators import ledger, loads, quality
 from feedwright.operators.cleaning import stack
 from feedwright.operators.joins import Lookup
-from feedwright.operators.ledger import EMPTY_SOURCE, is_loaded, is_staged
+from feedwright.operators.ledger import EMPTY_SOURCE, LANDED_HERE, is_loaded, is_staged
+from feedwright.operators.pairing import by_first_window, pair_with_triggers
 from feedwright.plans.dataset_ledger import DatasetLedger
 from feedwright.plans.loading import create_like, merge, positional_fields, with_identities
 from feedwright.sinks.landing import copy_to_raw
 from feedwright.sinks.staging import StagedBatch
 from feedwright.sources.drops import Drop, list_files
+from feedwright.sources.headers import header_problems
+from feedwright.sources.inference import field_for, infer_fields
 from feedwright.sources.raw import RawFiles, RawLayer
 from feedwright.sources.triggers import trigger_fields
 from feedwright.storage.lake import Lake
@@ -43,7 +48,11 @@ STAGED_FILES_SCHEMA = """
 _ROW_COUNTS = ("rows_read", "rows_staged", "rows_quarantined")
 _FILE = ["file_no"]
 _FILE_LABELS = ("file_name", "stage_date", "sequence_number")
-_FILE_ORDER = "_file_order"
+_SOURCE, _ROW_ORDER, _FILE_ORDER = "_source", "_row_order", "_file_order"
+
+
+class FaultyDelivery(ValueError):
+    """A file is unreadable or has the wrong header. It stays pending, and is taken again once it has been resent."""
 
 
 class Landed(NamedTuple):
@@ -98,29 +107,26 @@ class Ingest:
     ) -> Landed:
         """Copy the new and changed files to the raw layer, and register them as unstaged.
 
-        The ledger decides what is new, so the time window is optional. Each landed file also shows the
-        ``window`` of the scheduled run that would have taken it, which tells how late it is.
-        With ``retry``, registered files that never got as far as staging are copied anew, in case they were repaired.
+        The ledger decides what is new, so the time window is optional. With ``retry``, registered files that never
+        got as far as staging are copied anew, in case they were repaired.
         """
-        self.acknowledge()
-        listing = list_files(drop, self.dataset, start, end).where(F.lit(self.dataset.enabled))
-        taken = ledger.files_to_land(listing, self._outlook(), self.dataset, retry)
-        taken = taken.withColumn("window", ledger.first_window(self.dataset)).drop("size_bytes")
-        landed = copy_to_raw(ledger.new_entries(taken, self.dataset, self.clock), drop, self.dataset, self.lake.raw)
-        if self.dataset.paired:
-            landed = landed.withColumns(trigger_fields(F.col("trigger_text")))
-        return self._register(landed)
+        return self._land(drop, self._counting(list_files(drop, self.dataset, start, end)), retry)
+
+    def catch_up(self, drop: Drop) -> Landed:
+        """Land at once what all missed scheduled runs would have, each file with the ``window`` of its run."""
+        listing = list_files(drop, self.dataset)
+        return self._land(drop, by_first_window(listing, self.dataset.cadence, self.dataset.paired))
 
     def register_listed(self, listing: DataFrame) -> Landed:
         """Register the new files of a listing without copying them, for a raw layer that is filled upstream."""
         self.acknowledge()
-        taken = ledger.files_to_land(listing, self.ledger.entries(), self.dataset)
+        taken = ledger.files_to_land(self._counting(listing), self.ledger.entries(), self.dataset)
         return self._register(checkpoint(ledger.new_entries(taken, self.dataset, self.clock)))
 
     def stage(self, *, even_loaded: bool = False) -> DataFrame:
         """Number and check the unstaged files, write staging and quarantine, and return the files.
 
-        ``even_loaded`` distrusts the loaded flag of an entry without a stage key, so that its file is loaded again.
+        ``even_loaded`` also stages the loaded files that have no stage key. They stay loaded.
         """
         return self._stage(self.ledger.entries().where(~is_staged() & (~is_loaded() | even_loaded)))
 
@@ -134,7 +140,7 @@ class Ingest:
     def resume(self) -> DataFrame:
         """Stage whatever is neither loaded nor staged here, load everything, and return the files staged.
 
-        An entry whose raw copy is missing stays pending.
+        An entry of a ledger taken over from elsewhere stays pending if its raw copy is not here.
         """
         self.acknowledge()
         staged = self._stage(self._outlook().where(~is_loaded()))
@@ -174,6 +180,18 @@ class Ingest:
         if done := [batch for batch in self.ledger.open_batches() if batch.batch_id in applied]:
             self.ledger.record_loaded(done)
 
+    def _counting(self, listing: DataFrame) -> DataFrame:
+        return pair_with_triggers(listing) if self.dataset.paired else listing
+
+    def _land(self, drop: Drop, listing: DataFrame, retry: bool = False) -> Landed:
+        self.acknowledge()
+        taken = ledger.files_to_land(listing.where(F.lit(self.dataset.enabled)), self._outlook(), self.dataset, retry)
+        entries = ledger.new_entries(taken.drop("size_bytes"), self.dataset, self.clock)
+        landed = copy_to_raw(entries, drop, self.dataset, self.lake.raw).withColumn(LANDED_HERE, F.lit(True))
+        if self.dataset.paired:
+            landed = landed.withColumns(trigger_fields(F.col("trigger_text")))
+        return self._register(landed)
+
     def _register(self, entries: DataFrame) -> Landed:
         if anything_new := not entries.isEmpty():
             self.ledger.record_landed(entries)
@@ -190,11 +208,16 @@ class Ingest:
         highest = self.ledger.last_sequence_number()
         files = Lookup(ledger.number_for_staging(available, self.dataset, highest))
 
-        judged = checkpoint(quality.judge(self.raw.rows(self.dataset, files), self.dataset, _FILE))
+        dataset = self._definition_for(files.rows)
+        judged = checkpoint(quality.judge(self.raw.rows(dataset, files), dataset, _FILE))
         labelled = partial(files.attach, on=_FILE, columns=_FILE_LABELS)
+        clean = labelled(quality.clean_rows(judged, dataset, _FILE))
+        if self.target.exists:
+            # Columns that the target cannot take must fail now, while a repaired file can still be taken again.
+            self._bound(_as_delivered(clean), self.target.schema)
         batch = StagedBatch(self.lake, self.dataset)
         batch.write(
-            labelled(quality.clean_rows(judged, self.dataset, _FILE)),
+            clean,
             labelled(quality.quarantined_rows(judged)),
             folders=("stage_date", "sequence_number") if self.folder_per_file else (),
         )
@@ -203,7 +226,7 @@ class Ingest:
         outcome = {
             "stage_key": F.when(is_empty, EMPTY_SOURCE).otherwise(F.col("stage_key")),
             "staged_at": moment(self.clock),
-            "loaded": is_empty,
+            "loaded": is_empty | is_loaded(),
         }
         counted = files.rows.join(quality.verdict_counts(judged, _FILE), _FILE, "left")
         batch.files.replace(counted.withColumns(outcome).fillna(0, _ROW_COUNTS))
@@ -211,20 +234,34 @@ class Ingest:
         log.info("Staged %d files of %s as batch %s", files.count, self.dataset.dataset, batch.batch_id)
         return batch.files.read().select(as_schema(STAGED_FILES_SCHEMA).names)
 
+    def _definition_for(self, files: DataFrame) -> Dataset:
+        """The dataset with the columns that these files are read by. Headers are checked here, if it asks for that."""
+        dataset = self.dataset
+        if not dataset.column_defs and self.target.exists:
+            dataset = replace(dataset, column_defs=tuple(map(field_for, positional_fields(self.target.schema))))
+        elif not dataset.column_defs:
+            # Files without any header have no rows either, or fail when they are read.
+            fields = infer_fields(self.raw.located(files), dataset.file_format) or (Field("unnamed"),)
+            dataset = replace(dataset, column_defs=fields)
+        if dataset.check_headers and (faulty := header_problems(self.raw.located(files), dataset).first()):
+            raise FaultyDelivery(f"{faulty.file_name} fails the header check: {faulty.problem}")
+        return dataset
+
+    def _bound(self, rows: DataFrame, schema: StructType) -> DataFrame:
+        """The result of ``_as_delivered`` with the names and types that the target gives its columns."""
+        labels = [_SOURCE, _ROW_ORDER, _FILE_ORDER]
+        if self.dataset.load_mode == "upsert":
+            return loads.bind_by_name(rows, schema, keep=labels)
+        return loads.bind_by_position(rows, positional_fields(schema), keep=labels)
+
     def _bound_to_target(self, rows: DataFrame) -> DataFrame:
         """Staged rows as the target's new rows, still in load order. The first load creates the target."""
-        names, labels = quality.data_columns(rows, [_FILE_ORDER]), ["file_name", "row_no", _FILE_ORDER]
-        schema = create_like(self.target, [rows.schema[name] for name in names]).schema
-        rows = rows.select(*map(quoted, names), *labels)
-        if self.dataset.load_mode == "upsert":
-            rows = loads.bind_by_name(rows, schema, keep=labels)
-        else:
-            rows = loads.bind_by_position(rows, positional_fields(schema), keep=labels)
-        return loads.as_inserted(rows, self.clock, F.col("file_name")).drop("file_name")
+        schema = create_like(self.target, rows.drop(_SOURCE, _ROW_ORDER, _FILE_ORDER).schema.fields).schema
+        return loads.as_inserted(self._bound(rows, schema), self.clock, F.col(_SOURCE)).drop(_SOURCE)
 
     def _as_upsert(self, rows: DataFrame) -> loads.Upsert:
         key = loads.spelled_as_in(rows.schema, self.dataset.key)
-        return loads.Upsert.of_files(rows, key, self.clock, file_order=_FILE_ORDER, row_order="row_no")
+        return loads.Upsert.of_files(rows, key, self.clock, file_order=_FILE_ORDER, row_order=_ROW_ORDER)
 
     def _rows_to_load(self, batches: Sequence[StagedBatch]) -> tuple[DataFrame, Column | None]:
         """The staged rows that matter, and a test for those of the last file that replaces the target.
@@ -236,16 +273,24 @@ class Ingest:
         files = self.ledger.open_files()
         last_replace, any_withdrawn = files.agg(F.max(F.when(replaces, order)), F.bool_or("withdrawn")).first()
 
-        rows = quality.with_row_no(stack(batch.clean.read() for batch in batches))
+        rows = stack(batch.clean.read() for batch in batches)
         if any_withdrawn:
             position = ["sequence_number", "file_no"]
             rows = Lookup(files.where("withdrawn").select(position)).not_matching(rows, position)
-        rows = rows.withColumn(_FILE_ORDER, order)
+            rows = self._without_stray_columns(rows)
         if last_replace is None:
-            return rows, None
+            return _as_delivered(rows), None
         first = F.struct(*(F.lit(value).cast("bigint").alias(name) for name, value in last_replace.asDict().items()))
-        in_range = (F.col("sequence_number") >= last_replace.sequence_number) & (F.col(_FILE_ORDER) >= first)
-        return rows.where(in_range), F.col(_FILE_ORDER) == first
+        in_range = (F.col("sequence_number") >= last_replace.sequence_number) & (order >= first)
+        return _as_delivered(rows.where(in_range)), F.col(_FILE_ORDER) == first
+
+    def _without_stray_columns(self, rows: DataFrame) -> DataFrame:
+        """Drop the undeclared columns that only withdrawn Parquet files filled."""
+        dataset = self.dataset
+        if dataset.file_format.file_type != "parquet" or dataset.transform_hook or not dataset.column_defs:
+            return rows
+        extra = [name for name in quality.data_columns(rows) if name not in dataset.working_names]
+        return rows.drop(*(name for name in extra if rows.where(column(name).isNotNull()).isEmpty()))
 
 
 def ingest_datasets(
@@ -283,6 +328,16 @@ def ingest_datasets(
     return _summary(staged)
 
 
+def _as_delivered(staged: DataFrame) -> DataFrame:
+    """Staged rows under their delivered names, with their file and their order under private ones."""
+    return staged.select(
+        *(column(name).alias(delivered_name(name)) for name in quality.data_columns(staged)),
+        F.col("file_name").alias(_SOURCE),
+        F.col("row_no").alias(_ROW_ORDER),
+        F.struct("sequence_number", "file_no").alias(_FILE_ORDER),
+    )
+
+
 def _summary(staged: dict[Ingest, DataFrame]) -> DataFrame:
     parts = []
     for ingest, files in staged.items():

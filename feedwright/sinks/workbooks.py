@@ -57,7 +57,7 @@ def write_workbook(stream: BinaryIO, row_chunks: Iterable[bytes]) -> None:
         for name, xml in _FIXED_PARTS.items():
             with package.open(name, "w") as part:
                 part.write((_XML + xml).encode())
-        with package.open(_SHEET_PART, "w") as sheet:
+        with package.open(_SHEET_PART, "w", force_zip64=True) as sheet:
             sheet.write(f'{_XML}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
             for rows in _numbered(row_chunks):
                 sheet.write(_UNWRITABLE.sub(lambda found: b"_x%04X_" % ord(found[0].decode()), rows))

@@ -31,12 +31,14 @@ class Database:
 
         Each task writes in one transaction, so a task that fails leaves nothing behind. But one that is lost just
         after committing runs again. ``row_id`` names an extra column that numbers this call's rows beforehand, so
-        that such copies can be told from real repeats. It also divides a later ``query`` evenly.
+        that such copies can be told from real repeats. It also divides a later ``query`` evenly. The numbers are
+        unique only within one call, so the table must then be a new one.
         """
         rows = rows.repartition(self.connections)
         if row_id:
             rows = checkpoint(rows.withColumn(row_id, F.monotonically_increasing_id()))
-        rows.write.jdbc(self.url, table, "append", {**self.properties, "batchsize": str(batch_rows)})
+        mode = "errorifexists" if row_id else "append"
+        rows.write.jdbc(self.url, table, mode, {**self.properties, "batchsize": str(batch_rows)})
 
     def query(self, sql: str, split_on: str | None = None) -> DataFrame:
         """The result of a query that the database runs.

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ from feedwright.storage.tasks import fan_out, run_together
 
 _ENTRY = pa.schema({"file_name": pa.string(), "modified_at": pa.timestamp("us"), "size_bytes": pa.int64()})
 _ENTRY_DDL = "file_name string, modified_at timestamp_ntz, size_bytes bigint"
+_BATCH_ENTRIES = 10_000
 
 
 class Drop(Protocol):
@@ -51,6 +53,9 @@ class FolderDrop:
     time_zone: str = "UTC"
 
     def listing(self, dataset: Dataset) -> DataFrame:
+        system, root = locate(self.root)
+        if system.get_file_info(root.rstrip("/") or "/").type == fs.FileType.NotFound:
+            raise FileNotFoundError(f"There is no drop at {self.root}")
         folder, single_name = _split_source_path(dataset)
         expand = partial(_list_entries, under(self.root, folder))
         entries = self.spark.range(1, numPartitions=1).select(F.lit(single_name or "/").alias("file_name"))
@@ -73,13 +78,17 @@ class FolderDrop:
 
 @dataclass(frozen=True)
 class TableDrop:
-    """Files held in a table or stream of ``file_path``, ``modified_at``, ``size_bytes`` and ``file_bytes``."""
+    """Files held in a table or stream of ``file_path``, ``modified_at``, ``size_bytes`` and ``file_bytes``.
+
+    In place of the bytes, it may give each file's ``location``.
+    """
 
     files: DataFrame
 
     def contents(self, dataset: Dataset) -> DataFrame:
-        """The listing, with each file's content as ``source``."""
-        return self._own_files(dataset).select(*_ENTRY.names, F.col("file_bytes").alias("source"))
+        """The listing, with each file's content or location as ``source``."""
+        source = F.col("file_bytes" if "file_bytes" in self.files.columns else "location")
+        return self._own_files(dataset).select(*_ENTRY.names, source.alias("source"))
 
     def data_files(self, dataset: Dataset) -> DataFrame:
         """``contents`` without the triggers and stray files of a paired feed."""
@@ -161,7 +170,8 @@ def _list_entries(folder: str, recursive: bool, batches: Iterator[pa.RecordBatch
                 known.append(entry)
             elif entry["file_name"].endswith("/"):
                 content = system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
-                yield pa.RecordBatch.from_pylist([describe(info) for info in content], _ENTRY)
+                for some in batched(map(describe, content), _BATCH_ENTRIES):
+                    yield pa.RecordBatch.from_pylist(list(some), _ENTRY)
             elif (info := system.get_file_info(path)).is_file:
                 known.append(describe(info))
         yield pa.RecordBatch.from_pylist(known, _ENTRY)

@@ -1,59 +1,80 @@
-"""Reading delivered Parquet files inside a task. Their columns are matched by name, ignoring case."""
+"""Reading delivered Parquet files with Spark's own scan. Their columns are matched by normal name."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from typing import BinaryIO
+from collections import defaultdict
+from collections.abc import Sequence
+from datetime import datetime
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import parquet
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import DataType, StructField, StructType
 
-from feedwright.definitions.datasets import RESERVED_NAMES, Field
+from feedwright.definitions.datasets import AUDIT_COLUMNS, Field, normal_name, working_name
+from feedwright.functions.columns import column, quoted
+from feedwright.functions.times import moment
+from feedwright.operators.cleaning import stack
+from feedwright.session import changed_settings
+from feedwright.sources.native import PATH, literal_paths, scanned_path, with_file, with_visible_location
+from feedwright.storage.files import opened
+from feedwright.storage.scratch import checkpoint
+from feedwright.storage.tables import no_rows
+from feedwright.storage.tasks import per_file
 
-# Spark has no unsigned integers, so these take the next wider type.
+# Spark has no unsigned integers, so it reads these as the next wider type.
 _SIGNED = {pa.uint8(): pa.int16(), pa.uint16(): pa.int32(), pa.uint32(): pa.int64(), pa.uint64(): pa.decimal128(20)}
 
 
-def footer_schema(stream: BinaryIO) -> bytes:
-    """The file's columns, in a form that is equal for files that differ only in column order."""
-    types = {field.name: _SIGNED.get(field.type, field.type) for field in parquet.read_schema(stream)}
-    typed = [(name, types[name]) for name in sorted(types) if not pa.types.is_null(types[name])]
-    return pa.schema(typed).serialize().to_pybytes()
+def scan_parquet(files: DataFrame, fields: Sequence[Field], file_column: str) -> DataFrame:
+    """``file_column``, ``row_no``, the declared columns, and then any others that the files hold.
 
+    Tasks look at the footers first, so that an unreadable file is named. Files with the same columns share a scan.
+    """
+    spark, footer = files.sparkSession, per_file(_footer_schema, pa.binary())(file_column, "source")
+    located = checkpoint(with_visible_location(files).select(file_column, "location", footer.alias("footer")))
+    alike = defaultdict(list)
+    for schema, location in located.select("footer", "location").collect():
+        alike[bytes(schema)].append(location)
 
-def united_schema(footers: Iterable[bytes], fields: Sequence[Field]) -> StructType:
-    """All columns of all footers in their widest types, the declared ones first and in their declared spelling."""
-    spelling = {field.col_name.lower(): field.col_name for field in fields}
-    schemas = [pa.schema([])]
-    for footer in sorted(footers):
-        columns = pa.ipc.read_schema(pa.py_buffer(footer))
-        names = (spelling.setdefault(name.lower(), name) for name in columns.names)
-        schemas.append(pa.schema(zip(names, columns.types)))
-    if reserved := spelling.keys() & set(RESERVED_NAMES):
+    spelling = {normal_name(field.col_name): field.working_name for field in fields}
+    scans = [no_rows(spark, f"{PATH} string, row_no bigint")]
+    for serialized, locations in sorted(alike.items()):
+        schema = pa.ipc.read_schema(pa.py_buffer(serialized))
+        names = (spelling.setdefault(normal_name(name), working_name(name)) for name in schema.names)
+        scans.append(_scan(spark, schema, locations).toDF(PATH, "row_no", *names))
+    if reserved := spelling.keys() & set(AUDIT_COLUMNS):
         raise ValueError(f"The files use the reserved column names {sorted(reserved)}")
 
-    united = from_arrow_schema(pa.unify_schemas(schemas, promote_options="permissive"), prefer_timestamp_ntz=True)
-    types = {field.col_name: DataType.fromDDL(field.spark_type) for field in fields}
-    types |= {column.name: column.dataType for column in united}
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+    rows = stack(scans)
+    absent = (field for field in fields if field.working_name not in rows.columns)
+    rows = rows.withColumns({field.working_name: F.lit(None).cast(field.spark_type) for field in absent})
+    return with_file(rows, located, file_column).select(file_column, "row_no", *map(column, spelling.values()))
 
 
-def row_batches(
-    stream: BinaryIO, schema: pa.Schema, start: int, end: int, batch_rows: int
-) -> Iterator[tuple[int, list[pa.Array]]]:
-    """For the row groups that begin in a byte range: the number of rows before each batch, and its columns.
+def _footer_schema(file: object, source: str | bytes) -> bytes:
+    """The file's typed columns, in a form that is equal for files that differ only in column order."""
+    with opened(file, source) as stream:
+        schema = parquet.ParquetFile(stream, coerce_int96_timestamp_unit="us").schema_arrow
+    types = {field.name: _SIGNED.get(field.type, field.type) for field in schema if not pa.types.is_null(field.type)}
+    return pa.schema(sorted(types.items())).serialize().to_pybytes()
 
-    Columns that the file lacks are null, and nanoseconds are cut to Spark's microseconds.
-    """
-    file, done = parquet.ParquetFile(stream), 0
-    casts = {column.name.lower(): pc.CastOptions(column.type, allow_time_truncate=True) for column in schema}
-    for index in range(file.num_row_groups):
-        group = file.metadata.row_group(index)
-        if not (group.num_rows and start <= group.column(0).data_page_offset < end):
-            done += group.num_rows
-            continue
-        for batch in file.iter_batches(batch_rows, [index], use_threads=False):
-            held, absent = dict(zip(map(str.lower, batch.schema.names), batch.columns)), pa.nulls(len(batch))
-            yield done, [pc.cast(held.get(name, absent), options=cast) for name, cast in casts.items()]
-            done += len(batch)
+
+def _scan(spark: SparkSession, schema: pa.Schema, locations: Sequence[str]) -> DataFrame:
+    """Spark reads nanoseconds only as numbers, under a setting of their own. They are cut to microseconds."""
+    in_nanos = {field.name for field in schema if pa.types.is_timestamp(field.type) and field.type.unit == "ns"}
+
+    def value(field: pa.Field) -> Column:
+        if field.name not in in_nanos:
+            return column(field.name)
+        micros = F.expr(f"{quoted(field.name)} div 1000")
+        if field.type.tz:
+            return F.timestamp_micros(micros)
+        return F.timestamp_add("MICROSECOND", micros, moment(datetime(1970, 1, 1)))
+
+    stored = pa.schema(field.with_type(pa.int64()) if field.name in in_nanos else field for field in schema)
+    rows = spark.read.schema(from_arrow_schema(stored, prefer_timestamp_ntz=True)).parquet(*literal_paths(locations))
+    rows = rows.select(scanned_path(), F.col("_metadata.row_index") + 1, *map(value, schema))
+    if not in_nanos:
+        return rows
+    with changed_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+        return checkpoint(rows)

@@ -1,5 +1,6 @@
 """Where staging finds the rows of files that have been landed."""
 
+import logging
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -10,16 +11,22 @@ from pyspark.sql import functions as F
 from feedwright.definitions.datasets import Dataset
 from feedwright.functions.columns import column
 from feedwright.operators.joins import Lookup
+from feedwright.operators.ledger import LANDED_HERE
 from feedwright.sources.readers import read_files
 from feedwright.storage.files import size_of, under
 from feedwright.storage.scratch import checkpoint
 from feedwright.storage.tasks import per_file
 
+log = logging.getLogger(__name__)
+
 
 class RawLayer(Protocol):
     def available(self, entries: DataFrame) -> DataFrame:
         """Those ledger entries whose file this layer holds."""
 
+    def located(self, entries: DataFrame) -> DataFrame:
+        """Available entries with ``source``, the location of their file."""
+
     def rows(self, dataset: Dataset, files: Lookup) -> DataFrame:
         """``file_no``, ``row_no`` and the unchecked fields of available entries that have a ``file_no``."""
 
@@ -31,14 +38,25 @@ class RawFiles:
     root: str
 
     def available(self, entries: DataFrame) -> DataFrame:
+        """A lost copy of a file that this lake landed fails the run, or newer files would be loaded ahead of it."""
         root = self.root
         size = per_file(lambda key: size_of(under(root, key)), pa.int64())("raw_key")
         spread = entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "record_id")
-        return checkpoint(spread.withColumn("size_bytes", size).where(F.col("size_bytes").isNotNull()))
+        is_missing = F.col("size_bytes").isNull()
+        is_lost = is_missing & (F.col(LANDED_HERE) if LANDED_HERE in entries.columns else F.lit(False))
+        sized = checkpoint(spread.withColumn("size_bytes", size))
+        missing, lost = sized.agg(F.count_if(is_missing), F.min(F.when(is_lost, F.col("raw_key")))).first()
+        if lost:
+            raise FileNotFoundError(f"The raw copy {under(root, lost)} is lost, and its file has not been loaded")
+        if missing:
+            log.warning("%d files that were registered elsewhere have no raw copy here and stay pending", missing)
+        return sized.where(~is_missing)
+
+    def located(self, entries: DataFrame) -> DataFrame:
+        return entries.withColumn("source", F.concat(F.lit(under(self.root, "")), "raw_key"))
 
     def rows(self, dataset: Dataset, files: Lookup) -> DataFrame:
-        located = files.rows.withColumn("source", F.concat(F.lit(under(self.root, "")), "raw_key"))
-        return read_files(located, dataset.file_format, dataset.column_defs, "file_no")
+        return read_files(self.located(files.rows), dataset.file_format, dataset.column_defs, "file_no")
 
 
 @dataclass(frozen=True)
@@ -57,6 +75,9 @@ class RawRows:
     def available(self, entries: DataFrame) -> DataFrame:
         return entries
 
+    def located(self, entries: DataFrame) -> DataFrame:
+        raise ValueError("Files that are split into fields already have no header to check or to learn from")
+
     def rows(self, dataset: Dataset, files: Lookup) -> DataFrame:
-        fields = self.table.select("file_name", "row_no", *map(column, dataset.column_names))
+        fields = self.table.select("file_name", "row_no", *map(column, dataset.working_names))
         return files.attach(fields, ["file_name"], "inner", columns=["file_no"]).drop("file_name")

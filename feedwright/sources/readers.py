@@ -1,163 +1,100 @@
 """Reading the rows of many files, named by a DataFrame, into one table.
 
-Spark's file sources need their paths in one process. They also cannot skip a preamble, number a CSV file's
-rows, or look into archives and workbooks. So tasks open the files and hand Arrow batches to Spark, which does
-the field splitting and everything after it. Files are streamed, never held whole, and large files of a
-splittable format are shared among tasks.
+Parquet files and plain text with one record to a line go to Spark's own file sources. Those cannot look into archives
+and workbooks, or skip a preamble and number the rows where records span lines. Such files cannot be split anyway, so a
+task streams each of them and hands Arrow batches to Spark, which does the field splitting and everything after it.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from functools import partial
 from itertools import batched
-from typing import BinaryIO, NamedTuple
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from feedwright.definitions.datasets import Field, FileFormat
 from feedwright.functions.columns import quoted
-from feedwright.sources.parquet_files import footer_schema, row_batches, united_schema
-from feedwright.sources.records import file_records, range_records
+from feedwright.sources.native import scan_lines
+from feedwright.sources.parquet_files import scan_parquet
+from feedwright.sources.records import file_records
 from feedwright.sources.workbooks import sheet_rows
-from feedwright.storage.files import open_source
-from feedwright.storage.tasks import BYTES_PER_TASK, fan_out, per_file
+from feedwright.storage.files import opened
+from feedwright.storage.tasks import BYTES_PER_TASK, fan_out
 
 _BATCH_ROWS = 10_000
 
-
-class _Piece(NamedTuple):
-    """The byte range of a file that one task reads."""
-
-    start: int
-    end: int
-
-
-_Reader = Callable[[BinaryIO, _Piece], Iterator[list[pa.Array]]]
+_Reader = Callable[[BinaryIO], Iterator[list[pa.Array]]]
 
 
 def read_files(
-    files: DataFrame,
-    file_format: FileFormat,
-    fields: Sequence[Field],
-    file_column: str = "file_name",
-    piece_bytes: int = BYTES_PER_TASK,
+    files: DataFrame, file_format: FileFormat, fields: Sequence[Field], file_column: str = "file_name"
 ) -> DataFrame:
-    """One row for each row of each file: ``file_column``, ``row_no``, and the fields, not yet checked.
+    """One row for each row of each file: ``file_column``, ``row_no``, and the fields by working name, not yet checked.
 
     ``files`` has ``file_column``, ``size_bytes``, and ``source``, which is a location or the content itself.
     Delimited files and workbooks give text, bound to ``fields`` by position. Parquet files keep their own
-    names and types. ``row_no`` rises through a file; in a workbook it is the number of the sheet row.
+    names and types. ``row_no`` counts a file's rows from 1; in a workbook it is the number of the sheet row.
     A file that cannot be read fails the job with its name.
     """
-    files = files.where(F.col("size_bytes") > 0).select(file_column, "source", "size_bytes")
-    pieces = _cut(files, file_column, piece_bytes if _is_splittable(file_format) else None)
-    text_schema = StructType([StructField(field.col_name, StringType()) for field in fields])
+    names = [field.working_name for field in fields]
     if file_format.file_type == "xlsx":
-        return _scan(pieces, partial(_read_workbook, len(fields), file_format.skip_rows), text_schema)
+        return _scan(spread(files, file_column), partial(_read_workbook, len(names), file_format.skip_rows), names)
     if file_format.file_type == "parquet":
-        schema = _parquet_schema(pieces.where("start = 0"), file_column, fields)
-        return _scan(pieces, partial(_read_parquet, to_arrow_schema(schema)), schema)
+        return scan_parquet(spread(files, file_column), fields, file_column)
     options = {
         "sep": file_format.field_sep,
         "quote": file_format.quote_char,
         "escape": file_format.escape_char,
         "charToEscapeQuoteEscaping": "\0",
     }
-    split = F.from_csv("record", ", ".join(f"{quoted(name)} string" for name in text_schema.names), options)
-    records = _scan_records(pieces, file_format)
-    return records.select(file_column, "row_no", F.inline(F.array(split)))
+    split = F.from_csv("record", ", ".join(f"{quoted(name)} string" for name in names), options)
+    return read_records(files, file_format, file_column).select(file_column, "row_no", F.inline(F.array(split)))
 
 
 def read_records(files: DataFrame, file_format: FileFormat, file_column: str = "file_name") -> DataFrame:
     """As ``read_files`` for delimited files, but with each row as one unsplit ``record``."""
-    return _scan_records(_cut(files, file_column, piece_bytes=None), file_format)
-
+    if file_format.file_type == "csv" and not file_format.multiline:
+        return scan_lines(spread(files, file_column), file_format, file_column)
+    return _scan(spread(files, file_column), partial(_read_delimited, file_format), ["record"])
 
-def _is_splittable(file_format: FileFormat) -> bool:
-    return file_format.file_type == "parquet" or (file_format.file_type == "csv" and not file_format.multiline)
 
-
-def _cut(files: DataFrame, file_column: str, piece_bytes: int | None) -> DataFrame:
-    """One row for each piece of each file, spread over as many tasks as the bytes call for."""
-    size = F.col("size_bytes")
-    step = F.lit(piece_bytes) if piece_bytes else size + 1
-    starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step.cast("bigint"))
-    pieces = files.withColumn("start", F.explode(starts)).withColumn("end", F.least(F.col("start") + step, size))
-    count, size_bytes = pieces.agg(F.count("*"), F.sum(F.col("end") - F.col("start"))).first()
-    pieces = pieces.select(file_column, "source", "start", "end")
+def spread(files: DataFrame, file_column: str) -> DataFrame:
+    """``file_column`` and ``source`` of the files that have bytes, over as many tasks as those call for."""
+    files = files.where(F.col("size_bytes") > 0)
+    count, size_bytes = files.agg(F.count("*"), F.coalesce(F.sum("size_bytes"), F.lit(0))).first()
+    files = files.select(file_column, "source")
     # A table that holds the content is divided by bytes already, and is only worth shuffling to fill idle cores.
-    fills_cores = (size_bytes or 0) >= BYTES_PER_TASK * files.sparkSession.sparkContext.defaultParallelism
+    fills_cores = size_bytes >= BYTES_PER_TASK * files.sparkSession.sparkContext.defaultParallelism
     if fills_cores and isinstance(files.schema["source"].dataType, BinaryType):
-        return pieces
-    return fan_out(pieces, [file_column, "start"], count, size_bytes or 0)
-
+        return files
+    return fan_out(files, [file_column], count, size_bytes)
 
-def _scan_records(pieces: DataFrame, file_format: FileFormat) -> DataFrame:
-    return _scan(pieces, partial(_read_delimited, file_format), StructType([StructField("record", StringType())]))
 
+def _scan(files: DataFrame, reader: _Reader, names: Sequence[str]) -> DataFrame:
+    texts = (StructField(name, StringType()) for name in names)
+    result = StructType([files.schema[0], StructField("row_no", LongType()), *texts])
 
-def _scan(pieces: DataFrame, reader: _Reader, schema: StructType) -> DataFrame:
-    result = StructType([pieces.schema[0], StructField("row_no", LongType()), *schema])
-    names = result.names
-
-    def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, source, start, end in zip(*batch.columns):
-                with _opened(file, source.as_py()) as stream:
-                    for columns in reader(stream, _Piece(start.as_py(), end.as_py())):
-                        yield pa.record_batch([pa.repeat(file, len(columns[0])), *columns], names=names)
-
-    return pieces.mapInArrow(read_pieces, result)
+            for file, source in zip(*batch.columns):
+                with opened(file, source.as_py()) as stream:
+                    for columns in reader(stream):
+                        yield pa.record_batch([pa.repeat(file, len(columns[0])), *columns], names=result.names)
 
+    return files.mapInArrow(read, result)
 
-@contextmanager
-def _opened(file: object, source: str | bytes) -> Iterator[BinaryIO]:
-    """Open a file, and put its name on whatever goes wrong while it is read."""
-    try:
-        with open_source(source) as stream:
-            yield stream
-    except Exception as error:
-        raise OSError(f"Cannot read {source if isinstance(source, str) else file}: {error}") from error
 
+def _read_delimited(file_format: FileFormat, stream: BinaryIO) -> Iterator[list[pa.Array]]:
+    for number, batch in enumerate(batched(file_records(stream, file_format), _BATCH_ROWS)):
+        row_numbers = number * _BATCH_ROWS + np.arange(1, len(batch) + 1, dtype=np.int64)
+        yield [pa.array(row_numbers), pa.array(batch, pa.binary()).cast(pa.string())]
 
-def _row_numbers(after: int, count: int) -> pa.Array:
-    return pa.array(np.arange(after + 1, after + count + 1, dtype=np.int64))
 
-
-def _read_delimited(file_format: FileFormat, stream: BinaryIO, piece: _Piece) -> Iterator[list[pa.Array]]:
-    if _is_splittable(file_format):
-        records = range_records(stream, file_format, *piece)
-    else:
-        records = file_records(stream, file_format)
-    # A piece has fewer records than bytes, so counting on from its offset keeps the file's order.
-    done = piece.start
-    for batch in batched(records, _BATCH_ROWS):
-        yield [_row_numbers(done, len(batch)), pa.array(batch, pa.binary()).cast(pa.string())]
-        done += len(batch)
-
-
-def _read_workbook(width: int, skip_rows: int, stream: BinaryIO, _: _Piece) -> Iterator[list[pa.Array]]:
+def _read_workbook(width: int, skip_rows: int, stream: BinaryIO) -> Iterator[list[pa.Array]]:
     for batch in batched(sheet_rows(stream, width, skip_rows), _BATCH_ROWS):
         row_numbers, *cells = zip(*batch)
         yield [pa.array(row_numbers, pa.int64()), *(pa.array(values, pa.string()) for values in cells)]
-
-
-def _read_parquet(schema: pa.Schema, stream: BinaryIO, piece: _Piece) -> Iterator[list[pa.Array]]:
-    for done, columns in row_batches(stream, schema, *piece, _BATCH_ROWS):
-        yield [_row_numbers(done, len(columns[0])), *columns]
-
-
-def _parquet_schema(files: DataFrame, file_column: str, fields: Sequence[Field]) -> StructType:
-    """Executors read the footers, and only the distinct schemas are collected."""
-
-    def read_footer(file: object, source: str | bytes) -> bytes:
-        with _opened(file, source) as stream:
-            return footer_schema(stream)
-
-    footers = files.select(per_file(read_footer, pa.binary())(file_column, "source")).distinct().collect()
-    return united_schema((bytes(footer) for (footer,) in footers), fields)

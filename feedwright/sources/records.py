@@ -11,54 +11,52 @@ from itertools import chain, islice
 from typing import BinaryIO
 
 from feedwright.definitions.datasets import FileFormat
+from feedwright.storage.files import CHUNK_BYTES
 
 
 def file_records(stream: BinaryIO, file_format: FileFormat) -> Iterator[bytes]:
     """The records of a plain or gzipped file, or of all matching members of an archive, without endings."""
-    for member in _members(stream, file_format):
-        yield from _records(_after_preamble(member, file_format), file_format)
+    member = None
+    for _, member in members(stream, file_format):
+        yield from _records(lines_after(member, file_format.skip_rows), file_format)
+    if member is None:
+        raise ValueError(f"the archive has no member named {file_format.member_prefix}*{file_format.member_suffix}")
 
 
-def range_records(stream: BinaryIO, file_format: FileFormat, start: int, end: int) -> Iterator[bytes]:
-    """The records that begin in a byte range of a plain file in which every record is one line."""
-    lines = _lines_from(stream, start, end)
-    return _records(lines if start else _after_preamble(lines, file_format), file_format)
-
-
-def _members(stream: BinaryIO, file_format: FileFormat) -> Iterator[BinaryIO]:
+def members(stream: BinaryIO, file_format: FileFormat) -> Iterator[tuple[str, BinaryIO]]:
+    """The path and text of each matching member of an archive. Any other file is its own member, without a path."""
     if file_format.file_type == "csv":
-        yield stream
+        yield "", stream
     elif file_format.file_type == "csv_gz":
-        yield io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        yield "", io.BufferedReader(gzip.GzipFile(fileobj=stream))
     else:
-        prefix, suffix, matched = file_format.member_prefix, file_format.member_suffix, False
+        prefix, suffix = file_format.member_prefix, file_format.member_suffix
         with tarfile.open(fileobj=stream) as archive:
             for member in archive:
                 name = posixpath.basename(member.name)
                 if member.isfile() and name.startswith(prefix) and name.endswith(suffix):
-                    matched = True
-                    yield archive.extractfile(member)
-        if not matched:
-            raise ValueError(f"the archive has no member named {prefix}*{suffix}")
+                    yield member.name, archive.extractfile(member)
+            # An archive that is cut between two members would otherwise pass for a shorter one.
+            if archive.fileobj.tell() < archive.offset + tarfile.BLOCKSIZE:
+                raise ValueError("the archive is cut short")
+            read_to_end(archive.fileobj)
 
 
-def _lines_from(stream: BinaryIO, start: int, end: int) -> Iterator[bytes]:
-    if start:
-        stream.seek(start - 1)
-        start += len(stream.readline()) - 1
-    while start < end and (line := stream.readline()):
-        start += len(line)
-        yield line
+def read_to_end(stream: BinaryIO) -> None:
+    """Only at its end does compressed content show whether it is complete."""
+    while stream.read(CHUNK_BYTES):
+        pass
 
 
-def _after_preamble(lines: Iterator[bytes], file_format: FileFormat) -> Iterator[bytes]:
+def lines_after(lines: Iterator[bytes], skipped: int) -> Iterator[bytes]:
     first = next(lines, b"").removeprefix(codecs.BOM_UTF8)
-    return islice(chain([first], lines), file_format.skip_rows, None)
+    return islice(chain([first], lines), skipped, None)
 
 
 def _records(lines: Iterable[bytes], file_format: FileFormat) -> Iterator[bytes]:
     """Join the lines that a quoted field spans, and drop blank ones."""
-    quote, ends_inside_quotes = file_format.quote_char.encode(), _open_quote_pattern(file_format).fullmatch
+    quote = file_format.quote_char.encode()
+    ends_inside_quotes = re.compile(open_quote_pattern(file_format).encode(), re.DOTALL).fullmatch
     unfinished: list[bytes] = []
     for line in lines:
         if unfinished:
@@ -77,9 +75,9 @@ def _records(lines: Iterable[bytes], file_format: FileFormat) -> Iterator[bytes]
         raise ValueError("the file ends inside a quoted field")
 
 
-def _open_quote_pattern(file_format: FileFormat) -> re.Pattern[bytes]:
+def open_quote_pattern(file_format: FileFormat) -> str:
     """Matches a line whose last field opens a quote and does not close it."""
     sep, quote, escape = map(re.escape, (file_format.field_sep, file_format.quote_char, file_format.escape_char))
     opened = rf"{quote}(?:[^{quote}{escape}]++|{escape}{quote}|[^{quote}])*+"
     up_to_sep = rf"(?:[^{sep}]++|(?!{sep}).)*+{sep}"
-    return re.compile(rf"(?:(?:{opened}{quote}|(?!{quote})){up_to_sep})*+{opened}".encode(), re.DOTALL)
+    return rf"(?:(?:{opened}{quote}|(?!{quote})){up_to_sep})*+{opened}"

@@ -60,6 +60,16 @@ def open_source(source: str | bytes) -> BinaryIO:
     return io.BytesIO(source)
 
 
+@contextmanager
+def opened(file: object, source: str | bytes) -> Iterator[BinaryIO]:
+    """``open_source``, with the location or else the name ``file`` put on whatever goes wrong while reading."""
+    try:
+        with open_source(source) as stream:
+            yield stream
+    except Exception as error:
+        raise OSError(f"Cannot read {source if isinstance(source, str) else file}: {error}") from error
+
+
 @contextmanager
 def create(location: str) -> Iterator[BinaryIO]:
     """Write a file that appears under its name only once it is complete.

@@ -23,8 +23,9 @@ PAIRS_SCHEMA = "data_name string, trigger_name string, ready_at timestamp_ntz, w
 def watch_folder(spark: SparkSession, root: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """The files that appear below ``root``, as a stream for the jobs that stage, pair or load arriving files.
 
-    A file counts however old its modification time is. Spark's file source passes over empty files, names that
-    start with an underscore or a dot, and rewritten files; scheduled ingestion takes all of those.
+    The stream carries locations and not content, so a file may have any size. It counts however old its modification
+    time is. Spark's file source passes over empty files, names that start with an underscore or a dot, and rewritten
+    files; scheduled ingestion takes all of those.
     """
     stream = spark.readStream.load(
         root,
@@ -40,14 +41,14 @@ def watch_folder(spark: SparkSession, root: str, bytes_per_batch: int = 64 << 30
         F.substr("path", F.instr("path", folder) + len(folder)).alias("file_path"),
         since_epoch.alias("modified_at"),
         F.col("length").alias("size_bytes"),
-        F.col("content").alias("file_bytes"),
+        F.col("path").alias("location"),
     )
 
 
 def stage_arriving_files(files: DataFrame, staged: StagedBatch, progress: Progress) -> StreamingQuery:
     """Check each arriving data file once, and append its rows to staging and quarantine.
 
-    ``files`` is a stream of ``file_path``, ``modified_at``, ``size_bytes`` and ``file_bytes``.
+    ``files`` is a stream of ``file_path``, ``modified_at``, ``size_bytes`` and ``file_bytes`` or ``location``.
     """
     dataset = staged.dataset
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedwright.definitions.datasets import Dataset
+from feedwright.definitions.datasets import Dataset, delivered_name
 from feedwright.operators import loads, quality
-from feedwright.plans.loading import create_like, merge
+from feedwright.plans.loading import create_like, merge, with_identities
 from feedwright.sources.drops import TableDrop
 from feedwright.sources.readers import read_files
 from feedwright.storage.scratch import checkpoint
@@ -61,7 +61,7 @@ class StreamedLoad:
 
         clean = self._new_rows(judged, clock)
         if self.dataset.load_mode == "append":
-            self.target.append(loads.widen(clean, self.target.schema), batch.mark)
+            self.target.append(self._as_stored(clean), batch.mark)
         elif self.dataset.load_mode == "upsert":
             key = loads.spelled_as_in(clean.schema, self.dataset.key)
             upsert = loads.Upsert.of_batch(clean, key, [FEED_POSITION], keep_order=True, clock=clock, only_if=_is_newer)
@@ -70,12 +70,16 @@ class StreamedLoad:
             place = [newest.file_modified_at.isoformat(timespec="microseconds"), newest.file_name]
             if place > self.target.mark(_NEWEST_FILE, []):
                 content = clean.where(F.col("source_data") == newest.file_name)
-                self.target.replace(loads.widen(content, self.target.schema), {**batch.mark, _NEWEST_FILE: place})
+                self.target.replace(self._as_stored(content), {**batch.mark, _NEWEST_FILE: place})
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return with_identities(self.target, loads.widen(rows, self.target.schema))
 
     def _new_rows(self, judged: DataFrame, clock: datetime) -> DataFrame:
         """The clean rows with the target's names, types and audit columns. The first batch creates the target."""
-        clean = quality.with_row_no(quality.clean_rows(judged, self.dataset, _FILE))
+        clean = quality.clean_rows(judged, self.dataset, _FILE)
         clean = clean.withColumn(FEED_POSITION, F.struct(*_FILE, "row_no")).drop(*_FILE, "row_no")
+        clean = clean.toDF(*map(delivered_name, clean.columns))
         create_like(self.target, clean.schema.fields).add_column(clean.schema[FEED_POSITION])
         source = F.col(FEED_POSITION)["file_name"]
         return loads.as_inserted(loads.bind_by_name(clean, self.target.schema), clock, source)

@@ -1,6 +1,7 @@
 """Running totals over streams, kept in stored tables. A row counts however late it arrives."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.definitions.datasets import Dataset
 from feedwright.functions.columns import column
-from feedwright.functions.times import hour_start, moment
+from feedwright.functions.times import hour_start
 from feedwright.operators import quality
 from feedwright.operators.joins import join_on
 from feedwright.storage.scratch import checkpoint
@@ -22,15 +23,15 @@ _SEEN_SCHEMA = "hour_start timestamp_ntz, file_name string, fingerprint binary"
 
 
 def keep_totals(totals: DataFrame, key: Sequence[str], table: Table, progress: Progress) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregation by ``key``. Each batch brings only the groups it changed."""
+    """Keep a table equal to a streaming aggregation by ``key``. A batch rewrites only its ranges of ``key[0]``."""
     table.create(totals.schema)
 
     def store(changed: DataFrame, batch: Batch) -> None:
         # Spark commits the aggregation's state only if the batch is read, so even a replayed one must be.
         changed = checkpoint(changed)
         if not batch.is_in(table):
-            unchanged = join_on(table.read(), changed.select(*key), key, "left_anti", null_safe=True)
-            table.replace(unchanged.unionByName(changed), batch.mark)
+            others = partial(join_on, right=changed.select(*key), on=key, how="left_anti", null_safe=True)
+            table.rewrite(key[0], changed, lambda stored: others(stored).unionByName(changed), batch.mark)
 
     return progress.for_each_batch(totals, store, output_mode="update")
 
@@ -46,7 +47,7 @@ def monitor_quality(
     """
     file_counts.create(_FILE_COUNTS_SCHEMA)
     seen.create(_SEEN_SCHEMA)
-    fingerprint = F.unhex(F.sha2(F.to_json(F.array(*map(column, dataset.column_names))), 256)).alias("fingerprint")
+    fingerprint = F.unhex(F.sha2(F.to_json(F.array(*map(column, dataset.working_names))), 256)).alias("fingerprint")
 
     def count(arrived: DataFrame, batch: Batch) -> None:
         if batch.is_in(seen):
@@ -57,10 +58,11 @@ def monitor_quality(
             .groupBy(*_FILE, "fingerprint")
             .agg(F.bool_and("passed").alias("passed"), F.sum("copies").alias("copies"))
         )
-        first_hour, last_hour = distinct.agg(F.min("hour_start"), F.max("hour_start")).first()
-        if first_hour is None:
+        # A year has under 9,000 hours, however many rows arrive.
+        hours = [f"TIMESTAMP_NTZ '{hour}'" for (hour,) in distinct.select("hour_start").distinct().collect()]
+        if not hours:
             return
-        earlier = seen.read().where(F.col("hour_start").between(moment(first_hour), moment(last_hour)))
+        earlier = seen.read().where(f"hour_start IN ({', '.join(hours)})")
         marked = distinct.join(earlier.withColumn("is_repeat", F.lit(True)), [*_FILE, "fingerprint"], "left")
         is_new = F.col("is_repeat").isNull()
         # The counts go first: they can only be worked out while ``seen`` lacks this batch.
@@ -71,8 +73,7 @@ def monitor_quality(
                 (is_new & F.col("passed")).cast("bigint").alias("rows_clean"),
                 (is_new & ~F.col("passed")).cast("bigint").alias("rows_quarantined"),
             )
-            sums = (F.sum(name).alias(name) for name in _COUNTS)
-            file_counts.replace(file_counts.read().unionByName(added).groupBy(_FILE).agg(*sums), batch.mark)
+            file_counts.rewrite("hour_start", distinct, partial(_summed, added), batch.mark)
         seen.append(marked.where(is_new).select(*_FILE, "fingerprint"), batch.mark)
 
     return progress.for_each_batch(rows, count)
@@ -88,3 +89,7 @@ def hourly_health(file_counts: DataFrame) -> DataFrame:
         clean.alias("rows_clean"),
         quarantined.alias("rows_quarantined"),
     )
+
+
+def _summed(added: DataFrame, stored: DataFrame) -> DataFrame:
+    return stored.unionByName(added).groupBy(_FILE).agg(*(F.sum(name).alias(name) for name in _COUNTS))

@@ -29,13 +29,13 @@ def table(data_dir, name):
     return parquet.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def definitions(data_dir):
-    return {row["dataset"]: row for row in table(data_dir, "dataset_defs")}
+def definitions(data_dir, name="dataset_defs"):
+    return {row["dataset"]: row for row in table(data_dir, name)}
 
 
-def dataset_files(data_dir, definition):
+def dataset_files(data_dir, definition, drop="drop_files"):
     files = {}
-    for file in table(data_dir, "drop_files"):
+    for file in table(data_dir, drop):
         name = file["file_path"].removeprefix(definition["source_path"])
         if name in (file["file_path"], "") or name.endswith("/"):
             continue

@@ -12,6 +12,12 @@ from tests import built_tables
 pytest.register_assert_rewrite("tests.support")
 
 
+def sample_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
@@ -37,7 +43,7 @@ def lake(spark, tmp_path):
 @pytest.fixture(scope="session", params=["sample", "built"])
 def data_dir(request, spark, tmp_path_factory):
     """The sample tables, and small ones that the tests build to be as untidy as possible."""
-    sample = Path(os.environ["TEST_DATA_DIR"], "sf0.01")
+    sample = sample_folder("sf0.01")
     if request.param == "sample":
         return str(sample)
     folder = tmp_path_factory.mktemp("tables")
@@ -47,12 +53,17 @@ def data_dir(request, spark, tmp_path_factory):
 
 @pytest.fixture
 def small_data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(sample_folder("sf0.001"))
+
+
+@pytest.fixture
+def sample_dir():
+    return str(sample_folder("sf0.01"))
 
 
 @pytest.fixture
 def large_data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(sample_folder("sf0.1"))
 
 
 @pytest.fixture

@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.definitions.datasets import Check, Field, FileFormat
-from feedwright.plans.ingest import Ingest, ingest_datasets
+from feedwright.plans.ingest import FaultyDelivery, Ingest, ingest_datasets
 from feedwright.sources.drops import FolderDrop
+from feedwright.sources.raw import RawFiles
 from tests import brute_force
+from tests.built_tables import parquet_file
 from tests.support import NOW, assert_same_rows, bag, dataset
 
 
@@ -25,9 +27,12 @@ class Provider:
         self.time = datetime(2024, 3, 1, tzinfo=UTC)
 
     def deliver(self, name, *lines, header="id,value"):
+        self.deliver_bytes(name, "".join(f"{line}\n" for line in (header, *lines)).encode())
+
+    def deliver_bytes(self, name, content):
         path = self.folder / name
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text("".join(f"{line}\n" for line in (header, *lines)))
+        path.write_bytes(content)
         self.time += timedelta(minutes=1)
         os.utime(path, (0, self.time.timestamp()))
 
@@ -214,3 +219,76 @@ def test_awkward_column_names(lake, provider):
     ingest = Ingest(lake, definition, NOW)
     ingest.run(provider.drop)
     assert ingest.target.read().first().asDict().items() >= {"Event ID": 1, "Rx #. `no`": "y"}.items()
+
+
+def test_a_transform_hook_keeps_each_keys_last_row(lake, provider):
+    provider.deliver("a.csv", *(f"{key},{value}" for value in ("old", "new") for key in range(100)))
+    definition = dataset(transform_hook=lambda rows: rows.select("id", "value"), load_mode="upsert", primary_key="id")
+    (ingest := Ingest(lake, definition, NOW)).run(provider.drop)
+    assert values(ingest) == [(key, "new") for key in range(100)]
+
+
+def test_columns_may_be_named_like_those_that_ingestion_adds(lake, provider):
+    provider.deliver("a.csv", "7,first,9,y", "7,last,1,n", ",refused,1,n")
+    key = Field("sequence_number", "int", (Check("not_null"),))
+    fields = key, Field("file_name"), Field("Row_No", "int"), Field("passed", "bool")
+    ingest = Ingest(lake, dataset(*fields, load_mode="upsert", primary_key="sequence_number"), NOW)
+    ingest.run(provider.drop)
+    assert ingest.target.schema.names[:4] == [field.col_name for field in fields]
+    assert_same_rows(ingest.target.read(), [(7, "last", 1, False, NOW, "a.csv", None, None)])
+    assert ingest.ledger.batches()[0].quarantined.read().first().failed_checks == ["sequence_number is NULL"]
+
+
+def test_a_parquet_object_with_an_unknown_column_loads_once_repaired(lake, provider):
+    definition = dataset(source_kind="S3", file_format=FileFormat("parquet"), load_mode="upsert", primary_key="id")
+    ingest = Ingest(lake, definition, NOW)
+    provider.deliver_bytes("_a.parquet", parquet_file({"id": [1], "value": ["a"]}))
+    provider.deliver_bytes("empty.parquet", b"")
+    ingest.run(provider.drop)
+    provider.deliver_bytes("day=1/b c.parquet", parquet_file({"id": [2], "value": ["b"], "extra": [0]}))
+    with pytest.raises(ValueError, match="extra"):
+        ingest.run(provider.drop)
+    provider.deliver_bytes("day=1/b c.parquet", parquet_file({"id": [2], "value": ["repaired"]}))
+    ingest.run(provider.drop)
+    assert values(ingest) == [(1, "a"), (2, "repaired")]
+
+
+def test_a_lost_raw_copy_or_a_missing_drop_fails_the_run(spark, lake, provider, tmp_path):
+    provider.deliver("a.csv", "1,a")
+    Ingest(lake, dataset(), NOW).land(provider.drop)
+    with pytest.raises(FileNotFoundError, match="a.csv is lost"):
+        Ingest(lake, dataset(), NOW, raw=RawFiles(str(tmp_path / "emptied"))).resume()
+    with pytest.raises(FileNotFoundError, match="no drop"):
+        Ingest(lake, dataset(), NOW).run(FolderDrop(spark, str(tmp_path / "unmounted")))
+
+
+def test_a_wrong_header_stops_the_run_until_the_file_is_resent(lake, provider):
+    ingest = Ingest(lake, dataset(check_headers=True), NOW)
+    provider.deliver("a.csv", "2,1", header="value,id")
+    with pytest.raises(FaultyDelivery, match="a.csv .* reordered"):
+        ingest.run(provider.drop)
+    provider.deliver("a.csv", "1,2", header='"ID", Value ,')
+    ingest.run(provider.drop)
+    assert values(ingest) == [(1, "2")]
+
+
+def test_undeclared_columns_come_from_the_first_files_and_then_stay(lake, provider):
+    ingest, header = Ingest(lake, replace(dataset(), column_defs=()), NOW), " Item No,Price,Ok,Note,Unused"
+    provider.deliver("a.csv", "1,2,1,7,", header=header)
+    provider.deliver("b.csv", "None,2.5,yes,seven,NaN", header=header)
+    ingest.run(provider.drop)
+    provider.deliver("c.csv", "3,4,0,8,9", header=header)
+    ingest.run(provider.drop)
+    expected = [(1, 2.0, True, "7", None), (None, 2.5, True, "seven", None), (3, 4.0, False, "8", "9")]
+    assert bag(ingest.target.read(), "item_no", "price", "ok", "note", "unused") == bag(expected)
+
+
+def test_catching_up_takes_a_file_with_the_trigger_of_its_own_window(lake, provider):
+    times = {"A_DATA_1.dat": (2, 0), "A_DATA_1.trg.1": (1, 5), "A_DATA_1.trg": (2, 5)}
+    times |= {"B_DATA_2.dat": (3, 5), "B_DATA_2.trg": (4, 5), "C_DATA_3.dat": (3, 5)}
+    for name, (day, hour) in times.items():
+        provider.time = datetime(2024, 3, day, hour, tzinfo=UTC) - timedelta(minutes=1)
+        provider.deliver(name)
+    landed = Ingest(lake, dataset(paired=True), NOW).catch_up(provider.drop).files
+    expected = [("A_DATA_1.trg.1", datetime(2024, 3, 1)), ("B_DATA_2.trg", None)]
+    assert bag(landed, "trigger_name", "window.window_start") == bag(expected)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedwright.definitions.datasets import Check, Dataset, Field, FileFormat
+from feedwright.definitions.datasets import Check, Field, FileFormat
 from feedwright.operators import cleaning, quality
 from feedwright.operators.hooks import Split
 from tests import brute_force
@@ -126,18 +126,18 @@ def test_transform_hooks_see_one_files_clean_rows(spark):
     def shares(file):
         return file.with_totals(total=F.sum("qty")).select("id", (F.col("qty") / F.col("total")).alias("share"))
 
-    def pandas_shares(file, max_rows=2):
+    def pandas_shares(file):
         def divide(table):
-            return table.assign(share=table.qty / table.qty.sum())[["id", "share"]]
+            return table.assign(share=table.qty / table.total)[["id", "share"]]
 
-        return file.apply_pandas(divide, "id bigint, share double", max_rows)
+        return file.with_totals(total=F.sum("qty")).map_pandas(divide, "id bigint, share double")
 
     judged = quality.judge(rows, CHECKED)
     for hook in (shares, pandas_shares):
         result = quality.clean_rows(judged, replace(CHECKED, transform_hook=hook))
-        assert bag(result) == bag([("a", 1, 0.25), ("a", 2, 0.75), ("b", 1, 1.0)])
-    with pytest.raises(ValueError, match="File a has 2 rows"):
-        quality.clean_rows(judged, replace(CHECKED, transform_hook=lambda file: pandas_shares(file, max_rows=1)))
+        assert bag(result) == bag([("a", 1, 1, 0.25), ("a", 2, 2, 0.75), ("b", 1, 1, 1.0)])
+    with pytest.raises(ValueError, match="lost row_no"):
+        quality.clean_rows(judged, replace(CHECKED, transform_hook=lambda file: file.drop("row_no")))
 
 
 @pytest.mark.parametrize(
@@ -150,9 +150,7 @@ def test_transform_hooks_see_one_files_clean_rows(spark):
         (lambda: dataset(load_mode="merge"), "Unknown load mode"),
         (lambda: dataset(load_mode="upsert", primary_key=" , "), "needs a key"),
         (lambda: dataset(Field("id"), Field("ID")), "differ in more than case"),
-        (lambda: dataset(Field("row_no")), "reserved"),
         (lambda: dataset(Field("Updated_By")), "reserved"),
-        (lambda: Dataset.from_dict({**vars(dataset()), "column_defs": [], "file_format": None}), "needs columns"),
     ],
 )
 def test_faulty_definitions_are_refused(define, message):

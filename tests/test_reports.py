@@ -87,12 +87,26 @@ def test_a_disabled_report_does_nothing(lake):
     assert not Path(lake.exports).exists()
 
 
-def test_of_two_files_with_one_key_only_the_stored_one_goes_out(lake):
+def test_a_key_that_two_destinations_share_is_refused(lake):
     first, second = (Destination("csv", "same.csv", "out/", sep, submit_enabled=True) for sep in ",|")
-    report = monthly("SELECT 1 AS a, 2 AS b", first, second)
-    reports.run_report(lake, report, Run(NOW))
-    assert Path(lake.exports, "out/same.csv").read_bytes() == b"a|b\r\n1|2\r\n"
-    assert bag(ReportStore.of(lake, report).outbox.read(), "destination_no") == bag([(2,)])
+    with pytest.raises(Exception, match="share the file key out/same.csv"):
+        reports.run_report(lake, monthly("SELECT 1 AS a", first, second), Run(NOW))
+    assert not Path(lake.exports).exists()
+
+
+def test_a_key_that_another_report_owns_is_refused(lake):
+    shared = Destination("csv", "same.csv", "out/", submit_enabled=True)
+    reports.run_report(lake, monthly("SELECT 'x' AS a", shared, name="X"), Run(NOW))
+    with pytest.raises(Exception, match="share the file key"):
+        reports.run_report(lake, monthly("SELECT 'y' AS a", shared, name="Y"), Run(NOW))
+    assert Path(lake.exports, "out/same.csv").read_bytes() == b"a\r\nx\r\n"
+
+
+def test_a_later_retry_queues_nothing_twice_but_a_new_period_goes_out(lake):
+    report, next_month = monthly("SELECT 1 AS n"), NOW.replace(month=4)
+    for clock in (NOW, NOW.replace(minute=16), next_month):
+        reports.run_report(lake, report, Run(clock))
+    assert bag(ReportStore.of(lake, report).outbox.read(), "queued_at") == bag([(NOW,), (next_month,)])
 
 
 def test_hidden_columns_are_stored_and_summed_but_not_exported(lake):
@@ -181,7 +195,8 @@ def test_a_cycle_that_stops_after_any_write_is_finished_by_the_next(spark, tmp_p
             with pytest.raises(InterruptedError):
                 corrections.run_cycle(store, *inputs)
         corrections.run_cycle(store, *inputs)
-        return [bag(table.read()) for table in (store.snapshots, store.corrections, store.requests, store.outbox)]
+        tables = store.snapshots, store.corrections, store.requests, store.outbox, store.export_log
+        return [bag(table.read()) for table in tables]
 
     monkeypatch.setattr(Table, "_switch", switch_until_stopped)
     never_stopped, *stopped = run_together(spark, (partial(final_tables, writes) for writes in range(9)))

@@ -20,10 +20,10 @@ from tests.support import bag, dataset, frame
 FIELDS = [Field("a"), Field("b c.d")]
 
 
-def read(spark, file_format, *contents, **options):
+def read(spark, file_format, *contents):
     rows = [(f"file{number:03d}", content, len(content)) for number, content in enumerate(contents)]
     files = frame(spark, "file_name string, source binary, size_bytes bigint", rows)
-    found = read_files(files, file_format, FIELDS, **options)
+    found = read_files(files, file_format, FIELDS)
     return [row[2:] for row in found.orderBy("file_name", "row_no").collect()]
 
 
@@ -51,11 +51,19 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, rows):
     assert read(spark, FileFormat(skip_rows=0), text.getvalue().encode()) == [(a or None, b or None) for a, b in rows]
 
 
-@pytest.mark.parametrize("piece_bytes", [16, 17, 100])
-def test_a_large_single_line_file_is_shared_among_tasks(spark, piece_bytes):
-    rows = [(str(number), "x" * (number % 40) or None) for number in range(200)]
-    content = "title\nheader\n" + "".join(f"{a},{b or ''}\r\n" for a, b in rows)
-    assert read(spark, FileFormat(skip_rows=2, multiline=False), content.encode(), piece_bytes=piece_bytes) == rows
+@pytest.mark.parametrize("piece_bytes", [37, 500, 1 << 20])
+def test_a_single_line_file_is_numbered_alike_however_it_is_split(spark, configure, tmp_path, piece_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(piece_bytes)})
+    rows = [(number + 1, str(number), "x" * (number % 40) or None) for number in range(60)]
+    content = "a long title " * 4 + "\n\nheader\n" + "".join(f"{a},{b or ''}\r\n\n" for _, a, b in rows)
+    names = ["_hidden.csv", "a b+c%20[1]{x}.csv"]
+    for name in names:
+        (tmp_path / name).write_bytes(content.encode())
+    files = [(name, str(tmp_path / name), len(content)) for name in names]
+    files = frame(spark, "file_name string, source string, size_bytes bigint", files)
+    found = read_files(files, FileFormat(skip_rows=3, multiline=False), FIELDS)
+    assert bag(found) == bag((name, *row) for name in names for row in rows)
+    assert found.rdd.getNumPartitions() >= len(content) // piece_bytes
 
 
 def test_every_matching_archive_member_is_read(spark):
@@ -86,7 +94,7 @@ def test_an_unreadable_file_is_named(spark, file_format, content, message):
 def test_parquet_files_bind_by_name_and_keep_their_types(spark):
     first = parquet_file({"extra": [True], "b c.d": [1.5], "a": pa.array([1], pa.int32())})
     second = parquet_file({"a": range(2, 300), "b c.d": [None] * 298}, row_group_size=10)
-    found = read(spark, FileFormat("parquet"), first, second, piece_bytes=500)
+    found = read(spark, FileFormat("parquet"), first, second)
     assert found == [(1, 1.5, True), *((number, None, None) for number in range(2, 300))]
 
 
@@ -94,7 +102,7 @@ def test_parquet_types_and_spellings_that_spark_lacks(spark):
     content = parquet_file({"A": pa.array([2**32 - 1], pa.uint32()), "B C.D": pa.array([1999], pa.timestamp("ns"))})
     assert read(spark, FileFormat("parquet"), content) == [(2**32 - 1, datetime(1970, 1, 1, microsecond=1))]
     with pytest.raises(ValueError, match="reserved column names"):
-        read(spark, FileFormat("parquet"), parquet_file({"Row_No": [1]}))
+        read(spark, FileFormat("parquet"), parquet_file({"Updated_By": [1]}))
 
 
 def test_workbook_cells_in_all_their_spellings(spark):

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.definitions.datasets import Check, Field
+from feedwright.plans.loading import create_from_template
 from feedwright.sinks.staging import StagedBatch
+from feedwright.storage.tables import Table
 from feedwright.streaming import ingest, totals
 from feedwright.streaming.loading import StreamedLoad
 from feedwright.streaming.progress import Progress
@@ -136,3 +138,26 @@ def test_repeats_are_recognised_across_batches(spark, lake):
     inbox.replay_last_batch()
     expected = [(NEW.replace(minute=0), 2, 6, 2, 3, 1), (OLD.replace(minute=0), 1, 1, 0, 0, 1)]
     assert_same_rows(totals.hourly_health(counts.read()), expected)
+
+
+def test_streamed_rows_get_identities(spark, lake):
+    template = "CREATE TABLE items (id BIGINT, value STRING, serial BIGINT GENERATED ALWAYS AS IDENTITY)"
+    target = create_from_template(lake, template, "", "", "")
+    inbox = Inbox(spark, lake.root, FEED, StreamedLoad(dataset(*CHECKED), target).from_rows)
+    inbox.deliver(("a", OLD, 1, "1", "x"), ("a", OLD, 2, "2", "x"))
+    inbox.deliver(("b", NEW, 1, "1", "x"))
+    assert len({serial for (serial,) in target.read().select("serial").collect()} - {None}) == 3
+
+
+def test_a_batch_rewrites_only_the_totals_of_its_own_days(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "totals"), range_rows=2)
+
+    def start(rows, progress):
+        return totals.keep_totals(rows.groupBy("hour").count(), ["hour"], table, progress)
+
+    inbox = Inbox(spark, tmp_path, "hour timestamp_ntz", start)
+    inbox.deliver(*((NEW.replace(day=day),) for day in range(1, 11)))
+    before = set(table.read().inputFiles())
+    inbox.deliver((NEW.replace(day=5),))
+    assert len(before) == 5 and len(before - set(table.read().inputFiles())) == 1
+    assert_same_rows(table.read(), [(NEW.replace(day=day), 1 + (day == 5)) for day in range(1, 11)])
