@@ -49,7 +49,7 @@ def repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataF
     """
     role, position = F.col("role"), F.struct(F.col("doc_id").isNull(), *IDENTITY, "start")
     chunks = map_batches(identified(docs), lambda batches: _chunk_partition(batches, chunking.window), _CHUNKS)
-    # Tasks have marked their own later copies and scattered their digests, so a digest comes once per task.
+    # Tasks have marked their own later copies and scattered their digests, so a digest comes once per 16 MB of text.
     copies = Window.partitionBy("digest", "check")
     first, last = F.min(position).over(copies), F.max(position).over(copies)
     repeats = chunks.select(
@@ -178,7 +178,7 @@ def _passages(chunks: Column, min_words: int) -> Column:
 
 
 def _total_bytes(passages: Column) -> Column:
-    return F.aggregate(passages, F.lit(0).cast("long"), lambda total, passage: total + passage["end"] - passage["start"])
+    return F.aggregate(passages, F.lit(0).cast("long"), lambda total, each: total + each["end"] - each["start"])
 
 
 def _without(text: Column, passages: Column) -> Column:

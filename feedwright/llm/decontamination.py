@@ -37,6 +37,7 @@ _NUMBER = rf" (?:[0-9][^ ]*+|(?=[^ ]{{3,9}}+ )(?i:{'|'.join(NUMBER_WORDS)})(?= )
 _UNIT = rf" <number> (?i:(?:{'|'.join(UNITS)})(?:e?s)?)(?= )"
 _CURRENCY = rf" [{CURRENCY_SIGNS}] <"
 _NAME = r" \p{Lu}\p{Ll}[^ ]*+"
+_SLOTS = {_NUMBER: " <number>", _UNIT: " <number> <unit>", _CURRENCY: " <unit> <", _NAME: " <name>"}
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def canonicalize(rows: DataFrame) -> DataFrame:
     # Behind a generator, the optimizer cannot copy the costly expression into each of its uses.
     spaced = rows.withColumn("text", F.explode(F.array(F.concat_ws(" ", F.lit(""), tokens, F.lit("")))))
     template = F.col("text")
-    for pattern, slot in ((_NUMBER, " <number>"), (_UNIT, " <number> <unit>"), (_CURRENCY, " <unit> <"), (_NAME, " <name>")):
+    for pattern, slot in _SLOTS.items():
         template = F.regexp_replace(template, pattern, slot)
     both = F.struct(_split(F.col("text")).alias("words"), _split(template).alias("template"))
     return spaced.select("*", F.inline(F.array(both))).drop("text")

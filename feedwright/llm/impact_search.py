@@ -43,7 +43,8 @@ def integer_vectors(embeddings: DataFrame, scale: int, column: str = "embedding"
     values = F.col(column).cast("array<double>")
     is_finite = F.forall(values, lambda x: F.abs(x) < float("inf"))
     usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
-    return usable.select(F.col("vec_id").cast("long"), F.transform(values, lambda x: F.floor(scale * x)).alias("vector"))
+    scaled = F.transform(values, lambda x: F.floor(scale * x))
+    return usable.select(F.col("vec_id").cast("long"), scaled.alias("vector"))
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, tiling: Tiling = Tiling()) -> DataFrame:

@@ -48,7 +48,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words ``taken`` from each document for a mix of one and a half times the corpus, repeating none twice."""
+    """The words ``taken`` from each document for a mix of 1.5 times the corpus that holds none more than twice."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), RECIPE)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
@@ -84,7 +84,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is to be toxic. ``predicted`` uses the default threshold, ``rejected`` its language's."""
+    """How likely each document is to be toxic. ``predicted`` uses one threshold, ``rejected`` its language's."""
     judged = judge_documents(read_table(spark, data_dir, "documents"), data_dir)
     held_out = _toxicity_fold().alias("held_out")
     return judged.select("doc_id", held_out, "score", _predicted(DEFAULT_THRESHOLD), "threshold", "rejected")

@@ -39,7 +39,8 @@ class TokenGroupJoin:
         """Every linked pair of ``sets`` (``set_id``, ``tokens``) once, as ``left`` and a greater ``right``."""
         members = self._grouped(sets)
         pairs = self._open(self._qualifying(members), members.withColumn("node", F.col("set_id")), spanning=False)
-        return pairs.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct()
+        ordered = pairs.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+        return ordered.distinct()
 
     def connecting_links(self, sets: DataFrame) -> DataFrame:
         """Pairs ``left``, ``right`` that connect the same sets as all links do, without the square of a group's size.
@@ -73,9 +74,9 @@ class TokenGroupJoin:
         """Give each set a ``group_id``, and tell whether it ``follows``, that is links to, its group's leader.
 
         The token that ends a set's prefix is about as common as the set has near copies. Tokens about that common are
-        the ones those copies share, unlike rare edits and widespread boilerplate, so the least of them is an anchor that
-        the copies agree on. An anchor's leader is the set with the fewest edits. Its followers are one group, and the
-        anchor's other sets another.
+        the ones those copies share, unlike rare edits and widespread boilerplate, so the least of them is an anchor
+        that the copies agree on. An anchor's leader is the set with the fewest edits. Its followers are one group, and
+        the anchor's other sets another.
         """
         ranked = self._ranked(sets).withColumn("typical", F.element_at("counts", self._prefix()))
         typical = F.col("typical")
@@ -167,5 +168,6 @@ def _linked_nodes(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]
         holds[rows[inside], columns[inside] - start] = 1
         common += (holds[is_asking] @ holds[~is_asking].T).astype(np.int64)
     both_sizes = np.add.outer(sizes[is_asking], sizes[~is_asking], dtype=np.int64)
-    left, right = np.nonzero(_links(common, both_sizes, percent) & np.not_equal.outer(nodes[is_asking], nodes[~is_asking]))
-    return nodes[is_asking][left], nodes[~is_asking][right]
+    asking, members = nodes[is_asking], nodes[~is_asking]
+    left, right = np.nonzero(_links(common, both_sizes, percent) & np.not_equal.outer(asking, members))
+    return asking[left], members[right]

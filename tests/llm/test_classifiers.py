@@ -136,7 +136,8 @@ def test_thresholds_follow_each_language(spark):
 
 
 def test_toxicity_of_odd_rows(spark):
-    docs, labels = odd_corpus(spark), frame(spark, LABELS, [(1, 1, 0), (1, 1, 0), (2, 1, 0), (3, 1, None), (None, 1, 1)])
+    docs = odd_corpus(spark)
+    labels = frame(spark, LABELS, [(1, 1, 0), (1, 1, 0), (2, 1, 0), (3, 1, None), (None, 1, 1)])
     judged = toxicity.judge_toxicity(docs, labels)
     assert bag(judged, "threshold", "rejected") == {(0.7, False): len(ODD_ROWS)}
     assert bag(toxicity.drop_toxic(docs, judged)) == bag(docs)

@@ -53,7 +53,8 @@ def test_sample_corpus(spark, corpus_dir, corpus_sql):
 
     def sharing(width):
         items = set().union(*(windows(text, width) for (text,) in corpus_sql("SELECT text FROM benchmark")))
-        return {number for number, text in corpus_sql("SELECT doc_id, text FROM documents") if windows(text, width) & items}
+        texts = corpus_sql("SELECT doc_id, text FROM documents")
+        return {number for number, text in texts if windows(text, width) & items}
 
     rows = jobs.benchmark_contamination(spark, corpus_dir).collect()
     assert len(rows) == corpus_sql("SELECT count(*) FROM documents")[0][0]

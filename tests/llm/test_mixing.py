@@ -29,7 +29,8 @@ def assert_meets_targets(plan):
         by_source[row.source].append(row)
     sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
     for source, target in reshared(sizes).items():
-        rows, rate = sorted(by_source[source], key=lambda row: (row.size, row.doc_id or 0)), target / (sizes[source] or 1)
+        rows = sorted(by_source[source], key=lambda row: (row.size, row.doc_id or 0))
+        rate = target / (sizes[source] or 1)
         assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in rows)
         assert abs(sum(row.copies * row.size for row in rows) - target) <= rows[-1].size
         taken = 0

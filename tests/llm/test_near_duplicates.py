@@ -33,7 +33,8 @@ def roots_of(links, count):
 
 def tangled_texts():
     """Clusters near the threshold, a long chain, shared boilerplate, copies, and pairs at and just below 80 percent."""
-    chance, boilerplate, chain, edge = random.Random(0), prose(40, "boilerplate"), words(400, "chain"), words(15, "edge")
+    chance, boilerplate = random.Random(0), prose(40, "boilerplate")
+    chain, edge = words(400, "chain"), words(15, "edge")
     texts = [" ".join(chain[start : start + 100]) for start in range(0, 300, 7)]
     texts += [f"{boilerplate} {prose(chance.randint(1, 9), number)}" for number in range(60)]
     for cluster, size in enumerate((150, 20, 3, 2, 2)):

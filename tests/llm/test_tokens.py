@@ -35,7 +35,8 @@ def rows_scanned(rows):
 
 
 def test_stored_ids_of_the_sample_corpus(spark, as_if_large, corpus_dir, corpus_sql):
-    encoded = {number: [*ids_of(text), 0] for number, text in corpus_sql("SELECT doc_id, text FROM documents ORDER BY 1")}
+    texts = corpus_sql("SELECT doc_id, text FROM documents ORDER BY 1")
+    encoded = {number: [*ids_of(text), 0] for number, text in texts}
     expected = [
         (number, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
         for (number, ids), start in zip(encoded.items(), accumulate(map(len, encoded.values()), initial=0))
@@ -79,7 +80,8 @@ def test_counts_of_the_sample_corpus(spark, corpus_dir, corpus_sql):
 )
 def test_counts_of_odd_rows(spark, as_if_large, name, common):
     counts = count_tokens(odd_corpus(spark), tokenizer_path(name), common).select("doc_id", "n_bytes", "n_tokens")
-    assert_same_rows(counts, [(row[0], len((row[1] or "").encode()), len(ids_of(row[1], name))) for row in ODD_ROWS[1:]])
+    expected = [(row[0], len((row[1] or "").encode()), len(ids_of(row[1], name))) for row in ODD_ROWS[1:]]
+    assert_same_rows(counts, expected)
 
 
 def test_empty_table(spark):
