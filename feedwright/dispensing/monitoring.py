@@ -1,6 +1,6 @@
 """Watching the feeds and the order table for what would otherwise go unnoticed."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from feedwright.dispensing.tables import (
     read_datasets,
     read_table,
 )
+from feedwright.functions.times import compact_text_between
 from feedwright.operators import audits, ledger, pairing
 from feedwright.operators.cleaning import stack_labelled
 from feedwright.operators.expectations import forecast_daily_counts
@@ -109,6 +110,9 @@ def forecast_daily_volume(
     horizon: tuple[date, date] = (date(2024, 6, 1), date(2024, 6, 30)),
 ) -> DataFrame:
     """Each region's actual and expected lines for each day, so that a missing or doubled delivery stands out."""
-    lines = read_table(spark, data_dir, "order_lines").where(F.col("region").isNotNull())
+    days = *training, *horizon
+    first, last = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
+    in_spans = compact_text_between(F.col("order_date"), first, last)
+    lines = read_table(spark, data_dir, "order_lines").where(F.col("region").isNotNull() & in_spans)
     forecast = forecast_daily_counts(lines, "region", order_time().cast("date"), training, horizon)
     return forecast.toDF("region", "order_day", "actual_lines", "expected_lines")

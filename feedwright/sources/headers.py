@@ -78,7 +78,8 @@ def _headers(stream: BinaryIO, file_format: FileFormat) -> list[tuple[str, list[
     found = []
     for name, member in members(stream, file_format):
         line = next(lines_after(member, line_no - 1), b"") if line_no else b""
-        found.append((name, _fields(line.removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace"), file_format)))
+        text = line.removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace")
+        found.append((name, _fields(text, file_format)))
         if file_format.file_type == "csv_gz":
             read_to_end(member)
     return found

@@ -43,7 +43,8 @@ def normal(names):
 
 
 def drift_of(content, definition):
-    declared, by_name = [column["col_name"] for column in definition["column_defs"]], definition["file_type"] == "parquet"
+    declared = [column["col_name"] for column in definition["column_defs"]]
+    by_name = definition["file_type"] == "parquet"
     try:
         found = headers(content, definition)
     except Exception:
@@ -55,7 +56,8 @@ def drift_of(content, definition):
         if header != declared and not (same_names and by_name):
             position = next(end for end in range(1, 99) if header[:end] != declared[:end])
             missing, extra = [name for name in declared if name not in header], [n for n in header if n not in declared]
-            yield member, "reordered" if same_names else "different", header, missing, extra, None if by_name else position
+            problem = "reordered" if same_names else "different"
+            yield member, problem, header, missing, extra, None if by_name else position
 
 
 def test_header_drift(spark, large_data_dir):
@@ -90,7 +92,7 @@ def named_rows(content, definition):
 
 
 def typed(values, is_text):
-    present = [value for value in values if value == value and value not in (None, "", "None", "nan", "NaN", "nat", "NaT")]
+    present = [value for value in values if str(value) not in ("", "None", "nan", "NaN", "nat", "NaT")]
     for kind in ("int", "float", "bool") if is_text else ():
         if None not in (converted := [brute_force.convert({"col_name": "", "data_type": kind}, v) for v in present]):
             return converted
@@ -113,5 +115,6 @@ def test_undeclared_files(spark, sample_dir):
             values = typed([row.get(column) for row in rows], definition["file_type"] != "parquet")
             kind = kinds.get(type(values[0]), "string") if values else "string"
             total = pytest.approx(math.fsum(values)) if kind in ("int", "float") else None
-            assert found.pop((name, number)) == (column, kind, len(rows), len(rows) - len(values), len(set(values)), total)
+            counts = len(rows), len(rows) - len(values), len(set(values))
+            assert found.pop((name, number)) == (column, kind, *counts, total)
     assert not found

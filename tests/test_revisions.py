@@ -64,11 +64,13 @@ def test_rows_are_released_once_and_never_over_later_ones(spark, lake, monkeypat
     strict = dataset(Field("id", "int"), Field("value", "int", (Check("less_than", max_value=10),)), primary_key="id")
     lines = [("1", "50"), ("1", "1"), ("2", "2"), ("2", "60"), (None, "70"), ("3", "500")]
     feed = "file_name string, modified_at timestamp_ntz, row_no bigint, id string, value string"
-    judged = quality.judge(frame(spark, feed, [("a", NOW, n, *line) for n, line in enumerate(lines)]), strict, FILE_ORDER)
+    rows = frame(spark, feed, [("a", NOW, number, *line) for number, line in enumerate(lines)])
+    judged = quality.judge(rows, strict, FILE_ORDER)
     target, clean = lake.table("items"), quality.clean_rows(judged, strict, FILE_ORDER)
     load(target, clean, "append", columns=["id", "value"], clock=NOW, source="a")
     quarantine = lake.table("failed").replace(quality.quarantined_rows(judged))
-    release = partial(release_quarantined, target, quarantine, clean, strict.with_checks({"value": Check("less_than", max_value=99)}))
+    relaxed = strict.with_checks({"value": Check("less_than", max_value=99)})
+    release = partial(release_quarantined, target, quarantine, clean, relaxed)
     with monkeypatch.context() as stopping, pytest.raises(TypeError):
         stopping.setattr(Table, "replace", None)
         release(CLOCK)
@@ -76,7 +78,8 @@ def test_rows_are_released_once_and_never_over_later_ones(spark, lake, monkeypat
         release(CLOCK)
     expected = [(1, 1, NOW, "a", None, None), (2, 60, NOW, "a", CLOCK, "SYSTEM"), (None, 70, CLOCK, "a", None, None)]
     assert_same_rows(target.read(), expected)
-    assert bag(quarantine.read(), "id", "failed_checks") == bag([("3", ["value has values greater than or equal to 99"])])
+    reasons = ["value has values greater than or equal to 99"]
+    assert bag(quarantine.read(), "id", "failed_checks") == bag([("3", reasons)])
 
 
 @pytest.mark.parametrize(
@@ -105,9 +108,11 @@ def test_bounds_may_cut_through_hours(spark):
 
 def test_only_stale_periods_are_reissued(spark, lake):
     def sales(*lines):
-        return frame(spark, SALES, [(region, "Tea", Decimal(amount), 1, f"20240{m}15120000") for m, region, amount in lines])
+        rows = [(region, "Tea", Decimal(amount), 1, f"20240{month}15120000") for month, region, amount in lines]
+        return frame(spark, SALES, rows)
 
-    report = Report("Acme", "DB", "ACME", "SALES", "month", (Destination("csv", "x.csv", "Out/", include_header=False),))
+    destination = Destination("csv", "x.csv", "Out/", include_header=False)
+    report = Report("Acme", "DB", "ACME", "SALES", "month", (destination,))
     store, definitions = ReportStore.of(lake, report), report.as_frame(spark)
     then = partial(top_regions, sales((1, "North", 5), (2, "North", 5), (2, "South", 1), (3, "North", 5)))
     for month in (2, 3, 4):
