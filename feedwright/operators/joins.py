@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from feedwright.functions.columns import all_of, column, quoted
 from feedwright.operators.cleaning import stack
-from feedwright.storage.scratch import checkpoint
+from feedwright.storage.scratch import checkpoint_measured
 
 _HOT_KEY_SAMPLE = 0.01
 _MAX_SALTS = 1024
@@ -35,9 +35,8 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame):
-        self.rows = checkpoint(rows)
         sums = (f"coalesce(sum({_size_sql(quoted(field.name), field.dataType)}), 0)" for field in rows.schema)
-        self.count, *sizes = self.rows.selectExpr("count(*)", *sums).first()
+        self.rows, (self.count, *sizes) = checkpoint_measured(rows, [F.count("*"), *map(F.expr, sums)])
         self._column_bytes = dict(zip(rows.columns, sizes))
 
     def can_broadcast(self, columns: Sequence[str | Column]) -> bool:

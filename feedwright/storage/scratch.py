@@ -3,12 +3,12 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from feedwright.storage.files import locate
+from feedwright.storage.files import locate, under
 
 SETTING = "spark.checkpoint.dir"
 
@@ -27,15 +27,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A location in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A location that nothing else uses, in ``parent`` or else the shared folder."""
+    return under(parent or shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 @contextmanager
-def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a folder of our own in the shared folder, and remove it when the block ends."""
-    folder = new_folder(spark, purpose)
+def passing_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
+    """Make a ``new_folder`` of our own, and remove it when the block ends."""
+    folder = new_folder(spark, purpose, parent)
     system, path = locate(folder)
     system.create_dir(path)
     try:
@@ -51,6 +51,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_measured(rows: DataFrame, measures: Sequence[Column]) -> tuple[DataFrame, list]:
+    """``checkpoint``, and the values of aggregates over all rows, which are taken on the way without another job."""
+    observation, named = Observation(), {f"measure_{number}": each for number, each in enumerate(measures)}
+    stored = checkpoint(rows.observe(observation, *(measure.alias(name) for name, measure in named.items())))
+    values = observation.get
+    return stored, [values[name] for name in named]
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once, now, as Parquet below ``folder`` or else the shared folder.
 
