@@ -1,13 +1,15 @@
 """Putting named files together from a head, byte ranges of spools, and a tail.
 
-On a mounted file system, many tasks share the work for a large file. Elsewhere, one task streams the finished
-bytes, because such files can only be appended to. A workbook is always one task's, but has a bounded number of rows.
+Many tasks share the work for a large file. On a mounted file system they write into it together, and in a store that
+can join files, such as HDFS, each writes one part. Elsewhere, one task streams the finished bytes. A workbook is always
+one task's, but has a bounded number of rows.
 """
 
+import hashlib
 import logging
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -16,25 +18,30 @@ from pyspark.sql import functions as F
 
 from feedwright.sinks.spools import FILE_ID
 from feedwright.sinks.workbooks import MAX_SHEET_ROWS, write_workbook
+from feedwright.storage.concatenation import can_concatenate, concatenate
 from feedwright.storage.files import create, is_mounted, locate, read_range, size_of, under
-from feedwright.storage.scratch import checkpoint
+from feedwright.storage.scratch import checkpoint, checkpoint_measured, passing_folder
 from feedwright.storage.tasks import fan_out, per_file
 
 log = logging.getLogger(__name__)
 
 _CONTENT = ("head", "_segments", "tail")
 
+# Gives the location of a file's draft from its key.
+DraftOf = Callable[[str], str]
+
 
 def assemble(files: DataFrame, root: str, piece_bytes: int) -> DataFrame:
     """Write the files, those over ``piece_bytes`` in pieces, and return them with their ``size_bytes``."""
     is_workbook, size = F.col("_is_workbook"), F.col("_bytes")
-    in_pieces = (size > piece_bytes) & ~is_workbook & F.col("file_key").isNotNull() & is_mounted(root)
-    sheet = F.when(is_workbook, F.struct((F.col("row_count") + 1).alias("rows"), "file_key"))
-    count, with_key, size_bytes, any_in_pieces, longest = files.agg(
-        F.count("*"), F.count("file_key"), F.coalesce(F.sum(size), F.lit(0)), F.bool_or(in_pieces), F.max(sheet)
-    ).first()
-    if longest and longest.rows > MAX_SHEET_ROWS:
-        raise ValueError(f"{longest.file_key} would have {longest.rows:,} rows; a sheet holds {MAX_SHEET_ROWS:,}")
+    takes_pieces = is_mounted(root) or can_concatenate(files.sparkSession, root)
+    in_pieces = (size > piece_bytes) & ~is_workbook & F.col("file_key").isNotNull() & takes_pieces
+    sheet_rows = F.when(is_workbook, F.col("row_count") + 1)
+    measures = [F.count("*"), F.count("file_key"), F.coalesce(F.sum(size), F.lit(0)), F.max(in_pieces)]
+    measures += [F.max(sheet_rows), F.max_by("file_key", sheet_rows)]
+    files, (count, with_key, size_bytes, any_in_pieces, most_rows, longest) = checkpoint_measured(files, measures)
+    if most_rows and most_rows > MAX_SHEET_ROWS:
+        raise ValueError(f"{longest} would have {most_rows:,} rows; a sheet holds {MAX_SHEET_ROWS:,}")
     if with_key < count:
         log.warning("%d of %d files have no key of their own and are not written", count - with_key, count)
 
@@ -46,23 +53,49 @@ def assemble(files: DataFrame, root: str, piece_bytes: int) -> DataFrame:
 
 
 def _assemble_in_pieces(files: DataFrame, root: str) -> DataFrame:
-    """Copy every segment to its place in a draft file in parallel, then give the draft its name."""
-    draft = f".{uuid.uuid4().hex}.draft"
+    """Have many tasks make a draft of each file, then give the draft its name."""
+    if is_mounted(root):
+        draft_of = partial(_draft_beside, root, uuid.uuid4().hex)
+        _copy_pieces(files, partial(_write_piece, draft_of), "position")
+        return _published(files, root, draft_of)
+    with passing_folder(files.sparkSession, ".parts", parent=root) as folder:
+        draft_of = partial(_draft_in, folder)
+        _copy_pieces(files, partial(_write_part, draft_of), "part")
+        # Only names are handled here, and only those of files that are larger than a task's share.
+        for file_key, parts in files.select("file_key", F.size("_segments")).toLocalIterator():
+            draft = draft_of(file_key)
+            concatenate(files.sparkSession, [f"{draft}.{part}" for part in range(parts)], draft)
+        return checkpoint(_published(files, root, draft_of))
+
+
+def _copy_pieces(files: DataFrame, write: Callable[..., int], place: str) -> None:
+    """Call ``write`` for all segments in parallel, each with its ``place``: its byte position or its part number."""
     index, segment = F.col("pos"), F.col("col")
     earlier = Window.partitionBy("file_key").orderBy(index).rowsBetween(Window.unboundedPreceding, -1)
     position = F.coalesce(F.octet_length("head") + F.sum(segment["length"]).over(earlier), F.lit(0))
     segments = files.select("file_key", "head", "tail", F.size("_segments").alias("count"), F.posexplode("_segments"))
     pieces = segments.select(
         "file_key",
+        index.alias("part"),
         position.alias("position"),
         F.when(index == 0, F.col("head")).otherwise("").alias("head"),
         F.array(segment).alias("_segments"),
         F.when(index == F.col("count") - 1, F.col("tail")).otherwise("").alias("tail"),
     )
     spread = fan_out(pieces, ["file_key", "position"], *files.agg(F.sum(F.size("_segments")), F.sum("_bytes")).first())
-    write_piece = per_file(partial(_write_piece, root, draft), pa.int64())
-    checkpoint(spread.select(write_piece("file_key", "position", *_CONTENT)))
-    return files.withColumn("size_bytes", per_file(partial(_publish, root, draft), pa.int64())("file_key"))
+    checkpoint(spread.select(per_file(write, pa.int64())("file_key", place, *_CONTENT)))
+
+
+def _published(files: DataFrame, root: str, draft_of: DraftOf) -> DataFrame:
+    return files.withColumn("size_bytes", per_file(partial(_publish, root, draft_of), pa.int64())("file_key"))
+
+
+def _draft_beside(root: str, token: str, file_key: str) -> str:
+    return f"{under(root, file_key)}.{token}.draft"
+
+
+def _draft_in(folder: str, file_key: str) -> str:
+    return f"{folder}/{hashlib.sha256(file_key.encode()).hexdigest()}"
 
 
 def _chunks(head: str, segments: list[dict] | None, tail: str) -> Iterator[bytes]:
@@ -83,8 +116,8 @@ def _write_whole(root: str, file_key: str | None, is_workbook: bool, *content) -
         return stream.tell()
 
 
-def _write_piece(root: str, draft: str, file_key: str, position: int, *content) -> int:
-    system, path = locate(under(root, file_key) + draft)
+def _write_piece(draft_of: DraftOf, file_key: str, position: int, *content) -> int:
+    system, path = locate(draft_of(file_key))
     system.create_dir(posixpath.dirname(path))
     open(path, "ab").close()
     with open(path, "r+b") as stream:
@@ -93,10 +126,17 @@ def _write_piece(root: str, draft: str, file_key: str, position: int, *content)
         return stream.tell()
 
 
-def _publish(root: str, draft: str, file_key: str) -> int:
-    location = under(root, file_key)
+def _write_part(draft_of: DraftOf, file_key: str, part: int, *content) -> int:
+    with create(f"{draft_of(file_key)}.{part}") as stream:
+        stream.writelines(_chunks(*content))
+        return stream.tell()
+
+
+def _publish(root: str, draft_of: DraftOf, file_key: str) -> int:
+    location, draft = under(root, file_key), draft_of(file_key)
     system, path = locate(location)
     # The draft is gone if an earlier attempt of this task got this far.
-    if size_of(location + draft) is not None:
-        system.move(path + draft, path)
+    if size_of(draft) is not None:
+        system.create_dir(posixpath.dirname(path))
+        system.move(locate(draft)[1], path)
     return size_of(location)

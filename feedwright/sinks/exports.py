@@ -15,7 +15,7 @@ from feedwright.operators.ordering import sort_evenly
 from feedwright.sinks.assembly import assemble
 from feedwright.sinks.layouts import Layout
 from feedwright.sinks.spools import AMOUNT_TYPE, FILE_ID, spool_records
-from feedwright.storage.scratch import checkpoint, passing_folder
+from feedwright.storage.scratch import passing_folder
 from feedwright.storage.tasks import BYTES_PER_TASK
 
 _TOTAL_TYPE = "decimal(38,2)"
@@ -58,7 +58,7 @@ def write_files(
             contents = contents.withColumn("file_key", F.col(FILE_ID))
         else:
             contents = files.withColumn(FILE_ID, file_id).join(contents, FILE_ID, "left")
-        return assemble(checkpoint(_framed(contents, layout)), root, piece_bytes)
+        return assemble(_framed(contents, layout), root, piece_bytes)
 
 
 def write_file(rows: DataFrame, root: str, file_key: str, layout: Layout, **options) -> DataFrame:

@@ -24,7 +24,7 @@ from feedwright.sinks.exports import write_file
 from feedwright.sinks.layouts import csv_layout
 from feedwright.sources.drops import FolderDrop
 from feedwright.sources.readers import read_files
-from feedwright.storage import files, scratch
+from feedwright.storage import concatenation, files, scratch
 from tests.support import assert_matches_sql, dataset, frame
 
 
@@ -96,6 +96,44 @@ def test_files_can_be_written_listed_and_read_by_uri(spark, tmp_path, monkeypatc
     assert read.groupBy("file_name").count().collect() == [("a/1%.csv", 1000)]
 
 
+def test_a_store_that_joins_files_gets_one_part_for_each_task(spark, tmp_path, monkeypatch):
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setitem(files._remote_roots, "hdfs://store/", (store, "store"))
+    on_disk, part_sizes = concatenation.hadoop_path, {}
+
+    def in_stand_in(session, location):
+        part_sizes.update((path.name, path.stat().st_size) for path in tmp_path.glob("store/out/.parts-*/*"))
+        system, path = on_disk(session, location.replace("hdfs://", f"{tmp_path}/"))
+        return system.getRaw(), path
+
+    monkeypatch.setattr(concatenation, "hadoop_path", in_stand_in)
+    rows = spark.range(10_000, 22_000, numPartitions=12)
+    written = write_file(rows, "hdfs://store/out", "ids.csv", csv_layout(rows.schema), in_order=True, piece_bytes=100)
+    expected = "".join(f"{line}\r\n" for line in ["id", *range(10_000, 22_000)]).encode()
+    assert {path.name: path.read_bytes() for path in (tmp_path / "store/out").iterdir()} == {"ids.csv": expected}
+    assert written.first().size_bytes == len(expected)
+    assert sorted(part_sizes.values()) == [7000] * 11 + [7004]
+
+
+def test_a_lookup_is_stored_and_measured_in_one_job_whatever_is_retried(spark):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the first attempt dies")
+
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "lookup")
+    lookup = Lookup(spark.range(30_000, numPartitions=2).mapInArrow(die_once, "id bigint"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert lookup.count == 30_000 and len(context.statusTracker().getJobIdsForGroup("lookup")) == 1
+
+
+def test_a_lookup_without_rows_is_measured(spark):
+    ids = spark.range(10)
+    empty = [ids.limit(0), ids.where("id < 0"), ids.join(ids.where("id < 0").distinct(), "id")]
+    assert [Lookup(rows).count for rows in empty] == [0, 0, 0]
+
+
 def test_a_failed_write_leaves_no_trace_of_a_file(tmp_path):
     with pytest.raises(RuntimeError), files.create(str(tmp_path / "a.csv")) as stream:
         stream.write(b"half")
