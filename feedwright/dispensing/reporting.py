@@ -14,7 +14,7 @@ from feedwright.dispensing.sales import order_time, top_regions, top_regions_bet
 from feedwright.dispensing.tables import CLOCK, REPORT_VALUES, read_table, report_store
 from feedwright.functions.columns import choose
 from feedwright.functions.names import restatement_name
-from feedwright.functions.periods import BOUNDS, END, FREQUENCIES, START, period_due, target_date
+from feedwright.functions.periods import BOUNDS, END, START, period_due, target_date
 from feedwright.functions.times import hour_start, moment
 from feedwright.operators import export_log
 from feedwright.operators.cleaning import stack
@@ -158,7 +158,7 @@ def backfill_hourly_report(spark: SparkSession, data_dir: str, clock: datetime =
 
 def backfill_calendar_reports(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Snapshot the best regions of every day, week, month, quarter, half-year and year that has orders."""
-    frequencies = [frequency for frequency in FREQUENCIES if frequency != "hour"]
+    frequencies = ["day", "week", "month", "quarter", "half_year", "year"]
     return _backfill(spark, data_dir, frequencies, clock).select("frequency", *BOUNDS, *REPORT_VALUES)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.columns import choose, compiled_apart
 from feedwright.functions.times import hour_start, interval, midnight, moment
 
-FREQUENCIES = ("hour", "day", "week", "month", "quarter", "half_year", "year")
+FREQUENCIES = ("hour", "day", "week", "month", "quarter", "half_year", "year", "decade", "century")
 WEEKDAYS = ("MONDAY", "TUESDAY", "WEDNESDAY", "THURSDAY", "FRIDAY", "SATURDAY", "SUNDAY")
 START, END = BOUNDS = ("report_start_date", "report_end_date")
 
@@ -24,6 +24,8 @@ HALF_YEAR_MONTH = 4
 
 _MONDAY, _FRIDAY = WEEKDAYS.index("MONDAY"), WEEKDAYS.index("FRIDAY")
 _MONTHS_IN = {"month": 1, "quarter": 3, "half_year": 6, "year": 12}
+# The length in years of the long calendars, and a year in which one of their periods begins.
+_YEARS_IN = {"decade": (10, 2000), "century": (100, 2001)}
 
 
 class Period(NamedTuple):
@@ -66,12 +68,16 @@ def period_holding(frequency: str, time: Column, start_of_week: Column | str = "
         numbers = {name: F.lit(number) for number, name in enumerate(WEEKDAYS)}
         first_weekday = choose(F.upper(F.lit(start_of_week)), numbers, "weekday")
         return _days(F.date_sub(day, F.pmod(F.weekday(day) - first_weekday, F.lit(7))), 7)
+    if frequency in _YEARS_IN:
+        years, first_year = _YEARS_IN[frequency]
+        start = F.add_months(F.trunc(day, "year"), -12 * F.pmod(F.year(day) - first_year, F.lit(years)))
+        return _months(start, 12 * years)
     if frequency not in _MONTHS_IN:
         raise ValueError(f"Unknown frequency {frequency!r}; choose from {FREQUENCIES}")
     months = _MONTHS_IN[frequency]
     first_month = HALF_YEAR_MONTH if frequency == "half_year" else 1
     start = F.add_months(F.trunc(day, "month"), -F.pmod(F.month(day) - first_month, F.lit(months)))
-    return _until(midnight(start), midnight(F.add_months(start, months)))
+    return _months(start, months)
 
 
 def period_due(frequency: Column | str, as_of: Column, start_of_week: Column | str = "MONDAY") -> Column:
@@ -79,7 +85,7 @@ def period_due(frequency: Column | str, as_of: Column, start_of_week: Column | s
 
     hour: the clock hour two hours back, but the whole night in the hour after opening. day: yesterday,
     but Friday to Sunday on a Monday. week, month, half_year: the last completed one. quarter: that of the
-    date a month back, which may be unfinished. year: the current one.
+    date a month back, which may be unfinished. year, decade, century: the current one.
     """
     if isinstance(frequency, Column):
         cases = {name: period_due(name, as_of, start_of_week) for name in FREQUENCIES}
@@ -130,6 +136,10 @@ def _days(first: Column, count: Column | int) -> Column:
     return _until(midnight(first), midnight(F.date_add(first, count)))
 
 
+def _months(first: Column, count: int) -> Column:
+    return _until(midnight(first), midnight(F.add_months(first, count)))
+
+
 def _clock_hour(time: Column) -> Column:
     start = hour_start(time)
     return _until(start, start + interval("1 hour"))

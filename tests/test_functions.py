@@ -38,6 +38,9 @@ def evaluate(spark, function, inputs, data_type="string"):
         ("hour", "MONDAY", "2024-03-12 09:15", "2024-03-12 07:00", "2024-03-12 08:00"),
         ("hour", "MONDAY", "2024-03-10 04:15", "2024-03-10 02:00", "2024-03-10 03:00"),
         ("year", "MONDAY", "2024-03-12", "2024-01-01", "2025-01-01"),
+        ("decade", "MONDAY", "2029-12-31 23:59", "2020-01-01", "2030-01-01"),
+        ("decade", "MONDAY", "2030-01-01", "2030-01-01", "2040-01-01"),
+        ("century", "MONDAY", "2024-03-12", "2001-01-01", "2101-01-01"),
     ],
 )
 def test_period_due(spark, frequency, weekday, as_of, start, next_start):
