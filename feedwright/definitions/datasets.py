@@ -8,6 +8,8 @@ from dataclasses import dataclass, fields, replace
 from datetime import datetime
 from typing import Any
 
+from feedwright.definitions.warehouses import Warehouse
+
 # Each rule, with the settings that it needs.
 RULES = {
     "not_null": (),
@@ -164,7 +166,8 @@ class Dataset:
     counts only once its trigger file has arrived. Files modified before ``date_start`` are ignored.
 
     Without ``column_defs``, the first run takes names and types from its files. With ``check_headers``, a file whose
-    header disagrees with the columns fails the run instead of being bound by position.
+    header disagrees with the columns fails the run instead of being bound by position. With a ``warehouse``, the target
+    is a table of that SQL database instead of the lake.
 
     ``quality_hook`` replaces the declared checks: see ``operators.quality.judge``. ``transform_hook``
     reshapes each file's clean rows before staging: see ``operators.hooks.FileRows``.
@@ -189,6 +192,7 @@ class Dataset:
     check_headers: bool = False
     quality_hook: Callable | None = None
     transform_hook: Callable | None = None
+    warehouse: Warehouse | None = None
 
     def __post_init__(self) -> None:
         require_one_of("source kind", self.source_kind, SOURCE_KINDS)
@@ -239,4 +243,6 @@ class Dataset:
         settings["column_defs"] = tuple(map(Field.from_dict, settings.get("column_defs", ())))
         if "date_start" in settings:
             settings["date_start"] = datetime.fromisoformat(str(settings["date_start"]))
+        if "warehouse" in settings:
+            settings["warehouse"] = Warehouse.from_dict(settings["warehouse"])
         return cls(**settings, file_format=FileFormat(**reading))

@@ -1,7 +1,8 @@
 """The results of ``reporting`` in DuckDB's SQL."""
 
 from feedwright.dispensing.extracts_sql import csv_record
-from feedwright.dispensing.tables_sql import CLOCK, TIMED_LINES, VALUES
+from feedwright.dispensing.order_loads_sql import MERGED_BY_LINE
+from feedwright.dispensing.tables_sql import CLOCK, TIMED_LINES, VALUES, real_time
 
 BOUNDS = "report_start_date, report_end_date"
 SAME_REPORT = """
@@ -111,6 +112,20 @@ WITH {_ranked_between("2024-04-01", "2024-07-01")}
 SELECT {VALUES} FROM ranked ORDER BY region_rank, total_sales DESC NULLS LAST
 """
 
+_FEED_BY_PERIOD = f"""
+SELECT * FROM (SELECT *, {real_time("order_date")} AS order_time FROM last_rows)
+JOIN periods ON order_time BETWEEN report_start_date AND report_end_date
+"""
+TOP_REGIONS_OF_MERGED_FEED = f"""
+WITH {MERGED_BY_LINE},
+periods (frequency, {BOUNDS}) AS (
+    VALUES ('month', TIMESTAMP '2024-06-01', TIMESTAMP '2024-06-30 23:59:59.999999'),
+           ('decade', TIMESTAMP '2020-01-01', TIMESTAMP '2029-12-31 23:59:59.999999')
+),
+{_ranked(_FEED_BY_PERIOD, f"frequency, {BOUNDS}")}
+SELECT frequency, {BOUNDS}, {VALUES} FROM ranked
+"""
+
 SCHEDULED_RUN = f"runs AS (SELECT *, {CLOCK} AS as_of FROM report_defs WHERE enabled), {_DUE}, {_RENDERED}"
 
 SCHEDULED_FILES = f"""

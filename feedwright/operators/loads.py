@@ -135,6 +135,16 @@ class Upsert:
         changes = set_where(changes, F.col("_resent"), update_stamp(clock)).drop("_resent")
         return cls(Lookup(changes), keyless, key, clock)
 
+    @property
+    def stamp(self) -> dict[str, Column]:
+        """The audit values that an overwritten row gets."""
+        return update_stamp(self.clock) if self.clock else {}
+
+    def overwritten(self, columns: Sequence[str]) -> list[str]:
+        """Those of a target's columns that take the values of a matching change."""
+        given = set(self.changes.rows.columns) - {*self.key, *(AUDIT_COLUMNS if self.clock else ())}
+        return [name for name in columns if name in given]
+
     def keys(self) -> DataFrame:
         """The key columns of all rows to be merged."""
         return stack(rows.select(*map(column, self.key)) for rows in (self.changes.rows, self.keyless))
@@ -146,11 +156,9 @@ class Upsert:
     def merged(self, target: DataFrame) -> DataFrame:
         """The target's rows and columns afterwards."""
         key, null_safe, new = self.key, len(self.key) > 1, F.col(_NEW)
-        protected, stamp = (AUDIT_COLUMNS, update_stamp(self.clock)) if self.clock else ((), {})
-        given = set(self.changes.rows.columns) - {*key, *protected}
-        overwritten = [name for name in target.columns if name in given]
+        overwritten = self.overwritten(target.columns)
         assignments = {name: new[name] for name in overwritten}
-        assignments |= {name: value for name, value in stamp.items() if name in target.columns}
+        assignments |= {name: value for name, value in self.stamp.items() if name in target.columns}
 
         new_values = F.struct(F.lit(True).alias("_matched"), *map(column, overwritten)).alias(_NEW)
         joined = self.changes.attach(target, key, columns=[new_values], null_safe=null_safe)

@@ -26,7 +26,7 @@ from feedwright.operators.joins import Lookup
 from feedwright.operators.ledger import EMPTY_SOURCE, LANDED_HERE, is_loaded, is_staged
 from feedwright.operators.pairing import by_first_window, pair_with_triggers
 from feedwright.plans.dataset_ledger import DatasetLedger
-from feedwright.plans.loading import create_like, merge, positional_fields, with_identities
+from feedwright.plans.loading import create_like, merge, positional_fields, target_of, with_identities
 from feedwright.sinks.landing import copy_to_raw
 from feedwright.sinks.staging import StagedBatch
 from feedwright.sources.drops import Drop, list_files
@@ -35,7 +35,7 @@ from feedwright.sources.inference import field_for, infer_fields
 from feedwright.sources.raw import RawFiles, RawLayer
 from feedwright.sources.triggers import trigger_fields
 from feedwright.storage.lake import Lake
-from feedwright.storage.scratch import checkpoint
+from feedwright.storage.scratch import checkpoint, materialize, passing_folder
 from feedwright.storage.tables import as_schema, no_rows
 from feedwright.storage.tasks import run_together
 
@@ -82,7 +82,7 @@ class Ingest:
         self.raw = raw or RawFiles(lake.raw)
         self.folder_per_file = folder_per_file
         self.ledger = DatasetLedger(lake, dataset)
-        self.target = lake.table(*dataset.target_name)
+        self.target = target_of(lake, dataset)
         self._applied_mark = f"applied:{dataset.storage_prefix.lower()}"
 
     def run(self, drop: Drop, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
@@ -209,7 +209,15 @@ class Ingest:
         files = Lookup(ledger.number_for_staging(available, self.dataset, highest))
 
         dataset = self._definition_for(files.rows)
-        judged = checkpoint(quality.judge(self.raw.rows(dataset, files), dataset, _FILE))
+        with passing_folder(self.lake.spark, "staging") as folder:
+            judged = materialize(quality.judge(self.raw.rows(dataset, files), dataset, _FILE), folder)
+            batch = self._write_batch(judged, dataset, files)
+        self.ledger.record_staged(batch, highest)
+        log.info("Staged %d files of %s as batch %s", files.count, self.dataset.dataset, batch.batch_id)
+        return batch.files.read().select(as_schema(STAGED_FILES_SCHEMA).names)
+
+    def _write_batch(self, judged: DataFrame, dataset: Dataset, files: Lookup) -> StagedBatch:
+        """Store the clean rows, the failed rows and the outcome of each file."""
         labelled = partial(files.attach, on=_FILE, columns=_FILE_LABELS)
         clean = labelled(quality.clean_rows(judged, dataset, _FILE))
         if self.target.exists:
@@ -230,9 +238,7 @@ class Ingest:
         }
         counted = files.rows.join(quality.verdict_counts(judged, _FILE), _FILE, "left")
         batch.files.replace(counted.withColumns(outcome).fillna(0, _ROW_COUNTS))
-        self.ledger.record_staged(batch, highest)
-        log.info("Staged %d files of %s as batch %s", files.count, self.dataset.dataset, batch.batch_id)
-        return batch.files.read().select(as_schema(STAGED_FILES_SCHEMA).names)
+        return batch
 
     def _definition_for(self, files: DataFrame) -> Dataset:
         """The dataset with the columns that these files are read by. Headers are checked here, if it asks for that."""

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import CharType, StringType, StructField, StructType, VarcharType
 
-from feedwright.definitions.datasets import AUDIT_COLUMNS, key_columns, require_load_mode
+from feedwright.definitions.datasets import AUDIT_COLUMNS, Dataset, key_columns, require_load_mode
 from feedwright.functions.columns import column
 from feedwright.operators import loads
 from feedwright.operators.loads import AUDIT_SCHEMA, Upsert
+from feedwright.sinks.database_tables import DatabaseTable
 from feedwright.storage.lake import Lake
 from feedwright.storage.tables import Marks, Table
 
@@ -27,6 +28,15 @@ _IDENTITY_CLAUSE = re.compile(r"\bGENERATED\s+(?:ALWAYS|BY\s+DEFAULT)\s+AS\s+IDE
 _IDENTITY = "identity"
 _SOURCE = "_source"
 
+Target = Table | DatabaseTable
+
+
+def target_of(lake: Lake, dataset: Dataset) -> Target:
+    """The table that a dataset loads: in its warehouse if it names one, or else in the lake."""
+    if dataset.warehouse:
+        return DatabaseTable.of(lake.spark, dataset.warehouse, *dataset.target_name, indexed=dataset.key)
+    return lake.table(*dataset.target_name)
+
 
 def create_from_template(
     lake: Lake, template: str, database: str, schema: str, table: str, required: str | None = None
@@ -48,7 +58,7 @@ def create_from_template(
     return lake.table(*statement[1].split(".")).create(StructType([*own, *fixed]))
 
 
-def create_like(table: Table, fields: Sequence[StructField]) -> Table:
+def create_like(table: Target, fields: Sequence[StructField]) -> Target:
     """Create the table with the given columns and the audit columns, unless it exists."""
     if table.exists:
         return table
@@ -57,7 +67,7 @@ def create_like(table: Table, fields: Sequence[StructField]) -> Table:
 
 
 def load(
-    table: Table,
+    table: Target,
     batch: DataFrame,
     mode: str,
     *,
@@ -102,9 +112,12 @@ def load(
         write(with_identities(table, loads.widen(rows, schema)), marks)
 
 
-def merge(table: Table, upsert: Upsert, marks: Marks = None) -> None:
-    """Apply an upsert to a stored table, reading and rewriting only the ranges of its first key column that it hits."""
-    table.rewrite(upsert.key[0], upsert.keys(), lambda rows: with_identities(table, upsert.merged(rows)), marks)
+def merge(table: Target, upsert: Upsert, marks: Marks = None) -> None:
+    """Apply an upsert. Of a lake's table, only the ranges of the first key column that it hits are rewritten."""
+    if isinstance(table, DatabaseTable):
+        table.merge(upsert, marks)
+    else:
+        table.rewrite(upsert.key[0], upsert.keys(), lambda rows: with_identities(table, upsert.merged(rows)), marks)
 
 
 def positional_fields(schema: StructType, given: Sequence[str] = ()) -> list[StructField]:
@@ -113,7 +126,7 @@ def positional_fields(schema: StructType, given: Sequence[str] = ()) -> list[Str
     return [field for field in schema if field.name.lower() not in skipped and not _is_identity(field)]
 
 
-def with_identities(table: Table, rows: DataFrame) -> DataFrame:
+def with_identities(table: Target, rows: DataFrame) -> DataFrame:
     """Fill the table's identity column where it is null, with unique numbers above all stored ones.
 
     The numbers have gaps, which lets every task draw its own without a shuffle.

@@ -1,13 +1,31 @@
 """An external SQL database, reached through JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from feedwright.functions.columns import quoted
 from feedwright.storage.files import locate
 from feedwright.storage.scratch import checkpoint, new_folder
+from feedwright.storage.tables import no_rows
+
+
+class Statement(NamedTuple):
+    """SQL that returns no rows, with a text value for each ``?``."""
+
+    sql: str
+    values: Sequence[str] = ()
+
+
+def identifier(name: str) -> str:
+    """A column's name, quoted as in standard SQL."""
+    return '"' + name.replace('"', '""') + '"'
 
 
 @dataclass(frozen=True)
@@ -26,6 +44,46 @@ class Database:
         # More writers only wait for each other in this database.
         return cls(spark, f"jdbc:derby:{folder};create=true", connections=4)
 
+    def has_table(self, table: str) -> bool:
+        """Whether there is a table with this unquoted name, which may have a schema and a catalog."""
+        with closing(self._connect()) as connection:
+            catalogue = connection.getMetaData()
+            if catalogue.storesUpperCaseIdentifiers():
+                table = table.upper()
+            elif catalogue.storesLowerCaseIdentifiers():
+                table = table.lower()
+            catalog, schema, name = [None, None, *table.split(".")][-3:]
+            schema = schema or connection.getSchema()
+            # The names are taken as patterns, in which an underscore matches any character.
+            found = catalogue.getTables(catalog, schema, name, None)
+            while found.next():
+                if (found.getString("TABLE_SCHEM"), found.getString("TABLE_NAME")) == (schema, name):
+                    return True
+            return False
+
+    def create(self, table: str, schema: StructType, text_widths: Mapping[str, int]) -> None:
+        """Create an empty table. Text has no length limit unless ``text_widths`` gives its column one."""
+        widths = (f"{quoted(name)} VARCHAR({width})" for name, width in text_widths.items() if name in schema.names)
+        writer = no_rows(self.spark, schema.toNullable()).write
+        if types := ", ".join(widths):
+            writer = writer.option("createTableColumnTypes", types)
+        writer.jdbc(self.url, table, "errorifexists", dict(self.properties))
+
+    def transact(self, statements: Iterable[Statement]) -> None:
+        """Have the database run statements in order, all or none of them."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for sql, values in statements:
+                    with closing(connection.prepareStatement(sql)) as prepared:
+                        for number, value in enumerate(values, start=1):
+                            prepared.setString(number, value)
+                        prepared.executeUpdate()
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
     def append(self, rows: DataFrame, table: str, batch_rows: int = 1000, row_id: str | None = None) -> None:
         """Append rows in batches over parallel connections, creating the table if it is missing.
 
@@ -48,10 +106,19 @@ class Database:
         reader = self.spark.read.format("jdbc").options(url=self.url, preferTimestampNTZ="true", fetchsize="10000")
         reader = reader.options(**self.properties)
         if split_on:
-            bounds = f'(SELECT MIN("{split_on}") AS low, MAX("{split_on}") AS high FROM ({sql}) queried) bounds'
+            name = identifier(split_on)
+            bounds = f"(SELECT MIN({name}) AS low, MAX({name}) AS high FROM ({sql}) queried) bounds"
             low, high = reader.load(dbtable=bounds).first()
             if low is not None:
                 reader = reader.options(
-                    partitionColumn=split_on, lowerBound=low, upperBound=high + 1, numPartitions=self.connections
+                    partitionColumn=split_on, lowerBound=low, upperBound=high, numPartitions=self.connections
                 )
         return reader.load(dbtable=f"({sql}) queried")
+
+    def _connect(self) -> JavaObject:
+        """A connection for statements that move no rows, for which Spark has no call of its own."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        return java.sql.DriverManager.getConnection(self.url, properties)
