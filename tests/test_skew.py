@@ -2,10 +2,13 @@
 
 import re
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from feedwright.operators import joins
 from feedwright.operators.joins import Lookup, join_on
 from feedwright.operators.loads import Upsert
 from feedwright.operators.ordering import sort_evenly, walk_groups, with_position
@@ -67,6 +70,14 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, skewed, configur
     assert "Broadcast" not in plan_of(lookup(5000).matching(keys, ["key"]), capsys)
 
 
+def test_a_large_upsert_looks_for_hot_keys_once(spark, as_if_large, monkeypatch):
+    sampler = Mock(wraps=joins._hot_hashes)
+    monkeypatch.setattr(joins, "_hot_hashes", sampler)
+    target, batch = (spark.range(first, first + 100).withColumn("value", F.lit(first)) for first in (0, 50))
+    assert Upsert.of_batch(batch, ["id"]).merged(target).count() == 150
+    assert sampler.call_count == 1
+
+
 def test_a_batch_too_large_to_broadcast_shuffles_only_the_rows_it_matches(spark, configure, capsys):
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     target = spark.range(ROWS).select("id", F.lit("old").alias("value"))

@@ -1,7 +1,9 @@
-"""Small cases of the review jobs whose results were worked out by hand."""
+"""Small cases of the review and monitoring jobs whose results were worked out by hand."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from decimal import Decimal
 
+from feedwright.dispensing import monitoring
 from feedwright.operators import corrections, export_log
 from feedwright.operators.corrections import REQUESTS_SCHEMA
 from feedwright.operators.export_log import EXPORT_LOG_SCHEMA
@@ -110,3 +112,24 @@ def test_the_history_keeps_repeats_and_marks_each_files_newest_export(spark):
         history.select("history_no", "file_name", "report_run_id", "is_latest"),
         [(1, "f", "r3", True), (2, "f", "r3", False), (3, "g", "r2", True), (4, "f", "r1", False)],
     )
+
+
+def test_a_late_line_that_moves_changes_both_months(spark, monkeypatch):
+    schema = "line_id bigint, region string, order_date string, sales_amount decimal(18,2)"
+    may, june = "20240531235959", "20240601000000"
+    stored = [(1, "North", may, Decimal(10)), (1, "North", may, Decimal(10)), (2, "South", may, Decimal(5))]
+    delivered = [
+        (1, "North", june, Decimal(7), TWO, "b", 1),
+        (1, "West", may, Decimal(99), ONE, "a", 9),
+        (2, "South", may, Decimal(5), ONE, "a", 1),
+        (None, None, june, Decimal(3), ONE, "a", 2),
+    ]
+    feed = frame(spark, f"{schema}, modified_at timestamp_ntz, file_name string, row_no bigint", delivered)
+    monkeypatch.setattr(monitoring, "read_table", lambda *_: frame(spark, schema, stored))
+    monkeypatch.setattr(monitoring, "clean_branch_rows", lambda *_: feed)
+    expected = [
+        (date(2024, 5, 1), "North", 2, 0, 20, 0),
+        (date(2024, 6, 1), "North", 0, 2, 0, 14),
+        (date(2024, 6, 1), None, 0, 1, 0, 3),
+    ]
+    assert_same_rows(monitoring.late_data_impact(spark, "unused"), expected)
