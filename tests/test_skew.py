@@ -1,7 +1,6 @@
 """Joins and ordered operations must give plain Spark's results while spreading a hot key over many tasks."""
 
 import re
-
 from unittest.mock import Mock
 
 import pytest
