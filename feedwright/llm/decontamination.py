@@ -3,7 +3,8 @@
 Texts and items are reduced to templates: "Tom ran 5 km." and "Mia ran 12 miles." are both ``<name> ran <number>
 <unit>``. Windows of templates are hashed and joined, and so are windows of the plain words, which find copies in any
 case. The matching windows of one alignment then have their slots checked. A re-parameterised item replaces each value
-by one other value throughout; text that only shares its phrasing does not.
+by one other value throughout; text that only shares its phrasing does not. A window that is copied word for word counts
+whatever became of the slots around it.
 
 Everything here is built-in Spark SQL, and no Python runs on executors.
 """
@@ -47,7 +48,8 @@ class Matching:
     Windows are ``window`` words long. A shorter item is one window, and one under ``min_item_words`` is no evidence
     of anything. A document is contaminated by an item if consistent windows cover ``min_words`` of the item's words,
     or the share ``min_coverage``. An alignment is consistent if, of its distinct pairs of item value and document
-    value, the share ``min_consistency`` could belong to a one-to-one replacement.
+    value, the share ``min_consistency`` could belong to a one-to-one replacement. Of any other alignment, only the
+    windows that are copied word for word count.
 
     Up to ``max_broadcast_windows`` window hashes, of 8 bytes each, are broadcast. More are joined by a shuffle.
     """
@@ -91,9 +93,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     windows = _with_starts(windows).withColumn("key", F.explode(F.array(*_window_keys(matching.window))))
     found = windows.join(keys, "key", "left_semi").select(*IDENTITY, "key", "start", _window("words").alias("words"))
 
-    alignments = _alignments(found.join(index, "key")).where(F.col("consistency") >= matching.min_consistency)
     covered = (
-        alignments.withColumn("place", F.explode("places"))
+        _alignments(found.join(index, "key"), matching.min_consistency)
+        .withColumn("place", F.explode("places"))
         .groupBy(*IDENTITY, "item_id", "item_hash", "item_size")
         .agg(F.count_distinct("place").alias("matched_words"), F.max("reparameterised").alias("reparameterised"))
         .withColumn("coverage", F.col("matched_words") / F.col("item_size"))
@@ -164,20 +166,23 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _alignments(matches: DataFrame) -> DataFrame:
-    """Gather the windows that lay an item over a document at one shift. No list here is longer than that item."""
+def _alignments(matches: DataFrame, min_consistency: float) -> DataFrame:
+    """The ``places`` of an item that count as found in a document at one shift. No list is longer than that item."""
     paired = F.arrays_zip(F.col("item_words").alias("old"), F.col("words").alias("new"))
     slots = F.filter(paired, lambda _, place: F.col("is_slot")[place])
     places = F.sequence("item_start", F.col("item_start") + F.size("words") - 1)
+    copied = F.when(F.col("words") == F.col("item_words"), places)
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     gathered = matches.groupBy(*IDENTITY, "item_id", "item_hash", "item_size", shift).agg(
         F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
         F.array_distinct(F.flatten(F.collect_set(places))).alias("places"),
+        F.array_distinct(F.flatten(F.collect_set(copied))).alias("copied"),
     )
     values = F.least(F.size(F.array_distinct("slots.old")), F.size(F.array_distinct("slots.new")))
+    is_consistent = F.coalesce(F.try_divide(values, F.size("slots")), F.lit(1.0)) >= min_consistency
     return gathered.withColumns(
         {
-            "consistency": F.coalesce(F.try_divide(values, F.size("slots")), F.lit(1.0)),
-            "reparameterised": F.exists("slots", lambda slot: slot["old"] != slot["new"]),
+            "places": F.when(is_consistent, F.col("places")).otherwise(F.col("copied")),
+            "reparameterised": is_consistent & F.exists("slots", lambda slot: slot["old"] != slot["new"]),
         }
     )

@@ -46,6 +46,13 @@ def test_copies_and_reparameterised_questions(spark, as_if_large, matching):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", executed_plan(found))
 
 
+def test_a_copied_passage_counts_although_slots_after_it_disagree(spark):
+    docs = corpus(spark, [f"{prose(30, 1)} {race(d='Lee', e='Max')}"])
+    found = find_items(docs, frame(spark, ITEMS, [(1, race())]))
+    copied_words = race(d="Lee").split().index("Lee")
+    assert bag(found, "item_id", "matched_words", "reparameterised") == bag([(1, copied_words, False)])
+
+
 def test_sample_corpus(spark, corpus_dir, corpus_sql):
     def windows(text, width):
         found = re.findall(r"[^\W_]+", text.lower())
