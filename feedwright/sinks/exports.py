@@ -15,6 +15,7 @@ from feedwright.operators.ordering import sort_evenly
 from feedwright.sinks.assembly import assemble
 from feedwright.sinks.layouts import Layout
 from feedwright.sinks.spools import AMOUNT_TYPE, FILE_ID, spool_records
+from feedwright.storage.files import qualified
 from feedwright.storage.scratch import passing_folder
 from feedwright.storage.tasks import BYTES_PER_TASK
 
@@ -43,6 +44,7 @@ def write_files(
 
     Returns the files with ``row_count``, ``total``, ``head``, ``tail`` and their stored ``size_bytes``.
     """
+    root = qualified(rows.sparkSession, root)
     file_id = F.concat_ws("\0", *(column(name).cast("string") for name in on))
     summed = (column(amount) if amount else F.lit(None)).cast(AMOUNT_TYPE)
     rows = rows.withColumn(FILE_ID, file_id)

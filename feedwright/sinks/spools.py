@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedwright.storage.files import create
+from feedwright.storage.files import create_directly
 from feedwright.storage.scratch import checkpoint
 
 FILE_ID = "_file"
@@ -51,7 +51,7 @@ def _write_spool(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     location = f"{folder}/{TaskContext.get().partitionId():09d}-{uuid.uuid4().hex}"
     segments: list[dict] = []
     exact = Context(prec=38)
-    with create(location) as spool:
+    with create_directly(location) as spool:
         for file, text, rows, amount in (run for batch in batches for run in _runs(batch)):
             if not segments or segments[-1][FILE_ID] != file:
                 segments.append(dict(zip(_SEGMENT.names, (file, location, spool.tell(), 0, 0, Decimal(0)))))

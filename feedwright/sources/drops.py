@@ -23,7 +23,7 @@ from feedwright.functions.names import is_data_file
 from feedwright.functions.times import moment
 from feedwright.operators.cleaning import stack_labelled
 from feedwright.operators.joins import Lookup
-from feedwright.storage.files import locate, under
+from feedwright.storage.files import locate, qualified, under
 from feedwright.storage.scratch import checkpoint
 from feedwright.storage.tasks import fan_out, run_together
 
@@ -52,6 +52,9 @@ class FolderDrop:
     root: str
     time_zone: str = "UTC"
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "root", qualified(self.spark, self.root))
+
     def listing(self, dataset: Dataset) -> DataFrame:
         system, root = locate(self.root)
         if system.get_file_info(root.rstrip("/") or "/").type == fs.FileType.NotFound:

@@ -1,7 +1,7 @@
 """Byte-level file access that works the same inside and outside tasks.
 
 A location is a path on a mounted file system or a full URI (``s3a://``, ``gs://``, ``hdfs://``).
-It is taken literally: spaces and percent signs are not decoded.
+It is taken literally: spaces and percent signs are not decoded. A root that a caller gives is ``qualified`` first.
 """
 
 import io
@@ -14,12 +14,29 @@ from contextlib import contextmanager, suppress
 from typing import BinaryIO
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 4 << 20
+_DEFAULT_SYSTEM = "fs.defaultFS"
 
 _remote_roots: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` spelled so that tasks find the same place as Spark's readers and writers.
+
+    To those, a path without a scheme is on the cluster's default file system, which need not be a mounted one.
+    """
+    if re.match(r"[a-z][a-z0-9]*:/", location):
+        return location
+    default = spark.conf.get(_DEFAULT_SYSTEM, None) or spark._jsc.hadoopConfiguration().get(_DEFAULT_SYSTEM)
+    if default.startswith("file:"):
+        return location
+    if not location.startswith("/"):
+        raise ValueError(f"The path {location!r} is on {default}, where it must be absolute")
+    return default.removesuffix("/") + location
+
+
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds ``location``, and the path within it."""
     remote = re.match(r"(?!file:)([a-z][a-z0-9]*)://([^/]*)/?(.*)", location, re.DOTALL)
@@ -90,6 +107,16 @@ def create(location: str) -> Iterator[BinaryIO]:
     system.move(draft, path)
 
 
+def create_directly(location: str) -> BinaryIO:
+    """Write a file whose name nobody learns unless it is complete.
+
+    It needs no draft, which an object store could move only by copying every byte again.
+    """
+    system, path = locate(location)
+    system.create_dir(posixpath.dirname(path))
+    return system.open_output_stream(path, compression=None)
+
+
 def read_range(location: str, offset: int, length: int) -> Iterator[bytes]:
     """``length`` bytes of a file from ``offset`` on, in chunks of bounded size."""
     system, path = locate(location)

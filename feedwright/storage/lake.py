@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from feedwright.storage.files import under
+from feedwright.storage.files import qualified, under
 from feedwright.storage.scratch import new_folder
 from feedwright.storage.tables import Table
 
@@ -16,6 +16,9 @@ class Lake:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "root", qualified(self.spark, self.root))
+
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the session's shared folder, for a run that must not touch a real one."""
