@@ -132,7 +132,8 @@ def with_identities(table: Target, rows: DataFrame) -> DataFrame:
     The numbers have gaps, which lets every task draw its own without a shuffle.
     """
     for field in filter(_is_identity, table.schema):
-        highest = table.read().agg(F.max(column(field.name))).first()[0] or 0
+        stored = table.read() if isinstance(table, DatabaseTable) else table.highest(field.name)
+        highest = stored.agg(F.max(column(field.name))).first()[0] or 0
         fresh = (F.monotonically_increasing_id() + (highest + 1)).cast(field.dataType)
         rows = rows.withColumn(field.name, F.coalesce(column(field.name), fresh))
     return rows

@@ -1,9 +1,10 @@
 """Parquet tables that can be rewritten from their own rows without risking them."""
 
+import hashlib
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from feedwright.functions.columns import column
 from feedwright.storage import files
 from feedwright.storage.key_ranges import LOWEST, place_of, range_of, split_ranges
 
@@ -19,6 +21,8 @@ Marks = Mapping[str, Any] | None
 Step = Callable[[DataFrame], DataFrame]
 
 _RANGE = "key_range"
+# The folder of the running maxima, and their mark for the version of the table that they cover.
+_HIGHEST, _COVERED = "highest", "covered_version"
 _NO_ROWS = {"origin": None, "folders": [], "key": None, "ranges": {}}
 _NO_TABLE = {"version": 0, "marks": {}, **_NO_ROWS}
 
@@ -40,11 +44,17 @@ class Table:
     to a new folder, and the pointer moves only after the write has succeeded. ``marks`` are notes that move with the
     pointer: a job records there what the write contained, and so knows after a stop whether it took place.
     A table has one writer at a time. One that is merged into has a folder for about every ``range_rows`` of its key.
+    Of every ``compact_every`` appended folders, those under ``small_bytes`` are joined into one.
     """
 
     spark: SparkSession
     path: str
     range_rows: int = 4_000_000
+    compact_every: int = 64
+    small_bytes: int = 128 << 20
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "path", files.qualified(self.spark, self.path))
 
     @property
     def exists(self) -> bool:
@@ -72,7 +82,21 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame."""
         state = self._state()
-        return self._scan([*state["folders"], *state["ranges"].values()], state["origin"])
+        return self._scan(_folders_in_use(state), state["origin"])
+
+    def highest(self, name: str, by: Sequence[str] = ()) -> DataFrame:
+        """The running maximum of a column, for each group of ``by``. It never falls, even if rows are replaced.
+
+        It is kept in a small table of its own, so each call reads only the folders written since the one before.
+        """
+        state, kept = self._state(), Table(self.spark, f"{self.path}/{_HIGHEST}/{_digest([name, *by])}")
+        covered = kept.mark(_COVERED, 0)
+        folders = [folder for folder in _folders_in_use(state) if _version_of(folder) > covered]
+        origin = None if covered else state["origin"]
+        rows = self._scan(folders, origin).select(*map(column, [*by, name]))
+        rows = rows.unionByName(kept.read()) if covered else rows
+        maxima = rows.groupBy(*map(column, by)).agg(F.max(column(name)).alias(name))
+        return kept.replace(maxima, {_COVERED: state["version"]}).read() if folders or origin else maxima
 
     def create(self, schema: StructType | str) -> "Table":
         """Create the table, empty, unless it exists."""
@@ -99,6 +123,7 @@ class Table:
 
     def append(self, rows: DataFrame, marks: Marks = None) -> DataFrame:
         """Add rows, bound by name, and return them as stored."""
+        self._compact()
         folder, schema = self._write(rows)
         self._switch(marks, schema=schema.jsonValue(), folders=[*self._state()["folders"], folder])
         return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
@@ -131,11 +156,13 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced versions and failed writes. Nothing here deletes them: readers may be at work."""
-        state = self._state()
-        used = {*state["folders"], *filter(None, state["ranges"].values())}
+        used = set(_folders_in_use(self._state()))
         in_part = {posixpath.dirname(folder) for folder in used} - {""}
         present = {*self._subfolders(""), *(found for folder in in_part for found in self._subfolders(folder))}
-        return [f"{self.path}/{folder}" for folder in sorted(present - used - in_part)]
+        unused = [f"{self.path}/{folder}" for folder in sorted(present - used - in_part - {_HIGHEST})]
+        for folder in self._subfolders(_HIGHEST) if _HIGHEST in present else ():
+            unused += Table(self.spark, f"{self.path}/{folder}").unused_folders()
+        return unused
 
     @property
     def _pointer(self) -> str:
@@ -158,6 +185,20 @@ class Table:
         entries = system.get_file_info(fs.FileSelector(path))
         return [posixpath.join(folder, entry.base_name) for entry in entries if not entry.is_file]
 
+    def _bytes_in(self, folder: str) -> int:
+        system, path = files.locate(f"{self.path}/{folder}")
+        return sum(entry.size for entry in system.get_file_info(fs.FileSelector(path)) if entry.is_file)
+
+    def _compact(self) -> None:
+        """Keep the folders in proportion to the data, not to the number of appends. Large ones are never rewritten."""
+        folders = self._state()["folders"]
+        if len(folders) % self.compact_every:
+            return
+        small = [folder for folder in folders[-self.compact_every :] if self._bytes_in(folder) < self.small_bytes]
+        if len(small) > 1:
+            joined, _ = self._write(self._scan(small, None).hint("rebalance"))
+            self._switch(folders=[*(folder for folder in folders if folder not in small), joined])
+
     def _scan(self, folders: Iterable[str | None], origin: Mapping[str, Any] | None) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders if folder]
         rows = self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
@@ -188,3 +229,17 @@ class Table:
         ranged.hint("rebalance", name).write.partitionBy(name).parquet(f"{self.path}/{folder}")
         written = {int(found.rpartition("=")[2]): found for found in self._subfolders(folder) if "=" in found}
         return dict.fromkeys(bounds) | written
+
+
+def _folders_in_use(state: Mapping[str, Any]) -> list[str]:
+    return [*state["folders"], *filter(None, state["ranges"].values())]
+
+
+def _version_of(folder: str) -> int:
+    """The version of the table that wrote a folder, which its name begins with."""
+    return int(folder.removeprefix("v").partition("-")[0])
+
+
+def _digest(names: Sequence[str]) -> str:
+    """A folder name for a list of columns, whatever characters they hold."""
+    return hashlib.sha256(json.dumps(names).encode()).hexdigest()[:16]
