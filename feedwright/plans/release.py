@@ -27,7 +27,8 @@ def release_quarantined(target: Table, quarantine: Table, loaded: DataFrame, dat
     released, taken = quality.clean_rows(judged, dataset, FILE_ORDER), f"released:{quarantine.path}"
     if target.mark(taken) != quarantine.version and not released.isEmpty():
         position, key = F.struct(*_ROW_ORDER), dataset.key
-        newest = Lookup(loaded.groupBy(*map(column, key)).agg(F.max(position).alias("_newest")))
+        rivals = Lookup(released.select(*map(column, key)).distinct()).matching(loaded, key, null_safe=len(key) > 1)
+        newest = Lookup(rivals.groupBy(*map(column, key)).agg(F.max(position).alias("_newest")))
         compared = newest.attach(released, key, null_safe=len(key) > 1)
         load(
             target,

@@ -5,9 +5,13 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from feedwright.operators import key_filter
+from feedwright.definitions.datasets import Check, Field
+from feedwright.operators import key_filter, quality
+from feedwright.operators.history import FILE_ORDER
+from feedwright.operators.joins import Lookup
 from feedwright.operators.key_filter import KeyFilter
 from feedwright.operators.loads import Upsert, as_inserted
+from feedwright.plans import release
 from feedwright.storage.tables import Table
 from feedwright.streaming.loading import StreamedLoad
 from feedwright.streaming.progress import Progress
@@ -84,3 +88,20 @@ def test_hot_keys_are_overwritten_and_a_key_with_the_same_hash_is_inserted(spark
     batch = frame(spark, schema, [(1, None, "hot"), (None, 1, "twin"), (2, 2, "cold"), (4, 4, "added")])
     expected = [(1, None, "hot")] * 3000 + [(None, 1, "twin"), (2, 2, "cold"), (3, 3, "old"), (4, 4, "added")]
     assert_same_rows(Upsert.of_batch(batch, ["id", "lot"]).merged(target), expected)
+
+
+def test_a_release_compares_only_the_loaded_rows_of_its_own_keys(spark, lake, items, monkeypatch):
+    strict = dataset(Field("id", "int"), Field("value", checks=(Check("match_regex", regex="old"),)), primary_key="id")
+    lines = [("a", NOW, key, str(key), "old") for key in STORED] + [("b", NOW, key, str(key), "new") for key in CHANGED]
+    judged = quality.judge(frame(spark, FEED, lines), strict, FILE_ORDER)
+    quarantine, lookups = lake.table("failed").replace(quality.quarantined_rows(judged)), []
+
+    def noted(rows):
+        lookups.append(Lookup(rows))
+        return lookups[-1]
+
+    monkeypatch.setattr(release, "Lookup", noted)
+    loaded = quality.clean_rows(judged, strict, FILE_ORDER)
+    release.release_quarantined(items, quarantine, loaded, dataset(primary_key="id"), NOW)
+    assert max(lookup.count for lookup in lookups) <= len(CHANGED)
+    assert_merged_in_place(items)
