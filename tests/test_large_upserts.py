@@ -12,6 +12,8 @@ from feedwright.operators.joins import Lookup
 from feedwright.operators.key_filter import KeyFilter
 from feedwright.operators.loads import Upsert, as_inserted
 from feedwright.plans import release
+from feedwright.plans.ingest import Ingest
+from feedwright.sources.drops import FolderDrop
 from feedwright.storage.tables import Table
 from feedwright.streaming.loading import StreamedLoad
 from feedwright.streaming.progress import Progress
@@ -105,3 +107,19 @@ def test_a_release_compares_only_the_loaded_rows_of_its_own_keys(spark, lake, it
     release.release_quarantined(items, quarantine, loaded, dataset(primary_key="id"), NOW)
     assert max(lookup.count for lookup in lookups) <= len(CHANGED)
     assert_merged_in_place(items)
+
+
+def deliver(spark, root, provider, keys):
+    """A data file with its trigger. Returns the feed's definition and the drop."""
+    stem = root / provider / f"{provider}_ITEMS_S0001_DATA_20240301000000"
+    stem.parent.mkdir(parents=True)
+    stem.with_suffix(".dat").write_text("id,value\n" + "".join(f"{key},new\n" for key in keys))
+    stem.with_suffix(".trg").write_text("Run_Number|Extract_Begin_DateTime|Extract_End_DateTime\n1||")
+    feed = {"dataset": provider, "provider": provider, "source_path": f"{provider}/", "file_prefix": "ITEMS"}
+    return dataset(paired=True, load_mode="upsert", primary_key="id", **feed), FolderDrop(spark, str(root))
+
+
+def test_an_ingested_feed_leaves_other_rows_in_place(spark, lake, items, tmp_path):
+    definition, drop = deliver(spark, tmp_path / "drop", "ACME", CHANGED)
+    Ingest(lake, definition, NOW).run(drop)
+    assert_merged_in_place(items)
