@@ -13,12 +13,14 @@ from feedwright.operators.key_filter import KeyFilter
 from feedwright.operators.loads import Upsert, as_inserted
 from feedwright.plans import release
 from feedwright.plans.ingest import Ingest
+from feedwright.plans.loading import load
 from feedwright.sources.drops import FolderDrop
 from feedwright.storage.tables import Table
 from feedwright.streaming.loading import StreamedLoad
 from feedwright.streaming.progress import Progress
 from tests.support import NOW, assert_same_rows, dataset, frame
 
+ITEMS = "id bigint, value string"
 FEED = "file_name string, modified_at timestamp_ntz, row_no bigint, id string, value string"
 STORED, CHANGED = range(3000, 0, -1), range(2900, 3100)
 
@@ -123,3 +125,11 @@ def test_an_ingested_feed_leaves_other_rows_in_place(spark, lake, items, tmp_pat
     definition, drop = deliver(spark, tmp_path / "drop", "ACME", CHANGED)
     Ingest(lake, definition, NOW).run(drop)
     assert_merged_in_place(items)
+
+
+def test_a_loaded_batch_leaves_other_rows_in_place(spark, items):
+    load(items, frame(spark, ITEMS, [(key, "new") for key in CHANGED]), "upsert", key="id", clock=NOW, source="second")
+    assert_merged_in_place(items)
+    audits = items.read().groupBy("value", "source_data", "updated_on", "updated_by").count()
+    overwritten, inserted = ("new", "first", NOW, "SYSTEM", 101), ("new", "second", None, None, 99)
+    assert_same_rows(audits, [("old", "first", None, None, 2899), overwritten, inserted])
