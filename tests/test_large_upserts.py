@@ -1,11 +1,13 @@
 """A batch whose keys are too many to broadcast must not send the whole table through a shuffle."""
 
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedwright.definitions.datasets import Check, Field
+from feedwright.definitions.reports import Destination, Report
 from feedwright.operators import key_filter, quality
 from feedwright.operators.history import FILE_ORDER
 from feedwright.operators.joins import Lookup
@@ -14,6 +16,7 @@ from feedwright.operators.loads import Upsert, as_inserted
 from feedwright.plans import release
 from feedwright.plans.ingest import Ingest
 from feedwright.plans.loading import load
+from feedwright.plans.reports import Run, run_report
 from feedwright.sources.drops import FolderDrop
 from feedwright.storage.tables import Table
 from feedwright.streaming.loading import StreamedLoad
@@ -133,3 +136,14 @@ def test_a_loaded_batch_leaves_other_rows_in_place(spark, items):
     audits = items.read().groupBy("value", "source_data", "updated_on", "updated_by").count()
     overwritten, inserted = ("new", "first", NOW, "SYSTEM", 101), ("new", "second", None, None, 99)
     assert_same_rows(audits, [("old", "first", None, None, 2899), overwritten, inserted])
+
+
+def test_a_report_counts_both_the_ingested_rows_and_those_left_in_place(spark, lake, items, tmp_path):
+    definition, drop = deliver(spark, tmp_path / "drop", "ACME", CHANGED)
+    Ingest(lake, definition, NOW).run(drop)
+    query = "SELECT count_if(value = 'old') AS kept, count_if(value = 'new') AS loaded FROM items"
+    files, inputs = (Destination("csv", "counts.csv", "out/"),), (("items", "stock.items"),)
+    report = Report("Stock", "REPORTS", "STOCK", "COUNTS", "decade", files, query=query, inputs=inputs)
+    run_report(lake, report, Run(NOW))
+    assert Path(lake.exports, "out/counts.csv").read_bytes() == b"kept,loaded\r\n2899,200\r\n"
+    assert_merged_in_place(items)
