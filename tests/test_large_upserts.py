@@ -14,7 +14,7 @@ from feedwright.operators.joins import Lookup
 from feedwright.operators.key_filter import KeyFilter
 from feedwright.operators.loads import Upsert, as_inserted
 from feedwright.plans import release
-from feedwright.plans.ingest import Ingest
+from feedwright.plans.ingest import Ingest, ingest_datasets
 from feedwright.plans.loading import load
 from feedwright.plans.reports import Run, run_report
 from feedwright.sources.drops import FolderDrop
@@ -147,3 +147,11 @@ def test_a_report_counts_both_the_ingested_rows_and_those_left_in_place(spark, l
     run_report(lake, report, Run(NOW))
     assert Path(lake.exports, "out/counts.csv").read_bytes() == b"kept,loaded\r\n2899,200\r\n"
     assert_merged_in_place(items)
+
+
+def test_datasets_that_share_a_target_leave_other_rows_in_place(spark, lake, items, tmp_path):
+    first, _ = deliver(spark, tmp_path / "drop", "ACME", CHANGED[:150])
+    second, drop = deliver(spark, tmp_path / "drop", "ZENITH", CHANGED[50:])
+    summary = ingest_datasets(lake, [first, second], drop, NOW).select("dataset", "rows_staged", "target_rows")
+    assert_same_rows(summary, [("ACME", 150, 3099), ("ZENITH", 150, 3099)])
+    assert_merged_in_place(items)
