@@ -155,3 +155,11 @@ def test_datasets_that_share_a_target_leave_other_rows_in_place(spark, lake, ite
     summary = ingest_datasets(lake, [first, second], drop, NOW).select("dataset", "rows_staged", "target_rows")
     assert_same_rows(summary, [("ACME", 150, 3099), ("ZENITH", 150, 3099)])
     assert_merged_in_place(items)
+
+
+def test_a_composite_key_with_nulls_leaves_other_rows_and_columns_in_place(spark, lake):
+    lot = F.when(F.col("id") % 2 == 0, "even")
+    table = lake.table("lots").replace(falling_rows(spark).withColumns({"lot": lot, "note": F.lit("kept")}))
+    load(table, frame(spark, ITEMS, [(key, "new") for key in CHANGED]).withColumn("lot", lot), "upsert", key="id, lot")
+    assert_merged_in_place(table)
+    assert_same_rows(table.read().groupBy("note").count(), [("kept", 3000), (None, 99)])
