@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -36,7 +37,8 @@ def assert_same_rows(actual, expected):
 
 def duckdb_over(data_dir):
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    corpus = [name for name in ("documents", "embeddings") if Path(data_dir, f"{name}.parquet").exists()]
+    for name in (*SCHEMAS, *corpus):
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return connection
 
