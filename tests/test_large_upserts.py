@@ -1,7 +1,9 @@
 """A batch whose keys are too many to broadcast must not send the whole table through a shuffle."""
 
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from tests.support import NOW, assert_same_rows, dataset, frame
 ITEMS = "id bigint, value string"
 FEED = "file_name string, modified_at timestamp_ntz, row_no bigint, id string, value string"
 STORED, CHANGED = range(3000, 0, -1), range(2900, 3100)
+BULK = 2_000_000
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -163,3 +166,42 @@ def test_a_composite_key_with_nulls_leaves_other_rows_and_columns_in_place(spark
     load(table, frame(spark, ITEMS, [(key, "new") for key in CHANGED]).withColumn("lot", lot), "upsert", key="id, lot")
     assert_merged_in_place(table)
     assert_same_rows(table.read().groupBy("note").count(), [("kept", 3000), (None, 99)])
+
+
+def shuffled_bytes(spark, action):
+    """Run an action, and return the bytes that its tasks wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
+def bulky_rows(spark):
+    """New IDs with made-up values that cannot be compressed, ``BULK`` bytes in all."""
+    noise = Random(0)
+    return frame(spark, "id bigint, value binary", [(-key, noise.randbytes(BULK // 100)) for key in range(100)])
+
+
+def assert_shuffled_once(spark, table, batch, upsert):
+    table.replace(as_inserted(batch.limit(10).withColumn("value", F.lit(b"old")), NOW))
+    assert BULK < shuffled_bytes(spark, upsert) < 1.5 * BULK
+    assert_same_rows(table.read().select("id", F.md5("value")), batch.select("id", F.md5("value")))
+
+
+def test_a_large_batch_is_shuffled_once(spark, lake):
+    table, batch = lake.table("blobs"), bulky_rows(spark)
+    upsert = partial(load, table, batch, "upsert", key="id", order_by=["id"], clock=NOW)
+    assert_shuffled_once(spark, table, batch, upsert)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "1m"], ids=["shuffled", "broadcast"])
+def test_a_batch_of_nothing_but_keys_inserts_the_new_ones(spark, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    batch = frame(spark, "id bigint, row_no bigint", [(1, 1), (2, 2), (2, 3), (None, 4)])
+    merged = Upsert.of_batch(batch, ["id"], ["row_no"]).merged(frame(spark, ITEMS, [(1, "old")]))
+    assert_same_rows(merged, [(1, "old"), (2, None), (None, None)])
