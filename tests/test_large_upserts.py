@@ -17,9 +17,9 @@ from feedwright.operators.key_filter import KeyFilter
 from feedwright.operators.loads import Upsert, as_inserted
 from feedwright.plans import release
 from feedwright.plans.ingest import Ingest, ingest_datasets
-from feedwright.plans.loading import load
+from feedwright.plans.loading import load, merge
 from feedwright.plans.reports import Run, run_report
-from feedwright.sources.drops import FolderDrop
+from feedwright.sources.drops import FolderDrop, TableDrop
 from feedwright.storage.tables import Table
 from feedwright.streaming.loading import StreamedLoad
 from feedwright.streaming.progress import Progress
@@ -27,6 +27,7 @@ from tests.support import NOW, assert_same_rows, dataset, frame
 
 ITEMS = "id bigint, value string"
 FEED = "file_name string, modified_at timestamp_ntz, row_no bigint, id string, value string"
+FILES = "file_path string, modified_at timestamp_ntz, size_bytes bigint, file_bytes binary"
 STORED, CHANGED = range(3000, 0, -1), range(2900, 3100)
 BULK = 2_000_000
 
@@ -205,3 +206,20 @@ def test_a_batch_of_nothing_but_keys_inserts_the_new_ones(spark, configure, thre
     batch = frame(spark, "id bigint, row_no bigint", [(1, 1), (2, 2), (2, 3), (None, 4)])
     merged = Upsert.of_batch(batch, ["id"], ["row_no"]).merged(frame(spark, ITEMS, [(1, "old")]))
     assert_same_rows(merged, [(1, "old"), (2, None), (None, None)])
+
+
+def test_the_rows_of_many_files_are_shuffled_once(spark, lake):
+    table, batch = lake.table("blobs"), bulky_rows(spark)
+    rows = as_inserted(batch, NOW, "feed").withColumns({"file_no": F.col("id") % 3, "row_no": F.col("id")})
+    upsert = partial(Upsert.of_files, rows, ["id"], NOW, file_order="file_no", row_order="row_no")
+    assert_shuffled_once(spark, table, batch, lambda: merge(table, upsert()))
+
+
+def test_files_are_landed_without_a_shuffle_while_their_names_can_be_broadcast(spark, lake, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    definition = dataset()
+    contents = {f"{definition.file_prefix}{-key}.csv": bytes(value) for key, value in bulky_rows(spark).collect()}
+    files = [(definition.source_path + name, NOW, len(content), content) for name, content in contents.items()]
+    landing = partial(Ingest(lake, definition, NOW).land, TableDrop(frame(spark, FILES, files)))
+    assert shuffled_bytes(spark, landing) < 0.25 * BULK
+    assert {copied.name: copied.read_bytes() for copied in Path(lake.raw).rglob("*.csv")} == contents
