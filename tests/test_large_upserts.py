@@ -223,3 +223,22 @@ def test_files_are_landed_without_a_shuffle_while_their_names_can_be_broadcast(s
     landing = partial(Ingest(lake, definition, NOW).land, TableDrop(frame(spark, FILES, files)))
     assert shuffled_bytes(spark, landing) < 0.25 * BULK
     assert {copied.name: copied.read_bytes() for copied in Path(lake.raw).rglob("*.csv")} == contents
+
+
+def test_a_large_batch_with_a_composite_key_is_shuffled_once(spark, lake):
+    table, batch = lake.table("blobs"), bulky_rows(spark).withColumn("lot", F.when(F.col("id") % 2 == 0, "even"))
+    upsert = partial(load, table, batch, "upsert", key="id, lot", order_by=["id"], clock=NOW)
+    assert_shuffled_once(spark, table, batch, upsert)
+
+
+def test_a_null_in_a_composite_key_matches_only_null(spark):
+    schema, keys = "id double, lot string, value string", [(None, None), (None, ""), (0.0, None), (0.0, "")]
+    target = frame(spark, schema, [(*key, "old") for key in keys] * 2)
+    batch = frame(spark, schema, [(None, None, "new"), (-0.0, None, "new"), (None, "a", "added")])
+    kept = [(None, None, "new"), (None, "", "old"), (0.0, None, "new"), (0.0, "", "old")] * 2
+    assert_same_rows(Upsert.of_batch(batch, ["id", "lot"]).merged(target), [*kept, (None, "a", "added")])
+
+
+def test_a_key_filter_is_built_with_a_few_shuffled_bytes_for_each_key(spark):
+    keys = spark.range(200_000, numPartitions=2)
+    assert shuffled_bytes(spark, partial(KeyFilter, keys, F.xxhash64("id"), 200_000)) < 10 * 200_000
