@@ -4,6 +4,7 @@ from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from random import Random
+from string import ascii_letters
 
 import pytest
 from pyspark.sql import functions as F
@@ -242,3 +243,28 @@ def test_a_null_in_a_composite_key_matches_only_null(spark):
 def test_a_key_filter_is_built_with_a_few_shuffled_bytes_for_each_key(spark):
     keys = spark.range(200_000, numPartitions=2)
     assert shuffled_bytes(spark, partial(KeyFilter, keys, F.xxhash64("id"), 200_000)) < 10 * 200_000
+
+
+def deliver_bulk(spark, root, provider, keys):
+    """As ``deliver``, with made-up values of ``BULK`` bytes in all that shuffles cannot compress."""
+    delivered, noise = deliver(spark, root, provider, keys), Random(provider)
+    lines = (f"{key},{''.join(noise.choices(ascii_letters, k=BULK // len(keys)))}\n" for key in keys)
+    next((root / provider).glob("*.dat")).write_text("id,value\n" + "".join(lines))
+    return delivered
+
+
+@pytest.fixture
+def few_files_many_keys(as_if_large, configure):
+    """A file's name and number can be broadcast, but not the keys of its rows."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "500"})
+
+
+@pytest.mark.usefixtures("few_files_many_keys")
+def test_an_ingest_and_its_report_shuffle_the_delivered_rows_once(spark, lake, items, tmp_path):
+    definition, drop = deliver_bulk(spark, tmp_path / "drop", "ACME", CHANGED)
+    query = "SELECT count(*) AS loaded, sum(length(value)) AS size FROM items WHERE value <> 'old'"
+    files, inputs = (Destination("csv", "sizes.csv", "out/"),), (("items", "stock.items"),)
+    report = Report("Stock", "REPORTS", "STOCK", "SIZES", "decade", files, query=query, inputs=inputs)
+    steps = (partial(Ingest(lake, definition, NOW).run, drop), partial(run_report, lake, report, Run(NOW)))
+    assert sum(shuffled_bytes(spark, step) for step in steps) < 1.5 * BULK
+    assert Path(lake.exports, "out/sizes.csv").read_bytes() == f"loaded,size\r\n200,{BULK}\r\n".encode()
