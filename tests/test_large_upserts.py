@@ -268,3 +268,12 @@ def test_an_ingest_and_its_report_shuffle_the_delivered_rows_once(spark, lake, i
     steps = (partial(Ingest(lake, definition, NOW).run, drop), partial(run_report, lake, report, Run(NOW)))
     assert sum(shuffled_bytes(spark, step) for step in steps) < 1.5 * BULK
     assert Path(lake.exports, "out/sizes.csv").read_bytes() == f"loaded,size\r\n200,{BULK}\r\n".encode()
+
+
+@pytest.mark.usefixtures("few_files_many_keys")
+def test_datasets_that_share_a_target_each_shuffle_their_rows_once(spark, lake, items, tmp_path):
+    first, _ = deliver_bulk(spark, tmp_path / "drop", "ACME", CHANGED[:100])
+    second, drop = deliver_bulk(spark, tmp_path / "drop", "ZENITH", CHANGED[100:])
+    assert shuffled_bytes(spark, partial(ingest_datasets, lake, [first, second], drop, NOW)) < 3 * BULK
+    loaded = items.read().where("value <> 'old'").select("id", F.length("value"))
+    assert_same_rows(loaded, [(key, BULK // 100) for key in CHANGED])
