@@ -7,11 +7,14 @@ from pathlib import Path
 from random import Random
 from string import ascii_letters
 
+import pyarrow as pa
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
+from feedwright.definitions.datasets import FileFormat
 from feedwright.operators.joins import Lookup
-from feedwright.plans.ingest import Ingest
+from feedwright.plans.ingest import Ingest, ingest_datasets
 from feedwright.sources.drops import TableDrop
 from tests.support import NOW, assert_same_rows, dataset, frame
 from tests.test_large_upserts import BULK, FILES, shuffled_bytes
@@ -68,3 +71,26 @@ def test_staged_and_quarantined_rows_name_their_files_without_a_shuffle(spark, l
     for side, expected in ((batch.quarantined, files[::2]), (batch.clean, files[1::2])):
         rows = side.read().select("file_name", "sequence_number", "value", "stage_date")
         assert_same_rows(rows, [(*file, NOW.date()) for file in expected])
+
+
+def as_parquet(number, text):
+    sink = pa.BufferOutputStream()
+    parquet.write_table(pa.table({"id": [number], "value": [text]}), sink)
+    return sink.getvalue().to_pybytes()
+
+
+def as_lines(number, text):
+    return f"id,value\n{number},{text}\n".encode()
+
+
+@pytest.mark.parametrize(
+    ("file_format", "content"),
+    [(FileFormat("parquet"), as_parquet), (FileFormat(multiline=False), as_lines)],
+    ids=["parquet", "lines"],
+)
+def test_files_that_spark_scans_are_appended_without_a_shuffle_of_their_rows(spark, lake, file_format, content):
+    files = [(f"part{number}", number, text) for number, text in enumerate(bulky_texts())]
+    drop = drop_of(spark, {name: content(number, text) for name, number, text in files})
+    ingestion = partial(ingest_datasets, lake, [dataset(file_format=file_format)], drop, NOW)
+    assert shuffled_bytes(spark, ingestion) < 0.25 * BULK
+    assert_same_rows(lake.table("stock", "items").read().select("source_data", "id", "value"), files)
